@@ -1,0 +1,47 @@
+"""Month labels, date ranges, dates held as text, and searches in sorted date arrays."""
+
+from collections.abc import Iterable
+from datetime import date
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+
+
+def month_label(day: Column | str) -> Column:
+    """A date's month as ``yyyy-MM``."""
+    return F.date_format(day, "yyyy-MM")
+
+
+def in_years(day: Column, years: Iterable[int]) -> Column:
+    """Whether a date is in one of the years, written as ranges so that it prunes both folders and row groups."""
+    return reduce(or_, (day.between(date(year, 1, 1), date(year, 12, 31)) for year in years), F.lit(False))
+
+
+def parse_date(text: Column) -> Column:
+    """Read ``2026-01-05`` or ``05JAN2026``. Any other text, or a day the calendar lacks, gives null."""
+    text = F.trim(text)
+    month = F.find_in_set(F.substring(text, 3, 3), F.lit(",".join(MONTH_NAMES))).cast("string")
+    reordered = F.concat_ws("-", F.substring(text, 6, 4), month, F.substring(text, 1, 2))
+    return (
+        F.when(text.rlike(r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"), text)
+        .when(text.rlike(r"\A\d{2}[A-Z]{3}(?!0000)\d{4}\z"), reordered)
+        .try_cast("date")
+    )
+
+
+def count_before(sorted_dates: Column, day: Column) -> Column:
+    """How many dates of an ascending array lie before a day.
+
+    This is a binary search, so a client who is active every day costs a few steps per lookup and not hundreds.
+    """
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.try_element_at(sorted_dates, further) < day, further).otherwise(count)
+
+    bits = F.sequence(F.log2(F.array_size(sorted_dates)).cast("int"), F.lit(0), F.lit(-1))
+    return F.aggregate(bits, F.lit(0), advance)

@@ -1,0 +1,41 @@
+"""Client keys, campaign codes and channel codes, spelled the same way whichever source they come from."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+EMAIL = "EM"
+MOBILE = "MB"
+ONLINE = "IM"
+UNKNOWN = "UNKNOWN"
+
+
+def client_key(number: Column) -> Column:
+    """A client number as text without outer spaces or leading zeros. All zeros is client ``0``; blank is null."""
+    text = F.trim(number.cast("string"))
+    significant = F.ltrim(text, F.lit("0"))
+    return F.when(significant != "", significant).when(text != "", "0")
+
+
+def card_client_key(card_number: Column) -> Column:
+    """The client key held in characters 7 to 15 of a card number."""
+    return client_key(F.substring(card_number, 7, 9))
+
+
+def masked_key(key: Column) -> Column:
+    """The MD5 of a key. It is unsalted so that extracts can be joined, which hides keys but does not anonymize."""
+    return F.md5(key.cast("string"))
+
+
+def campaign_code(deployment: str = "tactic_id") -> Column:
+    """The campaign of a deployment id, which reads year, day of the year, campaign."""
+    return F.substring(deployment, 8, 3)
+
+
+def uses_channel(channel: str) -> Column:
+    """Whether an assignment is delivered on a channel, alone or in a mix such as ``EM_IM``."""
+    return F.col("tactic_cell_cd").contains(channel)
+
+
+def channel_name() -> Column:
+    """An assignment's channel for reporting. A mix counts as one channel."""
+    return F.coalesce(F.trim("tactic_cell_cd"), F.lit(UNKNOWN))

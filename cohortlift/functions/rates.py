@@ -1,0 +1,66 @@
+"""Percentages and the statistics of a test-against-control comparison."""
+
+from statistics import NormalDist
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+DEFAULT_CONFIDENCE = 0.95
+
+
+def percent(part: str, whole: str) -> Column:
+    """One count as a percentage of another; null when the whole is zero."""
+    return F.try_divide(F.col(part) * 100.0, whole)
+
+
+def percent_or_zero(part: str, whole: str) -> Column:
+    """One count as a percentage of another; zero when the whole is zero."""
+    return F.coalesce(percent(part, whole), F.lit(0.0))
+
+
+def sum_if(condition: Column, value: Column) -> Column:
+    """The sum of a value over the rows of a group that meet a condition; zero when none does."""
+    return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+
+
+def critical_value(confidence: float) -> float:
+    """How many standard errors a two-sided normal interval reaches to either side."""
+    if not 0 < confidence < 1:
+        raise ValueError(f"confidence must lie between 0 and 1, not {confidence}")
+    return NormalDist().inv_cdf((1 + confidence) / 2)
+
+
+def side_counts(is_test: Column, clients: Column, successes: Column) -> list[Column]:
+    """Aggregates that total the clients and successes of the test side and of the control side."""
+    return [
+        sum_if(is_test, clients).alias("test_clients"),
+        sum_if(is_test, successes).alias("test_successes"),
+        sum_if(~is_test, clients).alias("ctrl_clients"),
+        sum_if(~is_test, successes).alias("ctrl_successes"),
+    ]
+
+
+def lift_statistics(confidence: float = DEFAULT_CONFIDENCE) -> list[Column]:
+    """The four counts of :func:`side_counts` with both rates, their difference and its interval, in points.
+
+    The interval is the unpooled normal (Wald) one, which is too narrow for small groups and for rates near zero.
+    Everything that needs both sides is null when one of them has no clients.
+    """
+    test_rate = percent("test_successes", "test_clients")
+    ctrl_rate = percent("ctrl_successes", "ctrl_clients")
+    test_variance = F.try_divide(test_rate * (100 - test_rate), "test_clients")
+    ctrl_variance = F.try_divide(ctrl_rate * (100 - ctrl_rate), "ctrl_clients")
+    lift = test_rate - ctrl_rate
+    margin = critical_value(confidence) * F.sqrt(test_variance + ctrl_variance)
+    return [
+        F.col("test_clients"),
+        F.col("test_successes"),
+        test_rate.alias("test_rate"),
+        F.col("ctrl_clients"),
+        F.col("ctrl_successes"),
+        ctrl_rate.alias("ctrl_rate"),
+        lift.alias("abs_lift"),
+        (lift - margin).alias("ci_lower"),
+        (lift + margin).alias("ci_upper"),
+        (F.abs(lift) > margin).alias("significant"),
+    ]

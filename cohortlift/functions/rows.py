@@ -1,0 +1,16 @@
+"""Turning one row into several."""
+
+from collections.abc import Iterable, Mapping
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def fan_out(variants: Iterable[Mapping[str, Any]]) -> Column:
+    """A generator that repeats each row once per variant, adding the variant's columns or literals.
+
+    Several views of one input, such as all the curves an assignment belongs to, then cost a single pass.
+    """
+    structs = [F.struct(*(F.lit(value).alias(name) for name, value in variant.items())) for variant in variants]
+    return F.inline(F.array(*structs))

@@ -1,0 +1,99 @@
+"""Business metrics that every campaign is watched for, whatever its own goal."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortlift.functions.keys import client_key
+from cohortlift.functions.rows import fan_out
+from cohortlift.metric_library import ACTIVE, APPROVED
+from cohortlift.operators.joins import lookup
+from cohortlift.validation import require_columns
+
+
+@dataclass(frozen=True)
+class BusinessMetric:
+    """The mean over clients of a SQL ``expression``, which ``needs`` a client column. Clients with null are left out.
+
+    Besides client columns, the expression may use ``entered_dt``: the day the client entered the campaign's arm.
+    """
+
+    name: str
+    pillar: str
+    needs: str
+    expression: str
+
+
+DEFAULT_BUSINESS_METRICS = (
+    BusinessMetric(
+        "attrition_pct", "retention", "card_closed", "100 * int(card_closed AND card_captured_dt >= entered_dt)"
+    ),
+    BusinessMetric("products_held", "holdings", "product_cnt", "product_cnt"),
+    BusinessMetric("two_or_more_products_pct", "holdings", "product_cnt", "100 * int(product_cnt >= 2)"),
+    BusinessMetric("new_card_pct", "holdings", "card_issued_dt", "if(card_issued_dt >= entered_dt, 100, 0)"),
+    BusinessMetric("engagement_score", "engagement", "engagement_score", "engagement_score"),
+    BusinessMetric("engagement_over_30_pct", "engagement", "engagement_score", "100 * int(engagement_score > 30)"),
+    BusinessMetric("average_balance", "balances", "avg_balance", "avg_balance"),
+    BusinessMetric("annual_profit", "profitability", "annual_profit", "annual_profit"),
+    BusinessMetric("loss_making_pct", "profitability", "annual_profit", "100 * int(annual_profit < 0)"),
+)
+
+
+def card_standing(cards: DataFrame, as_of: date) -> DataFrame:
+    """Per card holder: the last issue, the last capture, and whether that capture showed only closed cards."""
+    require_columns(cards, ("clnt_no", "sts_cd", "iss_dt", "captr_dt"), "card standing")
+    last_open = F.max(F.when(F.col("sts_cd").isin(ACTIVE, APPROVED), F.col("captr_dt")))
+    return (
+        cards.where(F.col("sts_cd").isNotNull() & (F.col("captr_dt") <= as_of))
+        .groupBy(client_key(F.col("clnt_no")).alias("clnt_no"))
+        .agg(
+            F.max("iss_dt").alias("card_issued_dt"),
+            F.max("captr_dt").alias("card_captured_dt"),
+            (~last_open.eqNullSafe(F.max("captr_dt"))).alias("card_closed"),
+        )
+        .where(F.col("clnt_no").isNotNull())
+    )
+
+
+def engagement_scores(feedback: DataFrame, responses: Sequence[str]) -> DataFrame:
+    """Per client, the percentage of their deployments with feedback in which they responded in one of some ways."""
+    responded = F.greatest(*responses, F.lit(0))
+    return feedback.groupBy("clnt_no").agg((100 * F.avg(responded)).alias("engagement_score"))
+
+
+def business_metrics(
+    decisions: DataFrame, clients: DataFrame, as_of: date, metrics: Sequence[BusinessMetric] = DEFAULT_BUSINESS_METRICS
+) -> DataFrame:
+    """Every metric over the distinct clients who had entered each campaign's arm by a date.
+
+    ``clients`` has one row per client. A metric whose column it lacks is listed with no ``measured_clients`` and no
+    value, so that a gap in the sources shows in the report.
+    """
+    entrants = (
+        decisions.where(F.col("clnt_no").isNotNull() & (F.col("treatmt_strt_dt") <= as_of))
+        .groupBy("mne", "tst_grp_cd", "clnt_no")
+        .agg(F.min("treatmt_strt_dt").alias("entered_dt"))
+    )
+    values = [F.expr(m.expression if m.needs in clients.columns else "NULL").cast("double") for m in metrics]
+    each_metric = fan_out(
+        {
+            "pillar": metric.pillar,
+            "metric_name": metric.name,
+            "measured_clients": F.col("measured")[position],
+            "metric_value": F.round(F.col("means")[position], 6),
+        }
+        for position, metric in enumerate(metrics)
+    )
+    return (
+        lookup(entrants, clients, ["clnt_no"])
+        .groupBy("mne", "tst_grp_cd")
+        .agg(
+            F.count("*").alias("client_cnt"),
+            F.array(*map(F.count, values)).alias("measured"),
+            F.array(*map(F.avg, values)).alias("means"),
+        )
+        .select("mne", "tst_grp_cd", "client_cnt", each_metric, F.lit(as_of).alias("run_date"))
+    )
