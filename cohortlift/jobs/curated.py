@@ -1,0 +1,51 @@
+"""The curated outcomes: every success metric computed once, for all later runs to read instead of the raw sources."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortlift.functions.dates import month_label
+from cohortlift.operators.attribution import OUTCOME, daily_outcomes
+from cohortlift.sources.tables import save_table
+from cohortlift.sources.updatable import UpdatableTable
+from cohortlift.study import Study
+
+MERGED_OUTCOMES = {
+    "metric_name": "string",
+    "clnt_no": "string",
+    "success_dt": "date",
+    "outcome_cnt": "bigint",
+    "first_run": "int",
+    "last_run": "int",
+    "success_month": "string",
+}
+
+
+def build_curated_outcomes(study: Study, output_dir: str) -> DataFrame:
+    """Store each client's days with an outcome in ``<output_dir>/outcomes``, a folder per metric, and read them back."""
+    days = daily_outcomes(study.outcomes()).select(*OUTCOME, F.lit(1).alias("success_flag"))
+    return save_table(days, f"{output_dir}/outcomes", partition_by=["metric_name"])
+
+
+def merged_outcomes(spark: SparkSession, output_dir: str) -> UpdatableTable:
+    """The table that :func:`merge_outcomes` keeps. It is partitioned by month, so a merge leaves most of it alone."""
+    return UpdatableTable(spark, f"{output_dir}/merged_outcomes", MERGED_OUTCOMES, "success_month")
+
+
+def merge_outcomes(
+    study: Study, table: UpdatableTable, run: int, after: date | None = None, through: date | None = None
+) -> None:
+    """Merge the outcomes loaded after one day and up to another as run number ``run``. Repeating it changes nothing."""
+    arrived = daily_outcomes(study.arrived(after, through).outcomes(countable=True))
+    stamp = {"first_run": F.lit(run), "last_run": F.lit(run), "success_month": month_label("success_dt")}
+    details = {"loaded_after": after, "loaded_through": through}
+    table.upsert(f"{run:06}", arrived.withColumns(stamp), _add_up, details)
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*OUTCOME, "success_month").agg(
+        F.sum("outcome_cnt").alias("outcome_cnt"),
+        F.min("first_run").alias("first_run"),
+        F.max("last_run").alias("last_run"),
+    )

@@ -1,0 +1,67 @@
+"""Handing results to dashboard users as CSV, and loading them again on their side."""
+
+from collections.abc import Sequence
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortlift.session import concurrently
+from cohortlift.sources.csv import read_csv, write_csv
+from cohortlift.sources.schemas import CELL, CHANNEL_BREAKDOWN, CURVES
+from cohortlift.validation import require_columns
+
+# One folder per campaign, or one for all.
+LAYOUTS = ("campaign", "combined")
+SCHEMAS = {"curves": CURVES, "channel_breakdown": CHANNEL_BREAKDOWN}
+ORDERS = {
+    "curves": ("mne", "metric", "cohort", "tst_grp_cd", "rpt_grp_cd", "day"),
+    "channel_breakdown": (*CELL, "channel"),
+}
+
+
+def export_results(curves: DataFrame, breakdown: DataFrame, output_dir: str, layouts: Sequence[str] = LAYOUTS) -> None:
+    """Write both outputs to ``<output_dir>/<output>/<layout>``, replacing an earlier export.
+
+    Rows are partitioned by range, so a folder's files read in name order are sorted, and a large campaign is spread
+    over several. In the ``campaign`` layout a campaign without rows gets no folder.
+    """
+    if unknown := set(layouts) - set(LAYOUTS):
+        raise ValueError(f"unknown layout {', '.join(sorted(unknown))}; choose from {', '.join(LAYOUTS)}")
+
+    def export(name: str, rows: DataFrame, layout: str) -> None:
+        rows = require_columns(rows, SCHEMAS[name], f"export of {name}").select(*SCHEMAS[name])
+        order = ORDERS[name]
+        write_csv(rows.repartitionByRange(*order), f"{output_dir}/{name}/{layout}", order, layout == "campaign")
+
+    outputs = {"curves": curves, "channel_breakdown": breakdown}
+    exports = [partial(export, name, rows, layout) for name, rows in outputs.items() for layout in layouts]
+    concurrently(curves.sparkSession, *exports)
+
+
+def export_manifest(spark: SparkSession, output_dir: str, layouts: Sequence[str] = LAYOUTS) -> DataFrame:
+    """Read an export back and total it per output, layout and campaign, for the receiver to check against."""
+    records = (
+        read_csv(spark, f"{output_dir}/{name}/{layout}", schema).select(
+            F.lit(name).alias("output_name"), F.lit(layout).alias("layout"), "mne", "client_cnt", "success_cnt", "rate"
+        )
+        for name, schema in SCHEMAS.items()
+        for layout in layouts
+    )
+    return (
+        reduce(DataFrame.union, records)
+        .groupBy("output_name", "layout", "mne")
+        .agg(
+            F.count("*").alias("row_cnt"),
+            F.sum("client_cnt").alias("client_sum"),
+            F.sum("success_cnt").alias("success_sum"),
+            F.sum(F.col("rate").cast("decimal(18,4)")).cast("double").alias("rate_sum"),
+        )
+    )
+
+
+def load_curves(spark: SparkSession, path: str) -> DataFrame:
+    """Load exported curves. Records without a campaign or a day are dropped, and an empty code is the empty string."""
+    records = read_csv(spark, path, CURVES)
+    usable = records.where((F.col("mne") != "") & F.col("day").isNotNull())
+    return usable.fillna("", subset=["tst_grp_cd", "rpt_grp_cd"])

@@ -1,0 +1,37 @@
+"""The test-against-control report: daily lift, its final day, and the delivery funnel."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortlift.functions.rates import DEFAULT_CONFIDENCE
+from cohortlift.operators.campaigns import PRIMARY
+from cohortlift.operators.engagement import engagement_summary, with_engagement
+from cohortlift.operators.fulfillment import with_first_reward
+from cohortlift.operators.lift import lift_of_arm
+from cohortlift.session import concurrently
+from cohortlift.sources.tables import save_table
+from cohortlift.study import Study
+
+DEFAULT_TEST_ARM = "TG4"
+
+
+def delivery_funnel(study: Study) -> DataFrame:
+    """Per measured campaign, how many were targeted, mailed, opened, clicked and were rewarded."""
+    engaged = with_engagement(study.population, study.email_engagement)
+    return engagement_summary(with_first_reward(engaged, study.rewards()))
+
+
+def run_lift_report(
+    study: Study, output_dir: str, test_arm: str = DEFAULT_TEST_ARM, confidence: float = DEFAULT_CONFIDENCE
+) -> DataFrame:
+    """Write the tables ``daily_lift``, ``lift_summary`` and ``engagement_summary``, and return the first."""
+
+    def lift() -> DataFrame:
+        daily = save_table(lift_of_arm(study.successes(PRIMARY), test_arm, confidence), f"{output_dir}/daily_lift")
+        save_table(daily.where(F.col("day") == F.col("window_days")), f"{output_dir}/lift_summary")
+        return daily
+
+    def funnel() -> DataFrame:
+        return save_table(delivery_funnel(study), f"{output_dir}/engagement_summary")
+
+    return concurrently(study.population.sparkSession, lift, funnel)[0]

@@ -1,0 +1,79 @@
+"""The offer history: the latest record of every offer ever seen, kept after the source purges its snapshots."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortlift.functions.dates import month_label
+from cohortlift.operators.offers import OFFER, snapshot_dates
+from cohortlift.sources.schemas import SOURCES
+from cohortlift.sources.updatable import UpdatableTable
+from cohortlift.validation import require_columns
+
+# The fields that are kept, in the order in which they decide between the rows of one snapshot.
+RECORD = ("updt_tmstmp", "offr_sts_cd", "offr_reas_cd", "chnl_cd", "tactic_id")
+HISTORY = {
+    **{field: SOURCES["offer_snapshots"][field] for field in (*OFFER, *RECORD)},
+    "first_seen": "date",
+    "last_seen": "date",
+    "snapshot_cnt": "bigint",
+    "first_month": "string",
+}
+
+
+class OfferHistory:
+    """The history under an output folder.
+
+    An offer stays in the partition of the month it first appeared, so months whose offers have all expired are not
+    written again. Each run is named after the last snapshot it merged, which is where the next one resumes.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self._table = UpdatableTable(spark, f"{output_dir}/offer_history", HISTORY, "first_month")
+
+    @property
+    def merged_through(self) -> date | None:
+        """The day of the last snapshot merged."""
+        return max(map(date.fromisoformat, self._table.finished_runs), default=None)
+
+    def read(self) -> DataFrame:
+        """Every offer. Whether it ``is_current`` is worked out here, since storing that would rewrite every row."""
+        is_current = F.col("last_seen") == F.lit(self.merged_through).cast("date")
+        return self._table.read().drop("first_month").withColumn("is_current", is_current)
+
+    def merge(self, snapshots: DataFrame, through: date | None = None) -> list[date]:
+        """Merge the snapshots after the last one merged, optionally only up to a day. Returns their days."""
+        require_columns(snapshots, (*OFFER, *RECORD, "effectdate"), "offer history")
+        if self.merged_through:
+            snapshots = snapshots.where(F.col("effectdate") > self.merged_through)
+        days = [day for day in snapshot_dates(snapshots) if through is None or day <= through]
+        if not days:
+            return days
+        sightings = (
+            snapshots.where(F.col("effectdate") <= days[-1])
+            .dropna(subset=list(OFFER))
+            .groupBy(*OFFER)
+            .agg(
+                F.max(F.struct(F.col("effectdate").alias("last_seen"), *RECORD)).alias("latest"),
+                F.min("effectdate").alias("first_seen"),
+                F.size(F.collect_set("effectdate")).cast("bigint").alias("snapshot_cnt"),
+            )
+            .select(*OFFER, "latest.*", "first_seen", "snapshot_cnt")
+        )
+        placed = sightings.join(self._table.read().select(*OFFER, "first_month"), list(OFFER), "left")
+        placed = placed.withColumn("first_month", F.coalesce("first_month", month_label("first_seen")))
+        self._table.upsert(days[-1].isoformat(), placed, _latest_records, {"snapshots": days})
+        return days
+
+
+def _latest_records(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy(*OFFER, "first_month")
+        .agg(
+            F.max(F.struct("last_seen", *RECORD)).alias("latest"),
+            F.min("first_seen").alias("first_seen"),
+            F.sum("snapshot_cnt").alias("snapshot_cnt"),
+        )
+        .select("*", "latest.*")
+    )

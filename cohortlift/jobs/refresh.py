@@ -1,0 +1,85 @@
+"""Keeping the published curve table current, by full or incremental runs."""
+
+import logging
+from dataclasses import replace
+from datetime import UTC, date, datetime
+from typing import Literal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+import cohortlift
+from cohortlift.jobs.analysis import analyze
+from cohortlift.operators.joins import broadcast_if_small
+from cohortlift.operators.quality import require_valid_curves
+from cohortlift.session import materialize
+from cohortlift.sources.schemas import CURVES
+from cohortlift.sources.updatable import UpdatableTable
+from cohortlift.study import Study
+
+log = logging.getLogger(__name__)
+
+ACTIVE, CLOSED = "ACTIVE", "CLOSED"
+COHORT = ["mne", "cohort"]
+STORED_CURVES = {**CURVES, "run_date": "date", "cohort_status": "string"}
+
+
+def curve_table(spark: SparkSession, output_dir: str) -> UpdatableTable:
+    """The published curves, partitioned by cohort. Each run's record holds its version, time, years and row counts."""
+    return UpdatableTable(spark, f"{output_dir}/curve_table", STORED_CURVES, "cohort")
+
+
+def cohort_status(study: Study, run_date: date) -> DataFrame:
+    """Per measured campaign and cohort: ``CLOSED`` once its last window has ended, ``ACTIVE`` until then."""
+    status = F.when(F.max("treatmt_end_dt") < run_date, CLOSED).otherwise(ACTIVE)
+    cohorts = study.decisions.dropna(subset=COHORT).groupBy(*COHORT).agg(status.alias("cohort_status"))
+    return cohorts.join(study.measured.select("mne"), "mne")
+
+
+def refresh_curves(
+    study: Study,
+    output_dir: str,
+    run_date: date,
+    mode: Literal["full", "incremental"] = "incremental",
+    engagement: bool = True,
+) -> DataFrame:
+    """Bring the curve table up to date and return it. Curves that break a value rule stop the run unpublished.
+
+    A ``full`` run replaces everything. An ``incremental`` run keeps the cohorts stored as closed, even if late data
+    has arrived for them, and those of campaigns outside the study. It recomputes each of the others as a whole, since
+    one more assignment changes every day of a curve, and reads no outcome from before the oldest of them.
+    """
+    if mode not in ("full", "incremental"):
+        raise ValueError(f"unknown mode {mode!r}; choose full or incremental")
+    started = datetime.now(UTC)
+    table = curve_table(study.decisions.sparkSession, output_dir)
+    due, kept, partitions = cohort_status(study, run_date), table.read([]), None
+    if mode == "incremental" and table.finished_runs:
+        settled = F.col("cohort_status") == CLOSED
+        if study.campaigns is not None:
+            settled |= ~F.col("mne").isin(list(study.campaigns))
+        stored = table.read().where(F.col("day") == 0).select(*COHORT, "cohort_status").distinct()
+        due = broadcast_if_small(due.join(stored.where(settled), COHORT, "left_anti"))
+        partitions = table.partitions_of(due.unionByName(stored.where(~settled)))
+        kept = table.read(partitions).where(settled)
+        study = _limited_to(study, due, since=min(partitions, default=None))
+
+    curves = analyze(study, engagement).curves
+    fresh = materialize(curves.withColumn("run_date", F.lit(run_date)).join(due, COHORT))
+    details = {
+        "version": cohortlift.__version__,
+        "mode": mode,
+        "run_date": run_date,
+        "started_at": started.isoformat(),
+        "years": list(study.years),
+        "rows_computed": require_valid_curves(fresh),
+    }
+    table.replace(f"{started:%Y%m%dT%H%M%S%f}", fresh.unionByName(kept), partitions, details)
+    log.info("Published %d curve rows in a %s run", details["rows_computed"], mode)
+    return table.read()
+
+
+def _limited_to(study: Study, cohorts: DataFrame, since: str | None) -> Study:
+    outcomes = study.outcomes()
+    recent = outcomes.where(F.col("success_dt") >= F.lit(since).cast("date"))
+    return replace(study, cohorts=cohorts.select(*COHORT), stored_outcomes=recent)

@@ -1,0 +1,46 @@
+"""An interval on lift that allows for clients who are targeted more than once."""
+
+import zlib
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortlift.functions.rates import DEFAULT_CONFIDENCE
+from cohortlift.operators.lift import SIDE_COUNTS, count_sides
+
+RESULT = "mne string, unique_clients bigint, abs_lift double, std_error double, ci_lower double, ci_upper double"
+
+
+def bootstrap_lift(
+    successes: DataFrame, resamples: int = 2000, confidence: float = DEFAULT_CONFIDENCE, seed: int = 0
+) -> DataFrame:
+    """Each campaign's lift with a percentile interval from resampling whole clients.
+
+    A client matters only through four numbers: assignments and successes on each side. Spark counts the clients per
+    such pattern, and drawing clients with replacement is then a multinomial draw over the patterns. That is the exact
+    bootstrap, at a cost per resample that does not grow with the number of clients.
+    """
+    patterns = (
+        count_sides(successes.where(F.col("clnt_no").isNotNull()), ("mne", "clnt_no"))
+        .groupBy("mne", *SIDE_COUNTS)
+        .agg(F.count("*").alias("clients"))
+    )
+    counts, tails = list(SIDE_COUNTS), [(1 - confidence) / 2, (1 + confidence) / 2]
+
+    def lifts(totals: np.ndarray) -> np.ndarray:
+        test_clients, test_successes, ctrl_clients, ctrl_successes = totals[(totals[:, 0] > 0) & (totals[:, 2] > 0)].T
+        return 100 * (test_successes / test_clients - ctrl_successes / ctrl_clients)
+
+    def resample(key: tuple, campaign: pd.DataFrame) -> pd.DataFrame:
+        campaign = campaign.sort_values(counts)
+        clients, per_client = campaign["clients"].to_numpy(), campaign[counts].to_numpy()
+        observed = lifts(clients[np.newaxis] @ per_client)
+        if not observed.size:
+            return pd.DataFrame()
+        random = np.random.default_rng([seed, zlib.crc32(key[0].encode())])
+        drawn = lifts(random.multinomial(clients.sum(), clients / clients.sum(), resamples) @ per_client)
+        return pd.DataFrame([(*key, clients.sum(), observed[0], drawn.std(ddof=1), *np.quantile(drawn, tails))])
+
+    return patterns.groupBy("mne").applyInPandas(resample, RESULT)

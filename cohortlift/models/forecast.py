@@ -1,0 +1,78 @@
+"""Forecasting where unfinished cohorts will end."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cohortlift.functions.rates import sum_if
+from cohortlift.session import materialize
+
+# The assignments that share a curve shape.
+SHAPE = ("metric_name", "grp_role")
+
+
+def forecast_open_cohorts(successes: DataFrame, cut_off: date, prior_successes: float = 10.0) -> DataFrame:
+    """Per campaign, cohort and role with open windows: successes seen by the cut-off, forecast, and finally counted.
+
+    The model is one of proportional hazards. The chance of converting at each age is learned per metric and role from
+    everything seen by the cut-off, open windows counting as far as they have got. Each campaign scales it by its own
+    record, pulled towards 1 as if by ``prior_successes`` average ones. ``actual_successes`` is only carried along, to
+    judge a forecast made at a past date.
+    """
+    members, seen, is_open = F.col("members"), F.col("seen"), F.col("is_open")
+    counts = materialize(_observed(successes, cut_off))
+    campaign = Window.partitionBy("mne", "grp_role")
+    observed = F.sum(F.when(seen, members).otherwise(0)).over(campaign)
+    expected = F.sum(members * _hazard_between(F.lit(-1), F.col("age"))).over(campaign)
+    pace = (observed + prior_successes) / (expected + prior_successes)
+    chance_to_come = -F.expm1(-pace * _hazard_between(F.col("age"), F.col("window_days")))
+    return (
+        counts.join(_hazards(counts), list(SHAPE))
+        .withColumn("to_come", F.when(is_open & ~seen, members * chance_to_come).otherwise(0))
+        .groupBy("mne", "cohort", "grp_role")
+        .agg(
+            F.sum(members).alias("client_cnt"),
+            sum_if(is_open, members).alias("open_cnt"),
+            sum_if(seen, members).alias("seen_successes"),
+            F.round(sum_if(seen, members) + F.sum("to_come"), 6).alias("forecast_successes"),
+            F.sum("actual").alias("actual_successes"),
+        )
+        .where(F.col("open_cnt") > 0)
+    )
+
+
+def _observed(successes: DataFrame, cut_off: date) -> DataFrame:
+    """Assignments counted by what was known at the cut-off. ``age`` is the last day on which they could convert."""
+    elapsed = F.datediff(F.lit(cut_off), "treatmt_strt_dt")
+    seen_on = F.when(F.col("first_success_dt") <= cut_off, F.col("days_to_first_success"))
+    return (
+        successes.where((F.col("window_days") >= 0) & (F.col("treatmt_strt_dt") <= cut_off))
+        .groupBy(
+            "mne",
+            "cohort",
+            *SHAPE,
+            "window_days",
+            (F.col("treatmt_end_dt") > cut_off).alias("is_open"),
+            seen_on.isNotNull().alias("seen"),
+            F.least(seen_on, elapsed, "window_days").alias("age"),
+        )
+        .agg(F.count("*").alias("members"), F.sum("success_flag").alias("actual"))
+    )
+
+
+def _hazards(counts: DataFrame) -> DataFrame:
+    """Per shape, a list of the share of still unconverted assignments that converted at each age."""
+    at_risk = F.sum("leaving").over(Window.partitionBy(*SHAPE).orderBy(F.desc("age")))
+    return (
+        counts.groupBy(*SHAPE, "age")
+        .agg(F.sum("members").alias("leaving"), sum_if(F.col("seen"), F.col("members")).alias("converting"))
+        .withColumn("hazard", F.col("converting") / at_risk)
+        .groupBy(*SHAPE)
+        .agg(F.sort_array(F.collect_list(F.when(F.col("hazard") > 0, F.struct("age", "hazard")))).alias("hazards"))
+    )
+
+
+def _hazard_between(after: Column, through: Column) -> Column:
+    ages = F.filter("hazards", lambda point: (point["age"] > after) & (point["age"] <= through))
+    return F.aggregate(ages, F.lit(0.0), lambda total, point: total + point["hazard"])

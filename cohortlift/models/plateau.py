@@ -1,0 +1,42 @@
+"""Summarizing a conversion curve by where it levels off and how fast it gets there."""
+
+from datetime import date
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortlift.operators.curves import conversion_curves
+
+RESULT = "mne string, grp_role string, client_cnt bigint, window_days int, plateau double, speed double, sse double"
+SPEED_RANGE = (0.001, 5.0)
+GRID_POINTS, GRID_REFINEMENTS = 400, 4
+
+
+def fit_plateaus(successes: DataFrame, run_date: date, min_window_days: int = 7) -> DataFrame:
+    """Fit ``plateau * (1 - exp(-speed * (day + 1)))`` to each campaign's finished windows, per role.
+
+    Spark reduces the assignments to one curve per group, and the fit sees only its daily points. For a given speed
+    the best plateau has a closed form, so least squares is a search over the speed alone, on ever finer grids.
+    """
+    group = ("mne", "grp_role")
+    finished = successes.where((F.col("window_days") >= min_window_days) & (F.col("treatmt_end_dt") < run_date))
+
+    def fit(key: tuple, curve: pd.DataFrame) -> pd.DataFrame:
+        curve = curve.sort_values("day")
+        age, rate = curve["day"].to_numpy() + 1, (100 * curve["success_cnt"] / curve["client_cnt"]).to_numpy()
+        if rate[-1] == 0:
+            return pd.DataFrame()
+        slowest, fastest = SPEED_RANGE
+        for _ in range(GRID_REFINEMENTS):
+            speeds = np.geomspace(slowest, fastest, GRID_POINTS).clip(*SPEED_RANGE)
+            shapes = -np.expm1(-np.outer(speeds, age))
+            plateaus = (shapes @ rate / np.square(shapes).sum(axis=1)).clip(0, 100)
+            errors = np.square(plateaus[:, np.newaxis] * shapes - rate).sum(axis=1)
+            best = errors.argmin()
+            slowest, fastest = speeds.take([best - 1, best + 1], mode="clip")
+        last = curve.iloc[-1]
+        return pd.DataFrame([(*key, last["client_cnt"], last["window_days"], plateaus[best], speeds[best], errors[best])])
+
+    return conversion_curves(finished, group).groupBy(*group).applyInPandas(fit, RESULT)

@@ -1,0 +1,70 @@
+"""Markov-chain attribution across the campaigns that a client passes through."""
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+RESULT = pa.schema(
+    {"mne": pa.string(), "touch_cnt": pa.int64(), "removal_effect": pa.float64(), "credit_share": pa.float64()}
+)
+
+
+def journey_steps(successes: DataFrame) -> DataFrame:
+    """Count the steps of all journeys: per ``mne`` and ``next_mne``, the ``visits``, ``starts`` and ``wins``.
+
+    A journey visits a client's campaigns by start date and ends with its first success. ``next_mne`` is null at the
+    end. Assignments are first reduced to one touch per client, day and campaign, which bounds the longest journey.
+    """
+    in_order = Window.partitionBy("clnt_no").orderBy("treatmt_strt_dt", "mne")
+    touch = ["clnt_no", "treatmt_strt_dt", "mne"]
+    position = {
+        "won_before": F.max("won").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+        "next_mne": F.when(F.col("won") == 0, F.lead("mne").over(in_order)),
+    }
+    return (
+        successes.dropna(subset=touch)
+        .groupBy(*touch)
+        .agg(F.max("success_flag").alias("won"))
+        .withColumns(position)
+        .where(~F.col("won_before").eqNullSafe(1))
+        .groupBy("mne", "next_mne")
+        .agg(
+            F.count("*").alias("visits"),
+            F.count_if(F.col("won_before").isNull()).alias("starts"),
+            F.sum("won").alias("wins"),
+        )
+    )
+
+
+def removal_effects(successes: DataFrame) -> DataFrame:
+    """Per campaign, the share of conversions along the journeys that would be lost without it.
+
+    The step counts form a matrix with a row and a column per campaign, whatever the number of clients. One inverse of
+    it gives the expected visits between all campaigns, and from those follows every campaign's effect at once: the
+    chance of ever reaching it times the chance of winning from there, over the chance of winning at all.
+    """
+    steps = journey_steps(successes).toArrow().to_pandas()
+    totals = steps.groupby("mne")[["visits", "starts", "wins"]].sum()
+    effects = _effects(steps, totals) if totals["wins"].any() else np.full(len(totals), np.nan)
+    result = pd.DataFrame(
+        {
+            "mne": totals.index,
+            "touch_cnt": totals["visits"].to_numpy(),
+            "removal_effect": effects.round(9),
+            "credit_share": (effects / effects.sum()).round(9),
+        }
+    )
+    return successes.sparkSession.createDataFrame(pa.Table.from_pandas(result, RESULT, preserve_index=False))
+
+
+def _effects(steps: pd.DataFrame, totals: pd.DataFrame) -> np.ndarray:
+    visits, starts, wins = totals.to_numpy().T
+    onward = steps.dropna(subset="next_mne")
+    moves = np.zeros((len(totals), len(totals)))
+    moves[totals.index.get_indexer(onward["mne"]), totals.index.get_indexer(onward["next_mne"])] = onward["visits"]
+    expected_visits = np.linalg.inv(np.eye(len(totals)) - moves / visits[:, np.newaxis])
+    winning = expected_visits @ (wins / visits)
+    reaching = starts @ expected_visits / expected_visits.diagonal()
+    return reaching * winning / (starts @ winning)

@@ -1,0 +1,71 @@
+"""What the streaming jobs have in common: reading a landing folder, saving progress, and recognizing repeats."""
+
+from abc import ABC, abstractmethod
+from typing import ClassVar
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from cohortlift.sources.schemas import SOURCES, ddl
+from cohortlift.sources.tables import Tables
+from cohortlift.study import Study
+
+DEFAULT_BATCH_BYTES = 64 * 1024**3
+
+
+class StreamingJob(ABC):
+    """A job that reads the files of one source table as a stream, and the study's other tables as they are."""
+
+    source: ClassVar[str]
+
+    def __init__(self, spark: SparkSession, study: Study, output_dir: str):
+        self.spark = spark
+        self.study = study
+        self.output_dir = output_dir
+
+    def start(self, landing_dir: str, every: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES) -> StreamingQuery:
+        """Start on the Parquet files of a folder, from the progress saved under the output folder if there is any.
+
+        The job looks for files at the interval ``every``, such as ``"5 minutes"``, or else takes what has landed and
+        stops. ``batch_bytes`` splits a backlog into several batches.
+        """
+        reader = self.spark.readStream.schema(ddl(SOURCES[self.source])).option("maxBytesPerTrigger", batch_bytes)
+        arriving = reader.parquet(landing_dir)
+        tables = Tables(lambda name: arriving if name == self.source else self.study.tables[name])
+        return (
+            self.transform(tables.in_years(self.study.years))
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.output_dir}/progress/{self.source}")
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number:09}"))
+            .start()
+        )
+
+    @abstractmethod
+    def transform(self, tables: Tables) -> DataFrame:
+        """The stream to store, from tables among which :attr:`source` is the stream of arriving rows."""
+
+    @abstractmethod
+    def store(self, batch: DataFrame, run: str) -> None:
+        """Store one batch. After a stop it may be called again with the same batch and run name."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The stored result as it stands."""
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation keeps the same state but combines
+    copies map-side. A row is new when its first and last sighting are the same batch, and the time that identifies a
+    batch is saved with the stream's progress, so a batch that is run again emits the same rows.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

@@ -1,0 +1,60 @@
+"""Email engagement per client and deployment, from vendor events as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortlift.operators.engagement import (
+    EMAIL_EVENTS,
+    email_deployments,
+    known_recipients,
+    merge_engagement,
+    pivot_feedback,
+)
+from cohortlift.sources.tables import Tables
+from cohortlift.sources.updatable import UpdatableTable
+from cohortlift.streaming.base import StreamingJob
+from cohortlift.study import Study
+
+ENGAGEMENT = {
+    "clnt_no": "string",
+    "treatment_id": "string",
+    **dict.fromkeys(EMAIL_EVENTS, "int"),
+    **{f"{event}_dt": "date" for event in EMAIL_EVENTS},
+    "launched": "string",
+}
+# A deployment id starts with its year and day of the year, so this many characters name a hundred days of launches.
+LAUNCH_PREFIX = 5
+
+
+class EngagementStream(StreamingJob):
+    """Keeps the table ``<output_dir>/email_engagement``.
+
+    Flags and dates only ever grow, so the stored table is all the state there is. It is partitioned by the first
+    ``launch_prefix`` characters of the deployment id, and a batch rewrites only the launch periods it has events for.
+    """
+
+    source = "feedback_events"
+
+    def __init__(self, spark: SparkSession, study: Study, output_dir: str, launch_prefix: int = LAUNCH_PREFIX):
+        super().__init__(spark, study, output_dir)
+        self._table = UpdatableTable(spark, f"{output_dir}/email_engagement", ENGAGEMENT, "launched")
+        self._launched = F.rpad("treatment_id", launch_prefix, "_")
+        self._deployments = email_deployments(study.decisions)
+
+    def transform(self, tables: Tables) -> DataFrame:
+        """The events as they come: they are reduced per batch, where they can be aggregated before the join."""
+        return tables["feedback_events"]
+
+    def store(self, batch: DataFrame, run: str) -> None:
+        """Merge the batch's flags and dates into the stored ones."""
+        recipients = known_recipients(self.study.sources["feedback_master"])
+        changes = pivot_feedback(recipients, batch, EMAIL_EVENTS, self._deployments)
+        self._table.upsert(run, changes.withColumn("launched", self._launched), _merge)
+
+    def read(self) -> DataFrame:
+        """The engagement of every client and email deployment with an event so far."""
+        return self._table.read().drop("launched")
+
+
+def _merge(rows: DataFrame) -> DataFrame:
+    return merge_engagement(rows, ("clnt_no", "treatment_id", "launched"), EMAIL_EVENTS)

@@ -1,0 +1,44 @@
+"""The size of every experiment cell, from targeting decisions as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortlift.operators.assignments import IDENTITY, clean_decisions, with_derived_columns
+from cohortlift.operators.population import cell_sizes
+from cohortlift.sources.schemas import CELL
+from cohortlift.sources.tables import Tables
+from cohortlift.sources.updatable import UpdatableTable
+from cohortlift.streaming.base import StreamingJob, first_arrivals
+from cohortlift.study import Study
+
+CELL_SIZES = {**dict.fromkeys(CELL, "string"), "client_cnt": "bigint", "email_cnt": "bigint", "last_end_dt": "date"}
+
+
+class PopulationStream(StreamingJob):
+    """Keeps the counts in ``<output_dir>/cell_sizes``. A decision that is loaded again weeks later counts once."""
+
+    source = "assignments"
+
+    def __init__(self, spark: SparkSession, study: Study, output_dir: str):
+        super().__init__(spark, study, output_dir)
+        self._table = UpdatableTable(spark, f"{output_dir}/cell_sizes", CELL_SIZES, "cohort")
+
+    def transform(self, tables: Tables) -> DataFrame:
+        """The assignments that have not been seen before."""
+        return first_arrivals(clean_decisions(tables["assignments"], self.study.campaigns).select(*IDENTITY))
+
+    def store(self, batch: DataFrame, run: str) -> None:
+        """Add the new assignments to their cells."""
+        self._table.upsert(run, cell_sizes(with_derived_columns(batch)), _add_up)
+
+    def read(self) -> DataFrame:
+        """The size of every cell."""
+        return self._table.read()
+
+
+def _add_up(sizes: DataFrame) -> DataFrame:
+    return sizes.groupBy(*CELL).agg(
+        F.sum("client_cnt").alias("client_cnt"),
+        F.sum("email_cnt").alias("email_cnt"),
+        F.max("last_end_dt").alias("last_end_dt"),
+    )

@@ -1,0 +1,73 @@
+"""Card usage curves, from transactions as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortlift.metric_library import CARD_USAGE
+from cohortlift.operators.attribution import first_success
+from cohortlift.operators.campaigns import PRIMARY, SECONDARY
+from cohortlift.operators.curves import CURVE, curves_from_tally
+from cohortlift.operators.metrics import Metric, all_outcomes
+from cohortlift.sources.schemas import CURVES
+from cohortlift.sources.tables import Tables
+from cohortlift.sources.updatable import UpdatableTable
+from cohortlift.streaming.base import StreamingJob
+from cohortlift.study import Study
+
+# Assignments that agree in these columns succeed together, so they are stored as one row with their number.
+WINDOW = (*CURVE, "clnt_no", "treatmt_strt_dt", "treatmt_end_dt")
+WINDOWS = {
+    **dict.fromkeys((*CURVE, "clnt_no"), "string"),
+    "treatmt_strt_dt": "date",
+    "treatmt_end_dt": "date",
+    "members": "bigint",
+    "event_day": "int",
+}
+SEED_RUN = "assignments"
+
+
+class UsageCurveStream(StreamingJob):
+    """Keeps ``<output_dir>/usage_curves`` for every campaign goal that is measured by a metric of transactions.
+
+    The state is a second table with each treatment window's earliest success so far. A batch can only move that to an
+    earlier day, and only the cohorts in which it does are written again. The windows are taken from the assignments
+    when the job first starts, so their cells have curves of zeros before any transaction arrives.
+    """
+
+    source = "card_txns"
+
+    def __init__(self, spark: SparkSession, study: Study, output_dir: str, metric: Metric = CARD_USAGE):
+        super().__init__(spark, study, output_dir)
+        self._metric = metric
+        self._windows = UpdatableTable(spark, f"{output_dir}/usage_windows", WINDOWS, "cohort")
+        self._curves = UpdatableTable(spark, f"{output_dir}/usage_curves", CURVES, "cohort")
+        if not self._windows.finished_runs:
+            targets = study.targets(PRIMARY, SECONDARY).where(F.col("metric_name") == metric.name)
+            windows = targets.dropna(subset=list(CURVE)).groupBy(*WINDOW).agg(F.count("*").alias("members"))
+            self._windows.replace(SEED_RUN, windows.withColumn("event_day", F.lit(None).cast("int")))
+        self._redraw(SEED_RUN, None)
+
+    def transform(self, tables: Tables) -> DataFrame:
+        """The transactions that qualify."""
+        return all_outcomes([self._metric], tables, countable=False)
+
+    def store(self, batch: DataFrame, run: str) -> None:
+        """Record the windows whose first success the batch brings or moves forward, and redraw their cohorts."""
+        windows = self._windows.read().withColumn("metric_name", F.lit(self._metric.name))
+        day = F.col("days_to_first_success")
+        earlier = first_success(windows, batch).where(~F.least(day, "event_day").eqNullSafe(F.col("event_day")))
+        self._redraw(run, self._windows.upsert(run, earlier.withColumn("event_day", day).select(*WINDOWS), _earliest))
+
+    def read(self) -> DataFrame:
+        """The curves."""
+        return self._curves.read()
+
+    def _redraw(self, run: str, cohorts: list[str | None] | None) -> None:
+        if run not in self._curves.finished_runs:
+            window_days = F.datediff("treatmt_end_dt", "treatmt_strt_dt").alias("window_days")
+            counts = self._windows.read(cohorts).groupBy(*CURVE, window_days, "event_day")
+            self._curves.replace(run, curves_from_tally(counts.agg(F.sum("members").alias("members"))), cohorts)
+
+
+def _earliest(windows: DataFrame) -> DataFrame:
+    return windows.groupBy(*WINDOW, "members").agg(F.min("event_day").alias("event_day"))

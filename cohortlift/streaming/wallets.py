@@ -1,0 +1,38 @@
+"""Wallet provisioning outcomes from the live authorization log."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortlift.metric_library import WALLET_PROVISIONING
+from cohortlift.operators.metrics import Metric, all_outcomes
+from cohortlift.sources import files
+from cohortlift.sources.schemas import ddl
+from cohortlift.sources.tables import Tables, empty_table
+from cohortlift.streaming.base import StreamingJob, first_arrivals
+from cohortlift.study import Study
+
+OUTCOMES = {"clnt_no": "string", "success_dt": "date"}
+
+
+class WalletStream(StreamingJob):
+    """Appends each client and day with a provisioning to ``<output_dir>/wallet_outcomes``, exactly once."""
+
+    source = "auth_log"
+
+    def __init__(self, spark: SparkSession, study: Study, output_dir: str, metric: Metric = WALLET_PROVISIONING):
+        super().__init__(spark, study, output_dir)
+        self._metric = metric
+        self._folder = f"{output_dir}/wallet_outcomes"
+
+    def transform(self, tables: Tables) -> DataFrame:
+        """The qualifying requests that are the first of their client and day."""
+        return first_arrivals(all_outcomes([self._metric], tables, countable=False).select(*OUTCOMES).dropna())
+
+    def store(self, batch: DataFrame, run: str) -> None:
+        """Each batch has a subfolder of its own, so a repeated batch replaces its rows and does not add them twice."""
+        batch.write.parquet(f"{self._folder}/run={run}", mode="overwrite")
+
+    def read(self) -> DataFrame:
+        """Everything appended so far."""
+        if not files.exists(self.spark, self._folder):
+            return empty_table(self.spark, OUTCOMES)
+        return self.spark.read.schema(ddl(OUTCOMES)).parquet(self._folder).select(*OUTCOMES)
