@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from cohortlift.jobs.export import export_results
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY, skipped_campaigns
 from cohortlift.operators.curves import CURVE, channel_breakdown, curves_from_tally, tally
+from cohortlift.operators.engagement import email_tally
 from cohortlift.operators.population import population_counts
 from cohortlift.operators.reports import run_summary
-from cohortlift.session import concurrently, materialize
+from cohortlift.session import cached, concurrently, materialize
 from cohortlift.sources.csv import write_csv
 from cohortlift.sources.tables import listed
 from cohortlift.study import Study
@@ -22,16 +23,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True, eq=False)
 class Analysis:
-    """The results of a run. All of them derive from two small stored tallies, so the sources are read only once."""
+    """The results of a run. All of them derive from one small stored tally, so the sources are read only once."""
 
-    conversions: DataFrame
-    emails: DataFrame | None
+    counts: DataFrame
 
     @cached_property
     def curves(self) -> DataFrame:
         """The conversion and email curves of every cell."""
-        counts = self.conversions.drop("tactic_cell_cd")
-        return curves_from_tally(counts if self.emails is None else counts.unionByName(self.emails))
+        return curves_from_tally(self.counts)
 
     @cached_property
     def breakdown(self) -> DataFrame:
@@ -50,19 +49,17 @@ class Analysis:
 
     @property
     def _primary(self) -> DataFrame:
-        return self.conversions.where(F.col("metric") == PRIMARY)
+        return self.counts.where(F.col("metric") == PRIMARY)
 
 
 def analyze(study: Study, engagement: bool = True) -> Analysis:
     """Measure a study's campaigns. With ``engagement`` off, the feedback tables are not even opened."""
-
-    def conversions() -> DataFrame:
-        return materialize(tally(study.successes(PRIMARY, SECONDARY), (*CURVE, "tactic_cell_cd")))
-
-    def emails() -> DataFrame | None:
-        return materialize(study.email_tally()) if engagement else None
-
-    return Analysis(*concurrently(study.population.sparkSession, conversions, emails))
+    conversions = tally(study.successes(PRIMARY, SECONDARY), (*CURVE, "tactic_cell_cd"))
+    if not engagement:
+        return Analysis(materialize(conversions))
+    with cached(study.email_engagement) as feedback:
+        emails = email_tally(study.population, feedback)
+        return Analysis(materialize(conversions.unionByName(emails, allowMissingColumns=True)))
 
 
 def run_analysis(study: Study, output_dir: str, engagement: bool = True, layout: str = "combined") -> Analysis:
@@ -75,10 +72,9 @@ def run_analysis(study: Study, output_dir: str, engagement: bool = True, layout:
     reports = {
         "population_counts": analysis.population_counts,
         "run_summary": analysis.summary,
-        "skipped_campaigns": skipped(study, analysis.conversions),
+        "skipped_campaigns": skipped(study, analysis.counts),
     }
     concurrently(
-        analysis.curves.sparkSession,
         partial(export_results, analysis.curves, analysis.breakdown, output_dir, [layout]),
         *(partial(write_csv, report, f"{output_dir}/reports/{name}", ["mne"]) for name, report in reports.items()),
     )

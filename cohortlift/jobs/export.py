@@ -14,6 +14,8 @@ from cohortlift.validation import require_columns
 # One folder per campaign, or one for all.
 LAYOUTS = ("campaign", "combined")
 SCHEMAS = {"curves": CURVES, "channel_breakdown": CHANNEL_BREAKDOWN}
+# The rows that stay together in one file, and their order within it.
+TOGETHER = {"curves": ("mne", "metric"), "channel_breakdown": ("mne",)}
 ORDERS = {
     "curves": ("mne", "metric", "cohort", "tst_grp_cd", "rpt_grp_cd", "day"),
     "channel_breakdown": (*CELL, "channel"),
@@ -23,20 +25,19 @@ ORDERS = {
 def export_results(curves: DataFrame, breakdown: DataFrame, output_dir: str, layouts: Sequence[str] = LAYOUTS) -> None:
     """Write both outputs to ``<output_dir>/<output>/<layout>``, replacing an earlier export.
 
-    Rows are partitioned by range, so a folder's files read in name order are sorted, and a large campaign is spread
-    over several. In the ``campaign`` layout a campaign without rows gets no folder.
+    The curves of one campaign and metric, whose size does not depend on its clients, lie sorted in a single file.
+    In the ``campaign`` layout a campaign without rows gets no folder.
     """
     if unknown := set(layouts) - set(LAYOUTS):
         raise ValueError(f"unknown layout {', '.join(sorted(unknown))}; choose from {', '.join(LAYOUTS)}")
 
     def export(name: str, rows: DataFrame, layout: str) -> None:
         rows = require_columns(rows, SCHEMAS[name], f"export of {name}").select(*SCHEMAS[name])
-        order = ORDERS[name]
-        write_csv(rows.repartitionByRange(*order), f"{output_dir}/{name}/{layout}", order, layout == "campaign")
+        write_csv(rows.repartition(*TOGETHER[name]), f"{output_dir}/{name}/{layout}", ORDERS[name], layout == "campaign")
 
     outputs = {"curves": curves, "channel_breakdown": breakdown}
     exports = [partial(export, name, rows, layout) for name, rows in outputs.items() for layout in layouts]
-    concurrently(curves.sparkSession, *exports)
+    concurrently(*exports)
 
 
 def export_manifest(spark: SparkSession, output_dir: str, layouts: Sequence[str] = LAYOUTS) -> DataFrame:

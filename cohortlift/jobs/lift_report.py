@@ -34,4 +34,4 @@ def run_lift_report(
     def funnel() -> DataFrame:
         return save_table(delivery_funnel(study), f"{output_dir}/engagement_summary")
 
-    return concurrently(study.population.sparkSession, lift, funnel)[0]
+    return concurrently(lift, funnel)[0]

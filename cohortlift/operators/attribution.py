@@ -17,8 +17,9 @@ from cohortlift.functions.dates import count_before
 from cohortlift.operators.joins import lookup
 from cohortlift.validation import require_columns
 
-TIMELINE = ("metric_name", "clnt_no")
-OUTCOME = (*TIMELINE, "success_dt")
+# The client comes first because Spark sorts by a prefix of the first key, and metric names would nearly all tie.
+TIMELINE = ("clnt_no", "metric_name")
+OUTCOME = ("metric_name", "clnt_no", "success_dt")
 SUCCESS_COLUMNS = ("success_flag", "first_success_dt", "days_to_first_success")
 
 
@@ -72,7 +73,8 @@ def success_totals(targets: DataFrame, outcomes: DataFrame, totals: Mapping[str,
 
 def scope_outcomes(outcomes: DataFrame, targets: DataFrame) -> DataFrame:
     """Daily outcome counts of only those clients who are targets of the metric, whatever their windows."""
-    return daily_outcomes(outcomes).join(targets.select(*TIMELINE).distinct(), list(TIMELINE), "left_semi")
+    in_scope = targets.select(*TIMELINE).distinct()
+    return daily_outcomes(outcomes).join(in_scope, list(TIMELINE), "left_semi").select(*OUTCOME, "outcome_cnt")
 
 
 def last_touch_credit(targets: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def last_touch_credit(targets: DataFrame, outcomes: DataFrame) -> DataFrame:
         .groupBy(*OUTCOME, "mne")
         .agg(F.max("treatmt_strt_dt").alias("started"))
     )
-    rivals = Window.partitionBy(*OUTCOME).orderBy(F.desc("started"), "mne")
+    rivals = Window.partitionBy(*TIMELINE, "success_dt").orderBy(F.desc("started"), "mne")
     everyone = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         claims.withColumns({"claimants": F.count("*").over(everyone), "recency": F.row_number().over(rivals)})

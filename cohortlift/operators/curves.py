@@ -60,8 +60,10 @@ def running_counts(counts: DataFrame, keys: Sequence[str], sides: Mapping[tuple[
         "first_day": F.when(F.lag(step).over(in_order).isNull(), 0).otherwise(step),
         "last_day": F.least(F.lead(step).over(in_order) - 1, "window_days"),
     }
+    # A tally is small but unfolds to many rows. Left to size its own tasks, Spark would do that in very few.
+    spread = counts.dropna(subset=list(keys)).repartition(counts.sparkSession.sparkContext.defaultParallelism, *keys)
     return (
-        with_lower_median(counts.dropna(subset=list(keys)), keys, "window_days")
+        with_lower_median(spread, keys, "window_days")
         .withColumns(
             {"window_days": F.coalesce("median", F.lit(DEFAULT_WINDOW_DAYS)), "step": F.greatest("event_day", F.lit(0))}
         )

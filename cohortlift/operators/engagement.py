@@ -143,9 +143,15 @@ def engagement_tally(assignments: DataFrame, engagement: DataFrame, curves: Sequ
     return tally(members, CURVE, "event_day")
 
 
-def with_feedback_only(counts: DataFrame, engagement: DataFrame) -> DataFrame:
-    """Drop the campaigns without any feedback: their mail was not reported on, which is not the same as not sent."""
-    return counts.join(engagement.select(campaign_code("treatment_id").alias("mne")).distinct(), "mne")
+def email_tally(
+    assignments: DataFrame, engagement: DataFrame, curves: Sequence[EngagementCurve] = EMAIL_CURVES
+) -> DataFrame:
+    """The tally of the email curves. ``engagement`` is read twice, so it is worth caching.
+
+    A campaign without any feedback is left out: its mail was not reported on, which is not the same as not sent.
+    """
+    reported = engagement.select(campaign_code("treatment_id").alias("mne")).distinct()
+    return engagement_tally(assignments, engagement, curves).join(reported, "mne")
 
 
 def delivered(assignments: DataFrame, engagement: DataFrame) -> DataFrame:

@@ -30,6 +30,20 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     their source, and would shuffle the other side of the join before it finds out.
     """
     table = materialize(table)
+    return F.broadcast(table) if _size_in_bytes(table) <= limit_bytes else table
+
+
+def prune_if_cheap(rows: DataFrame, wanted: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Drop the rows whose keys are not ``wanted`` if those are few enough to broadcast, and otherwise keep all rows.
+
+    This thins out one side before a shuffle whose join would drop the same rows anyway.
+    """
+    wanted = materialize(wanted.distinct())
+    if _size_in_bytes(wanted) > limit_bytes:
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
+def _size_in_bytes(table: DataFrame) -> int:
     row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + _BYTES_PER_FIELD * len(table.columns)
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= limit_bytes else table
+    return table.agg(F.sum(row_bytes)).first()[0] or 0

@@ -86,6 +86,11 @@ class Metric:
     once_a_day: bool = False
     description: str = ""
 
+    @property
+    def tables(self) -> list[str]:
+        """The tables that the metric reads."""
+        return [self.source, self.listed_in.table] if self.listed_in else [self.source]
+
     @classmethod
     def from_dict(cls, definition: Mapping[str, Any]) -> Self:
         """A metric from plain data, as read from a JSON file."""
@@ -112,7 +117,7 @@ def apply_rules(rows: DataFrame, rules: Sequence[Rule], stage: str) -> DataFrame
 def metric_outcomes(metric: Metric, tables: Tables, keep: Sequence[str] = ()) -> DataFrame:
     """A metric's outcomes as ``clnt_no`` and ``success_dt``, with any source columns to ``keep``. Nulls stay."""
     outcomes = _qualifying_rows(metric, tables).select(
-        _client(metric), F.to_date(metric.date_field).alias("success_dt"), *keep
+        _client(metric).alias("clnt_no"), F.to_date(metric.date_field).alias("success_dt"), *keep
     )
     return outcomes.distinct() if metric.once_a_day else outcomes
 
@@ -123,17 +128,22 @@ def all_outcomes(metrics: Sequence[Metric], tables: Tables, countable: bool = Tr
     Metrics that differ only in their date share one scan. A caller that needs the days with an outcome, but not how
     many there were, passes ``countable=False`` to skip the shuffle that reduces retries to one a day.
     """
+    tables.open_all(table for metric in metrics for table in metric.tables)
     same_rows = defaultdict(list)
     for metric in metrics:
         require_date(tables[metric.source], metric.date_field, f"metric {metric.name}")
         same_rows[repr(replace(metric, name="", date_field="", description=""))].append(metric)
 
     def scan(group: list[Metric]) -> DataFrame:
-        dated = fan_out({"metric_name": metric.name, "success_dt": F.to_date(metric.date_field)} for metric in group)
-        outcomes = _qualifying_rows(group[0], tables).select(_client(group[0]), dated)
+        # The key is made inside the generator, or Spark would work it out again for every null check pushed down.
+        each_metric = fan_out(
+            {"metric_name": metric.name, "clnt_no": _client(metric), "success_dt": F.to_date(metric.date_field)}
+            for metric in group
+        )
+        outcomes = _qualifying_rows(group[0], tables).select(each_metric)
         return outcomes.distinct() if countable and group[0].once_a_day else outcomes
 
-    return reduce(DataFrame.union, map(scan, same_rows.values())).select("metric_name", "clnt_no", "success_dt")
+    return reduce(DataFrame.union, map(scan, same_rows.values()))
 
 
 def _qualifying_rows(metric: Metric, tables: Tables) -> DataFrame:
@@ -149,4 +159,4 @@ def _qualifying_rows(metric: Metric, tables: Tables) -> DataFrame:
 
 def _client(metric: Metric) -> Column:
     key = card_client_key if metric.client_in_card else client_key
-    return key(F.col(metric.client_field)).alias("clnt_no")
+    return key(F.col(metric.client_field))

@@ -57,16 +57,19 @@ def decision_text_attributes(raw: DataFrame, attributes: Sequence[str] = DECISIO
     """Per campaign, how often each value of each ``Name: value`` attribute occurs in the decision text.
 
     A value runs up to the next known name, so it may hold spaces and colons. Of a repeated name the first counts.
+    Many decisions have the same text, so each distinct text is parsed once.
     """
     require_columns(raw, ("tactic_id", "tactic_decisn_vrb_info"), "decision text")
     before_a_name = f" (?=(?:{'|'.join(map(re.escape, attributes))}):)"
     piece, attribute = F.col("piece"), F.col("attribute")
     return (
-        raw.select(campaign_code().alias("mne"), F.split("tactic_decisn_vrb_info", before_a_name).alias("pieces"))
+        raw.groupBy(campaign_code().alias("mne"), "tactic_decisn_vrb_info")
+        .count()
+        .withColumn("pieces", F.split("tactic_decisn_vrb_info", before_a_name))
         .withColumn("names", F.transform("pieces", lambda text: F.left(text, F.instr(text, ":") - 1)))
-        .select("mne", "names", F.posexplode("pieces").alias("position", "piece"))
+        .select("mne", "count", "names", F.posexplode("pieces").alias("position", "piece"))
         .withColumn("attribute", F.get("names", "position"))
         .where(attribute.isin(list(attributes)) & (F.array_position("names", attribute) == F.col("position") + 1))
         .groupBy("mne", "attribute", F.trim(F.substr(piece, F.length(attribute) + 2)).alias("attr_value"))
-        .agg(F.count("*").alias("row_cnt"))
+        .agg(F.sum("count").alias("row_cnt"))
     )

@@ -12,6 +12,7 @@ from cohortlift.operators.attribution import first_success
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY
 from cohortlift.operators.design import is_treated, with_roles
 from cohortlift.operators.metrics import Metric, all_outcomes
+from cohortlift.session import cached, materialize
 from cohortlift.sources.schemas import CELL
 from cohortlift.study import Study
 
@@ -49,7 +50,10 @@ def channel_breakdown(spark: SparkSession, data_dir: str, **scope: Any) -> DataF
 
 def email_sent_curve(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The cumulative percentage of email assignments whose message had been sent by each day."""
-    return curves.curves_from_tally(Study.open(spark, data_dir, **scope).email_tally([engagement.EMAIL_SENT_CURVE]))
+    study = Study.open(spark, data_dir, **scope)
+    with cached(study.email_engagement) as feedback:
+        counts = materialize(engagement.email_tally(study.population, feedback, [engagement.EMAIL_SENT_CURVE]))
+    return curves.curves_from_tally(counts)
 
 
 def email_response_curves(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:

@@ -87,7 +87,6 @@ def compare_runs(
     """
     study, folder = Study.open(spark, data_dir, **scope), output_folder(spark, output_dir)
     baseline, current = concurrently(
-        spark,
         lambda: save_table(study.arrived(through=baseline_date).conversion_curves(PRIMARY), f"{folder}/baseline"),
         lambda: save_table(study.conversion_curves(PRIMARY), f"{folder}/current"),
     )

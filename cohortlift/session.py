@@ -68,8 +68,9 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+    spark = SparkSession.active()
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

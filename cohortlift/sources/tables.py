@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import cache
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.functions.dates import in_years
+from cohortlift.session import concurrently
 from cohortlift.sources import files
 from cohortlift.sources.schemas import ARRIVAL_DATES, LOAD_DATES, SOURCES, Schema
 from cohortlift.validation import require_columns
@@ -18,10 +19,18 @@ class Tables:
     """Source tables, each opened on first use: ``tables["assignments"]``."""
 
     def __init__(self, load: Callable[[str], DataFrame]):
-        self._load = cache(load)
+        self._load = load
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._load(name)
+        if name not in self._opened:
+            self._opened[name] = self._load(name)
+        return self._opened[name]
+
+    def open_all(self, names: Iterable[str]) -> None:
+        """Open several tables side by side. Each has to list its files and read a footer, which is mostly waiting."""
+        if len(unopened := set(names) - set(self._opened)) > 1:
+            concurrently(*(partial(self.__getitem__, name) for name in unopened))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:

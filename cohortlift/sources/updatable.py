@@ -58,8 +58,21 @@ class UpdatableTable:
         details: Mapping[str, Any] | None = None,
     ) -> None:
         """Make the rows the whole content of some partitions, or of the table. ``details`` go into the run's record."""
-        emptied = set(partitions) - set(self.partitions_of(rows)) if partitions else ()
-        self._commit(run, rows, partitions, emptied, details)
+        record = {**(details or {}), "partitions": None if partitions is None else list(partitions), "emptied": []}
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        rows = rows.select(*self._schema).hint("rebalance", self._partition)
+        if not self._finished:
+            # The first run has nothing to lose, and the table counts as empty until it is recorded.
+            self._write(rows, "static")
+            self._finish(run, record)
+        elif record["partitions"] == []:
+            self._finish(run, record)
+        else:
+            rows.write.parquet(self._staged, mode="overwrite")
+            if partitions:
+                record["emptied"] = list(set(partitions) - set(self.partitions_of(self._scan(self._staged))))
+            files.publish_json(self._spark, f"{self._runs}/{run}.staged", record)
+            self._publish(run, record)
 
     def upsert(
         self,
@@ -79,35 +92,9 @@ class UpdatableTable:
             if run in self._finished:
                 return files.read_json(self._spark, f"{self._runs}/{run}.json")["partitions"]
             merged = combine(self.read(partitions).unionByName(changes.select(*self._schema)))
-            self._commit(run, merged, partitions, (), details)
+            self.replace(run, merged, partitions, details)
         return partitions
 
-    def _commit(
-        self,
-        run: str,
-        rows: DataFrame,
-        partitions: Collection[str | None] | None,
-        emptied: Collection[str | None],
-        details: Mapping[str, Any] | None,
-    ) -> None:
-        record = {
-            **(details or {}),
-            "partitions": None if partitions is None else list(partitions),
-            "emptied": list(emptied),
-        }
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows = rows.select(*self._schema).hint("rebalance", self._partition)
-        if record["partitions"] == [] and self._finished:
-            self._finish(run, record)
-        elif self._finished:
-            rows.write.parquet(self._staged, mode="overwrite")
-            files.publish_json(self._spark, f"{self._runs}/{run}.staged", record)
-            self._publish(run, record)
-        else:
-            # The first run has nothing to lose, and the table counts as empty until it is recorded.
-            self._write(rows, "static")
-            self._finish(run, record)
-
     def _publish(self, run: str, record: Mapping[str, Any]) -> None:
         self._write(self._scan(self._staged), "static" if record["partitions"] is None else "dynamic")
         for value in record["emptied"]:

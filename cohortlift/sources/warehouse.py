@@ -26,20 +26,20 @@ WALLET_PROVISIONING_OF_CAMPAIGN = StoredQuery(
     name="wallet_provisioning",
     tables=("auth_log", "token_requestors", "assignments"),
     sql="""
-        SELECT clnt_no, success_dt
+        SELECT '0' || digits AS clnt_no, txn_dt AS success_dt
         FROM (
-            SELECT TRIM(SUBSTR(clnt_crd_no, 7, 9)) AS clnt_no, txn_dt AS success_dt
+            SELECT DISTINCT TRIM(LEADING '0' FROM TRIM(SUBSTR(clnt_crd_no, 7, 9))) AS digits, txn_dt
             FROM {auth_log} requests
             WHERE srvc_cd = 36 AND amt1 = 0 AND pos_entr_mode_cd_non_emv = '000'
               AND clnt_crd_no LIKE {card_prefix} || '%' AND visa_dr_crd_no LIKE {network_prefix} || '%'
+              AND TRIM(SUBSTR(clnt_crd_no, 7, 9)) <> ''
               AND tokn_reqstr_id IN (
                   SELECT token_id FROM {token_requestors} wallets WHERE token_wallet_ind = 'Y' AND token_id >= '1')
         ) provisioned
-        WHERE clnt_no <> '' AND TRIM(LEADING '0' FROM clnt_no) IN (
+        WHERE digits IN (
             SELECT DISTINCT TRIM(LEADING '0' FROM TRIM(tactic_evnt_id))
             FROM {assignments} targeted
             WHERE SUBSTR(tactic_id, 8, 3) = {campaign} AND TRIM(tactic_evnt_id) <> '')
-        GROUP BY clnt_no, success_dt
     """,
 )
 

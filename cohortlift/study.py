@@ -13,9 +13,8 @@ from cohortlift.metric_library import STANDARD_METRICS
 from cohortlift.operators import attribution, curves, design, engagement, fulfillment
 from cohortlift.operators.assignments import clean_decisions, distinct_assignments
 from cohortlift.operators.campaigns import campaign_goals, measured_campaigns
-from cohortlift.operators.joins import broadcast_if_small
+from cohortlift.operators.joins import broadcast_if_small, prune_if_cheap
 from cohortlift.operators.metrics import Metric, all_outcomes
-from cohortlift.session import materialize
 from cohortlift.sources.tables import Tables
 
 DEFAULT_YEARS = (2025, 2026)
@@ -108,12 +107,9 @@ class Study:
         return all_outcomes(self.metrics, self.sources, countable)
 
     def successes(self, *goals: str, open_ended: bool = False) -> DataFrame:
-        """The targets of the goals with their first success. A study of chosen campaigns skips unused sources."""
-        outcomes_from = self
-        if self.campaigns is not None:
-            used = {name for (name,) in self.goals(*goals).select("metric_name").distinct().collect()}
-            outcomes_from = replace(self, metrics=[m for m in self.metrics if m.name in used] or self.metrics)
-        return attribution.first_success(self.targets(*goals), outcomes_from.outcomes(), open_ended)
+        """The targets of the goals with their first success."""
+        outcomes = self.outcomes() if self.campaigns is None else self._outcomes_of_chosen(goals)
+        return attribution.first_success(self.targets(*goals), outcomes, open_ended)
 
     def counted_successes(self, *goals: str) -> DataFrame:
         """Like :meth:`successes`, with the number of outcomes in each window as ``success_count``."""
@@ -143,11 +139,6 @@ class Study:
         """Sends, opens, clicks and unsubscribes per client and email deployment."""
         return self.feedback(engagement.EMAIL_EVENTS, engagement.email_deployments(self.decisions))
 
-    def email_tally(self, wanted: Sequence[engagement.EngagementCurve] = engagement.EMAIL_CURVES) -> DataFrame:
-        """The tally of the email curves of the campaigns that have feedback."""
-        feedback = materialize(self.email_engagement)
-        return engagement.with_feedback_only(engagement.engagement_tally(self.population, feedback, wanted), feedback)
-
     def rewards(self, pattern: str | None = None) -> DataFrame:
         """The rewards paid by the measured campaigns; by default for deployments of the study's years."""
         pattern = pattern or f"({'|'.join(map(str, self.years))}).*"
@@ -157,6 +148,12 @@ class Study:
     def _broadcast_roles(self) -> DataFrame:
         return broadcast_if_small(self.roles)
 
+    def _outcomes_of_chosen(self, goals: Sequence[str]) -> DataFrame:
+        """A few campaigns need only the sources of their own metrics, and only the outcomes of their own clients."""
+        used = {name for (name,) in self.goals(*goals).select("metric_name").collect()}
+        outcomes = replace(self, metrics=[m for m in self.metrics if m.name in used] or self.metrics).outcomes()
+        return prune_if_cheap(outcomes, self.decisions.select("clnt_no"))
+
     def _of_campaigns(self, table: str) -> DataFrame:
         rows = self.sources[table]
         return rows if self.campaigns is None else rows.where(F.col("mne").isin(list(self.campaigns)))
