@@ -33,15 +33,12 @@ def parse_date(text: Column) -> Column:
     )
 
 
-def count_before(sorted_dates: Column, day: Column) -> Column:
-    """How many dates of an ascending array lie before a day.
+def count_before(sorted_dates: str, day: str, inclusive: bool = False) -> Column:
+    """How many dates of an ascending array column lie before the day in another column, or on it if ``inclusive``.
 
     This is a binary search, so a client who is active every day costs a few steps per lookup and not hundreds.
     """
-
-    def advance(count: Column, bit: Column) -> Column:
-        further = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.try_element_at(sorted_dates, further) < day, further).otherwise(count)
-
-    bits = F.sequence(F.log2(F.array_size(sorted_dates)).cast("int"), F.lit(0), F.lit(-1))
-    return F.aggregate(bits, F.lit(0), advance)
+    further = "found + shiftleft(1, bit)"
+    passes = f"try_element_at({sorted_dates}, {further}) {'<=' if inclusive else '<'} {day}"
+    bits = f"sequence(int(log2(array_size({sorted_dates}))), 0, -1)"
+    return F.expr(f"aggregate({bits}, 0, (found, bit) -> if({passes}, {further}, found))")

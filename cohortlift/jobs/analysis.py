@@ -53,9 +53,9 @@ class Analysis:
 
 
 def analyze(study: Study, engagement: bool = True) -> Analysis:
-    """Measure a study's campaigns. With ``engagement`` off, the feedback tables are not even opened."""
+    """Measure a study's campaigns. With ``engagement`` off, or nobody targeted by email, feedback is not opened."""
     conversions = tally(study.successes(PRIMARY, SECONDARY), (*CURVE, "tactic_cell_cd"))
-    if not engagement:
+    if not engagement or study.email_deployments.isEmpty():
         return Analysis(materialize(conversions))
     with cached(study.email_engagement) as feedback:
         emails = email_tally(study.population, feedback)
@@ -75,7 +75,7 @@ def run_analysis(study: Study, output_dir: str, engagement: bool = True, layout:
         "skipped_campaigns": skipped(study, analysis.counts),
     }
     concurrently(
-        partial(export_results, analysis.curves, analysis.breakdown, output_dir, [layout]),
+        partial(export_results, analysis.curves, analysis.breakdown, output_dir, [layout], study.campaigns is not None),
         *(partial(write_csv, report, f"{output_dir}/reports/{name}", ["mne"]) for name, report in reports.items()),
     )
     log.info("Wrote curves, channel breakdown and the reports %s to %s", ", ".join(reports), output_dir)

@@ -33,14 +33,21 @@ def merged_outcomes(spark: SparkSession, output_dir: str) -> UpdatableTable:
     return UpdatableTable(spark, f"{output_dir}/merged_outcomes", MERGED_OUTCOMES, "success_month")
 
 
-def merge_outcomes(
-    study: Study, table: UpdatableTable, run: int, after: date | None = None, through: date | None = None
-) -> None:
-    """Merge the outcomes loaded after one day and up to another as run number ``run``. Repeating it changes nothing."""
+def merge_outcomes(study: Study, table: UpdatableTable, through: date = date.max) -> bool:
+    """Merge the outcomes loaded since the last run and up to a day. Returns whether there was such a period.
+
+    A run starts where the table's last recorded one ended, so no load is skipped or counted twice, and repeating a run
+    changes nothing. A scheduled run should name the last complete load day; without one, it is the table's final run.
+    """
+    runs = table.finished_runs
+    after = date.fromisoformat(table.record(runs[-1])["loaded_through"]) if runs else None
+    if after is not None and after >= through:
+        return False
+    run = len(runs) + 1
     arrived = daily_outcomes(study.arrived(after, through).outcomes(countable=True))
     stamp = {"first_run": F.lit(run), "last_run": F.lit(run), "success_month": month_label("success_dt")}
-    details = {"loaded_after": after, "loaded_through": through}
-    table.upsert(f"{run:06}", arrived.withColumns(stamp), _add_up, details)
+    table.upsert(f"{run:06}", arrived.withColumns(stamp), _add_up, {"loaded_after": after, "loaded_through": through})
+    return True
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

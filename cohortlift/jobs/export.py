@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.session import concurrently
-from cohortlift.sources.csv import read_csv, write_csv
+from cohortlift.sources.csv import read_csv, write_csv, write_csv_per_campaign
 from cohortlift.sources.schemas import CELL, CHANNEL_BREAKDOWN, CURVES
 from cohortlift.validation import require_columns
 
@@ -22,21 +22,23 @@ ORDERS = {
 }
 
 
-def export_results(curves: DataFrame, breakdown: DataFrame, output_dir: str, layouts: Sequence[str] = LAYOUTS) -> None:
+def export_results(
+    curves: DataFrame, breakdown: DataFrame, output_dir: str, layouts: Sequence[str] = LAYOUTS, keep_others: bool = False
+) -> None:
     """Write both outputs to ``<output_dir>/<output>/<layout>``, replacing an earlier export.
 
     The curves of one campaign and metric, whose size does not depend on its clients, lie sorted in a single file.
-    In the ``campaign`` layout a campaign without rows gets no folder.
+    In the ``campaign`` layout a campaign without rows gets no folder, and ``keep_others`` spares the folders of
+    campaigns that were exported by other runs.
     """
     if unknown := set(layouts) - set(LAYOUTS):
         raise ValueError(f"unknown layout {', '.join(sorted(unknown))}; choose from {', '.join(LAYOUTS)}")
-
-    def export(name: str, rows: DataFrame, layout: str) -> None:
+    writers = {"campaign": partial(write_csv_per_campaign, keep_others=keep_others), "combined": write_csv}
+    exports = []
+    for name, rows in {"curves": curves, "channel_breakdown": breakdown}.items():
         rows = require_columns(rows, SCHEMAS[name], f"export of {name}").select(*SCHEMAS[name])
-        write_csv(rows.repartition(*TOGETHER[name]), f"{output_dir}/{name}/{layout}", ORDERS[name], layout == "campaign")
-
-    outputs = {"curves": curves, "channel_breakdown": breakdown}
-    exports = [partial(export, name, rows, layout) for name, rows in outputs.items() for layout in layouts]
+        rows = rows.repartition(*TOGETHER[name])
+        exports += [partial(writers[layout], rows, f"{output_dir}/{name}/{layout}", ORDERS[name]) for layout in layouts]
     concurrently(*exports)
 
 

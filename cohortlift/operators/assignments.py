@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlift.functions.dates import month_label
 from cohortlift.functions.keys import campaign_code, client_key
-from cohortlift.validation import require_columns
+from cohortlift.validation import require_columns, require_date
 
 DECISION_FIELDS = (
     "tactic_id",
@@ -33,6 +33,8 @@ CONTACT = ("clnt_no", "tactic_id")
 def clean_decisions(raw: DataFrame, campaigns: Sequence[str] | None = None) -> DataFrame:
     """Raw decisions of some or all campaigns with a client key, trimmed codes and the derived columns. Repeats stay."""
     require_columns(raw, ("tactic_evnt_id", *DECISION_FIELDS), "assignments")
+    for day in ("treatmt_strt_dt", "treatmt_end_dt"):
+        require_date(raw, day, "assignments")
     if campaigns is not None:
         raw = raw.where(campaign_code().isin(list(campaigns)))
     cleaned = {

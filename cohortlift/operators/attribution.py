@@ -21,6 +21,7 @@ from cohortlift.validation import require_columns
 TIMELINE = ("clnt_no", "metric_name")
 OUTCOME = ("metric_name", "clnt_no", "success_dt")
 SUCCESS_COLUMNS = ("success_flag", "first_success_dt", "days_to_first_success")
+_WORKING_COLUMNS = ("dates", "dates_before", "dates_through")
 
 
 def outcome_timelines(outcomes: DataFrame) -> DataFrame:
@@ -39,35 +40,46 @@ def first_success(targets: DataFrame, outcomes: DataFrame, open_ended: bool = Fa
     A window includes both its ends, and ``open_ended`` ignores the end date. Earlier outcomes do not disqualify a
     client, and one outcome credits every window that covers it.
     """
-    return _with_first_success(_with_timeline(targets, outcome_timelines(outcomes)), open_ended).drop("dates")
+    return _with_first_success(_with_timeline(targets, outcome_timelines(outcomes)), open_ended).drop(*_WORKING_COLUMNS)
 
 
 def success_totals(targets: DataFrame, outcomes: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
     """Like :func:`first_success`, and also add up expressions over all the outcomes in each target's window.
 
     ``totals`` maps each new column to what it sums, such as ``{"success_count": F.lit(1)}``; without outcomes it is 0.
+    The timelines carry running totals, so a window's total is one subtraction however many outcomes it holds.
     """
-    daily = _dated(outcomes).groupBy(*OUTCOME).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-    days = F.sort_array(F.collect_list(F.struct("success_dt", *totals)))
-    timelines = daily.groupBy(*TIMELINE).agg(days.alias("days"))
-    timelines = timelines.select(*TIMELINE, F.col("days.success_dt").alias("dates"), *(f"days.{name}" for name in totals))
-    positions = {
-        "skipped": count_before(F.col("dates"), F.col("treatmt_strt_dt")),
-        "reached": count_before(F.col("dates"), F.date_add("treatmt_end_dt", 1)),
-    }
+    so_far = Window.partitionBy(*TIMELINE).orderBy("success_dt").rowsBetween(Window.unboundedPreceding, 0)
+    timelines = (
+        _dated(outcomes)
+        .groupBy(*TIMELINE, "success_dt")
+        .agg(*(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in totals.items()))
+        .withColumns({name: F.sum(name).over(so_far) for name in totals})
+        .groupBy(*TIMELINE)
+        .agg(F.sort_array(F.collect_list(F.struct("success_dt", *totals))).alias("days"))
+        .select(*TIMELINE, F.col("days.success_dt").alias("dates"), *(f"days.{name}" for name in totals))
+    )
 
     def total(name: str) -> Column:
-        kind = daily.schema[name].dataType
-        zero = F.lit(0).cast(kind)
-        inside = F.slice(name, F.col("skipped") + 1, F.col("reached") - F.col("skipped"))
-        added = F.aggregate(inside, zero, lambda so_far, value: (so_far + F.coalesce(value, zero)).cast(kind))
-        return F.when(F.col("success_flag") == 1, added).otherwise(zero)
+        before, through = (F.get(name, F.col(position) - 1) for position in ("dates_before", "dates_through"))
+        return F.when(F.col("success_flag") == 1, through - F.coalesce(before, F.lit(0))).otherwise(0)
+
+    successes = _with_first_success(_with_timeline(targets, timelines), open_ended=False)
+    return successes.withColumns({name: total(name) for name in totals}).drop(*_WORKING_COLUMNS)
+
+
+def outcomes_in_window(targets: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Repeat each target per day of its window with an outcome, as ``success_dt`` and ``days_to_success``.
 
+    A target without any keeps one row with nulls.
+    """
+    count = F.col("dates_through") - F.col("dates_before")
+    inside = F.when(F.col("treatmt_strt_dt") <= F.col("treatmt_end_dt"), F.slice("dates", F.col("dates_before") + 1, count))
     return (
-        _with_first_success(_with_timeline(targets, timelines), open_ended=False)
-        .withColumns(positions)
-        .withColumns({name: total(name) for name in totals})
-        .drop("dates", *positions)
+        _with_timeline(targets, outcome_timelines(outcomes))
+        .withColumn("success_dt", F.explode_outer(inside))
+        .withColumn("days_to_success", F.datediff("success_dt", "treatmt_strt_dt"))
+        .drop(*_WORKING_COLUMNS)
     )
 
 
@@ -88,10 +100,9 @@ def last_touch_credit(targets: DataFrame, outcomes: DataFrame) -> DataFrame:
         .groupBy(*TIMELINE, "mne", "treatmt_strt_dt")
         .agg(F.max("treatmt_end_dt").alias("treatmt_end_dt"))
     )
-    covered = F.filter("dates", lambda day: day.between(F.col("treatmt_strt_dt"), F.col("treatmt_end_dt")))
     claims = (
-        windows.join(outcome_timelines(outcomes), list(TIMELINE))
-        .withColumn("success_dt", F.explode(covered))
+        outcomes_in_window(windows, outcomes)
+        .where(F.col("success_dt").isNotNull())
         .groupBy(*OUTCOME, "mne")
         .agg(F.max("treatmt_strt_dt").alias("started"))
     )
@@ -114,17 +125,22 @@ def _dated(outcomes: DataFrame) -> DataFrame:
 
 
 def _with_timeline(targets: DataFrame, timelines: DataFrame) -> DataFrame:
+    """Add the client's timeline, and how many of its dates lie before the window and up to its end."""
     require_columns(targets, (*TIMELINE, "treatmt_strt_dt", "treatmt_end_dt"), "attribution")
-    return lookup(targets, timelines, TIMELINE)
+    positions = {
+        "dates_before": count_before("dates", "treatmt_strt_dt"),
+        "dates_through": count_before("dates", "treatmt_end_dt", inclusive=True),
+    }
+    return lookup(targets, timelines, TIMELINE).withColumns(positions)
 
 
 def _with_first_success(rows: DataFrame, open_ended: bool) -> DataFrame:
-    start, following = F.col("treatmt_strt_dt"), F.col("following")
+    start, following = F.col("treatmt_strt_dt"), F.get("dates", "dates_before")
     inside = following >= start if open_ended else following.between(start, F.col("treatmt_end_dt"))
-    success = {
-        "success_flag": F.when(inside, 1).otherwise(0),
-        "first_success_dt": F.when(inside, following),
-        "days_to_first_success": F.when(inside, F.datediff(following, start)),
-    }
-    next_outcome = F.get("dates", count_before(F.col("dates"), start))
-    return rows.withColumn("following", next_outcome).withColumns(success).drop("following")
+    return rows.withColumns(
+        {
+            "success_flag": F.when(inside, 1).otherwise(0),
+            "first_success_dt": F.when(inside, following),
+            "days_to_first_success": F.when(inside, F.datediff(following, start)),
+        }
+    )

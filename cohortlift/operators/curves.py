@@ -6,6 +6,7 @@ the size of a cell does not matter. :func:`curves_from_tally` then works on the
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,6 +86,59 @@ def with_lower_median(counts: DataFrame, keys: Sequence[str], value: str) -> Dat
     return upper_half.withColumn("median", F.min("median").over(group))
 
 
+def cell_totals(counts: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
+    """The ``client_cnt`` and ``window_days`` that the curves of a tally have, without their days."""
+    return (
+        with_lower_median(counts.dropna(subset=list(keys)), keys, "window_days")
+        .groupBy(*keys)
+        .agg(
+            F.sum("members").alias("client_cnt"),
+            F.coalesce(F.max("median"), F.lit(DEFAULT_WINDOW_DAYS)).alias("window_days"),
+        )
+    )
+
+
+def daily_successes(successes: DataFrame, keys: Sequence[str] = CURVE) -> DataFrame:
+    """Per curve and day with any, the number of first successes: the steps that a curve adds up."""
+    converted = successes.dropna(subset=[*keys, "days_to_first_success"])
+    return converted.groupBy(*keys, F.col("days_to_first_success").alias("day")).agg(F.count("*").alias("success_cnt"))
+
+
+def matured_curves(successes: DataFrame, keys: Sequence[str], run_date: date) -> DataFrame:
+    """Kaplan-Meier conversion curves, in which an assignment counts only on the days it has been observed for.
+
+    An ordinary curve goes flat where young assignments have not had time to convert. Here each day's successes are
+    set against those still ``at_risk``: unconverted, inside their window, and that old by the run date.
+    """
+    seen_on = F.when(F.col("first_success_dt") <= run_date, F.col("days_to_first_success"))
+    last_day = F.least(seen_on, "window_days", F.datediff(F.lit(run_date), "treatmt_strt_dt"))
+    in_order = Window.partitionBy(*keys).orderBy("last_day")
+    unconverted = F.product(1 - F.col("converted") / F.col("at_risk"))
+    is_last = F.col("day") == F.col("last_day")
+    return (
+        successes.dropna(subset=list(keys))
+        .where((F.col("window_days") >= 0) & (F.col("treatmt_strt_dt") <= run_date))
+        .groupBy(*keys, last_day.alias("last_day"))
+        .agg(F.count("*").alias("leaving"), F.count(seen_on).alias("converted"))
+        .withColumn("at_risk", F.sum("leaving").over(Window.partitionBy(*keys).orderBy(F.desc("last_day"))))
+        .withColumns(
+            {
+                "first_day": F.lag("last_day", default=-1).over(in_order) + 1,
+                "left_before": unconverted.over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+                "left_after": unconverted.over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+            }
+        )
+        .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+        .select(
+            *keys,
+            "day",
+            "at_risk",
+            F.when(is_last, F.col("converted")).otherwise(0).alias("converted"),
+            (100 - 100 * F.coalesce(F.when(is_last, F.col("left_after")), "left_before", F.lit(1.0))).alias("rate"),
+        )
+    )
+
+
 def fixed_period_curves(successes: DataFrame, periods: Sequence[int]) -> DataFrame:
     """One curve per cell and measurement period, whatever the treatment windows. ``successes`` should be open-ended."""
     counts = tally(successes.withColumn("window_days", F.lit(max(periods))), CELL)

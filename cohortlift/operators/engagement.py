@@ -1,6 +1,6 @@
 """What clients did with their messages, from the messaging vendor's feedback."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -32,6 +32,9 @@ RESPONSES = ("email_opened", "email_clicked", "mobile_clicked", "online_clicked"
 # The vendor knows a recipient only as a hashed address within a deployment.
 RECIPIENT = ("consumer_id_hashed", "treatment_id")
 
+# Which of several events of one kind gives the date.
+Pick = Literal["first", "last"]
+
 
 @dataclass(frozen=True)
 class EngagementCurve:
@@ -77,12 +80,12 @@ def pivot_feedback(
     events: DataFrame,
     codes: Mapping[str, int],
     deployments: DataFrame | None = None,
-    pick: Literal["first", "last"] = "last",
+    pick: Pick = "last",
 ) -> DataFrame:
     """One row per client and deployment with any event: a 0/1 flag for each code and the date, in ``<name>_dt``.
 
-    ``pick`` chooses between the first and the last event of a kind. Events are reduced per address before they meet
-    the recipients, so a mail scanner's opens do not multiply with the clients who share an address.
+    Events are reduced per address before they meet the recipients, so a mail scanner's opens do not multiply with the
+    clients who share an address.
     """
     require_columns(recipients, (*RECIPIENT, "clnt_no"), "feedback recipients")
     require_columns(events, (*RECIPIENT, "disposition_cd", "disposition_dt_tm"), "feedback events")
@@ -95,12 +98,11 @@ def pivot_feedback(
         marks[name] = F.when(happened, 1).otherwise(0)
         marks[f"{name}_dt"] = F.when(happened, F.to_date("disposition_dt_tm"))
     per_address = merge_engagement(events.withColumns(marks), RECIPIENT, codes, pick)
-    return merge_engagement(lookup(recipients, per_address, RECIPIENT, "inner"), ("clnt_no", "treatment_id"), codes, pick)
+    per_recipient = lookup(recipients, per_address, RECIPIENT, "inner")
+    return merge_engagement(per_recipient, ("clnt_no", "treatment_id"), codes, pick)
 
 
-def merge_engagement(
-    rows: DataFrame, keys: Sequence[str], events: Iterable[str], pick: Literal["first", "last"] = "last"
-) -> DataFrame:
+def merge_engagement(rows: DataFrame, keys: Sequence[str], events: Collection[str], pick: Pick = "last") -> DataFrame:
     """Reduce rows of flags and dates to one per key. Repeats and order do not matter, so it can be done in steps."""
     choose = {"first": F.min, "last": F.max}[pick]
     flags = [F.max(name).alias(name) for name in events]
@@ -113,7 +115,7 @@ def known_recipients(recipients: DataFrame) -> DataFrame:
     return recipients.where(F.col("clnt_no").isNotNull()).withColumn("clnt_no", F.col("clnt_no").cast("string"))
 
 
-def with_engagement(assignments: DataFrame, engagement: DataFrame, events: Iterable[str] = EMAIL_EVENTS) -> DataFrame:
+def with_engagement(assignments: DataFrame, engagement: DataFrame, events: Collection[str] = EMAIL_EVENTS) -> DataFrame:
     """Add the flags and dates of each assignment's own client and deployment. Without feedback the flags are 0.
 
     Joining on the client alone would count someone who was mailed in several deployments several times.

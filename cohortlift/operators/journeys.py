@@ -52,9 +52,9 @@ def lifecycle_funnel(outcomes: DataFrame, stages: Sequence[str]) -> DataFrame:
         .where(F.col("reached_1").isNotNull())
     )
     for stage, metric in enumerate(stages[1:], start=2):
-        dates, previous = F.col("timelines")[metric], F.col(f"reached_{stage - 1}")
-        following = F.get(dates, count_before(dates, previous))
-        clients = clients.withColumn(f"reached_{stage}", F.when(previous.isNotNull(), following))
+        previous = f"reached_{stage - 1}"
+        following = F.when(F.col(previous).isNotNull(), F.get("dates", count_before("dates", previous)))
+        clients = clients.withColumn("dates", F.col("timelines")[metric]).withColumn(f"reached_{stage}", following)
     each_stage = fan_out(
         {"stage": stage, "metric_name": metric, "days": F.datediff(f"reached_{stage}", f"reached_{max(stage - 1, 1)}")}
         for stage, metric in enumerate(stages, start=1)

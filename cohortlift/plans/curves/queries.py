@@ -1,6 +1,7 @@
 """Queries that build curves. They differ in who is counted, how they are grouped, and what the event is."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from cohortlift.operators.design import is_treated, with_roles
 from cohortlift.operators.metrics import Metric, all_outcomes
 from cohortlift.session import cached, materialize
 from cohortlift.sources.schemas import CELL
-from cohortlift.study import Study
+from cohortlift.study import DEFAULT_RUN_DATE, Study
 
 LARGE_PURCHASE = {
     "name": "large_purchase",
@@ -42,6 +43,25 @@ def conversion_curve_secondary(spark: SparkSession, data_dir: str, **scope: Any)
     return Study.open(spark, data_dir, **scope).conversion_curves(SECONDARY)
 
 
+def cell_totals(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
+    """The exact size and lower median window of every cell of the measured campaigns."""
+    population = Study.open(spark, data_dir, **scope).population
+    return curves.cell_totals(population.groupBy(*CELL, "window_days").agg(F.count("*").alias("members")))
+
+
+def daily_successes(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
+    """Per cell, goal and day since the start, how many assignments had their first success."""
+    return curves.daily_successes(Study.open(spark, data_dir, **scope).successes(PRIMARY, SECONDARY))
+
+
+def matured_conversion_curves(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, **scope: Any
+) -> DataFrame:
+    """Primary curves per campaign, cohort and arm that allow for open windows, so young cohorts compare with old."""
+    successes = Study.open(spark, data_dir, **scope).successes(PRIMARY)
+    return curves.matured_curves(successes, ("mne", "cohort", "tst_grp_cd"), run_date)
+
+
 def channel_breakdown(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Assignments, primary successes and their rate per cell and channel."""
     successes = Study.open(spark, data_dir, **scope).successes(PRIMARY)
@@ -56,10 +76,11 @@ def email_sent_curve(spark: SparkSession, data_dir: str, **scope: Any) -> DataFr
     return curves.curves_from_tally(counts)
 
 
-def email_response_curves(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
-    """Open, click and unsubscribe curves among those who were sent the email."""
+def email_response_curves(spark: SparkSession, data_dir: str, pick: engagement.Pick = "last", **scope: Any) -> DataFrame:
+    """Open, click and unsubscribe curves among those who were sent the email, by each one's last or first event."""
     study = Study.open(spark, data_dir, **scope)
-    counts = engagement.engagement_tally(study.population, study.email_engagement, engagement.EMAIL_RESPONSE_CURVES)
+    feedback = study.feedback(engagement.EMAIL_EVENTS, study.email_deployments, pick)
+    counts = engagement.engagement_tally(study.population, feedback, engagement.EMAIL_RESPONSE_CURVES)
     return curves.curves_from_tally(counts)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlift.functions.rates import DEFAULT_CONFIDENCE
 from cohortlift.jobs.lift_report import DEFAULT_TEST_ARM, run_lift_report
 from cohortlift.metric_library import CARD_USAGE
-from cohortlift.operators import lift, offers
+from cohortlift.operators import lift, offers, validity
 from cohortlift.operators.assignments import targeting_scores
 from cohortlift.operators.attribution import first_success, success_totals
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY
@@ -89,3 +89,16 @@ def incremental_conversions(spark: SparkSession, data_dir: str, **scope: Any) ->
     """The conversions that each campaign caused, and what its rewards cost for each of them."""
     study = Study.open(spark, data_dir, **scope)
     return lift.incremental_conversions(study.with_roles(study.successes(PRIMARY)), study.rewards())
+
+
+def pre_period_lift(spark: SparkSession, data_dir: str, days: int = 30, **scope: Any) -> DataFrame:
+    """A placebo test: primary lift in the days before treatment began. If it is significant, the sides differed."""
+    study = Study.open(spark, data_dir, **scope)
+    earlier = validity.before_treatment(study.with_roles(study.targets(PRIMARY)), days)
+    return lift.lift_by(first_success(earlier, study.outcomes()), ["mne"])
+
+
+def minimum_detectable_lift(spark: SparkSession, data_dir: str, power: float = 0.8, **scope: Any) -> DataFrame:
+    """The smallest primary lift that each campaign's cohort was large enough to show."""
+    study = Study.open(spark, data_dir, **scope)
+    return validity.detectable_lift(study.with_roles(study.successes(PRIMARY)), power)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +65,13 @@ def first_success(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame
     return counted.select(*ASSIGNMENT_COLUMNS, "metric", *attribution.SUCCESS_COLUMNS, "success_count")
 
 
+def join_outcomes_in_window(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
+    """Each assignment with every day of its window on which the client had a primary outcome, or with nulls."""
+    study = Study.open(spark, data_dir, **scope)
+    matches = attribution.outcomes_in_window(study.targets(PRIMARY), study.outcomes())
+    return matches.select(*ASSIGNMENT_COLUMNS, "success_dt", "days_to_success")
+
+
 def scope_outcomes(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Each metric's daily outcome counts, for only the clients of the campaigns that it measures."""
     study = Study.open(spark, data_dir, **scope)
@@ -104,7 +110,6 @@ def curated_outcomes_merge(
     """
     study = Study.open(spark, data_dir, **scope)
     table = curated.merged_outcomes(spark, output_folder(spark, output_dir))
-    runs = list(enumerate(pairwise([None, *run_ends, None]), start=1))
-    for run, (after, through) in [*runs, runs[-1]]:
-        curated.merge_outcomes(study, table, run, after, through)
+    for through in [*run_ends, date.max, date.max]:
+        curated.merge_outcomes(study, table, through)
     return table.read().drop("success_month")

@@ -5,7 +5,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlift.metric_library import SUCCESS_TYPES
-from cohortlift.operators import design, quality
+from cohortlift.operators import design, quality, validity
+from cohortlift.operators.assignments import CONTACT, targeting_scores
+from cohortlift.operators.engagement import EMAIL_EVENTS
+from cohortlift.operators.joins import lookup
+from cohortlift.operators.segments import with_profile
 from cohortlift.sources.tables import Tables
 from cohortlift.study import Study
 
@@ -50,3 +54,17 @@ def arm_allocation_check(spark: SparkSession, data_dir: str, **scope: Any) -> Da
     """The actual split of each campaign's clients over its arms against the planned one."""
     study = Study.open(spark, data_dir, **scope)
     return design.allocation_check(study.decisions, study.labels)
+
+
+def holdout_contamination(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
+    """Per measured campaign, the held-out clients who were treated, mailed or rewarded in the same deployment."""
+    study = Study.open(spark, data_dir, **scope)
+    decisions = study.with_roles(study.decisions.join(study.measured, "mne", "left_semi"))
+    return validity.holdout_contamination(decisions, study.feedback(EMAIL_EVENTS), study.rewards())
+
+
+def covariate_balance(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
+    """Whether each measured campaign's test and control sides were alike in score, tenure, products and profit."""
+    study = Study.open(spark, data_dir, **scope)
+    scored = lookup(study.with_roles(study.population), targeting_scores(study.decisions), CONTACT)
+    return validity.covariate_balance(with_profile(scored, study.sources["client_profiles"]))

@@ -17,23 +17,28 @@ DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, order: Sequence[str] = (), per_campaign: bool = False) -> None:
-    """Write rows as a folder of CSV files, replacing an earlier export. Each file is sorted by ``order``.
+def write_csv(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
+    """Write rows as a folder of CSV files, replacing an earlier export. Each file is sorted by ``order``."""
+    rows = _with_header_names(rows.sortWithinPartitions(*order) if order else rows)
+    rows.write.options(**DIALECT).csv(path, mode="overwrite")
 
-    With ``per_campaign``, every campaign that has rows gets a subfolder ``campaign=<code>``. Its code stays in the
-    files too, so that a file can be passed on alone.
+
+def write_csv_per_campaign(rows: DataFrame, path: str, order: Sequence[str] = (), keep_others: bool = False) -> None:
+    """Write a subfolder ``campaign=<code>`` for every campaign that has rows, replacing an earlier export.
+
+    The code stays in the files too, so that one can be passed on alone. With ``keep_others``, the subfolders of
+    campaigns that are not among the rows stay as they are.
     """
-    rows = rows.toDF(*(name.upper() for name in rows.columns))
-    folders = ["campaign"] if per_campaign else []
-    if per_campaign:
-        rows = rows.withColumn("campaign", F.col("mne"))
-    if order:
-        rows = rows.sortWithinPartitions(*folders, *order)
-    writer = rows.write.partitionBy(folders).options(partitionOverwriteMode="static", **DIALECT)
-    writer.csv(path, mode="overwrite")
+    rows = _with_header_names(rows).withColumn("campaign", F.col("mne")).sortWithinPartitions("campaign", *order)
+    writer = rows.write.partitionBy("campaign").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.options(**DIALECT).csv(path, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read an export of either layout. Codes stay text, and a header that does not fit the schema is an error."""
     reader = spark.read.schema(ddl(schema)).options(**DIALECT)
     return reader.csv(path, multiLine=True, enforceSchema=False, recursiveFileLookup=True)
+
+
+def _with_header_names(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(name.upper() for name in rows.columns))

@@ -20,6 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path, in name order, that matches a glob pattern."""
+    file_system, location = locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a JSON file, replacing an earlier one. Dates are written in ISO form."""
     file_system, location = locate(spark, path)

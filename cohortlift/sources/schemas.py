@@ -103,9 +103,12 @@ SOURCES: Mapping[str, Schema] = {
     },
 }
 
-# The column that names each source's daily folders. A study's years apply to these, not to event dates.
+# The day on which a row was loaded. A study's years apply to these, not to event dates.
 LOAD_DATES = {"assignments": "evnt_strt_dt", "cards": "captr_dt", "card_txns": "snap_dt"}
 
+# The column that names a source's daily folders, where it is kept as such.
+FOLDER_DATES = {**LOAD_DATES, "offer_snapshots": "effectdate"}
+
 # The day on which a row became known. The authorization log is live, so that is the day of the request.
 ARRIVAL_DATES = {**LOAD_DATES, "auth_log": "txn_dt"}
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortlift.functions.dates import in_years
 from cohortlift.session import concurrently
 from cohortlift.sources import files
-from cohortlift.sources.schemas import ARRIVAL_DATES, LOAD_DATES, SOURCES, Schema
+from cohortlift.sources.schemas import ARRIVAL_DATES, FOLDER_DATES, LOAD_DATES, SOURCES, Schema
 from cohortlift.validation import require_columns
 
 
@@ -38,7 +38,7 @@ class Tables:
 
         def load(name: str) -> DataFrame:
             path = f"{folder}/{name}.parquet"
-            return conform(spark.read.parquet(path if files.exists(spark, path) else f"{folder}/{name}"), name)
+            return conform(read_parquet(spark, path if files.exists(spark, path) else f"{folder}/{name}"), name)
 
         return cls(load)
 
@@ -74,16 +74,30 @@ class Tables:
         return type(self)(load)
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet file or folder. Of daily folders the newest gives the columns, so old ones are never opened."""
+    newest = files.last_match(spark, f"{path}/*=*")
+    if newest is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(spark.read.option("basePath", path).parquet(newest).schema).parquet(path)
+
+
 def conform(frame: DataFrame, table: str) -> DataFrame:
     """Give a source table its declared types and lower-case column names.
 
     The schema is applied to the columns that the table really has. Handing it to the reader instead would fill a
-    missing column with nulls, where the stage that needs the column should stop and name it.
+    missing column with nulls, where the stage that needs the column should stop and name it. For the same reason an
+    event date that is held as text is left so; only the names of daily folders are parsed.
     """
-    declared = SOURCES.get(table, {})
     if table in LOAD_DATES:
         require_columns(frame, [LOAD_DATES[table]], f"reading {table}")
-    wanted = [(name.lower(), declared.get(name.lower(), kind)) for name, kind in frame.dtypes]
+
+    def declared_type(name: str, found: str) -> str:
+        declared = SOURCES.get(table, {}).get(name, found)
+        is_no_date = declared == "date" and not found.startswith(("date", "timestamp"))
+        return found if is_no_date and name != FOLDER_DATES.get(table) else declared
+
+    wanted = [(name.lower(), declared_type(name.lower(), found)) for name, found in frame.dtypes]
     if wanted == frame.dtypes:
         return frame
     return frame.select(*(F.col(name).cast(kind).alias(name) for name, kind in wanted))

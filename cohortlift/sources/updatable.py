@@ -36,6 +36,10 @@ class UpdatableTable:
         """The names of the runs that the table contains, sorted."""
         return sorted(self._finished)
 
+    def record(self, run: str) -> dict[str, Any]:
+        """What a finished run recorded: its details and the ``partitions`` it changed."""
+        return files.read_json(self._spark, f"{self._runs}/{run}.json")
+
     def read(self, partitions: Collection[str | None] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of some."""
         if not self._finished:
@@ -86,11 +90,10 @@ class UpdatableTable:
         ``combine`` receives the changes together with the stored rows of their partitions and reduces them to one row
         per key. A key must always fall into the same partition.
         """
+        if run in self._finished:
+            return self.record(run)["partitions"]
         with cached(changes):
-            # Evaluated even for a finished run: a stateful stream saves its state only when its batch is consumed.
             partitions = self.partitions_of(changes)
-            if run in self._finished:
-                return files.read_json(self._spark, f"{self._runs}/{run}.json")["partitions"]
             merged = combine(self.read(partitions).unionByName(changes.select(*self._schema)))
             self.replace(run, merged, partitions, details)
         return partitions

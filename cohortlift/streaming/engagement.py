@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.operators.engagement import (
-    EMAIL_EVENTS,
-    email_deployments,
-    known_recipients,
-    merge_engagement,
-    pivot_feedback,
-)
+from cohortlift.operators.engagement import EMAIL_EVENTS, known_recipients, merge_engagement, pivot_feedback
 from cohortlift.sources.tables import Tables
 from cohortlift.sources.updatable import UpdatableTable
 from cohortlift.streaming.base import StreamingJob
@@ -39,7 +33,6 @@ class EngagementStream(StreamingJob):
         super().__init__(spark, study, output_dir)
         self._table = UpdatableTable(spark, f"{output_dir}/email_engagement", ENGAGEMENT, "launched")
         self._launched = F.rpad("treatment_id", launch_prefix, "_")
-        self._deployments = email_deployments(study.decisions)
 
     def transform(self, tables: Tables) -> DataFrame:
         """The events as they come: they are reduced per batch, where they can be aggregated before the join."""
@@ -48,7 +41,7 @@ class EngagementStream(StreamingJob):
     def store(self, batch: DataFrame, run: str) -> None:
         """Merge the batch's flags and dates into the stored ones."""
         recipients = known_recipients(self.study.sources["feedback_master"])
-        changes = pivot_feedback(recipients, batch, EMAIL_EVENTS, self._deployments)
+        changes = pivot_feedback(recipients, batch, EMAIL_EVENTS, self.study.email_deployments)
         self._table.upsert(run, changes.withColumn("launched", self._launched), _merge)
 
     def read(self) -> DataFrame:

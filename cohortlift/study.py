@@ -129,15 +129,23 @@ class Study:
         """Add ``grp_role`` to client-level rows without shuffling them by arm, a key with few values."""
         return design.with_roles(rows, self._broadcast_roles, how)
 
-    def feedback(self, codes: Mapping[str, int], deployments: DataFrame | None = None) -> DataFrame:
+    def feedback(
+        self, codes: Mapping[str, int], deployments: DataFrame | None = None, pick: engagement.Pick = "last"
+    ) -> DataFrame:
         """Flags and dates of the given events per client and deployment."""
+        self.sources.open_all(["feedback_master", "feedback_events"])
         recipients = engagement.known_recipients(self.sources["feedback_master"])
-        return engagement.pivot_feedback(recipients, self.sources["feedback_events"], codes, deployments)
+        return engagement.pivot_feedback(recipients, self.sources["feedback_events"], codes, deployments, pick)
+
+    @cached_property
+    def email_deployments(self) -> DataFrame:
+        """The deployments that target someone by email."""
+        return engagement.email_deployments(self.decisions)
 
     @cached_property
     def email_engagement(self) -> DataFrame:
         """Sends, opens, clicks and unsubscribes per client and email deployment."""
-        return self.feedback(engagement.EMAIL_EVENTS, engagement.email_deployments(self.decisions))
+        return self.feedback(engagement.EMAIL_EVENTS, self.email_deployments)
 
     def rewards(self, pattern: str | None = None) -> DataFrame:
         """The rewards paid by the measured campaigns; by default for deployments of the study's years."""
