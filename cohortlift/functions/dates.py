@@ -40,5 +40,5 @@ def count_before(sorted_dates: str, day: str, inclusive: bool = False) -> Column
     """
     further = "found + shiftleft(1, bit)"
     passes = f"try_element_at({sorted_dates}, {further}) {'<=' if inclusive else '<'} {day}"
-    bits = f"sequence(int(log2(array_size({sorted_dates}))), 0, -1)"
+    bits = f"sequence(int(log2(array_size({sorted_dates}) | 1)), 0, -1)"
     return F.expr(f"aggregate({bits}, 0, (found, bit) -> if({passes}, {further}, found))")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from cohortlift.sources import files
 from cohortlift.sources.schemas import Schema, ddl
 from cohortlift.sources.tables import empty_table
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class UpdatableTable:
     """A plain Parquet table in ``<folder>/rows`` of which each run rewrites only the partitions it changes.
@@ -100,9 +103,12 @@ class UpdatableTable:
 
     def _publish(self, run: str, record: Mapping[str, Any]) -> None:
         self._write(self._scan(self._staged), "static" if record["partitions"] is None else "dynamic")
-        for value in record["emptied"]:
-            nothing = empty_table(self._spark, self._schema).drop(self._partition)
-            nothing.write.parquet(f"{self._rows}/{self._partition}={value}", mode="overwrite")
+        # Spark replaces only the partitions that it has rows for.
+        emptied = {f"{self._partition}={value or _NULL_PARTITION}" for value in record["emptied"]}
+        for folder in files.list_names(self._spark, self._rows) if emptied else []:
+            if unquote(folder) in emptied:
+                nothing = empty_table(self._spark, self._schema).drop(self._partition)
+                nothing.write.parquet(f"{self._rows}/{folder}", mode="overwrite")
         self._finish(run, record)
 
     def _finish(self, run: str, record: Mapping[str, Any]) -> None:
