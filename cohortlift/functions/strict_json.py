@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MARK = "s"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_document(text: Column) -> Column:
     """Parse text for :func:`root_object`. Keep the result in a column of its own so that it is parsed only once."""
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1"')
+    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
     return F.from_json(F.concat(F.lit("["), marked, F.lit(',{"end":""}]')), "array<map<string,string>>", _STRICT)
 
 

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.functions.dates import month_label
-from cohortlift.operators.attribution import OUTCOME, daily_outcomes
+from cohortlift.operators.attribution import daily_outcomes
+from cohortlift.sources.schemas import OUTCOMES
 from cohortlift.sources.tables import save_table
 from cohortlift.sources.updatable import UpdatableTable
 from cohortlift.study import Study
 
 MERGED_OUTCOMES = {
-    "metric_name": "string",
-    "clnt_no": "string",
-    "success_dt": "date",
+    **OUTCOMES,
     "outcome_cnt": "bigint",
     "first_run": "int",
     "last_run": "int",
@@ -24,7 +23,7 @@ MERGED_OUTCOMES = {
 
 def build_curated_outcomes(study: Study, output_dir: str) -> DataFrame:
     """Store each client's days with an outcome in ``<output_dir>/outcomes``, a folder per metric, and read them back."""
-    days = daily_outcomes(study.outcomes()).select(*OUTCOME, F.lit(1).alias("success_flag"))
+    days = daily_outcomes(study.outcomes()).select(*OUTCOMES, F.lit(1).alias("success_flag"))
     return save_table(days, f"{output_dir}/outcomes", partition_by=["metric_name"])
 
 
@@ -51,7 +50,7 @@ def merge_outcomes(study: Study, table: UpdatableTable, through: date = date.max
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*OUTCOME, "success_month").agg(
+    return rows.groupBy(*OUTCOMES, "success_month").agg(
         F.sum("outcome_cnt").alias("outcome_cnt"),
         F.min("first_run").alias("first_run"),
         F.max("last_run").alias("last_run"),

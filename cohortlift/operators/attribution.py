@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from cohortlift.functions.dates import count_before
 from cohortlift.operators.joins import lookup
+from cohortlift.sources.schemas import OUTCOMES
 from cohortlift.validation import require_columns
 
 # The client comes first because Spark sorts by a prefix of the first key, and metric names would nearly all tie.
 TIMELINE = ("clnt_no", "metric_name")
-OUTCOME = ("metric_name", "clnt_no", "success_dt")
 SUCCESS_COLUMNS = ("success_flag", "first_success_dt", "days_to_first_success")
 _WORKING_COLUMNS = ("dates", "dates_before", "dates_through")
 
@@ -31,7 +31,7 @@ def outcome_timelines(outcomes: DataFrame) -> DataFrame:
 
 def daily_outcomes(outcomes: DataFrame) -> DataFrame:
     """Per metric, client and day, the number of outcomes."""
-    return _dated(outcomes).groupBy(*OUTCOME).agg(F.count("*").alias("outcome_cnt"))
+    return _dated(outcomes).groupBy(*OUTCOMES).agg(F.count("*").alias("outcome_cnt"))
 
 
 def first_success(targets: DataFrame, outcomes: DataFrame, open_ended: bool = False) -> DataFrame:
@@ -86,7 +86,7 @@ def outcomes_in_window(targets: DataFrame, outcomes: DataFrame) -> DataFrame:
 def scope_outcomes(outcomes: DataFrame, targets: DataFrame) -> DataFrame:
     """Daily outcome counts of only those clients who are targets of the metric, whatever their windows."""
     in_scope = targets.select(*TIMELINE).distinct()
-    return daily_outcomes(outcomes).join(in_scope, list(TIMELINE), "left_semi").select(*OUTCOME, "outcome_cnt")
+    return daily_outcomes(outcomes).join(in_scope, list(TIMELINE), "left_semi").select(*OUTCOMES, "outcome_cnt")
 
 
 def last_touch_credit(targets: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def last_touch_credit(targets: DataFrame, outcomes: DataFrame) -> DataFrame:
     claims = (
         outcomes_in_window(windows, outcomes)
         .where(F.col("success_dt").isNotNull())
-        .groupBy(*OUTCOME, "mne")
+        .groupBy(*OUTCOMES, "mne")
         .agg(F.max("treatmt_strt_dt").alias("started"))
     )
     rivals = Window.partitionBy(*TIMELINE, "success_dt").orderBy(F.desc("started"), "mne")
@@ -121,7 +121,7 @@ def last_touch_credit(targets: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def _dated(outcomes: DataFrame) -> DataFrame:
-    return require_columns(outcomes, OUTCOME, "outcomes").dropna(subset=["clnt_no", "success_dt"])
+    return require_columns(outcomes, OUTCOMES, "outcomes").dropna(subset=["clnt_no", "success_dt"])
 
 
 def _with_timeline(targets: DataFrame, timelines: DataFrame) -> DataFrame:

@@ -86,10 +86,14 @@ def with_lower_median(counts: DataFrame, keys: Sequence[str], value: str) -> Dat
     return upper_half.withColumn("median", F.min("median").over(group))
 
 
-def cell_totals(counts: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
-    """The ``client_cnt`` and ``window_days`` that the curves of a tally have, without their days."""
+def cell_totals(assignments: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
+    """The ``client_cnt`` and ``window_days`` that each cell's curve would have.
+
+    Windows come in few lengths, so counting them gives the exact median for less than a quantile sketch costs.
+    """
+    counts = assignments.dropna(subset=list(keys)).groupBy(*keys, "window_days").agg(F.count("*").alias("members"))
     return (
-        with_lower_median(counts.dropna(subset=list(keys)), keys, "window_days")
+        with_lower_median(counts, keys, "window_days")
         .groupBy(*keys)
         .agg(
             F.sum("members").alias("client_cnt"),

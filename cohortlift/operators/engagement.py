@@ -2,6 +2,8 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -141,8 +143,9 @@ def engagement_tally(assignments: DataFrame, engagement: DataFrame, curves: Sequ
         }
         for curve in curves
     )
-    members = with_engagement(assignments, engagement, events).select("*", each_curve).where("belongs")
-    return tally(members, CURVE, "event_day")
+    in_any_curve = reduce(or_, (curve.population for curve in curves))
+    candidates = with_engagement(assignments, engagement, events).where(in_any_curve)
+    return tally(candidates.select("*", each_curve).where("belongs"), CURVE, "event_day")
 
 
 def email_tally(

@@ -9,7 +9,6 @@ from cohortlift.functions.keys import EMAIL, masked_key, uses_channel
 from cohortlift.functions.rates import percent
 from cohortlift.functions.rows import fan_out
 from cohortlift.operators.assignments import CONTACT
-from cohortlift.operators.curves import DEFAULT_WINDOW_DAYS
 from cohortlift.operators.design import is_treated
 from cohortlift.operators.joins import lookup
 from cohortlift.sources.schemas import CELL
@@ -53,13 +52,6 @@ def deployment_inventory(assignments: DataFrame) -> DataFrame:
     )
 
 
-def approx_cell_windows(assignments: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per cell, its assignments and a median window whose rank is off by at most ``1 / accuracy``."""
-    median = F.coalesce(F.percentile_approx("window_days", 0.5, accuracy), F.lit(DEFAULT_WINDOW_DAYS))
-    cells = assignments.dropna(subset=list(CELL)).groupBy(*CELL)
-    return cells.agg(F.count("*").alias("client_cnt"), median.alias("window_days"))
-
-
 def approx_unique_reach(assignments: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """Estimated distinct clients per campaign and cohort, per campaign, per cohort, and in total.
 

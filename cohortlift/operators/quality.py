@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from cohortlift.functions.keys import EMAIL, card_client_key, client_key, uses_channel
 from cohortlift.functions.rates import sum_if
 from cohortlift.functions.rows import fan_out
-from cohortlift.operators.attribution import OUTCOME
 from cohortlift.operators.campaigns import CATALOG_COLUMNS, MEASURABLE
 from cohortlift.operators.engagement import ALL_EVENTS, EMAIL_EVENTS, RECIPIENT, known_recipients
-from cohortlift.sources.schemas import CELL, CURVES, LOAD_DATES
+from cohortlift.sources.schemas import CELL, CURVES, LOAD_DATES, OUTCOMES
 from cohortlift.sources.tables import Tables, listed
 from cohortlift.validation import StageError, require_columns, require_date
 
@@ -58,10 +57,10 @@ def check_campaigns(catalog: DataFrame, metric_names: Sequence[str], success_typ
 
 def check_outcomes(outcomes: DataFrame, metric_names: Sequence[str]) -> DataFrame:
     """The size, gaps and date range of each metric's outcomes. A metric has ``passed`` if every row names a client."""
-    require_date(require_columns(outcomes, OUTCOME, "outcomes"), "success_dt", "outcomes")
+    require_date(require_columns(outcomes, OUTCOMES, "outcomes"), "success_dt", "outcomes")
     rows = F.col("count")
     found = (
-        outcomes.groupBy(*OUTCOME)
+        outcomes.groupBy(*OUTCOMES)
         .count()
         .groupBy("metric_name")
         .agg(

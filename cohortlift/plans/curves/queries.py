@@ -45,8 +45,7 @@ def conversion_curve_secondary(spark: SparkSession, data_dir: str, **scope: Any)
 
 def cell_totals(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The exact size and lower median window of every cell of the measured campaigns."""
-    population = Study.open(spark, data_dir, **scope).population
-    return curves.cell_totals(population.groupBy(*CELL, "window_days").agg(F.count("*").alias("members")))
+    return curves.cell_totals(Study.open(spark, data_dir, **scope).population)
 
 
 def daily_successes(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:

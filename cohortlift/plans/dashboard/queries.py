@@ -37,7 +37,7 @@ def recent_cohort_curves(spark: SparkSession, data_dir: str, count: int | None =
 
 def dimension_values(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Each campaign's cohorts, metrics, arms and segments that have curves, in order."""
-    return pooling.dimension_values(analyze(Study.open(spark, data_dir, **scope)).curves)
+    return pooling.dimension_values(analyze(Study.open(spark, data_dir, **scope).without_outcomes()).curves)
 
 
 def label_groups(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:

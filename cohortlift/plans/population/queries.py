@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlift.operators import population
 from cohortlift.operators.assignments import CONTACT
+from cohortlift.operators.curves import cell_totals
 from cohortlift.study import Study
 
 
@@ -33,8 +34,8 @@ def deployment_inventory(spark: SparkSession, data_dir: str, **scope: Any) -> Da
 
 
 def approx_cell_windows(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
-    """The size and estimated median treatment window of every cell."""
-    return population.approx_cell_windows(Study.open(spark, data_dir, **scope).assignments)
+    """The size and median window of every cell, measured or not. An estimate would do, but exact is cheaper."""
+    return cell_totals(Study.open(spark, data_dir, **scope).assignments)
 
 
 def approx_unique_reach(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:

@@ -42,7 +42,7 @@ def all_campaigns_analysis(
 
 def run_summary(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Per campaign, the rows that a run produces and the cohorts, metrics, arms and segments among them."""
-    return analyze(Study.open(spark, data_dir, **scope)).summary
+    return analyze(Study.open(spark, data_dir, **scope).without_outcomes()).summary
 
 
 def export_results_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, **scope: Any) -> DataFrame:

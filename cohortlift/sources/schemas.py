@@ -112,6 +112,8 @@ FOLDER_DATES = {**LOAD_DATES, "offer_snapshots": "effectdate"}
 # The day on which a row became known. The authorization log is live, so that is the day of the request.
 ARRIVAL_DATES = {**LOAD_DATES, "auth_log": "txn_dt"}
 
+OUTCOMES: Schema = {"metric_name": "string", "clnt_no": "string", "success_dt": "date"}
+
 # A cell is the unit that gets a curve: one arm and segment of one campaign's monthly cohort.
 CELL = ("mne", "cohort", "tst_grp_cd", "rpt_grp_cd")
 

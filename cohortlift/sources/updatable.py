@@ -40,7 +40,7 @@ class UpdatableTable:
         return sorted(self._finished)
 
     def record(self, run: str) -> dict[str, Any]:
-        """What a finished run recorded: its details and the ``partitions`` it changed."""
+        """What a finished run recorded: its details, and the ``partitions`` it changed or ``None`` for all."""
         return files.read_json(self._spark, f"{self._runs}/{run}.json")
 
     def read(self, partitions: Collection[str | None] | None = None) -> DataFrame:
@@ -87,19 +87,21 @@ class UpdatableTable:
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         details: Mapping[str, Any] | None = None,
-    ) -> list[str | None]:
-        """Merge changes into the table unless the run is in it already. Returns the partitions that the run changed.
+    ) -> None:
+        """Merge changes into the table, unless the run is in it already.
 
         ``combine`` receives the changes together with the stored rows of their partitions and reduces them to one row
         per key. A key must always fall into the same partition.
         """
         if run in self._finished:
-            return self.record(run)["partitions"]
+            return
+        changes = changes.select(*self._schema)
+        if not self._finished:
+            self.replace(run, combine(changes), details=details)
+            return
         with cached(changes):
             partitions = self.partitions_of(changes)
-            merged = combine(self.read(partitions).unionByName(changes.select(*self._schema)))
-            self.replace(run, merged, partitions, details)
-        return partitions
+            self.replace(run, combine(self.read(partitions).union(changes)), partitions, details)
 
     def _publish(self, run: str, record: Mapping[str, Any]) -> None:
         self._write(self._scan(self._staged), "static" if record["partitions"] is None else "dynamic")

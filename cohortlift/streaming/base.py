@@ -30,6 +30,7 @@ class StreamingJob(ABC):
         The job looks for files at the interval ``every``, such as ``"5 minutes"``, or else takes what has landed and
         stops. ``batch_bytes`` splits a backlog into several batches.
         """
+        self.prepare()
         reader = self.spark.readStream.schema(ddl(SOURCES[self.source])).option("maxBytesPerTrigger", batch_bytes)
         arriving = reader.parquet(landing_dir)
         tables = Tables(lambda name: arriving if name == self.source else self.study.tables[name])
@@ -42,6 +43,10 @@ class StreamingJob(ABC):
             .start()
         )
 
+    def prepare(self) -> None:
+        """Store whatever must exist before the first batch. Most jobs need nothing."""
+        return
+
     @abstractmethod
     def transform(self, tables: Tables) -> DataFrame:
         """The stream to store, from tables among which :attr:`source` is the stream of arriving rows."""

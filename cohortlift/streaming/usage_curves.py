@@ -41,11 +41,14 @@ class UsageCurveStream(StreamingJob):
         self._metric = metric
         self._windows = UpdatableTable(spark, f"{output_dir}/usage_windows", WINDOWS, "cohort")
         self._curves = UpdatableTable(spark, f"{output_dir}/usage_curves", CURVES, "cohort")
+
+    def prepare(self) -> None:
+        """On the first start, store the windows and their curves of zeros."""
         if not self._windows.finished_runs:
-            targets = study.targets(PRIMARY, SECONDARY).where(F.col("metric_name") == metric.name)
+            targets = self.study.targets(PRIMARY, SECONDARY).where(F.col("metric_name") == self._metric.name)
             windows = targets.dropna(subset=list(CURVE)).groupBy(*WINDOW).agg(F.count("*").alias("members"))
             self._windows.replace(SEED_RUN, windows.withColumn("event_day", F.lit(None).cast("int")))
-        self._redraw(SEED_RUN, None)
+        self._redraw(SEED_RUN)
 
     def transform(self, tables: Tables) -> DataFrame:
         """The transactions that qualify."""
@@ -54,16 +57,18 @@ class UsageCurveStream(StreamingJob):
     def store(self, batch: DataFrame, run: str) -> None:
         """Record the windows whose first success the batch brings or moves forward, and redraw their cohorts."""
         windows = self._windows.read().withColumn("metric_name", F.lit(self._metric.name))
-        day = F.col("days_to_first_success")
-        earlier = first_success(windows, batch).where(~F.least(day, "event_day").eqNullSafe(F.col("event_day")))
-        self._redraw(run, self._windows.upsert(run, earlier.withColumn("event_day", day).select(*WINDOWS), _earliest))
+        found, known = F.col("days_to_first_success"), F.col("event_day")
+        earlier = first_success(windows, batch).where(~F.least(found, known).eqNullSafe(known))
+        self._windows.upsert(run, earlier.withColumn("event_day", found), _earliest)
+        self._redraw(run)
 
     def read(self) -> DataFrame:
         """The curves."""
         return self._curves.read()
 
-    def _redraw(self, run: str, cohorts: list[str | None] | None) -> None:
+    def _redraw(self, run: str) -> None:
         if run not in self._curves.finished_runs:
+            cohorts = self._windows.record(run)["partitions"]
             window_days = F.datediff("treatmt_end_dt", "treatmt_strt_dt").alias("window_days")
             counts = self._windows.read(cohorts).groupBy(*CURVE, window_days, "event_day")
             self._curves.replace(run, curves_from_tally(counts.agg(F.sum("members").alias("members"))), cohorts)

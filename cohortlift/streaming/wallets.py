@@ -10,7 +10,7 @@ from cohortlift.sources.tables import Tables, empty_table
 from cohortlift.streaming.base import StreamingJob, first_arrivals
 from cohortlift.study import Study
 
-OUTCOMES = {"clnt_no": "string", "success_dt": "date"}
+PROVISIONINGS = {"clnt_no": "string", "success_dt": "date"}
 
 
 class WalletStream(StreamingJob):
@@ -25,7 +25,7 @@ class WalletStream(StreamingJob):
 
     def transform(self, tables: Tables) -> DataFrame:
         """The qualifying requests that are the first of their client and day."""
-        return first_arrivals(all_outcomes([self._metric], tables, countable=False).select(*OUTCOMES).dropna())
+        return first_arrivals(all_outcomes([self._metric], tables, countable=False).select(*PROVISIONINGS).dropna())
 
     def store(self, batch: DataFrame, run: str) -> None:
         """Each batch has a subfolder of its own, so a repeated batch replaces its rows and does not add them twice."""
@@ -34,5 +34,5 @@ class WalletStream(StreamingJob):
     def read(self) -> DataFrame:
         """Everything appended so far."""
         if not files.exists(self.spark, self._folder):
-            return empty_table(self.spark, OUTCOMES)
-        return self.spark.read.schema(ddl(OUTCOMES)).parquet(self._folder).select(*OUTCOMES)
+            return empty_table(self.spark, PROVISIONINGS)
+        return self.spark.read.schema(ddl(PROVISIONINGS)).parquet(self._folder).select(*PROVISIONINGS)

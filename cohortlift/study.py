@@ -15,7 +15,8 @@ from cohortlift.operators.assignments import clean_decisions, distinct_assignmen
 from cohortlift.operators.campaigns import campaign_goals, measured_campaigns
 from cohortlift.operators.joins import broadcast_if_small, prune_if_cheap
 from cohortlift.operators.metrics import Metric, all_outcomes
-from cohortlift.sources.tables import Tables
+from cohortlift.sources.schemas import OUTCOMES
+from cohortlift.sources.tables import Tables, empty_table
 
 DEFAULT_YEARS = (2025, 2026)
 # Queries take the day they are run as of, and never read the clock, so that their results can be reproduced.
@@ -54,6 +55,11 @@ class Study:
         """The same study with only the source rows that became known after one day and up to another."""
         return replace(self, tables=self.tables.arrived(after, through))
 
+    def without_outcomes(self) -> Self:
+        """The same study with nobody succeeding. Which curves exist can be told from it without reading outcomes."""
+        nothing = empty_table(self.catalog.sparkSession, OUTCOMES)
+        return replace(self, stored_outcomes=nothing)
+
     @cached_property
     def sources(self) -> Tables:
         """The source tables, limited to the study's years."""

@@ -103,9 +103,10 @@ def reopen(spark, tmp_path):
 def test_upsert_rewrites_only_its_partitions_and_only_once(spark, reopen, tmp_path):
     untouched = sorted((tmp_path / "rows" / "part=b").iterdir())
     for _ in range(2):
-        changed = reopen().upsert("2", counts(spark, ("047", 2), (None, 3), ("c", 4)), add_up)
-        assert set(changed) == {"047", None, "c"}
-    assert reopen().upsert("3", counts(spark), add_up) == []
+        reopen().upsert("2", counts(spark, ("047", 2), (None, 3), ("c", 4)), add_up)
+        assert set(reopen().record("2")["partitions"]) == {"047", None, "c"}
+    reopen().upsert("3", counts(spark), add_up)
+    assert reopen().record("3")["partitions"] == []
     assert values(reopen().read()) == [(None, 4), ("047", 3), ("b", 1), ("c", 4)]
     assert sorted((tmp_path / "rows" / "part=b").iterdir()) == untouched
     assert reopen().finished_runs == ["1", "2", "3"]

@@ -39,6 +39,7 @@ def test_anything_but_one_valid_object_gives_no_tags(spark, sources):
         *(PLAIN[:-1], PLAIN[:20], PLAIN + "}", PLAIN + " and more", PLAIN + PLAIN, f"{PLAIN},{PLAIN}", f"[{PLAIN}]"),
         *(PLAIN + ',{"end":""}]', PLAIN.replace('"', "'"), PLAIN.replace("}}", "},}"), PLAIN.replace('"holdout"', "NaN")),
         *(r'{"Experiments": "[\"a\"]"}', '{"experiments": ["a"]}', '{"Experiments": []}', "ask [the] desk", "", None),
+        '{"Experiments": ["a"], "note": "' + r"cut \" " * 20000,
     ]
     assert tags_of(spark, sources, texts) == {text: [] for text in texts}
 
