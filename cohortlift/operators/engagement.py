@@ -32,7 +32,8 @@ ALL_EVENTS = {
 RESPONSES = ("email_opened", "email_clicked", "mobile_clicked", "online_clicked")
 
 # The vendor knows a recipient only as a hashed address within a deployment.
-RECIPIENT = ("consumer_id_hashed", "treatment_id")
+ADDRESS = "consumer_id_hashed"
+RECIPIENT = (ADDRESS, "treatment_id")
 
 # Which of several events of one kind gives the date.
 Pick = Literal["first", "last"]
@@ -113,7 +114,7 @@ def merge_engagement(rows: DataFrame, keys: Sequence[str], events: Collection[st
 
 def known_recipients(recipients: DataFrame) -> DataFrame:
     """The recipients who name a client, with the client number as a key that joins to assignments."""
-    require_columns(recipients, ["clnt_no"], "feedback recipients")
+    require_columns(recipients, (*RECIPIENT, "clnt_no"), "feedback recipients")
     return recipients.where(F.col("clnt_no").isNotNull()).withColumn("clnt_no", F.col("clnt_no").cast("string"))
 
 

@@ -1,8 +1,8 @@
-"""The two join patterns that keep hot keys and growing tables from overloading one task or executor."""
+"""Join patterns that keep hot keys and growing tables from overloading one task or executor."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlift.session import materialize
@@ -10,17 +10,43 @@ from cohortlift.session import materialize
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
+# A key is hot if it holds this share of the rows, and enough of them to be worth more than one task.
+HOT_SHARE, HOT_ROWS = 0.01, 10_000
+_SAMPLE_SHARE = 0.01
+_HOT_KEYS = "hot_key_hashes"
+
+
+def mark_hot_keys(rows: DataFrame, key: str, judged_by: DataFrame | None = None) -> DataFrame:
+    """Find the hot values of a key column and note their hashes in its metadata, where :func:`lookup` looks.
+
+    A sample of that one column is enough to find them. ``judged_by`` may name a cheaper table with the same keys.
+    """
+    sample = (rows if judged_by is None else judged_by).sample(_SAMPLE_SHARE, seed=0)
+    commonest = F.call_function("approx_top_k", _hash([key]), F.lit(round(1 / HOT_SHARE)))
+    size, found = sample.agg(F.count("*"), commonest).first()
+    hot = [value for value, count in found if count >= max(HOT_SHARE * size, HOT_ROWS * _SAMPLE_SHARE)]
+    return rows.withMetadata(key, {_HOT_KEYS: hot}) if hot else rows
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join facts, in which one key may fill any number of rows, to a table that was reduced by those keys.
+    """Join facts, in which one key may fill any number of rows, to a table with few rows per key.
+
+    Values of the first key that are marked as hot are salted: their facts are spread over many tasks, each of which
+    gets a copy of their table rows.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle, and a side
-    that was just aggregated by the join keys is not shuffled again. Joining on a hash of the keys as well gives the
-    reduced side, which is the small one, a shuffle of its own. Both sides then also sort by a number and not by text.
+    Lesser skew is left to adaptive execution. That splits a partition only if both sides come straight from a shuffle,
+    and a side that was just aggregated by the join keys is not shuffled again. Joining on a hash of the keys as well
+    gives the table, which is the small side, a shuffle of its own, and lets both sides sort by a number.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    joined = facts.withColumn("key_hash", key_hash).join(table.withColumn("key_hash", key_hash), ["key_hash", *keys], how)
-    return joined.drop("key_hash")
+    fact_slot = table_slot = _hash(keys)
+    if hot := facts.schema[keys[0]].metadata.get(_HOT_KEYS):
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        copies = F.when(_hash(keys[:1]).isin(hot), tasks).otherwise(1)
+        # A row's partition, unlike a random number, is the same when a lost task is run again.
+        fact_slot = fact_slot.bitwiseXOR(F.spark_partition_id() % copies)
+        table_slot = F.explode(F.transform(F.sequence(F.lit(0), copies - 1), lambda salt: _hash(keys).bitwiseXOR(salt)))
+    facts, table = facts.withColumn("join_slot", fact_slot), table.withColumn("join_slot", table_slot)
+    return facts.join(table, ["join_slot", *keys], how).drop("join_slot")
 
 
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -44,6 +70,10 @@ def prune_if_cheap(rows: DataFrame, wanted: DataFrame, limit_bytes: int = BROADC
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
+def _hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + _BYTES_PER_FIELD * len(table.columns)
     return table.agg(F.sum(row_bytes)).first()[0] or 0

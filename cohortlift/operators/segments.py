@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortlift.functions.keys import UNKNOWN
 from cohortlift.functions.rows import fan_out
 from cohortlift.operators.curves import conversion_curves
+from cohortlift.operators.joins import lookup
 from cohortlift.validation import require_columns
 
 
@@ -36,7 +37,7 @@ ATTRIBUTES: Mapping[str, Callable[[], Column]] = {"REGION": _region, "TENURE": _
 def with_profile(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the client's profile, or nulls where there is none."""
     require_columns(profiles, ["clnt_no"], "client profiles")
-    return rows.join(profiles.withColumn("clnt_no", F.col("clnt_no").cast("string")), "clnt_no", "left")
+    return lookup(rows, profiles.withColumn("clnt_no", F.col("clnt_no").cast("string")), ["clnt_no"])
 
 
 def segment_curves(

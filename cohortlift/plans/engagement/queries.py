@@ -9,7 +9,8 @@ from cohortlift.jobs.lift_report import delivery_funnel
 from cohortlift.operators.assignments import ASSIGNMENT_COLUMNS
 from cohortlift.operators.attribution import SUCCESS_COLUMNS
 from cohortlift.operators.campaigns import PRIMARY
-from cohortlift.operators.engagement import DELIVERY_EVENTS, pivot_feedback, with_engagement
+from cohortlift.operators.engagement import ADDRESS, DELIVERY_EVENTS, pivot_feedback, with_engagement
+from cohortlift.operators.joins import mark_hot_keys
 from cohortlift.session import output_folder
 from cohortlift.sources.tables import Tables, listed, save_table
 from cohortlift.study import Study
@@ -38,7 +39,8 @@ def email_success_extract(
     """Save the five email flags and dates, hard bounces included, per client of some or all deployments."""
     tables = Tables.from_folder(spark, data_dir)
     chosen = None if deployments is None else listed(spark, "treatment_id", deployments)
-    feedback = pivot_feedback(tables["feedback_master"], tables["feedback_events"], DELIVERY_EVENTS, chosen)
+    recipients = mark_hot_keys(tables["feedback_master"], ADDRESS)
+    feedback = pivot_feedback(recipients, tables["feedback_events"], DELIVERY_EVENTS, chosen)
     dates = [feedback[f"{event}_dt"].alias(f"{event}_date") for event in DELIVERY_EVENTS]
     extract = feedback.select("treatment_id", "clnt_no", *DELIVERY_EVENTS, *dates)
     return save_table(extract, f"{output_folder(spark, output_dir)}/email_success")

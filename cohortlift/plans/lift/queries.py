@@ -72,7 +72,7 @@ def cross_campaign_metrics(spark: SparkSession, data_dir: str, **scope: Any) ->
     every_metric = study.measured.select(
         "mne", "primary_metric", F.explode(F.lit([metric.name for metric in study.metrics])).alias("metric_name")
     ).withColumn("is_primary", F.col("metric_name") == F.col("primary_metric"))
-    targets = study.with_roles(study.assignments).join(every_metric, "mne")
+    targets = study.with_roles(study.joinable).join(every_metric, "mne")
     return lift.lift_by(first_success(targets, study.outcomes()), ("mne", "metric_name", "is_primary"))
 
 

@@ -45,7 +45,7 @@ def join_offer_details(spark: SparkSession, data_dir: str, **scope: Any) -> Data
     """Each assignment with the channel, delivery method and status of its offer in the newest snapshot."""
     study = Study.open(spark, data_dir, **scope)
     newest = offers.latest_snapshot(study.sources["offer_snapshots"])
-    return offers.with_offer_details(study.assignments.select(*CONTACT, *CELL), newest)
+    return offers.with_offer_details(study.joinable.select(*CONTACT, *CELL), newest)
 
 
 def experiment_tags(spark: SparkSession, data_dir: str) -> DataFrame:

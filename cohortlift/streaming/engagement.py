@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.operators.engagement import EMAIL_EVENTS, known_recipients, merge_engagement, pivot_feedback
+from cohortlift.operators.engagement import EMAIL_EVENTS, merge_engagement, pivot_feedback
 from cohortlift.sources.tables import Tables
 from cohortlift.sources.updatable import UpdatableTable
 from cohortlift.streaming.base import StreamingJob
@@ -40,8 +40,7 @@ class EngagementStream(StreamingJob):
 
     def store(self, batch: DataFrame, run: str) -> None:
         """Merge the batch's flags and dates into the stored ones."""
-        recipients = known_recipients(self.study.sources["feedback_master"])
-        changes = pivot_feedback(recipients, batch, EMAIL_EVENTS, self.study.email_deployments)
+        changes = pivot_feedback(self.study.recipients, batch, EMAIL_EVENTS, self.study.email_deployments)
         self._table.upsert(run, changes.withColumn("launched", self._launched), _merge)
 
     def read(self) -> DataFrame:

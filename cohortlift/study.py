@@ -13,8 +13,9 @@ from cohortlift.metric_library import STANDARD_METRICS
 from cohortlift.operators import attribution, curves, design, engagement, fulfillment
 from cohortlift.operators.assignments import clean_decisions, distinct_assignments
 from cohortlift.operators.campaigns import campaign_goals, measured_campaigns
-from cohortlift.operators.joins import broadcast_if_small, prune_if_cheap
+from cohortlift.operators.joins import broadcast_if_small, mark_hot_keys, prune_if_cheap
 from cohortlift.operators.metrics import Metric, all_outcomes
+from cohortlift.session import concurrently
 from cohortlift.sources.schemas import OUTCOMES
 from cohortlift.sources.tables import Tables, empty_table
 
@@ -77,6 +78,11 @@ class Study:
             return distinct_assignments(self.decisions)
         return distinct_assignments(self.decisions.join(self.cohorts, ["mne", "cohort"], "left_semi"))
 
+    @cached_property
+    def joinable(self) -> DataFrame:
+        """The assignments with their hot clients marked, so that joins by client spread those over many tasks."""
+        return mark_hot_keys(self.assignments, "clnt_no", judged_by=self.decisions)
+
     @cached_property
     def catalog(self) -> DataFrame:
         """The catalog rows of the study's campaigns."""
@@ -95,7 +101,7 @@ class Study:
     @cached_property
     def population(self) -> DataFrame:
         """The assignments of the measured campaigns."""
-        return self.assignments.join(self.measured.select("mne"), "mne")
+        return self.joinable.join(self.measured.select("mne"), "mne")
 
     def goals(self, *goals: str) -> DataFrame:
         """Per measured campaign and goal, the ``metric`` (the goal) and the ``metric_name`` that measures it."""
@@ -104,7 +110,7 @@ class Study:
 
     def targets(self, *goals: str) -> DataFrame:
         """The population, once for each of the goals that its campaign has."""
-        return self.assignments.join(self.goals(*goals), "mne")
+        return self.joinable.join(self.goals(*goals), "mne")
 
     def outcomes(self, countable: bool = False) -> DataFrame:
         """The outcomes of all metrics. Ask for ``countable`` ones if their number matters and not only their days."""
@@ -114,13 +120,12 @@ class Study:
 
     def successes(self, *goals: str, open_ended: bool = False) -> DataFrame:
         """The targets of the goals with their first success."""
-        outcomes = self.outcomes() if self.campaigns is None else self._outcomes_of_chosen(goals)
-        return attribution.first_success(self.targets(*goals), outcomes, open_ended)
+        return attribution.first_success(*self._targets_and_outcomes(goals, countable=False), open_ended)
 
     def counted_successes(self, *goals: str) -> DataFrame:
         """Like :meth:`successes`, with the number of outcomes in each window as ``success_count``."""
-        outcomes = self.outcomes(countable=True)
-        return attribution.success_totals(self.targets(*goals), outcomes, {"success_count": F.lit(1)})
+        targets, outcomes = self._targets_and_outcomes(goals, countable=True)
+        return attribution.success_totals(targets, outcomes, {"success_count": F.lit(1)})
 
     def conversion_curves(self, *goals: str) -> DataFrame:
         """The conversion curve of every cell for each of the goals."""
@@ -135,13 +140,17 @@ class Study:
         """Add ``grp_role`` to client-level rows without shuffling them by arm, a key with few values."""
         return design.with_roles(rows, self._broadcast_roles, how)
 
+    @cached_property
+    def recipients(self) -> DataFrame:
+        """The vendor's recipients who name a client, with widely shared addresses marked as hot."""
+        return mark_hot_keys(engagement.known_recipients(self.sources["feedback_master"]), engagement.ADDRESS)
+
     def feedback(
         self, codes: Mapping[str, int], deployments: DataFrame | None = None, pick: engagement.Pick = "last"
     ) -> DataFrame:
         """Flags and dates of the given events per client and deployment."""
-        self.sources.open_all(["feedback_master", "feedback_events"])
-        recipients = engagement.known_recipients(self.sources["feedback_master"])
-        return engagement.pivot_feedback(recipients, self.sources["feedback_events"], codes, deployments, pick)
+        recipients, events = concurrently(lambda: self.recipients, lambda: self.sources["feedback_events"])
+        return engagement.pivot_feedback(recipients, events, codes, deployments, pick)
 
     @cached_property
     def email_deployments(self) -> DataFrame:
@@ -162,11 +171,16 @@ class Study:
     def _broadcast_roles(self) -> DataFrame:
         return broadcast_if_small(self.roles)
 
-    def _outcomes_of_chosen(self, goals: Sequence[str]) -> DataFrame:
-        """A few campaigns need only the sources of their own metrics, and only the outcomes of their own clients."""
+    def _targets_and_outcomes(self, goals: Sequence[str], countable: bool) -> list[DataFrame]:
+        return concurrently(lambda: self.targets(*goals), lambda: self._outcomes_for(goals, countable))
+
+    def _outcomes_for(self, goals: Sequence[str], countable: bool) -> DataFrame:
+        """Chosen campaigns need only the sources of their own metrics, and only the outcomes of their own clients."""
+        if self.campaigns is None:
+            return self.outcomes(countable)
         used = {name for (name,) in self.goals(*goals).select("metric_name").collect()}
-        outcomes = replace(self, metrics=[m for m in self.metrics if m.name in used] or self.metrics).outcomes()
-        return prune_if_cheap(outcomes, self.decisions.select("clnt_no"))
+        narrowed = replace(self, metrics=[metric for metric in self.metrics if metric.name in used] or self.metrics)
+        return prune_if_cheap(narrowed.outcomes(countable), self.decisions.select("clnt_no"))
 
     def _of_campaigns(self, table: str) -> DataFrame:
         rows = self.sources[table]

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from cohortlift import Study
 from cohortlift.operators.attribution import first_success
 from cohortlift.operators.campaigns import PRIMARY
-from cohortlift.operators.joins import broadcast_if_small, prune_if_cheap
+from cohortlift.operators.joins import broadcast_if_small, mark_hot_keys, prune_if_cheap
 from cohortlift.plans.registry import named_queries
-from tests.builders import day, settings, values
+from tests.builders import card, day, decision, event, recipient, settings, values
+from tests.comparison import assert_same_table, run_sql
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 
 def executed_plan(rows):
@@ -54,26 +56,54 @@ def test_one_campaign_reads_only_the_sources_of_its_metric(spark, rough_dir):
     assert set(scans(plan)) == {"assignments", "campaign_catalog", "cards"}
 
 
-def test_client_with_a_third_of_all_rows_is_split_over_tasks(spark):
+@pytest.fixture
+def skewed(spark):
+    """Targets and outcomes of which a third belong to one client. Everyone succeeds on the first day."""
     client = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).cast("string")
     rows = spark.range(0, 60_000, numPartitions=8).withColumns({"clnt_no": client, "metric_name": F.lit("usage")})
     some_day = F.date_add(F.lit(day(0)), (F.col("id") % 100).cast("int"))
-    targets = rows.withColumns({"treatmt_strt_dt": some_day, "treatmt_end_dt": some_day})
+    window = {"treatmt_strt_dt": some_day, "treatmt_end_dt": some_day}
+    return rows.withColumns(window), rows.withColumn("success_dt", some_day)
+
+
+def test_hot_client_is_salted_without_losing_or_repeating_rows(spark, skewed):
+    targets, outcomes = skewed
+    with settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        successes = first_success(mark_hot_keys(targets, "clnt_no"), outcomes)
+        assert values(successes.groupBy("days_to_first_success").count()) == [(0, 60_000)]
+        assert max(values(successes.groupBy(F.spark_partition_id()).count(), "count")) < 8000
+
+
+@pytest.mark.parametrize(("hash_join_limit", "join"), [("0", "SortMergeJoin"), ("64m", "ShuffledHashJoin")])
+def test_unmarked_hot_client_is_split_by_adaptive_execution(spark, skewed, hash_join_limit, join):
     tiny_partitions = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, {**NO_BROADCASTS, **tiny_partitions}):
-        successes = first_success(targets, rows.withColumn("success_dt", some_day))
-        assert "SortMergeJoin(skew=true)" in executed_plan(successes)
+    with settings(spark, {**NO_BROADCASTS, **tiny_partitions, HASH_JOIN_LIMIT: hash_join_limit}):
+        successes = first_success(*skewed)
+        assert f"{join}(skew=true)" in executed_plan(successes)
         assert values(successes.groupBy("days_to_first_success").count()) == [(0, 60_000)]
 
 
+def test_study_salts_a_hot_client_and_a_shared_address(spark, sources):
+    clients = range(1, 15_000)
+    data = sources(
+        assignments=[*map(decision, clients), *(decision(1, addnl_decisn_data1=str(number)) for number in clients)],
+        cards=[card(1, 0), card(1, 2), card(2, 3)],
+        feedback_master=[recipient(client, address=1) for client in clients],
+        feedback_events=[event(1, 1, 0), event(1, 2, 1)],
+    )
+    facts = named_queries()["enrich_engagement"](spark, data)
+    assert executed_plan(facts).count("SPARK_PARTITION_ID()") == 3
+    assert_same_table(facts, run_sql("FROM $enrich_engagement", data))
+
+
 @pytest.mark.parametrize(("limit", "join", "kept"), [(10_000, "BroadcastHashJoin", 100), (1000, "SortMergeJoin", 500)])
 def test_only_a_table_measured_to_be_small_is_broadcast(spark, limit, join, kept):
     facts, keys = spark.range(500), spark.range(100)
-    with settings(spark, NO_BROADCASTS):
+    with settings(spark, {**NO_BROADCASTS, HASH_JOIN_LIMIT: "0"}):
         joined = facts.join(broadcast_if_small(keys, limit), "id")
         assert join in executed_plan(joined)
         assert joined.count() == 100
