@@ -92,7 +92,13 @@ def _stream(spark: SparkSession, study: Study, options: argparse.Namespace) -> N
 
 def _query(spark: SparkSession, study: Study, options: argparse.Namespace) -> None:
     """Run a named query and save its result as a Parquet table of that name."""
-    save_table(named_queries()[options.name](spark, options.data, **_scope(options)), f"{options.output}/{options.name}")
+    query, arguments = named_queries()[options.name], _scope(options)
+    accepted = inspect.signature(query).parameters
+    if arguments and "scope" not in accepted:
+        raise SystemExit(f"{options.name} reads its tables whole and takes no --{' or --'.join(arguments)}")
+    if "output_dir" in accepted:
+        arguments["output_dir"] = options.output
+    save_table(query(spark, options.data, **arguments), f"{options.output}/{options.name}")
 
 
 def _scope(options: argparse.Namespace) -> dict[str, Any]:

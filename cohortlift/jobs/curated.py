@@ -22,7 +22,7 @@ MERGED_OUTCOMES = {
 
 
 def build_curated_outcomes(study: Study, output_dir: str) -> DataFrame:
-    """Store each client's days with an outcome in ``<output_dir>/outcomes``, a folder per metric, and read them back."""
+    """Store each client's days with an outcome in ``<output_dir>/outcomes``, by metric, and read them back."""
     days = daily_outcomes(study.outcomes()).select(*OUTCOMES, F.lit(1).alias("success_flag"))
     return save_table(days, f"{output_dir}/outcomes", partition_by=["metric_name"])
 
@@ -38,7 +38,7 @@ def merge_outcomes(study: Study, table: UpdatableTable, through: date = date.max
     A run starts where the table's last recorded one ended, so no load is skipped or counted twice, and repeating a run
     changes nothing. A scheduled run should name the last complete load day; without one, it is the table's final run.
     """
-    runs = table.finished_runs
+    runs = table.finished_runs()
     after = date.fromisoformat(table.record(runs[-1])["loaded_through"]) if runs else None
     if after is not None and after >= through:
         return False

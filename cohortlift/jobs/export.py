@@ -23,7 +23,11 @@ ORDERS = {
 
 
 def export_results(
-    curves: DataFrame, breakdown: DataFrame, output_dir: str, layouts: Sequence[str] = LAYOUTS, keep_others: bool = False
+    curves: DataFrame,
+    breakdown: DataFrame,
+    output_dir: str,
+    layouts: Sequence[str] = LAYOUTS,
+    keep_others: bool = False,
 ) -> None:
     """Write both outputs to ``<output_dir>/<output>/<layout>``, replacing an earlier export.
 

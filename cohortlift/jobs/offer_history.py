@@ -35,7 +35,7 @@ class OfferHistory:
     @property
     def merged_through(self) -> date | None:
         """The day of the last snapshot merged."""
-        return max(map(date.fromisoformat, self._table.finished_runs), default=None)
+        return max(map(date.fromisoformat, self._table.finished_runs()), default=None)
 
     def read(self) -> DataFrame:
         """Every offer. Whether it ``is_current`` is worked out here, since storing that would rewrite every row."""

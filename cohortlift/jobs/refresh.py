@@ -54,7 +54,7 @@ def refresh_curves(
     started = datetime.now(UTC)
     table = curve_table(study.decisions.sparkSession, output_dir)
     due, kept, partitions = cohort_status(study, run_date), table.read([]), None
-    if mode == "incremental" and table.finished_runs:
+    if mode == "incremental" and table.finished_runs():
         settled = F.col("cohort_status") == CLOSED
         if study.campaigns is not None:
             settled |= ~F.col("mne").isin(list(study.campaigns))

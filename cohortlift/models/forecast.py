@@ -18,7 +18,7 @@ def forecast_open_cohorts(successes: DataFrame, cut_off: date, prior_successes:
     The model is one of proportional hazards. The chance of converting at each age is learned per metric and role from
     everything seen by the cut-off, open windows counting as far as they have got. Each campaign scales it by its own
     record, pulled towards 1 as if by ``prior_successes`` average ones. ``actual_successes`` is only carried along, to
-    judge a forecast made at a past date.
+    check a forecast made at a past date.
     """
     members, seen, is_open = F.col("members"), F.col("seen"), F.col("is_open")
     counts = materialize(_observed(successes, cut_off))

@@ -36,7 +36,7 @@ def fit_plateaus(successes: DataFrame, run_date: date, min_window_days: int = 7)
             errors = np.square(plateaus[:, np.newaxis] * shapes - rate).sum(axis=1)
             best = errors.argmin()
             slowest, fastest = speeds.take([best - 1, best + 1], mode="clip")
-        last = curve.iloc[-1]
-        return pd.DataFrame([(*key, last["client_cnt"], last["window_days"], plateaus[best], speeds[best], errors[best])])
+        size = curve[["client_cnt", "window_days"]].iloc[0]
+        return pd.DataFrame([(*key, *size, plateaus[best], speeds[best], errors[best])])
 
     return conversion_curves(finished, group).groupBy(*group).applyInPandas(fit, RESULT)

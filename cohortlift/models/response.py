@@ -41,7 +41,8 @@ def finished_cases(successes: DataFrame, scores: DataFrame, profiles: DataFrame,
     contacted = uses_channel(EMAIL) | uses_channel(MOBILE) | uses_channel(ONLINE)
     single_role = F.when(F.min(is_treated()) == F.max(is_treated()), F.max(is_treated()))
     cases = (
-        successes.where(F.col("clnt_no").isNotNull() & (F.col("window_days") > 0) & (F.col("treatmt_end_dt") < run_date))
+        successes.dropna(subset=["clnt_no"])
+        .where((F.col("window_days") > 0) & (F.col("treatmt_end_dt") < run_date))
         .groupBy(*CONTACT, "mne", "metric_name")
         .agg(
             F.max("success_flag").alias("converted"),
@@ -51,7 +52,8 @@ def finished_cases(successes: DataFrame, scores: DataFrame, profiles: DataFrame,
         )
         .where(F.col("treated").isNotNull())
     )
-    return with_profile(cases.join(scores, list(CONTACT), "left"), profiles.select("clnt_no", "birth_yr", "product_cnt"))
+    traits = profiles.select("clnt_no", "birth_yr", "product_cnt")
+    return with_profile(cases.join(scores, list(CONTACT), "left"), traits)
 
 
 def fit_conversion_model(training: DataFrame) -> Predictor:
@@ -107,12 +109,15 @@ def propensity_quality(scored: DataFrame, training: DataFrame) -> DataFrame:
     Cases are counted per predicted value first, and predictions have six decimals, which bounds the ranking.
     """
     predictors = {"model": "probability", "training_share": "share", "targeting_score": "score"}
+    each_predictor = fan_out(
+        {"predictor": name, "predicted": F.col(column).cast("double")} for name, column in predictors.items()
+    )
     hits, misses = F.col("hits"), F.col("misses")
     chance = _bounded(F.coalesce("predicted", "share"))
     ascending = Window.partitionBy("predictor").orderBy(F.asc_nulls_first("predicted"))
     return (
         scored.withColumn("share", training.agg(F.avg("converted")).scalar())
-        .select("*", fan_out({"predictor": name, "predicted": F.col(c).cast("double")} for name, c in predictors.items()))
+        .select("*", each_predictor)
         .groupBy("predictor", "predicted", "share")
         .agg(F.sum("converted").alias("hits"), F.sum(1 - F.col("converted")).alias("misses"))
         .withColumn("outranked", F.sum(misses).over(ascending) - misses / 2)

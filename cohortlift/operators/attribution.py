@@ -73,8 +73,9 @@ def outcomes_in_window(targets: DataFrame, outcomes: DataFrame) -> DataFrame:
 
     A target without any keeps one row with nulls.
     """
-    count = F.col("dates_through") - F.col("dates_before")
-    inside = F.when(F.col("treatmt_strt_dt") <= F.col("treatmt_end_dt"), F.slice("dates", F.col("dates_before") + 1, count))
+    before, through = F.col("dates_before"), F.col("dates_through")
+    has_window = F.col("treatmt_strt_dt") <= F.col("treatmt_end_dt")
+    inside = F.when(has_window, F.slice("dates", before + 1, through - before))
     return (
         _with_timeline(targets, outcome_timelines(outcomes))
         .withColumn("success_dt", F.explode_outer(inside))

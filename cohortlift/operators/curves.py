@@ -76,7 +76,7 @@ def running_counts(counts: DataFrame, keys: Sequence[str], sides: Mapping[tuple[
 
 
 def with_lower_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add each group's exact lower ``median`` of a column whose rows stand for ``members`` values. Nulls are ignored."""
+    """Add each group's exact lower ``median`` of the non-null values, each row standing for ``members`` of them."""
     group = Window.partitionBy(*keys)
     ascending = group.orderBy(value)
     weight = F.sum(F.when(F.col(value).isNotNull(), F.col("members")))

@@ -76,7 +76,8 @@ def lift_of_arm(successes: DataFrame, test_arm: str, confidence: float = DEFAULT
     """Daily lift of one named arm over everyone else, per campaign and cohort. It needs no roles."""
     cohort = ("mne", "cohort")
     counts = tally(successes.withColumn("is_test", F.col("tst_grp_cd").eqNullSafe(test_arm)), (*cohort, "is_test"))
-    sides = {("test_clients", "test_successes"): F.col("is_test"), ("ctrl_clients", "ctrl_successes"): ~F.col("is_test")}
+    is_test = F.col("is_test")
+    sides = {("test_clients", "test_successes"): is_test, ("ctrl_clients", "ctrl_successes"): ~is_test}
     return running_counts(counts, cohort, sides).select(*cohort, "day", "window_days", *lift_statistics(confidence))
 
 

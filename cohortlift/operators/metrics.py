@@ -148,7 +148,8 @@ def all_outcomes(metrics: Sequence[Metric], tables: Tables, countable: bool = Tr
 
 def _qualifying_rows(metric: Metric, tables: Tables) -> DataFrame:
     stage = f"metric {metric.name}"
-    source = require_date(require_columns(tables[metric.source], [metric.client_field], stage), metric.date_field, stage)
+    source = require_columns(tables[metric.source], [metric.client_field], stage)
+    require_date(source, metric.date_field, stage)
     rows = apply_rules(source, metric.rules, stage)
     if listing := metric.listed_in:
         require_columns(source, [listing.column], stage)

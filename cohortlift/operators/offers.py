@@ -78,7 +78,11 @@ def experiment_tags(snapshots: DataFrame) -> DataFrame:
     """
     fields = ("clnt_id", "tactic_id", "treatmt_adnl_dtl")
     tagged = require_columns(snapshots, fields, "offers").where(F.col("treatmt_adnl_dtl").contains("["))
-    tag, attributes = F.col("tag"), F.col("attributes")
+    tag = F.col("tag")
+
+    def attribute(name: str) -> Column:
+        return strict_json.as_string(strict_json.member(F.col("attributes"), name)).alias(f"exp_{name}")
+
     return (
         tagged.select(*fields)
         .distinct()
@@ -88,12 +92,7 @@ def experiment_tags(snapshots: DataFrame) -> DataFrame:
         .withColumn("experiment", strict_json.as_string(F.col("name")))
         .where(F.col("experiment").isNotNull())
         .withColumn("attributes", strict_json.as_object(strict_json.member(tag, F.col("experiment"))))
-        .select(
-            "clnt_id",
-            "tactic_id",
-            "experiment",
-            *(strict_json.as_string(strict_json.member(attributes, name)).alias(f"exp_{name}") for name in TAG_ATTRIBUTES),
-        )
+        .select("clnt_id", "tactic_id", "experiment", *map(attribute, TAG_ATTRIBUTES))
         .distinct()
     )
 

@@ -114,7 +114,8 @@ def check_curves(curves: DataFrame) -> DataFrame:
 def require_valid_curves(curves: DataFrame) -> int:
     """Stop if any row of a curve table breaks a value rule. Returns the number of rows, which may be zero."""
     findings = check_curves(curves).collect()
-    if broken := [f"{rule.rule_name} ({rule.violations} rows)" for rule in findings if rule.checked and rule.violations]:
+    broken = [f"{rule.rule_name} ({rule.violations} rows)" for rule in findings if rule.checked and rule.violations]
+    if broken:
         raise StageError("curves", f"broken rules: {', '.join(broken)}")
     return findings[0].checked
 

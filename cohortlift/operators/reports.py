@@ -79,7 +79,7 @@ def monthly_calendar(successes: DataFrame) -> DataFrame:
 
 
 def cohort_trend(successes: DataFrame, run_date: date, ages: Sequence[int]) -> DataFrame:
-    """Each cohort's conversion at given ages against the cohort before it. Only assignments that are old enough count."""
+    """Each cohort's conversion at given ages, among the assignments old enough, against the cohort before it."""
     in_order = Window.partitionBy("mne", "tst_grp_cd", "day").orderBy("cohort")
     return (
         successes.dropna(subset=["tst_grp_cd", "cohort"])
@@ -153,4 +153,5 @@ def compare_curves(old: DataFrame, new: DataFrame) -> DataFrame:
 def compare_row_counts(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per campaign, the number of rows in each of two curve tables."""
     both = old.select("mne", F.lit(False).alias("is_new")).union(new.select("mne", F.lit(True)))
-    return both.groupBy("mne").agg(F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows"))
+    is_new = F.col("is_new")
+    return both.groupBy("mne").agg(F.count_if(~is_new).alias("old_rows"), F.count_if(is_new).alias("new_rows"))

@@ -1,4 +1,6 @@
-WITH names(attribute) AS (VALUES ('Payroll Ind'), ('App Ind'), ('Last Visit'), ('Risk_Band'), ('Contact_Path'), ('Note')),
+WITH names(attribute) AS (
+    VALUES ('Payroll Ind'), ('App Ind'), ('Last Visit'), ('Risk_Band'), ('Contact_Path'), ('Note')
+),
 found AS (
     SELECT substr(tactic_id, 8, 3) AS mne, attribute,
         instr(' ' || tactic_decisn_vrb_info, ' ' || attribute || ':') AS marker_at,

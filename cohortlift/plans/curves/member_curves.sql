@@ -15,5 +15,6 @@ daily AS (
     SELECT curve, day, window_days, client_cnt, len([event FOR event IN event_days IF event <= day]) AS success_cnt
     FROM (SELECT *, unnest(range(window_days + 1))::INT AS day FROM sized)
 )
-SELECT curve.*, day, window_days, client_cnt, success_cnt, round_even(1000000 * success_cnt / client_cnt, 0) / 10000 AS rate
+SELECT curve.*, day, window_days, client_cnt, success_cnt,
+    round_even(1000000 * success_cnt / client_cnt, 0) / 10000 AS rate
 FROM daily

@@ -75,7 +75,9 @@ def email_sent_curve(spark: SparkSession, data_dir: str, **scope: Any) -> DataFr
     return curves.curves_from_tally(counts)
 
 
-def email_response_curves(spark: SparkSession, data_dir: str, pick: engagement.Pick = "last", **scope: Any) -> DataFrame:
+def email_response_curves(
+    spark: SparkSession, data_dir: str, pick: engagement.Pick = "last", **scope: Any
+) -> DataFrame:
     """Open, click and unsubscribe curves among those who were sent the email, by each one's last or first event."""
     study = Study.open(spark, data_dir, **scope)
     feedback = study.feedback(engagement.EMAIL_EVENTS, study.email_deployments, pick)

@@ -63,7 +63,8 @@ def experiment_tag_lift(spark: SparkSession, data_dir: str, **scope: Any) -> Dat
     """Primary lift per campaign among the clients whose offers are tagged with each experiment."""
     study = Study.open(spark, data_dir, **scope)
     tags = offers.experiment_tags(study.sources["offer_snapshots"])
-    return lift.lift_by(offers.with_experiments(study.with_roles(study.successes(PRIMARY)), tags), ("mne", "experiment"))
+    tagged = offers.with_experiments(study.with_roles(study.successes(PRIMARY)), tags)
+    return lift.lift_by(tagged, ("mne", "experiment"))
 
 
 def cross_campaign_metrics(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:

@@ -42,7 +42,9 @@ def journey_removal_effects(spark: SparkSession, data_dir: str, **scope: Any) ->
     return removal_effects(study.with_roles(study.successes(PRIMARY)).where(is_treated()))
 
 
-def open_cohort_forecast(spark: SparkSession, data_dir: str, cut_off: date = date(2025, 12, 5), **scope: Any) -> DataFrame:
+def open_cohort_forecast(
+    spark: SparkSession, data_dir: str, cut_off: date = date(2025, 12, 5), **scope: Any
+) -> DataFrame:
     """Where the cohorts that were unfinished at a cut-off would end, beside where they did."""
     study = Study.open(spark, data_dir, **scope)
     return forecast_open_cohorts(study.with_roles(study.successes(PRIMARY)), cut_off)

@@ -5,7 +5,6 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlift import metric_library
 from cohortlift.jobs import curated
@@ -92,7 +91,9 @@ def product_lifecycle_funnel(spark: SparkSession, data_dir: str, **scope: Any) -
     return journeys.lifecycle_funnel(study.outcomes(), [metric.name for metric in study.metrics])
 
 
-def curated_outcomes_build(spark: SparkSession, data_dir: str, output_dir: str | None = None, **scope: Any) -> DataFrame:
+def curated_outcomes_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **scope: Any
+) -> DataFrame:
     """Store every client's days with an outcome, a folder per metric, and read them back."""
     return curated.build_curated_outcomes(Study.open(spark, data_dir, **scope), output_folder(spark, output_dir))
 

@@ -3,7 +3,9 @@ WITH engagement AS (
         [email_sent_dt, email_opened_dt, email_clicked_dt, email_unsubscribed_dt] AS dates
     FROM $email_engagement
 ),
-recipients AS (SELECT DISTINCT consumer_id_hashed, treatment_id, 1 AS known FROM feedback_master WHERE clnt_no IS NOT NULL),
+recipients AS (
+    SELECT DISTINCT consumer_id_hashed, treatment_id, 1 AS known FROM feedback_master WHERE clnt_no IS NOT NULL
+),
 feedback AS (FROM feedback_events LEFT JOIN recipients USING (consumer_id_hashed, treatment_id))
 SELECT 'flags_binary' AS rule_name, count(*) AS checked,
     count(*) FILTER (len([flag FOR flag IN flags IF flag IN (0, 1)]) < 4) AS violations

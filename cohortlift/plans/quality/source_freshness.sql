@@ -9,6 +9,7 @@ calendar AS (
     GROUP BY source_table
 )
 SELECT c.source_table, c.load_dt, count(l.load_dt) AS row_cnt, count(l.load_dt) - count(event_dt) AS undated_rows,
-    count(*) FILTER (l.load_dt - event_dt > 7) AS late_rows, min(event_dt) AS min_event_dt, max(event_dt) AS max_event_dt
+    count(*) FILTER (l.load_dt - event_dt > 7) AS late_rows,
+    min(event_dt) AS min_event_dt, max(event_dt) AS max_event_dt
 FROM calendar c LEFT JOIN loaded l ON l.source_table = c.source_table AND l.load_dt = c.load_dt
 GROUP BY ALL

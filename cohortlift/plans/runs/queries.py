@@ -29,7 +29,7 @@ def campaign_analysis(
     **scope: Any,
 ) -> DataFrame:
     """Measure one campaign, export its curves and channel breakdown under its code, and return the curves."""
-    study = Study.open(spark, data_dir, campaigns=[campaign], **scope)
+    study = Study.open(spark, data_dir, **{"campaigns": [campaign], **scope})
     return run_analysis(study, output_folder(spark, output_dir), engagement, layout="campaign").curves
 
 
@@ -57,7 +57,8 @@ def full_refresh(
 ) -> DataFrame:
     """Rebuild the curated outcomes, replace the stored curve table with curves made from them, and return it."""
     study, folder = Study.open(spark, data_dir, **scope), output_folder(spark, output_dir)
-    return refresh_curves(replace(study, stored_outcomes=build_curated_outcomes(study, folder)), folder, run_date, "full")
+    from_curated = replace(study, stored_outcomes=build_curated_outcomes(study, folder))
+    return refresh_curves(from_curated, folder, run_date, "full")
 
 
 def incremental_refresh(

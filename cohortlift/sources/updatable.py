@@ -20,7 +20,7 @@ class UpdatableTable:
 
     Overwriting several partitions is not atomic. So a run first writes its new partitions to ``staged`` and notes
     that in ``runs/<run>.staged``; then it copies them into the table and writes ``runs/<run>.json``. A run that stops
-    before the note has changed nothing, and one that stops after it is completed when the table is next opened.
+    before the note has changed nothing, and one that stops after it is completed when the table is next used.
     There must be one writer at a time. Other programs just read ``rows``.
     """
 
@@ -31,12 +31,12 @@ class UpdatableTable:
         self._rows, self._staged, self._runs = (f"{folder}/{part}" for part in ("rows", "staged", "runs"))
         records = files.list_names(spark, self._runs)
         self._finished = {name.removesuffix(".json") for name in records if name.endswith(".json")}
-        for run in {name.removesuffix(".staged") for name in records if name.endswith(".staged")} - self._finished:
-            self._publish(run, files.read_json(spark, f"{self._runs}/{run}.staged"))
+        self._noted = {name.removesuffix(".staged") for name in records if name.endswith(".staged")}
 
-    @property
     def finished_runs(self) -> list[str]:
-        """The names of the runs that the table contains, sorted."""
+        """Complete a run that was interrupted, if any, and return the sorted names of the runs in the table."""
+        for run in self._noted - self._finished:
+            self._publish(run, files.read_json(self._spark, f"{self._runs}/{run}.staged"))
         return sorted(self._finished)
 
     def record(self, run: str) -> dict[str, Any]:
@@ -45,7 +45,7 @@ class UpdatableTable:
 
     def read(self, partitions: Collection[str | None] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of some."""
-        if not self._finished:
+        if not self.finished_runs():
             return empty_table(self._spark, self._schema)
         rows = self._scan(self._rows)
         if partitions is None:
@@ -68,7 +68,7 @@ class UpdatableTable:
         record = {**(details or {}), "partitions": None if partitions is None else list(partitions), "emptied": []}
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         rows = rows.select(*self._schema).hint("rebalance", self._partition)
-        if not self._finished:
+        if not self.finished_runs():
             # The first run has nothing to lose, and the table counts as empty until it is recorded.
             self._write(rows, "static")
             self._finish(run, record)
@@ -79,6 +79,7 @@ class UpdatableTable:
             if partitions:
                 record["emptied"] = list(set(partitions) - set(self.partitions_of(self._scan(self._staged))))
             files.publish_json(self._spark, f"{self._runs}/{run}.staged", record)
+            self._noted.add(run)
             self._publish(run, record)
 
     def upsert(
@@ -93,7 +94,7 @@ class UpdatableTable:
         ``combine`` receives the changes together with the stored rows of their partitions and reduces them to one row
         per key. A key must always fall into the same partition.
         """
-        if run in self._finished:
+        if run in self.finished_runs():
             return
         changes = changes.select(*self._schema)
         if not self._finished:

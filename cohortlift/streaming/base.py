@@ -24,7 +24,9 @@ class StreamingJob(ABC):
         self.study = study
         self.output_dir = output_dir
 
-    def start(self, landing_dir: str, every: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES) -> StreamingQuery:
+    def start(
+        self, landing_dir: str, every: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
+    ) -> StreamingQuery:
         """Start on the Parquet files of a folder, from the progress saved under the output folder if there is any.
 
         The job looks for files at the interval ``every``, such as ``"5 minutes"``, or else takes what has landed and

@@ -29,7 +29,7 @@ class PopulationStream(StreamingJob):
 
     def store(self, batch: DataFrame, run: str) -> None:
         """Add the new assignments to their cells."""
-        if run in self._table.finished_runs:
+        if run in self._table.finished_runs():
             # Stored just before a stop. The stream still has to run the batch, since that is what saves its state.
             batch.write.format("noop").mode("append").save()
         else:

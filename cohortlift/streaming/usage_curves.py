@@ -44,7 +44,7 @@ class UsageCurveStream(StreamingJob):
 
     def prepare(self) -> None:
         """On the first start, store the windows and their curves of zeros."""
-        if not self._windows.finished_runs:
+        if not self._windows.finished_runs():
             targets = self.study.targets(PRIMARY, SECONDARY).where(F.col("metric_name") == self._metric.name)
             windows = targets.dropna(subset=list(CURVE)).groupBy(*WINDOW).agg(F.count("*").alias("members"))
             self._windows.replace(SEED_RUN, windows.withColumn("event_day", F.lit(None).cast("int")))
@@ -67,7 +67,7 @@ class UsageCurveStream(StreamingJob):
         return self._curves.read()
 
     def _redraw(self, run: str) -> None:
-        if run not in self._curves.finished_runs:
+        if run not in self._curves.finished_runs():
             cohorts = self._windows.record(run)["partitions"]
             window_days = F.datediff("treatmt_end_dt", "treatmt_strt_dt").alias("window_days")
             counts = self._windows.read(cohorts).groupBy(*CURVE, window_days, "event_day")

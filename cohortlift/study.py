@@ -47,6 +47,10 @@ class Study:
     stored_outcomes: DataFrame | None = None
     cohorts: DataFrame | None = None
 
+    def __post_init__(self) -> None:
+        if isinstance(self.campaigns, str):
+            raise TypeError(f"campaigns must be a list of codes, such as [{self.campaigns!r}]")
+
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, **scope: Any) -> Self:
         """A study of the Parquet tables in a folder. ``scope`` sets any of the other attributes."""

@@ -23,7 +23,8 @@ def curves(spark):
 
 
 def test_labelled_controls_win_over_the_last_arm_if_they_occur(spark, sources):
-    arms = [decision(1, tactic_id=f"2025182{code}", tst_grp_cd=arm) for code in ("AAA", "BBB") for arm in ("TG1", "TG7")]
+    deployments = ("2025182AAA", "2025182BBB")
+    arms = [decision(1, tactic_id=deployment, tst_grp_cd=arm) for deployment in deployments for arm in ("TG1", "TG7")]
     control = {"grp_field": "TST_GRP_CD", "grp_role": "control"}
     labels = [{"mne": "AAA", "grp_cd": "TG1", **control}, {"mne": "BBB", "grp_cd": "TG0", **control}]
     roles = arm_roles(spark, sources(assignments=arms, group_labels=labels)).where("grp_role = 'control'")
@@ -46,8 +47,11 @@ def test_lift_curve_carries_short_cells_forward(curves):
 def test_each_arm_is_compared_for_as_long_as_it_or_its_control_lasts(curves):
     found = values(lift.lift_by_arm(curves), "tst_grp_cd", "rpt_grp_cd", "day", "abs_lift")
     assert found == [
-        *(("TG1", "R1", 0, 10.0), ("TG1", "R1", 1, 15.0)),
-        *(("TG4", "R1", 0, 0.0), ("TG4", "R1", 1, 5.0), ("TG4", "R1", 2, 25.0)),
+        ("TG1", "R1", 0, 10.0),
+        ("TG1", "R1", 1, 15.0),
+        ("TG4", "R1", 0, 0.0),
+        ("TG4", "R1", 1, 5.0),
+        ("TG4", "R1", 2, 25.0),
         ("TG4", "R2", 0, None),
     ]
 
@@ -55,7 +59,9 @@ def test_each_arm_is_compared_for_as_long_as_it_or_its_control_lasts(curves):
 def test_each_pair_is_contrasted_once_on_its_last_common_day(curves):
     found = values(lift.pairwise_contrast(curves), "within_cd", "group_a", "group_b", "day", "rate_diff")
     assert found == [
-        *(("R1", "TG1", "TG4", 1, 10.0), ("R1", "TG1", "TG7", 1, 15.0), ("R1", "TG4", "TG7", 1, 5.0)),
+        ("R1", "TG1", "TG4", 1, 10.0),
+        ("R1", "TG1", "TG7", 1, 15.0),
+        ("R1", "TG4", "TG7", 1, 5.0),
         ("TG4", "R1", "R2", 0, -20.0),
     ]
 

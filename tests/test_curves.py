@@ -88,8 +88,11 @@ def mailing(sources):
         assignments=[decision(client) for client in (1, 2, 3, 4)],
         feedback_master=[recipient(client) for client in (1, 2, 3)],
         feedback_events=[
-            *(event(1, SENT, 0), event(1, OPENED, 1), event(1, OPENED, 3)),
-            *(event(2, SENT, -1), event(2, CLICKED, 2)),
+            event(1, SENT, 0),
+            event(1, OPENED, 1),
+            event(1, OPENED, 3),
+            event(2, SENT, -1),
+            event(2, CLICKED, 2),
             event(3, OPENED, 1),
         ],
     )
@@ -114,7 +117,8 @@ def test_channel_curves_are_configuration(spark, mailing):
 
 def test_engagement_columns_need_no_prefix(spark, mailing):
     study = Study.open(spark, mailing)
-    plain = study.email_engagement.toDF(*(name.removeprefix("email_").upper() for name in study.email_engagement.columns))
+    engagement = study.email_engagement
+    plain = engagement.toDF(*(name.removeprefix("email_").upper() for name in engagement.columns))
     found = values(with_engagement(study.assignments, plain), "clnt_no", "email_sent", "email_opened_dt")
     assert found == [("1", 1, day(3)), ("2", 1, None), ("3", 0, day(1)), ("4", 0, None)]
 

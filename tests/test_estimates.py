@@ -141,7 +141,10 @@ def test_plateau_fit_is_no_worse_than_a_dense_search(spark, rough_dir):
         SELECT mne, grp_role, client_cnt, window_days, list(100 * success_cnt / client_cnt ORDER BY day) AS rates
         FROM $member_curves GROUP BY ALL HAVING max(success_cnt) > 0""",
         rough_dir,
-        *("mne", "grp_role", "client_cnt", "window_days"),
+        "mne",
+        "grp_role",
+        "client_cnt",
+        "window_days",
     )
     rows = queries.curve_plateau_fit(spark, rough_dir).collect()
     assert {row[:4] for row in rows} == exact.keys()

@@ -21,7 +21,8 @@ def apply(spark, function, inputs):
 
 
 def test_client_key_drops_padding_and_nothing_else(spark):
-    keys = {"00123": "123", " 123 ": "123", "0000": "0", "100": "100", "00 7": " 7", "\t01": "\t01", "  ": None, None: None}
+    keys = {"00123": "123", " 123 ": "123", "0000": "0", "100": "100", "00 7": " 7", "\t01": "\t01"}
+    keys |= {"  ": None, None: None}
     assert apply(spark, client_key, keys) == keys
 
 
@@ -65,7 +66,8 @@ def test_lift_and_interval(spark):
 
 def test_lift_needs_both_sides(spark):
     lift = lift_of(spark, 10, 5, 0, 0)
-    assert (lift.test_rate, lift.ctrl_rate, lift.abs_lift, lift.ci_lower, lift.significant) == (50, None, None, None, None)
+    assert lift.test_rate == 50
+    assert (lift.ctrl_rate, lift.abs_lift, lift.ci_lower, lift.significant) == (None, None, None, None)
 
 
 def test_confidence_is_a_fraction():

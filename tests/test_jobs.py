@@ -2,9 +2,6 @@
 
 import csv
 import json
-from datetime import date
-
-import pytest
 
 from cohortlift import Study, Tables
 from cohortlift.cli import main
@@ -96,8 +93,9 @@ def test_incremental_refresh_leaves_closed_cohorts_alone_and_full_refresh_does_n
     assert final_days(refresh(later, 100, "full")) == [("AAA", "2025-07", 2, 1, "CLOSED"), *reopened]
 
     table = curve_table(spark, str(tmp_path))
-    record = table.record(table.finished_runs[-1])
-    assert (record["mode"], record["run_date"], record["rows_computed"]) == ("full", str(day(100)), table.read().count())
+    record = table.record(table.finished_runs()[-1])
+    assert (record["mode"], record["run_date"]) == ("full", str(day(100)))
+    assert record["rows_computed"] == table.read().count()
 
 
 def test_incremental_refresh_of_one_campaign_keeps_the_others(spark, sources, tmp_path):
@@ -112,10 +110,11 @@ def test_incremental_refresh_of_one_campaign_keeps_the_others(spark, sources, tm
 
 def test_late_transaction_updates_its_old_day_and_a_repeated_merge_changes_nothing(spark, sources, tmp_path):
     study = Study.open(spark, sources(card_txns=[purchase(1, 0), purchase(1, 0, snap_dt=day(45)), purchase(1, 46)]))
-    ran = [curated.merge_outcomes(study, curated.merged_outcomes(spark, str(tmp_path)), day(on)) for on in (1, 50, 50, 1)]
-    assert ran == [True, True, False, False]
+    for through, is_new in ((1, True), (50, True), (50, False), (1, False)):
+        assert curated.merge_outcomes(study, curated.merged_outcomes(spark, str(tmp_path)), day(through)) is is_new
     stored = curated.merged_outcomes(spark, str(tmp_path)).read()
-    assert values(stored, "success_dt", "outcome_cnt", "first_run", "last_run") == [(day(0), 2, 1, 2), (day(46), 1, 2, 2)]
+    found = values(stored, "success_dt", "outcome_cnt", "first_run", "last_run")
+    assert found == [(day(0), 2, 1, 2), (day(46), 1, 2, 2)]
 
 
 def test_offers_stay_known_after_their_snapshots_are_purged(spark, sources, tmp_path):
@@ -126,17 +125,20 @@ def test_offers_stay_known_after_their_snapshots_are_purged(spark, sources, tmp_
         assert OfferHistory(spark, str(tmp_path)).merge(snapshots) == merged
     history = OfferHistory(spark, str(tmp_path)).read()
     assert values(history, "clnt_id", "offr_sts_cd", "first_seen", "snapshot_cnt", "is_current") == [
-        *((1, 3, day(0), 2, True), (2, 1, day(0), 1, False), (3, None, day(40), 1, True))
+        (1, 3, day(0), 2, True),
+        (2, 1, day(0), 1, False),
+        (3, None, day(40), 1, True),
     ]
 
 
 def test_command_line_curates_a_metric_from_a_file_and_refreshes_from_it(spark, sources, tmp_path):
-    data = sources(campaign_catalog=[campaign(primary="any_card")], assignments=[decision(1)], cards=[card(1, 2, srvc_id=9)])
+    catalog = [campaign(primary="any_card")]
+    data = sources(campaign_catalog=catalog, assignments=[decision(1)], cards=[card(1, 2, srvc_id=9)])
     metric = {"name": "any_card", "source": "cards", "client_field": "clnt_no", "date_field": "iss_dt"}
     (tmp_path / "metrics.json").write_text(json.dumps([metric]))
     common = ["--data", data, "--output", str(tmp_path), "--metrics", f"{tmp_path}/metrics.json"]
     main(["curate", *common])
-    main(["refresh", *common, "--run-date", str(date(2026, 1, 1)), "--outcomes", f"{tmp_path}/outcomes", "--no-engagement"])
+    main(["refresh", *common, "--run-date", "2026-01-01", "--outcomes", f"{tmp_path}/outcomes", "--no-engagement"])
     main(["query", "channel_breakdown", *common, "--campaigns", "AAA"])
     assert final_days(curve_table(spark, str(tmp_path)).read()) == [("AAA", "2025-07", 1, 1, "CLOSED")]
     assert values(spark.read.parquet(f"{tmp_path}/channel_breakdown"), "channel", "rate") == [("EM", 100.0)]

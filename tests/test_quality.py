@@ -79,8 +79,9 @@ def test_outcome_date_held_as_text_stops_the_metric(spark, sources):
 
 
 def test_business_metrics_average_over_the_clients_they_are_known_for(spark, sources):
+    not_counted = [decision(1, start=9), decision(None), decision(4, start=400)]
     data = sources(
-        assignments=[decision(1), decision(1, start=9), decision(2), decision(3), decision(None), decision(4, start=999)],
+        assignments=[decision(1), decision(2), decision(3), *not_counted],
         client_profiles=[{"clnt_no": 1, "product_cnt": 1, "annual_profit": -10}, {"clnt_no": 2, "product_cnt": 4}],
         cards=[card(1, -9), card(1, -9, sts_cd="02", captr_dt=day(5)), card(2, 1)],
         feedback_master=[recipient(1), recipient(1, "2025190AAA"), recipient(2)],

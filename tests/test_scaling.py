@@ -68,7 +68,8 @@ def skewed(spark):
 
 def test_hot_client_is_salted_without_losing_or_repeating_rows(spark, skewed):
     targets, outcomes = skewed
-    with settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+    fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, {**NO_BROADCASTS, **fixed_tasks}):
         successes = first_success(mark_hot_keys(targets, "clnt_no"), outcomes)
         assert values(successes.groupBy("days_to_first_success").count()) == [(0, 60_000)]
         assert max(values(successes.groupBy(F.spark_partition_id()).count(), "count")) < 8000

@@ -47,7 +47,11 @@ def test_csv_reads_back_as_written(spark, tmp_path, write):
 
 
 def test_loading_curves_drops_unusable_records(spark, tmp_path):
-    records = ["047,2025-07,,R1,PRIMARY,0,3,10,1,10.0", ",2025-07,A,R1,PRIMARY,0,3,10,1,10.0", "B,2025-07,A,R1,P,,3,1,1,1"]
+    records = [
+        "047,2025-07,,R1,PRIMARY,0,3,10,1,10.0",
+        ",2025-07,TG4,R1,PRIMARY,0,3,10,1,10.0",
+        "BBB,2025-07,TG4,R1,PRIMARY,,3,10,1,10.0",
+    ]
     (tmp_path / "curves.csv").write_text("\n".join([",".join(CURVES).upper(), *records]))
     assert values(load_curves(spark, f"{tmp_path}/curves.csv"), "mne", "tst_grp_cd", "day") == [("047", "", 0)]
 
@@ -109,7 +113,7 @@ def test_upsert_rewrites_only_its_partitions_and_only_once(spark, reopen, tmp_pa
     assert reopen().record("3")["partitions"] == []
     assert values(reopen().read()) == [(None, 4), ("047", 3), ("b", 1), ("c", 4)]
     assert sorted((tmp_path / "rows" / "part=b").iterdir()) == untouched
-    assert reopen().finished_runs == ["1", "2", "3"]
+    assert reopen().finished_runs() == ["1", "2", "3"]
 
 
 def test_replace_empties_a_partition_that_has_no_new_rows(spark, reopen):
@@ -119,8 +123,9 @@ def test_replace_empties_a_partition_that_has_no_new_rows(spark, reopen):
     assert values(reopen().read()) == [("b", 9)]
 
 
+@pytest.mark.parametrize("reopened", [True, False])
 @pytest.mark.parametrize("step", ["_publish", "_write", "_finish"])
-def test_run_that_stops_at_any_step_neither_loses_nor_doubles_rows(spark, reopen, monkeypatch, tmp_path, step):
+def test_run_that_stops_at_any_step_loses_and_doubles_nothing(spark, reopen, monkeypatch, tmp_path, step, reopened):
     def stop(*_):
         if step == "_write":
             # Stopped halfway through: one partition has lost its old rows and not yet got the new ones.
@@ -131,5 +136,6 @@ def test_run_that_stops_at_any_step_neither_loses_nor_doubles_rows(spark, reopen
     monkeypatch.setattr(table, step, stop)
     with pytest.raises(InterruptedError):
         table.upsert("2", counts(spark, ("b", 2)), add_up)
-    reopen().upsert("2", counts(spark, ("b", 2)), add_up)
+    monkeypatch.undo()
+    (reopen() if reopened else table).upsert("2", counts(spark, ("b", 2)), add_up)
     assert values(reopen().read()) == [(None, 1), ("047", 1), ("b", 3)]

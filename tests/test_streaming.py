@@ -46,10 +46,10 @@ def test_wallet_outcome_is_emitted_once_however_late_its_retry(deliver, sources)
 
 
 def test_decision_loaded_again_counts_once(deliver, sources):
-    data = sources()
+    data, mobile = sources(), decision(3, end=9, tactic_cell_cd="MB")
     deliver(PopulationStream, data, [decision(1), decision(1), decision(2, start=None)])
-    deliver(PopulationStream, data, [decision(" 1", evnt_strt_dt=day(30)), decision(3, end=9, tactic_cell_cd="MB")], True)
-    stored = deliver(PopulationStream, data, [decision(3, end=9, tactic_cell_cd="MB"), decision(4, start=None)])
+    deliver(PopulationStream, data, [decision(" 1", evnt_strt_dt=day(30)), mobile], stop=True)
+    stored = deliver(PopulationStream, data, [mobile, decision(4, start=None)])
     found = values(stored, "cohort", "client_cnt", "email_cnt", "last_end_dt")
     assert found == [(None, 2, 2, day(3)), ("2025-07", 2, 1, day(9))]
 
@@ -72,3 +72,17 @@ def test_late_transaction_moves_a_success_to_its_earlier_day(deliver, sources):
     deliver(UsageCurveStream, data, [purchase(1, 1), purchase(2, 2)], stop=True)
     stored = deliver(UsageCurveStream, data, [purchase(1, 2), purchase(2, 2)])
     assert (running(stored, "2025-07"), running(stored, "2025-08")) == ([0, 2, 3, 3], [0, 0])
+
+
+def test_running_stream_works_through_a_backlog_in_several_batches(spark, sources, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for number in range(3):
+        requests = [wallet_request(1, 0), wallet_request(2, number)]
+        pq.write_table(arrow_table(SOURCES["auth_log"], requests), landing / f"{number}.parquet")
+    job = WalletStream(spark, Study.open(spark, sources()), str(tmp_path))
+    stream = job.start(str(landing), every="0 seconds", batch_bytes=1)
+    stream.processAllAvailable()
+    stream.stop()
+    assert [progress.numInputRows for progress in stream.recentProgress if progress.numInputRows] == [2, 2, 2]
+    assert values(job.read()) == [("1", day(0)), ("2", day(0)), ("2", day(1)), ("2", day(2))]

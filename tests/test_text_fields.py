@@ -22,7 +22,9 @@ def test_only_strings_are_names_and_attributes(spark, sources):
         f" \n{PLAIN}\t": [("a", "holdout")],
         '{"Experiments": [1, true, null, ["x"], {"y": 1}, "1", "1"]}': [("1", None)],
         '{"Experiments": ["a", "b", "c"], "a": {"type": 5}, "b": {"type": ["x"]}, "c": {"type": "5"}}': [
-            *(("a", None), ("b", None), ("c", "5"))
+            ("a", None),
+            ("b", None),
+            ("c", "5"),
         ],
         r'{"Experiments": ["a"], "a": "{\"type\": \"text\"}"}': [("a", None)],
         '{"Experiments": ["a"], "a": [{"type": "listed"}], "A": {"type": "other case"}}': [("a", None)],
@@ -35,12 +37,11 @@ def test_only_strings_are_names_and_attributes(spark, sources):
 
 
 def test_anything_but_one_valid_object_gives_no_tags(spark, sources):
-    texts = [
-        *(PLAIN[:-1], PLAIN[:20], PLAIN + "}", PLAIN + " and more", PLAIN + PLAIN, f"{PLAIN},{PLAIN}", f"[{PLAIN}]"),
-        *(PLAIN + ',{"end":""}]', PLAIN.replace('"', "'"), PLAIN.replace("}}", "},}"), PLAIN.replace('"holdout"', "NaN")),
-        *(r'{"Experiments": "[\"a\"]"}', '{"experiments": ["a"]}', '{"Experiments": []}', "ask [the] desk", "", None),
-        '{"Experiments": ["a"], "note": "' + r"cut \" " * 20000,
-    ]
+    cut_off = [PLAIN[:-1], PLAIN[:20], '{"Experiments": ["a"], "note": "' + r"cut \" " * 20000]
+    more_than_one = [PLAIN + rest for rest in ("}", " and more", PLAIN, f",{PLAIN}", ',{"end":""}]')]
+    lenient = [PLAIN.replace('"', "'"), PLAIN.replace("}}", "},}"), PLAIN.replace('"holdout"', "NaN")]
+    no_list = [f"[{PLAIN}]", r'{"Experiments": "[\"a\"]"}', '{"experiments": ["a"]}', '{"Experiments": []}']
+    texts = [*cut_off, *more_than_one, *lenient, *no_list, "ask [the] desk", "", None]
     assert tags_of(spark, sources, texts) == {text: [] for text in texts}
 
 
