@@ -73,9 +73,10 @@ def refresh_curves(
         "started_at": started.isoformat(),
         "years": list(study.years),
         "rows_computed": require_valid_curves(fresh),
+        "rows_carried_over": kept.count(),
     }
     table.replace(f"{started:%Y%m%dT%H%M%S%f}", fresh.unionByName(kept), partitions, details)
-    log.info("Published %d curve rows in a %s run", details["rows_computed"], mode)
+    log.info("Published %d curve rows (%s run)", details["rows_computed"], mode)
     return table.read()
 
 

@@ -40,7 +40,8 @@ def bootstrap_lift(
         if not observed.size:
             return pd.DataFrame()
         random = np.random.default_rng([seed, zlib.crc32(key[0].encode())])
-        drawn = lifts(random.multinomial(clients.sum(), clients / clients.sum(), resamples) @ per_client)
-        return pd.DataFrame([(*key, clients.sum(), observed[0], drawn.std(ddof=1), *np.quantile(drawn, tails))])
+        total = clients.sum()
+        drawn = lifts(np.array([random.multinomial(total, clients / total) @ per_client for _ in range(resamples)]))
+        return pd.DataFrame([(*key, total, observed[0], drawn.std(ddof=1), *np.quantile(drawn, tails))])
 
     return patterns.groupBy("mne").applyInPandas(resample, RESULT)

@@ -64,6 +64,14 @@ def engagement_scores(feedback: DataFrame, responses: Sequence[str]) -> DataFram
     return feedback.groupBy("clnt_no").agg((100 * F.avg(responded)).alias("engagement_score"))
 
 
+def client_facts(profiles: DataFrame, *others: DataFrame) -> DataFrame:
+    """One row for every client who has a profile or a row in one of the other per-client tables."""
+    clients = profiles.withColumn("clnt_no", F.col("clnt_no").cast("string"))
+    for facts in others:
+        clients = clients.join(facts, "clnt_no", "full")
+    return clients
+
+
 def business_metrics(
     decisions: DataFrame, clients: DataFrame, as_of: date, metrics: Sequence[BusinessMetric] = DEFAULT_BUSINESS_METRICS
 ) -> DataFrame:

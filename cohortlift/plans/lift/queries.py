@@ -1,5 +1,6 @@
 """Queries that compare treatment with control."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,15 @@ from cohortlift.study import Study
 def lift_report(
     spark: SparkSession,
     data_dir: str,
+    campaigns: Sequence[str] | None = None,
     test_arm: str = DEFAULT_TEST_ARM,
     confidence: float = DEFAULT_CONFIDENCE,
     output_dir: str | None = None,
     **scope: Any,
 ) -> DataFrame:
     """Write the report of one arm against all others, and return its daily lift per campaign and cohort."""
-    return run_lift_report(Study.open(spark, data_dir, **scope), output_folder(spark, output_dir), test_arm, confidence)
+    study = Study.open(spark, data_dir, campaigns=campaigns, **scope)
+    return run_lift_report(study, output_folder(spark, output_dir), test_arm, confidence)
 
 
 def lift_curve(spark: SparkSession, data_dir: str, confidence: float = DEFAULT_CONFIDENCE, **scope: Any) -> DataFrame:

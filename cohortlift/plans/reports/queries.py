@@ -11,7 +11,7 @@ from cohortlift.functions.keys import EMAIL, uses_channel
 from cohortlift.operators import business_metrics, journeys, reports
 from cohortlift.operators.attribution import first_success
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY, TERTIARY
-from cohortlift.operators.engagement import ALL_EVENTS, RESPONSES, with_engagement
+from cohortlift.operators.engagement import ALL_EVENTS, RESPONSES, pivot_feedback, with_engagement
 from cohortlift.operators.fulfillment import with_first_reward
 from cohortlift.study import DEFAULT_RUN_DATE, Study
 
@@ -67,11 +67,11 @@ def business_metric_library(
     The balance is reported as unmeasured unless the client profiles have an ``avg_balance``.
     """
     study = Study.open(spark, data_dir, **scope)
-    clients = (
-        study.sources["client_profiles"]
-        .withColumn("clnt_no", F.col("clnt_no").cast("string"))
-        .join(business_metrics.card_standing(study.tables["cards"], run_date), "clnt_no", "left")
-        .join(business_metrics.engagement_scores(study.feedback(ALL_EVENTS), RESPONSES), "clnt_no", "left")
+    events = study.sources["feedback_events"].where(F.to_date("disposition_dt_tm") <= run_date)
+    clients = business_metrics.client_facts(
+        study.sources["client_profiles"],
+        business_metrics.card_standing(study.tables["cards"], run_date),
+        business_metrics.engagement_scores(pivot_feedback(study.recipients, events, ALL_EVENTS), RESPONSES),
     )
     listed = study.decisions.join(study.catalog, "mne", "left_semi")
     return business_metrics.business_metrics(listed, clients, run_date, library)

@@ -1,5 +1,6 @@
 """Queries that run a job from raw sources to stored results and return its main output."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from typing import Any
@@ -15,7 +16,7 @@ from cohortlift.operators.reports import compare_curves, compare_row_counts
 from cohortlift.session import concurrently, output_folder
 from cohortlift.sources.csv import write_csv
 from cohortlift.sources.tables import save_table
-from cohortlift.study import DEFAULT_RUN_DATE, Study
+from cohortlift.study import DEFAULT_RUN_DATE, DEFAULT_YEARS, Study
 
 PREVIOUS_RUN_DATE = date(2026, 2, 28)
 
@@ -24,20 +25,28 @@ def campaign_analysis(
     spark: SparkSession,
     data_dir: str,
     campaign: str = "KWL",
+    years: Sequence[int] = DEFAULT_YEARS,
     engagement: bool = True,
     output_dir: str | None = None,
     **scope: Any,
 ) -> DataFrame:
     """Measure one campaign, export its curves and channel breakdown under its code, and return the curves."""
-    study = Study.open(spark, data_dir, **{"campaigns": [campaign], **scope})
+    study = Study.open(spark, data_dir, years=years, **{"campaigns": [campaign], **scope})
     return run_analysis(study, output_folder(spark, output_dir), engagement, layout="campaign").curves
 
 
 def all_campaigns_analysis(
-    spark: SparkSession, data_dir: str, engagement: bool = True, output_dir: str | None = None, **scope: Any
+    spark: SparkSession,
+    data_dir: str,
+    campaigns: Sequence[str] | None = None,
+    years: Sequence[int] = DEFAULT_YEARS,
+    engagement: bool = True,
+    output_dir: str | None = None,
+    **scope: Any,
 ) -> DataFrame:
-    """Measure all campaigns in one pass, export the combined curves and channel breakdown, and return the curves."""
-    return run_analysis(Study.open(spark, data_dir, **scope), output_folder(spark, output_dir), engagement).curves
+    """Measure some or all campaigns in one pass, export both combined outputs, and return the curves."""
+    study = Study.open(spark, data_dir, campaigns=campaigns, years=years, **scope)
+    return run_analysis(study, output_folder(spark, output_dir), engagement).curves
 
 
 def run_summary(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:

@@ -52,6 +52,10 @@ class Tables:
         """Tables that the caller has already opened."""
         return cls(lambda name: conform(frames[name], name))
 
+    def with_tables(self, **frames: DataFrame) -> Self:
+        """The same tables with some added or replaced, for instance by ones that are read from a database."""
+        return type(self)(lambda name: conform(frames[name], name) if name in frames else self[name])
+
     def in_years(self, years: Sequence[int]) -> Self:
         """The same tables with the daily-loaded ones limited to the loads of some years."""
 

@@ -34,8 +34,7 @@ class StreamingJob(ABC):
         """
         self.prepare()
         reader = self.spark.readStream.schema(ddl(SOURCES[self.source])).option("maxBytesPerTrigger", batch_bytes)
-        arriving = reader.parquet(landing_dir)
-        tables = Tables(lambda name: arriving if name == self.source else self.study.tables[name])
+        tables = self.study.tables.with_tables(**{self.source: reader.parquet(landing_dir)})
         return (
             self.transform(tables.in_years(self.study.years))
             .writeStream.outputMode("update")

@@ -71,8 +71,7 @@ def test_new_metric_on_a_new_table_counts_the_afternoon_of_the_last_day(spark, s
     tables = Tables.from_folder(spark, sources(assignments=[decision(1)], campaign_catalog=[campaign(primary="login")]))
     afternoon = datetime.combine(day(3), time(15))
     logins = frame(spark, {"ID": "bigint", "AT": "timestamp_ntz"}, [{"ID": 1, "AT": afternoon}])
-    with_logins = Tables(lambda name: logins if name == "logins" else tables[name])
-    study = Study(with_logins, metrics=[*STANDARD_METRICS, Metric("login", "logins", "id", "at")])
+    study = Study(tables.with_tables(logins=logins), metrics=[*STANDARD_METRICS, Metric("login", "logins", "id", "at")])
     assert values(study.successes(PRIMARY), "days_to_first_success") == [3]
 
 

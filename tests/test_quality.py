@@ -72,10 +72,9 @@ def test_missing_source_column_stops_the_run_at_its_stage(spark, sources, table,
 
 def test_outcome_date_held_as_text_stops_the_metric(spark, sources):
     tables = Tables.from_folder(spark, sources())
-    frames = {name: tables[name] for name in SOURCES}
-    frames["cards"] = frames["cards"].withColumn("actv_dt", F.lit("soon"))
+    cards = tables["cards"].withColumn("actv_dt", F.lit("soon"))
     with pytest.raises(StageError, match="metric card_activation: column actv_dt must be a date"):
-        Study(Tables.of(**frames)).outcomes()
+        Study(tables.with_tables(cards=cards)).outcomes()
 
 
 def test_business_metrics_average_over_the_clients_they_are_known_for(spark, sources):
@@ -100,3 +99,14 @@ def test_business_metrics_average_over_the_clients_they_are_known_for(spark, sou
         "annual_profit": (1, -10.0),
         "loss_making_pct": (1, 100.0),
     }
+
+
+def test_business_metrics_need_no_profile_and_ignore_what_came_after_the_run_date(spark, sources):
+    data = sources(
+        assignments=[decision(1)],
+        cards=[card(1, 1), card(1, 1, sts_cd="02", captr_dt=day(20))],
+        feedback_master=[recipient(1)],
+        feedback_events=[event(1, 1, 10), event(1, 2, 11)],
+    )
+    found = dict(values(business_metric_library(spark, data, run_date=day(10)), "metric_name", "metric_value"))
+    assert (found["new_card_pct"], found["attrition_pct"], found["engagement_score"]) == (100, 0, 0)
