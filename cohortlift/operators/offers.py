@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from cohortlift.functions import strict_json
 from cohortlift.functions.dates import parse_date
 from cohortlift.operators.assignments import CONTACT
-from cohortlift.operators.joins import lookup
+from cohortlift.operators.joins import broadcast_if_small, lookup
 from cohortlift.validation import require_columns
 
 OFFER = ("clnt_id", "offr_id")
+TAG_FIELD = "treatmt_adnl_dtl"
 TAG_ATTRIBUTES = ("type", "performance", "level", "impact", "method")
 
 
@@ -74,38 +75,39 @@ def experiment_tags(snapshots: DataFrame) -> DataFrame:
     """The distinct experiments that the JSON tags name for each client and deployment, with their attributes.
 
     The tag is an object whose ``Experiments`` lists names, each of which may have an object of attributes beside it.
-    Text that is anything else gives no tags. Snapshots repeat most offers, so repeats are dropped before parsing.
+    Text that is anything else gives no tags. Many offers share a text, so each distinct one is parsed once.
     """
-    fields = ("clnt_id", "tactic_id", "treatmt_adnl_dtl")
-    tagged = require_columns(snapshots, fields, "offers").where(F.col("treatmt_adnl_dtl").contains("["))
+    require_columns(snapshots, ("clnt_id", "tactic_id", TAG_FIELD), "offers")
+    parsed = broadcast_if_small(_parse_tags(snapshots.select(TAG_FIELD).dropna().distinct()))
+    return snapshots.select("clnt_id", "tactic_id", TAG_FIELD).join(parsed, TAG_FIELD).drop(TAG_FIELD).distinct()
+
+
+def with_experiments(assignments: DataFrame, tags: DataFrame) -> DataFrame:
+    """Repeat each assignment once per ``experiment`` that its client and deployment are tagged with."""
+    return lookup(assignments, tags.select(_client_key(), "tactic_id", "experiment").distinct(), CONTACT, "inner")
+
+
+def _client_key() -> Column:
+    return F.col("clnt_id").cast("string").alias("clnt_no")
+
+
+def _parse_tags(texts: DataFrame) -> DataFrame:
     tag = F.col("tag")
 
     def attribute(name: str) -> Column:
         return strict_json.as_string(strict_json.member(F.col("attributes"), name)).alias(f"exp_{name}")
 
     return (
-        tagged.select(*fields)
-        .distinct()
-        .withColumn("document", strict_json.parse_document(F.col("treatmt_adnl_dtl")))
+        texts.withColumn("document", strict_json.parse_document(F.col(TAG_FIELD)))
         .withColumn("tag", strict_json.root_object(F.col("document")))
-        .withColumn("name", F.explode(strict_json.as_array(strict_json.member(tag, "Experiments"))))
+        .withColumn("name", F.explode(F.array_distinct(strict_json.as_array(strict_json.member(tag, "Experiments")))))
         .withColumn("experiment", strict_json.as_string(F.col("name")))
         .where(F.col("experiment").isNotNull())
         .withColumn("attributes", strict_json.as_object(strict_json.member(tag, F.col("experiment"))))
-        .select("clnt_id", "tactic_id", "experiment", *map(attribute, TAG_ATTRIBUTES))
-        .distinct()
+        .select(TAG_FIELD, "experiment", *map(attribute, TAG_ATTRIBUTES))
     )
 
 
-def with_experiments(assignments: DataFrame, tags: DataFrame) -> DataFrame:
-    """Repeat each assignment once per ``experiment`` that its client and deployment are tagged with."""
-    return lookup(assignments, tags.select(_client_key(), "tactic_id", "experiment").distinct(), CONTACT, "inner")
-
-
-def _client_key() -> Column:
-    return F.col("clnt_id").cast("string").alias("clnt_no")
-
-
 def _rows_per_offer(snapshots: DataFrame, days: tuple[date, date] | None) -> DataFrame:
     compared = sorted(days or snapshot_dates(snapshots)[-2:])
     older, newer = (F.lit(day).cast("date") for day in (compared if len(compared) == 2 else (None, None)))

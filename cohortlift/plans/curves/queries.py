@@ -105,6 +105,19 @@ def curves_by_channel(spark: SparkSession, data_dir: str, **scope: Any) -> DataF
     return curves.curves_from_tally(treated, ("mne", "cohort", "channel"))
 
 
+def curves_by_deployment(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
+    """Primary conversion curves per wave and arm, for campaigns whose monthly cohorts mix several waves."""
+    successes = Study.open(spark, data_dir, **scope).successes(PRIMARY)
+    return curves.conversion_curves(successes, ("mne", "tactic_id", "tst_grp_cd"))
+
+
+def curves_for_every_metric(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
+    """The curves of every measured campaign on every metric, so that a dashboard can switch to any of them."""
+    study = Study.open(spark, data_dir, **scope)
+    successes = first_success(study.targets_of_all_metrics(), study.outcomes())
+    return curves.conversion_curves(successes, (*CELL, "metric_name"))
+
+
 def curves_by_segment(
     spark: SparkSession,
     data_dir: str,

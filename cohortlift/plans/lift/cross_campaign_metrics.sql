@@ -1,17 +1,6 @@
-WITH judged AS (
-    SELECT a.*, grp_role, primary_metric, k.metric_name, count(o.success_dt) > 0 AS succeeded
-    FROM $prepare_assignments a
-    JOIN $measured_campaigns c ON c.mne = a.mne
-    JOIN $arm_roles r ON r.mne = a.mne AND r.tst_grp_cd = a.tst_grp_cd
-    JOIN $known_metrics k ON true
-    LEFT JOIN $curated_outcomes_build o
-        ON o.metric_name = k.metric_name AND o.clnt_no = a.clnt_no
-        AND o.success_dt BETWEEN a.treatmt_strt_dt AND a.treatmt_end_dt
-    GROUP BY ALL
-),
-sides AS (
+WITH sides AS (
     SELECT mne, metric_name, metric_name = primary_metric AS is_primary,
-        grp_role = 'treatment' AS is_test, 1 AS clients, succeeded::INT AS successes
-    FROM judged
+        grp_role = 'treatment' AS is_test, 1 AS clients, (event_day IS NOT NULL)::INT AS successes
+    FROM $every_metric_successes s JOIN campaign_catalog USING (mne) JOIN $arm_roles r USING (mne, tst_grp_cd)
 )
 FROM $side_lift

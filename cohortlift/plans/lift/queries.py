@@ -73,10 +73,7 @@ def experiment_tag_lift(spark: SparkSession, data_dir: str, **scope: Any) -> Dat
 def cross_campaign_metrics(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Every campaign's lift on every metric, its goal or not, which shows side effects."""
     study = Study.open(spark, data_dir, **scope)
-    every_metric = study.measured.select(
-        "mne", "primary_metric", F.explode(F.lit([metric.name for metric in study.metrics])).alias("metric_name")
-    ).withColumn("is_primary", F.col("metric_name") == F.col("primary_metric"))
-    targets = study.with_roles(study.joinable).join(every_metric, "mne")
+    targets = study.with_roles(study.targets_of_all_metrics())
     return lift.lift_by(first_success(targets, study.outcomes()), ("mne", "metric_name", "is_primary"))
 
 

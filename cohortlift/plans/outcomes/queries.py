@@ -88,7 +88,7 @@ def last_touch_attribution(spark: SparkSession, data_dir: str, **scope: Any) ->
 def product_lifecycle_funnel(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """By month of issue, how many clients go on to activate the card, use it and add it to a wallet."""
     study = Study.open(spark, data_dir, **scope)
-    return journeys.lifecycle_funnel(study.outcomes(), [metric.name for metric in study.metrics])
+    return journeys.lifecycle_funnel(study.outcomes(), study.metric_names)
 
 
 def curated_outcomes_build(

@@ -23,13 +23,13 @@ def check_assignments(spark: SparkSession, data_dir: str, **scope: Any) -> DataF
 def check_campaigns(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Whether each campaign that is meant to be measured has a name, a known success type and known metrics."""
     study = Study.open(spark, data_dir, **scope)
-    return quality.check_campaigns(study.catalog, [metric.name for metric in study.metrics], SUCCESS_TYPES)
+    return quality.check_campaigns(study.catalog, study.metric_names, SUCCESS_TYPES)
 
 
 def check_outcomes(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The size, gaps and date range of each metric's outcomes."""
     study = Study.open(spark, data_dir, **scope)
-    return quality.check_outcomes(study.outcomes(countable=True), [metric.name for metric in study.metrics])
+    return quality.check_outcomes(study.outcomes(countable=True), study.metric_names)
 
 
 def check_engagement(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:

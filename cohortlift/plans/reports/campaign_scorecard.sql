@@ -1,17 +1,7 @@
-WITH judged AS (
-    SELECT a.*, k.metric_name, count(o.success_dt) > 0 AS succeeded
-    FROM $measured_assignments a
-    JOIN $known_metrics k ON true
-    LEFT JOIN $curated_outcomes_build o
-        ON o.metric_name = k.metric_name AND o.clnt_no = a.clnt_no
-        AND o.success_dt BETWEEN a.treatmt_strt_dt AND a.treatmt_end_dt
-    GROUP BY ALL
-),
-rates AS (
-    SELECT mne, map_from_entries(list((metric_name, rate))) AS rate
-    FROM (SELECT mne, metric_name, 100 * avg(succeeded::INT) AS rate FROM judged GROUP BY ALL)
-    GROUP BY mne
+WITH per_metric AS (
+    SELECT mne, metric_name, 100 * count(event_day) / count(*) AS rate FROM $every_metric_successes GROUP BY ALL
 ),
+rates AS (SELECT mne, map_from_entries(list((metric_name, rate))) AS rate FROM per_metric GROUP BY mne),
 email AS (
     SELECT mne, count(*) AS client_cnt, 100 * avg(email_unsubscribed) FILTER (email_sent = 1) AS email_unsub_rate
     FROM $emailed_assignments

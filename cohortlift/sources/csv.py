@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlift.sources.files import claim
 from cohortlift.sources.schemas import Schema, ddl
 
 DIALECT = {
@@ -20,7 +21,7 @@ DIALECT = {
 def write_csv(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
     """Write rows as a folder of CSV files, replacing an earlier export. Each file is sorted by ``order``."""
     rows = _with_header_names(rows.sortWithinPartitions(*order) if order else rows)
-    rows.write.options(**DIALECT).csv(path, mode="overwrite")
+    rows.write.options(**DIALECT).csv(claim(rows.sparkSession, path), mode="overwrite")
 
 
 def write_csv_per_campaign(rows: DataFrame, path: str, order: Sequence[str] = (), keep_others: bool = False) -> None:
@@ -31,7 +32,7 @@ def write_csv_per_campaign(rows: DataFrame, path: str, order: Sequence[str] = ()
     """
     rows = _with_header_names(rows).withColumn("campaign", F.col("mne")).sortWithinPartitions("campaign", *order)
     writer = rows.write.partitionBy("campaign").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.options(**DIALECT).csv(path, mode="overwrite")
+    writer.options(**DIALECT).csv(claim(rows.sparkSession, path), mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small control files, such as run records, on any file system that Spark can write to."""
 
 import json
+import posixpath
 import uuid
 from typing import Any
 
@@ -27,6 +28,21 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().toString() if matches else None
 
 
+def claim(spark: SparkSession, folder: str) -> str:
+    """Return a folder to write results to, or stop if it holds something that this library did not put there.
+
+    Writing replaces a folder's content, and a mistaken path must not cost anyone their data. So the first use leaves a
+    mark beside the folder, and only an empty or a marked one is ever written to.
+    """
+    parent, name = posixpath.split(folder.rstrip("/"))
+    mark = posixpath.join(parent, f".{name}.cohortlift")
+    if not exists(spark, mark):
+        if list_names(spark, folder):
+            raise FileExistsError(f"{folder} holds files that cohortlift did not write; choose another output folder")
+        write_json(spark, mark, {"folder": name})
+    return folder
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a JSON file, replacing an earlier one. Dates are written in ISO form."""
     file_system, location = locate(spark, path)

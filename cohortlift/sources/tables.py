@@ -110,7 +110,7 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
 def save_table(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
     """Write rows as a Parquet table, replacing its earlier content, and return what reads back."""
     writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    writer.parquet(files.claim(rows.sparkSession, path), mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -28,6 +28,7 @@ class UpdatableTable:
         self._spark = spark
         self._schema = schema
         self._partition = partition
+        files.claim(spark, folder)
         self._rows, self._staged, self._runs = (f"{folder}/{part}" for part in ("rows", "staged", "runs"))
         records = files.list_names(spark, self._runs)
         self._finished = {name.removesuffix(".json") for name in records if name.endswith(".json")}

@@ -21,7 +21,7 @@ class WalletStream(StreamingJob):
     def __init__(self, spark: SparkSession, study: Study, output_dir: str, metric: Metric = WALLET_PROVISIONING):
         super().__init__(spark, study, output_dir)
         self._metric = metric
-        self._folder = f"{output_dir}/wallet_outcomes"
+        self._folder = files.claim(spark, f"{output_dir}/wallet_outcomes")
 
     def transform(self, tables: Tables) -> DataFrame:
         """The qualifying requests that are the first of their client and day."""

@@ -65,6 +65,11 @@ class Study:
         nothing = empty_table(self.catalog.sparkSession, OUTCOMES)
         return replace(self, stored_outcomes=nothing)
 
+    @property
+    def metric_names(self) -> list[str]:
+        """The names of the study's metrics."""
+        return [metric.name for metric in self.metrics]
+
     @cached_property
     def sources(self) -> Tables:
         """The source tables, limited to the study's years."""
@@ -109,13 +114,19 @@ class Study:
 
     def goals(self, *goals: str) -> DataFrame:
         """Per measured campaign and goal, the ``metric`` (the goal) and the ``metric_name`` that measures it."""
-        known = F.col("metric_name").isin([metric.name for metric in self.metrics])
+        known = F.col("metric_name").isin(self.metric_names)
         return campaign_goals(self.measured, goals).where(known).select("mne", "metric", "metric_name")
 
     def targets(self, *goals: str) -> DataFrame:
         """The population, once for each of the goals that its campaign has."""
         return self.joinable.join(self.goals(*goals), "mne")
 
+    def targets_of_all_metrics(self) -> DataFrame:
+        """The population once per metric, its campaign's goal or not, with whether the metric ``is_primary``."""
+        every_metric = self.measured.withColumn("metric_name", F.explode(F.lit(self.metric_names)))
+        is_primary = (F.col("metric_name") == F.col("primary_metric")).alias("is_primary")
+        return self.joinable.join(every_metric.select("mne", "metric_name", is_primary), "mne")
+
     def outcomes(self, countable: bool = False) -> DataFrame:
         """The outcomes of all metrics. Ask for ``countable`` ones if their number matters and not only their days."""
         if self.stored_outcomes is not None:

@@ -11,6 +11,7 @@ from cohortlift.plans.offers.queries import latest_offer_snapshot
 from cohortlift.plans.outcomes.queries import warehouse_query_load
 from cohortlift.sources.csv import read_csv, write_csv, write_csv_per_campaign
 from cohortlift.sources.schemas import CURVES, SOURCES
+from cohortlift.sources.tables import save_table
 from cohortlift.sources.updatable import UpdatableTable
 from cohortlift.sources.warehouse import WALLET_PROVISIONING_OF_CAMPAIGN, JdbcWarehouse
 from tests.builders import curve, curve_frame, day, decision, frame, offer, values, wallet_request
@@ -46,6 +47,15 @@ def test_csv_reads_back_as_written(spark, tmp_path, write):
     assert_same_table(read_csv(spark, f"{tmp_path}/out", CURVES).fillna(""), curves)
 
 
+@pytest.mark.parametrize("write", [write_csv, write_csv_per_campaign, save_table])
+def test_folder_with_other_peoples_files_is_never_overwritten(spark, tmp_path, write):
+    (tmp_path / "theirs").mkdir()
+    (tmp_path / "theirs" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="did not write"):
+        write(curve_frame(spark, curve([1], 2)), f"{tmp_path}/theirs")
+    assert (tmp_path / "theirs" / "notes.txt").read_text() == "keep"
+
+
 def test_loading_curves_drops_unusable_records(spark, tmp_path):
     records = [
         "047,2025-07,,R1,PRIMARY,0,3,10,1,10.0",
@@ -98,21 +108,21 @@ def reopen(spark, tmp_path):
     """Opens a table of counts that has had one run."""
 
     def table():
-        return UpdatableTable(spark, str(tmp_path), COUNTS, "part")
+        return UpdatableTable(spark, f"{tmp_path}/counts", COUNTS, "part")
 
     table().upsert("1", counts(spark, ("047", 1), ("b", 1), (None, 1)), add_up)
     return table
 
 
 def test_upsert_rewrites_only_its_partitions_and_only_once(spark, reopen, tmp_path):
-    untouched = sorted((tmp_path / "rows" / "part=b").iterdir())
+    untouched = sorted((tmp_path / "counts" / "rows" / "part=b").iterdir())
     for _ in range(2):
         reopen().upsert("2", counts(spark, ("047", 2), (None, 3), ("c", 4)), add_up)
         assert set(reopen().record("2")["partitions"]) == {"047", None, "c"}
     reopen().upsert("3", counts(spark), add_up)
     assert reopen().record("3")["partitions"] == []
     assert values(reopen().read()) == [(None, 4), ("047", 3), ("b", 1), ("c", 4)]
-    assert sorted((tmp_path / "rows" / "part=b").iterdir()) == untouched
+    assert sorted((tmp_path / "counts" / "rows" / "part=b").iterdir()) == untouched
     assert reopen().finished_runs() == ["1", "2", "3"]
 
 
@@ -129,7 +139,7 @@ def test_run_that_stops_at_any_step_loses_and_doubles_nothing(spark, reopen, mon
     def stop(*_):
         if step == "_write":
             # Stopped halfway through: one partition has lost its old rows and not yet got the new ones.
-            counts(spark).drop("part").write.parquet(f"{tmp_path}/rows/part=b", mode="overwrite")
+            counts(spark).drop("part").write.parquet(f"{tmp_path}/counts/rows/part=b", mode="overwrite")
         raise InterruptedError
 
     table = reopen()
