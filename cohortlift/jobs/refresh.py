@@ -53,7 +53,7 @@ def refresh_curves(
         raise ValueError(f"unknown mode {mode!r}; choose full or incremental")
     started = datetime.now(UTC)
     table = curve_table(study.decisions.sparkSession, output_dir)
-    due, kept, partitions = cohort_status(study, run_date), table.read([]), None
+    due, kept, partitions = broadcast_if_small(cohort_status(study, run_date)), table.read([]), None
     if mode == "incremental" and table.finished_runs():
         settled = F.col("cohort_status") == CLOSED
         if study.campaigns is not None:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlift.sources.schemas import CURVES
 from cohortlift.validation import require_columns
 
 TREATMENT, CONTROL = "treatment", "control"
@@ -37,14 +38,13 @@ def with_roles(rows: DataFrame, roles: DataFrame, how: str = "inner") -> DataFra
     return rows.join(roles.select(*ARM, "grp_role"), list(ARM), how)
 
 
-def label_groups(curves: DataFrame, catalog: DataFrame, labels: DataFrame, roles: DataFrame) -> DataFrame:
-    """Add the campaign's name, the labels of arm and segment, and the arm's role. An unlabelled code names itself."""
+def label_groups(curves: DataFrame, catalog: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the names of campaign, arm and segment to curves with a ``grp_role``. An unlabelled code names itself."""
     named = curves.join(catalog.select("mne", F.col("campaign_description").alias("campaign_name")), "mne", "left")
     for field, label in (("tst_grp_cd", "arm_label"), ("rpt_grp_cd", "segment_label")):
         named = named.join(_labels_of(labels, field, "grp_label"), ["mne", field], "left")
         named = named.withColumn(label, F.coalesce("grp_label", field)).drop("grp_label")
-    added = ("campaign_name", "arm_label", "segment_label", "grp_role")
-    return with_roles(named, roles, "left").select(*curves.columns, *added)
+    return named.select(*CURVES, "campaign_name", "arm_label", "segment_label", "grp_role")
 
 
 def allocation_check(decisions: DataFrame, labels: DataFrame, z_limit: float = 3.0) -> DataFrame:

@@ -50,13 +50,13 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
 
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute a table, measure it, and mark it for broadcast if it fits. A larger one is left to a shuffle join.
+    """Compute a table, measure it, and mark it for broadcast if it fits. A larger one gets a sort-merge join.
 
     This is for short lists derived from large tables, such as the arms in use. Spark takes them to be as large as
     their source, and would shuffle the other side of the join before it finds out.
     """
     table = materialize(table)
-    return F.broadcast(table) if _size_in_bytes(table) <= limit_bytes else table
+    return F.broadcast(table) if _size_in_bytes(table) <= limit_bytes else table.hint("merge")
 
 
 def prune_if_cheap(rows: DataFrame, wanted: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -98,7 +98,8 @@ def pairwise_contrast(curves: DataFrame) -> DataFrame:
     days = curves.select(*CHART, "day", each_way)
     ends = days.where(F.col("day") == F.col("cell.window_days")).withColumnRenamed("cell", "shorter")
     pairs = (
-        ends.join(days.withColumnRenamed("cell", "longer"), keys)
+        ends.hint("shuffle_hash")
+        .join(days.withColumnRenamed("cell", "longer"), keys)
         .where((F.col("longer.window_days") > F.col("day")) | (F.col("longer.code") > F.col("shorter.code")))
         .withColumns({"a": F.least("shorter", "longer"), "b": F.greatest("shorter", "longer")})
     )

@@ -70,7 +70,8 @@ def recent_cohorts(curves: DataFrame, count: int | None) -> DataFrame:
     ranks = curves.select("mne", "cohort").distinct().withColumn("cohort_rank", F.row_number().over(newest_first))
     if count is not None:
         ranks = ranks.where(F.col("cohort_rank") <= count)
-    return curves.join(ranks, ["mne", "cohort"])
+    # Spark takes freshly built curves to be as small as their tally, and must not broadcast them.
+    return curves.join(ranks.hint("shuffle_hash"), ["mne", "cohort"])
 
 
 def dimension_values(curves: DataFrame) -> DataFrame:

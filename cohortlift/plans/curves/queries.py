@@ -11,7 +11,7 @@ from cohortlift.functions.keys import channel_name
 from cohortlift.operators import curves, engagement, segments
 from cohortlift.operators.attribution import first_success
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY
-from cohortlift.operators.design import is_treated, with_roles
+from cohortlift.operators.design import is_treated
 from cohortlift.operators.metrics import Metric, all_outcomes
 from cohortlift.session import cached, materialize
 from cohortlift.sources.schemas import CELL
@@ -99,10 +99,8 @@ def channel_engagement_curves(
 
 def curves_by_channel(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Primary conversion curves of the treated arms per campaign, cohort and channel."""
-    study = Study.open(spark, data_dir, **scope)
-    counts = curves.tally(study.successes(PRIMARY), ("mne", "cohort", "tst_grp_cd", "tactic_cell_cd"))
-    treated = with_roles(counts, study.roles).where(is_treated()).withColumn("channel", channel_name())
-    return curves.curves_from_tally(treated, ("mne", "cohort", "channel"))
+    treated = Study.open(spark, data_dir, **scope).sided_successes(PRIMARY).where(is_treated())
+    return curves.conversion_curves(treated.withColumn("channel", channel_name()), ("mne", "cohort", "channel"))
 
 
 def curves_by_deployment(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:

@@ -43,7 +43,7 @@ def dimension_values(spark: SparkSession, data_dir: str, **scope: Any) -> DataFr
 def label_groups(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The primary curves with the campaign's name, the labels of arm and segment, and the arm's role."""
     study = Study.open(spark, data_dir, **scope)
-    return design.label_groups(study.conversion_curves(PRIMARY), study.measured, study.labels, study.roles)
+    return design.label_groups(study.sided_curves(PRIMARY), study.measured, study.labels)
 
 
 def dashboard_from_csv(

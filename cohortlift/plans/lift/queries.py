@@ -13,7 +13,6 @@ from cohortlift.operators import lift, offers, validity
 from cohortlift.operators.assignments import targeting_scores
 from cohortlift.operators.attribution import first_success, success_totals
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY
-from cohortlift.operators.design import with_roles
 from cohortlift.operators.metrics import metric_outcomes
 from cohortlift.session import output_folder
 from cohortlift.study import Study
@@ -36,19 +35,19 @@ def lift_report(
 def lift_curve(spark: SparkSession, data_dir: str, confidence: float = DEFAULT_CONFIDENCE, **scope: Any) -> DataFrame:
     """Daily lift of all treatment arms together over control, per campaign, cohort and metric."""
     study = Study.open(spark, data_dir, **scope)
-    return lift.lift_curve(with_roles(study.conversion_curves(PRIMARY, SECONDARY), study.roles), confidence)
+    return lift.lift_curve(study.sided_curves(PRIMARY, SECONDARY), confidence)
 
 
 def lift_summary(spark: SparkSession, data_dir: str, confidence: float = DEFAULT_CONFIDENCE, **scope: Any) -> DataFrame:
     """Final lift, interval and significance per campaign, cohort and metric."""
     study = Study.open(spark, data_dir, **scope)
-    return lift.final_lift(with_roles(study.conversion_curves(PRIMARY, SECONDARY), study.roles), confidence)
+    return lift.final_lift(study.sided_curves(PRIMARY, SECONDARY), confidence)
 
 
 def lift_by_arm(spark: SparkSession, data_dir: str, confidence: float = DEFAULT_CONFIDENCE, **scope: Any) -> DataFrame:
     """Daily primary lift of each treatment arm over the control of the same segment."""
     study = Study.open(spark, data_dir, **scope)
-    return lift.lift_by_arm(with_roles(study.conversion_curves(PRIMARY), study.roles), confidence).drop("metric")
+    return lift.lift_by_arm(study.sided_curves(PRIMARY), confidence).drop("metric")
 
 
 def pairwise_contrast(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
@@ -59,14 +58,14 @@ def pairwise_contrast(spark: SparkSession, data_dir: str, **scope: Any) -> DataF
 def lift_by_score_tier(spark: SparkSession, data_dir: str, tiers: int = 10, **scope: Any) -> DataFrame:
     """Primary lift per decile of the targeting score, which shows whether the model finds the right clients."""
     study = Study.open(spark, data_dir, **scope)
-    return lift.lift_by_score_tier(study.with_roles(study.successes(PRIMARY)), targeting_scores(study.decisions), tiers)
+    return lift.lift_by_score_tier(study.sided_successes(PRIMARY), targeting_scores(study.decisions), tiers)
 
 
 def experiment_tag_lift(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Primary lift per campaign among the clients whose offers are tagged with each experiment."""
     study = Study.open(spark, data_dir, **scope)
     tags = offers.experiment_tags(study.sources["offer_snapshots"])
-    tagged = offers.with_experiments(study.with_roles(study.successes(PRIMARY)), tags)
+    tagged = offers.with_experiments(study.sided_successes(PRIMARY), tags)
     return lift.lift_by(tagged, ("mne", "experiment"))
 
 
@@ -89,7 +88,7 @@ def spend_lift(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
 def incremental_conversions(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The conversions that each campaign caused, and what its rewards cost for each of them."""
     study = Study.open(spark, data_dir, **scope)
-    return lift.incremental_conversions(study.with_roles(study.successes(PRIMARY)), study.rewards())
+    return lift.incremental_conversions(study.sided_successes(PRIMARY), study.rewards())
 
 
 def pre_period_lift(spark: SparkSession, data_dir: str, days: int = 30, **scope: Any) -> DataFrame:
@@ -102,4 +101,4 @@ def pre_period_lift(spark: SparkSession, data_dir: str, days: int = 30, **scope:
 def minimum_detectable_lift(spark: SparkSession, data_dir: str, power: float = 0.8, **scope: Any) -> DataFrame:
     """The smallest primary lift that each campaign's cohort was large enough to show."""
     study = Study.open(spark, data_dir, **scope)
-    return validity.detectable_lift(study.with_roles(study.successes(PRIMARY)), power)
+    return validity.detectable_lift(study.sided_successes(PRIMARY), power)

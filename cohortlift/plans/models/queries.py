@@ -27,19 +27,19 @@ def bootstrap_lift_interval(
 ) -> DataFrame:
     """Each campaign's primary lift with a 95% interval that allows for clients who were targeted repeatedly."""
     study = Study.open(spark, data_dir, **scope)
-    return bootstrap_lift(study.with_roles(study.successes(PRIMARY)), resamples, seed=seed)
+    return bootstrap_lift(study.sided_successes(PRIMARY), resamples, seed=seed)
 
 
 def curve_plateau_fit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, **scope: Any) -> DataFrame:
     """The plateau and speed of each campaign's primary curve, for treatment and for control."""
     study = Study.open(spark, data_dir, **scope)
-    return fit_plateaus(study.with_roles(study.successes(PRIMARY)), run_date)
+    return fit_plateaus(study.sided_successes(PRIMARY), run_date)
 
 
 def journey_removal_effects(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """How much of the conversion along clients' journeys through treatments would be lost without each campaign."""
     study = Study.open(spark, data_dir, **scope)
-    return removal_effects(study.with_roles(study.successes(PRIMARY)).where(is_treated()))
+    return removal_effects(study.sided_successes(PRIMARY).where(is_treated()))
 
 
 def open_cohort_forecast(
@@ -47,7 +47,7 @@ def open_cohort_forecast(
 ) -> DataFrame:
     """Where the cohorts that were unfinished at a cut-off would end, beside where they did."""
     study = Study.open(spark, data_dir, **scope)
-    return forecast_open_cohorts(study.with_roles(study.successes(PRIMARY)), cut_off)
+    return forecast_open_cohorts(study.sided_successes(PRIMARY), cut_off)
 
 
 def conversion_propensity(

@@ -44,7 +44,7 @@ def approx_days_to_success(
 ) -> DataFrame:
     """How long to wait before measuring: the days by which most converting clients have converted."""
     study = Study.open(spark, data_dir, **scope)
-    return reports.approx_days_to_success(study.with_roles(study.successes(PRIMARY, open_ended=True)), percentiles)
+    return reports.approx_days_to_success(study.sided_successes(PRIMARY, open_ended=True), percentiles)
 
 
 def journey_paths(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,9 +152,18 @@ class Study:
         return design.arm_roles(self.decisions, self.labels)
 
     def with_roles(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add ``grp_role`` to client-level rows without shuffling them by arm, a key with few values."""
+        """Add ``grp_role`` to rows without shuffling them by arm, a key with few values."""
         return design.with_roles(rows, self._broadcast_roles, how)
 
+    def sided_successes(self, *goals: str, open_ended: bool = False) -> DataFrame:
+        """The :meth:`successes` that have an arm, with its ``grp_role``."""
+        successes = partial(self.successes, *goals, open_ended=open_ended)
+        return design.with_roles(*concurrently(successes, lambda: self._broadcast_roles))
+
+    def sided_curves(self, *goals: str) -> DataFrame:
+        """The :meth:`conversion_curves` with the ``grp_role`` of their arm."""
+        return curves.conversion_curves(self.sided_successes(*goals), (*curves.CURVE, "grp_role"))
+
     @cached_property
     def recipients(self) -> DataFrame:
         """The vendor's recipients who name a client, with widely shared addresses marked as hot."""
