@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True, eq=False)
 class Analysis:
-    """The results of a run. All of them derive from one small stored tally, so the sources are read only once."""
+    """The results of a run. All of them derive from one small stored tally, and none goes back to the sources."""
 
     counts: DataFrame
 
@@ -54,10 +54,15 @@ class Analysis:
 
 def analyze(study: Study, engagement: bool = True) -> Analysis:
     """Measure a study's campaigns. With ``engagement`` off, or nobody targeted by email, feedback is not opened."""
-    conversions = tally(study.successes(PRIMARY, SECONDARY), (*CURVE, "tactic_cell_cd"))
-    if not engagement or study.email_deployments.isEmpty():
+
+    def email_feedback() -> DataFrame | None:
+        return study.email_engagement if engagement and not study.email_deployments.isEmpty() else None
+
+    successes, feedback = concurrently(partial(study.successes, PRIMARY, SECONDARY), email_feedback)
+    conversions = tally(successes, (*CURVE, "tactic_cell_cd"))
+    if feedback is None:
         return Analysis(materialize(conversions))
-    with cached(study.email_engagement) as feedback:
+    with cached(feedback):
         emails = email_tally(study.population, feedback)
         return Analysis(materialize(conversions.unionByName(emails, allowMissingColumns=True)))
 

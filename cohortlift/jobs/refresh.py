@@ -45,25 +45,24 @@ def refresh_curves(
 ) -> DataFrame:
     """Bring the curve table up to date and return it. Curves that break a value rule stop the run unpublished.
 
-    A ``full`` run replaces everything. An ``incremental`` run keeps the cohorts stored as closed, even if late data
-    has arrived for them, and those of campaigns outside the study. It recomputes each of the others as a whole, since
-    one more assignment changes every day of a curve, and reads no outcome from before the oldest of them.
+    A ``full`` run replaces every cohort. An ``incremental`` run keeps those stored as closed, even if late data has
+    arrived for them. It recomputes each of the others as a whole, since one more assignment changes every day of a
+    curve, and uses no outcome from before the oldest of them. A study of chosen campaigns leaves the others alone.
     """
     if mode not in ("full", "incremental"):
         raise ValueError(f"unknown mode {mode!r}; choose full or incremental")
     started = datetime.now(UTC)
     table = curve_table(study.decisions.sparkSession, output_dir)
-    due, kept, partitions = broadcast_if_small(cohort_status(study, run_date)), table.read([]), None
+    due, partitions = broadcast_if_small(cohort_status(study, run_date)), None
+    settled = F.lit(False) if study.campaigns is None else ~F.col("mne").isin(list(study.campaigns))
     if mode == "incremental" and table.finished_runs():
-        settled = F.col("cohort_status") == CLOSED
-        if study.campaigns is not None:
-            settled |= ~F.col("mne").isin(list(study.campaigns))
+        settled |= F.col("cohort_status") == CLOSED
         stored = table.read().where(F.col("day") == 0).select(*COHORT, "cohort_status").distinct()
         due = broadcast_if_small(due.join(stored.where(settled), COHORT, "left_anti"))
         partitions = table.partitions_of(due.unionByName(stored.where(~settled)))
-        kept = table.read(partitions).where(settled)
         study = _limited_to(study, due, since=min(partitions, default=None))
 
+    kept = table.read(partitions).where(settled)
     curves = analyze(study, engagement).curves
     fresh = materialize(curves.withColumn("run_date", F.lit(run_date)).join(due, COHORT))
     details = {

@@ -3,6 +3,8 @@
 import csv
 import json
 
+import pytest
+
 from cohortlift import Study, Tables
 from cohortlift.cli import main
 from cohortlift.jobs import curated
@@ -98,13 +100,15 @@ def test_incremental_refresh_leaves_closed_cohorts_alone_and_full_refresh_does_n
     assert record["rows_computed"] == table.read().count()
 
 
-def test_incremental_refresh_of_one_campaign_keeps_the_others(spark, sources, tmp_path):
+@pytest.mark.parametrize("mode", ["full", "incremental"])
+def test_refresh_of_one_campaign_keeps_the_others(spark, sources, tmp_path, mode):
     def data(clients):
         both = [decision(client, tactic_id=f"2025182{code}") for code in ("AAA", "BBB") for client in clients]
         return sources(campaign_catalog=[campaign("AAA"), campaign("BBB")], assignments=both)
 
     refresh_curves(Study.open(spark, data([1])), str(tmp_path), day(1), engagement=False)
-    table = refresh_curves(Study.open(spark, data([1, 2]), campaigns=["AAA"]), str(tmp_path), day(2), engagement=False)
+    study = Study.open(spark, data([1, 2]), campaigns=["AAA"])
+    table = refresh_curves(study, str(tmp_path), day(2), mode, engagement=False)
     assert final_days(table) == [("AAA", "2025-07", 2, 0, "ACTIVE"), ("BBB", "2025-07", 1, 0, "ACTIVE")]
 
 
