@@ -84,27 +84,45 @@ def campaign_overlap(decisions: DataFrame) -> DataFrame:
     ``exposed_controls`` were held out of the first while the other treated them. ``decisions`` must carry ``grp_role``.
     Only a client's spells are compared, and those are bounded by campaigns and calendar whatever the number of rows.
     """
-    spells = _spells(decisions)
-    other = spells.toDF("clnt_no", "other_mne", "other_treated", "other_start", "other_end")
-    together = (F.col("start") <= F.col("other_end")) & (F.col("other_start") <= F.col("end"))
-    pairs = (
-        spells.join(other, "clnt_no")
-        .where(together)
-        .groupBy("clnt_no", "mne", "other_mne")
-        .agg(F.bool_or(~F.col("treated") & F.col("other_treated")).alias("exposed"))
-        .groupBy("mne", "other_mne")
-        .agg(F.count("*").alias("shared_clients"), F.count_if("exposed").alias("exposed_controls"))
+    both_ways = fan_out(
+        {
+            "mne": F.col(own),
+            "other_mne": F.col(other),
+            "shared_clients": F.col("shared_clients"),
+            "exposed_controls": F.col(exposed),
+        }
+        for own, other, exposed in (("mne", "other_mne", "exposed"), ("other_mne", "mne", "other_exposed"))
     )
     # Every spell overlaps itself, so a campaign paired with itself counts all its clients.
     itself = F.col("mne") == F.col("other_mne")
     return (
-        pairs.withColumn("clients", F.max(F.when(itself, F.col("shared_clients"))).over(Window.partitionBy("mne")))
+        _shared_clients(_spells(decisions))
+        .select(both_ways)
+        .withColumn("clients", F.max(F.when(itself, F.col("shared_clients"))).over(Window.partitionBy("mne")))
         .where(~itself)
         .withColumn("shared_pct", percent("shared_clients", "clients"))
         .drop("clients")
     )
 
 
+def _shared_clients(spells: DataFrame) -> DataFrame:
+    """Each pair of campaigns once: the clients whose spells meet, and the exposed controls of either campaign."""
+    other = spells.toDF("clnt_no", "other_mne", "other_treated", "other_start", "other_end")
+    together = (F.col("start") <= F.col("other_end")) & (F.col("other_start") <= F.col("end"))
+    exposures = {
+        "exposed": ~F.col("treated") & F.col("other_treated"),
+        "other_exposed": F.col("treated") & ~F.col("other_treated"),
+    }
+    return (
+        spells.join(other, "clnt_no")
+        .where(together & (F.col("mne") <= F.col("other_mne")))
+        .groupBy("clnt_no", "mne", "other_mne")
+        .agg(*(F.bool_or(exposure).alias(name) for name, exposure in exposures.items()))
+        .groupBy("mne", "other_mne")
+        .agg(F.count("*").alias("shared_clients"), *(F.count_if(name).alias(name) for name in exposures))
+    )
+
+
 def _spells(decisions: DataFrame) -> DataFrame:
     """The unbroken periods that a client spent on one side of a campaign: windows that share a day are merged."""
     side = ("clnt_no", "mne", "treated")
