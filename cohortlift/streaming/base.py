@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortlift.sources import files
 from cohortlift.sources.schemas import SOURCES, ddl
 from cohortlift.sources.tables import Tables
 from cohortlift.study import Study
@@ -32,17 +33,23 @@ class StreamingJob(ABC):
         The job looks for files at the interval ``every``, such as ``"5 minutes"``, or else takes what has landed and
         stops. ``batch_bytes`` splits a backlog into several batches.
         """
+        progress, started = f"{self.output_dir}/progress/{self.source}", f"{self.output_dir}/.{self.source}.started"
+        if files.exists(self.spark, started) and not files.exists(self.spark, progress):
+            # Batches would be numbered from zero again, and taken for ones that are already stored.
+            raise FileNotFoundError(f"the saved progress in {progress} is gone; start again in a new output folder")
         self.prepare()
         reader = self.spark.readStream.schema(ddl(SOURCES[self.source])).option("maxBytesPerTrigger", batch_bytes)
         tables = self.study.tables.with_tables(**{self.source: reader.parquet(landing_dir)})
-        return (
+        stream = (
             self.transform(tables.in_years(self.study.years))
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.output_dir}/progress/{self.source}")
+            .option("checkpointLocation", progress)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number:09}"))
             .start()
         )
+        files.write_json(self.spark, started, {"stream": stream.id})
+        return stream
 
     def prepare(self) -> None:
         """Store whatever must exist before the first batch. Most jobs need nothing."""

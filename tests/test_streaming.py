@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the batches, and survive a stop between storing a batch and recording it."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -86,3 +88,12 @@ def test_running_stream_works_through_a_backlog_in_several_batches(spark, source
     stream.stop()
     assert [progress.numInputRows for progress in stream.recentProgress if progress.numInputRows] == [2, 2, 2]
     assert values(job.read()) == [("1", day(0)), ("2", day(0)), ("2", day(1)), ("2", day(2))]
+
+
+def test_results_without_their_progress_are_not_resumed(spark, deliver, sources, tmp_path_factory, tmp_path):
+    data = sources()
+    deliver(WalletStream, data, [wallet_request(1, 0)])
+    moved = tmp_path_factory.mktemp("moved") / "results"
+    shutil.copytree(tmp_path, moved, ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(FileNotFoundError, match="saved progress"):
+        WalletStream(spark, Study.open(spark, data), str(moved)).start(f"{moved}/landing")
