@@ -82,11 +82,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with about ``size`` bytes of ``text``, to bound working memory. Texts stay whole."""
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices with about ``SLICE_BYTES`` in a column, to bound working memory. Texts stay whole."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
-        starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1))
+        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)
+        starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // SLICE_BYTES, prepend=-1))
         for start, length in zip(starts, np.diff(starts, append=len(batch)), strict=True):
             yield batch.slice(start, length)
 
