@@ -94,7 +94,7 @@ def permuted_common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarr
     """
     previous = np.empty_like(order)
     previous[order] = np.roll(order, 1)
-    ends = np.zeros(len(order), np.int32)
+    ends = np.arange(len(order), dtype=np.int32)
     starts = np.flatnonzero(np.roll(symbols, 1) != symbols[previous - 1])
     own, other = starts, previous[starts]
     while len(starts):
