@@ -33,6 +33,18 @@ SEGMENT_BYTES, CHUNK_BYTES, MIN_REVISIT_BYTES = 16 * 1024, 4 * 1024, 1000
 # A reading task holds one file at a time, so files are kept to this size before compression.
 FILE_BYTES = 64 * 1024 * 1024
 
+# What ``archived_pages`` must find in the archives, stated for DuckDB over the pages themselves.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+ranked AS (
+    SELECT *, if(strlen(payload) >= 1000, nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM ranked
+"""
+
 _BLANK_LINE = b"\r\n\r\n"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
