@@ -14,7 +14,7 @@ the capacity alone. Spark numbers the pieces of each length, and a join with the
 import os
 from bisect import bisect_left, insort
 from collections import Counter, deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
@@ -31,6 +31,9 @@ from cohortlift.session import materialize
 
 CAPACITY, END_ID = 2048, 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# Pairs of the number of groups and the share of the capacity up to which a piece is small. Where short pieces abound
+# they fill every gap and little should be rounded; where they are scarce, more sizes must be planned together.
+GROUPINGS = ((512, 1 / 3), (256, 1 / 8))
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 _PRICING_ROUNDS = 200
@@ -268,8 +271,16 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int, groups: int, sma
     return plan
 
 
+def best_plan(
+    histogram: Mapping[int, int], capacity: int, groupings: Sequence[tuple[int, float]] = GROUPINGS
+) -> list[Placement]:
+    """Of the plans for several groupings, the first with the fewest sequences."""
+    plans = (plan_sequences(histogram, capacity, groups, small_share) for groups, small_share in groupings)
+    return min(plans, key=lambda plan: sum(run.pieces // run.per_sequence for run in plan if run.first_offset == 0))
+
+
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, groups: int = 512, small_share: float = 1 / 3
+    pieces: DataFrame, capacity: int = CAPACITY, groupings: Sequence[tuple[int, float]] = GROUPINGS
 ) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there. Sequences are gapless from 0.
 
@@ -287,7 +298,7 @@ def pack_pieces(
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
 
     # A few runs per length, each filled a few times: the plan is bounded by the capacity, whatever the corpus.
-    placements = plan_sequences(histogram, capacity, groups, small_share)
+    placements = best_plan(histogram, capacity, groupings)
     columns = np.array(placements, np.int64).reshape(-1, len(Placement._fields)).T
     plan = spark.createDataFrame(pa.table(list(columns), names=Placement._fields)).withColumnRenamed("length", "size")
 
