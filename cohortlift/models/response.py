@@ -17,15 +17,12 @@ from cohortlift.functions.keys import EMAIL, MOBILE, ONLINE, uses_channel
 from cohortlift.functions.rows import fan_out
 from cohortlift.operators.assignments import CONTACT
 from cohortlift.operators.design import is_treated
+from cohortlift.operators.joins import broadcast_if_small, lookup
 from cohortlift.operators.segments import with_profile
 from cohortlift.session import cached
 
-# Below this many converting or non-converting cases, a model has nothing to add to their share.
-MIN_CASES_PER_CLASS = 20
-# The ridge penalty, as the precision of a normal prior on each coefficient.
+# The ridge penalty, as the precision of a normal prior on each coefficient and on each campaign's effect.
 PRIOR_PRECISION = 10.0
-# The solver keeps a square matrix of its features. Rarer campaigns than these are predicted from their metric.
-MAX_CATEGORIES = 1000
 DECIMALS = 6
 
 Predictor = Callable[[DataFrame, str], DataFrame]
@@ -60,33 +57,69 @@ def fit_conversion_model(training: DataFrame) -> Predictor:
     """Fit a ridge logistic regression, and return a function that adds its probability to cases under a given name.
 
     Every feature also enters multiplied by ``treated``, so the effect of treatment can differ from client to client.
-    The solver is reweighted least squares, which needs only a handful of passes over the cases.
+    The solver is reweighted least squares, which needs only a handful of passes over the cases. Campaigns stay out of
+    its square matrix: each gets a shift of the log odds from :func:`campaign_effects`, however many there are.
+    If all cases converted, or none did, there is nothing to tell apart and everyone gets their smoothed share.
     """
     cases, converted = training.agg(F.count("*"), F.count_if(F.col("converted") == 1)).first()
-    if min(converted, cases - converted) < MIN_CASES_PER_CLASS:
+    if converted in (0, cases):
         return lambda rows, name: rows.withColumn(name, _bounded(F.lit((converted + 1) / (cases + 2))))
 
     features = _features()
     numeric = [name for name in features if name != "categories"]
     encoder = Pipeline(
         stages=[
-            CountVectorizer(inputCol="categories", outputCol="indicators", vocabSize=MAX_CATEGORIES),
+            CountVectorizer(inputCol="categories", outputCol="indicators"),
             VectorAssembler(inputCols=[*numeric, "indicators"], outputCol="features"),
         ]
     ).fit(training.withColumns(features))
     regression = GeneralizedLinearRegression(
-        family="binomial", labelCol="converted", regParam=PRIOR_PRECISION / (converted * (1 - converted / cases))
+        family="binomial",
+        labelCol="converted",
+        linkPredictionCol="log_odds",
+        regParam=PRIOR_PRECISION / (converted * (1 - converted / cases)),
     )
-    with cached(encoder.transform(training.withColumns(features)).select("features", "converted")) as encoded:
+    encoded = encoder.transform(training.withColumns(features)).select("mne", "treated", "features", "converted")
+    with cached(encoded):
         model = regression.fit(encoded)
+        effects = broadcast_if_small(campaign_effects(model.transform(encoded)))
 
     def predict(rows: DataFrame, name: str) -> DataFrame:
-        predicted = model.transform(encoder.transform(rows.withColumns(features)))
-        return predicted.select(*rows.columns, _bounded(F.col("prediction")).alias(name))
+        predicted = model.transform(encoder.transform(lookup(rows, effects, ["mne"]).withColumns(features)))
+        effect = F.when(F.col("treated"), F.col("treated_effect")).otherwise(F.col("control_effect"))
+        log_odds = F.col("log_odds") + F.coalesce(effect, F.lit(0.0))
+        return predicted.select(*rows.columns, _bounded(1 / (1 + F.exp(-log_odds))).alias(name))
 
     return predict
 
 
+def campaign_effects(predicted: DataFrame) -> DataFrame:
+    """Per campaign, how far the log odds of its treated and of its control cases lie from their ``prediction``.
+
+    The campaign as a whole is shifted first, and then each side by what is still unexplained. Both steps count some
+    imaginary cases of either outcome, so a small campaign stays near the prediction and a large one follows its own.
+    """
+    cases, observed, prior = F.col("cases"), F.col("observed"), 2 * PRIOR_PRECISION
+
+    def shift(n: Column, found: Column, expected: Column) -> Column:
+        return F.log((found + prior) / (expected + prior)) - F.log((n - found + prior) / (n - expected + prior))
+
+    sides = predicted.groupBy("mne", "treated").agg(
+        F.count("*").alias("cases"), F.sum("converted").alias("observed"), F.sum("prediction").alias("expected")
+    )
+    totals = (F.sum(name).over(Window.partitionBy("mne")) for name in ("cases", "observed", "expected"))
+    raised = F.col("expected") * F.exp("shared")
+    own = F.col("shared") + shift(cases, observed, cases * raised / (raised + cases - F.col("expected")))
+    return (
+        sides.withColumn("shared", shift(*totals))
+        .groupBy("mne")
+        .agg(
+            F.coalesce(F.max(F.when(F.col("treated"), own)), F.max("shared")).alias("treated_effect"),
+            F.coalesce(F.max(F.when(~F.col("treated"), own)), F.max("shared")).alias("control_effect"),
+        )
+    )
+
+
 def score_propensity(cases: DataFrame, scored_from: date) -> DataFrame:
     """The cases that start on or after a date, with their ``probability`` of converting."""
     predict = fit_conversion_model(cases.where(F.col("start") < scored_from))
@@ -162,9 +195,9 @@ def _features() -> dict[str, Column]:
     for name, trait in traits.items():
         features[f"x_{name}"] = F.coalesce(trait, F.lit(0.0))
         features[f"x_treated_{name}"] = treated * features[f"x_{name}"]
-    groups = [F.concat(F.lit(f"{column}="), column) for column in ("metric_name", "mne")]
-    treated_groups = [F.when(F.col("treated"), F.concat(F.lit("treated "), group)) for group in groups]
-    return {**features, "categories": F.array_compact(F.array(*groups, *treated_groups))}
+    metric = F.concat(F.lit("metric "), "metric_name")
+    treated_metric = F.when(F.col("treated"), F.concat(F.lit("treated "), metric))
+    return {**features, "categories": F.array_compact(F.array(metric, treated_metric))}
 
 
 def _bounded(probability: Column) -> Column:
