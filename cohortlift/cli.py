@@ -30,6 +30,8 @@ from cohortlift.streaming.usage_curves import UsageCurveStream
 from cohortlift.streaming.wallets import WalletStream
 from cohortlift.study import Study
 
+log = logging.getLogger(__name__)
+
 STREAMS = {
     "engagement": EngagementStream,
     "population": PopulationStream,
@@ -70,7 +72,8 @@ def _curate(spark: SparkSession, study: Study, options: argparse.Namespace) -> N
 
 def _merge_outcomes(spark: SparkSession, study: Study, options: argparse.Namespace) -> None:
     """Merge the outcomes loaded since the last merge into the stored counts."""
-    curated.merge_outcomes(study, curated.merged_outcomes(spark, options.output), options.through)
+    if not curated.merge_outcomes(study, curated.merged_outcomes(spark, options.output), options.through):
+        log.info("Nothing has been loaded since the last merge")
 
 
 def _merge_offers(spark: SparkSession, study: Study, options: argparse.Namespace) -> None:
@@ -120,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--data", required=True, help="folder of the source tables")
         job.add_argument("--output", required=True, help="folder under which the job keeps its results")
         job.add_argument("--campaigns", nargs="+", metavar="CODE", help="default: all")
-        job.add_argument("--years", nargs="+", type=int, help="years whose loads are read")
+        job.add_argument("--years", nargs="+", type=int, help="load years; default: all (named queries: 2025 2026)")
         job.add_argument("--metrics", type=Path, help="JSON file with a list of further metric definitions")
         return job
 
@@ -137,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--confidence", type=float, default=DEFAULT_CONFIDENCE)
     command("curate", _curate)
     merge = command("merge-outcomes", _merge_outcomes)
-    merge.add_argument("--through", type=date.fromisoformat, required=True, help="last complete load day")
+    merge.add_argument("--through", type=date.fromisoformat, help="last complete load day; default: all loads")
     command("merge-offers", _merge_offers)
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)

@@ -38,7 +38,11 @@ def count_before(sorted_dates: str, day: str, inclusive: bool = False) -> Column
 
     This is a binary search, so a client who is active every day costs a few steps per lookup and not hundreds.
     """
-    further = "found + shiftleft(1, bit)"
-    passes = f"try_element_at({sorted_dates}, {further}) {'<=' if inclusive else '<'} {day}"
-    bits = f"sequence(int(log2(array_size({sorted_dates}) | 1)), 0, -1)"
-    return F.expr(f"aggregate({bits}, 0, (found, bit) -> if({passes}, {further}, found))")
+
+    def advance(found: Column, bit: Column) -> Column:
+        further = found + F.call_function("shiftleft", F.lit(1), bit)
+        probe = F.try_element_at(sorted_dates, further)
+        return F.when(probe <= F.col(day) if inclusive else probe < F.col(day), further).otherwise(found)
+
+    highest_bit = F.log2(F.array_size(sorted_dates).bitwiseOR(1)).cast("int")
+    return F.aggregate(F.sequence(highest_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)

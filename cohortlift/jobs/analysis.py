@@ -14,7 +14,7 @@ from cohortlift.operators.engagement import email_tally
 from cohortlift.operators.population import population_counts
 from cohortlift.operators.reports import run_summary
 from cohortlift.session import cached, concurrently, materialize
-from cohortlift.sources.csv import write_csv
+from cohortlift.sources.csv import write_csv, write_csv_per_campaign
 from cohortlift.sources.tables import listed
 from cohortlift.study import Study
 
@@ -71,7 +71,7 @@ def run_analysis(study: Study, output_dir: str, engagement: bool = True, layout:
     """Measure a study's campaigns and export both outputs as CSV, in the ``combined`` or the ``campaign`` layout.
 
     ``<output_dir>/reports`` receives the population counts, the run summary, and the campaigns that were skipped with
-    the reason. A campaign that cannot be measured does not stop the others.
+    the reason, in the same layout. A campaign that cannot be measured does not stop the others.
     """
     analysis = analyze(study, engagement)
     reports = {
@@ -79,9 +79,10 @@ def run_analysis(study: Study, output_dir: str, engagement: bool = True, layout:
         "run_summary": analysis.summary,
         "skipped_campaigns": skipped(study, analysis.counts),
     }
+    write = partial(write_csv_per_campaign, campaigns=study.campaigns) if layout == "campaign" else write_csv
     concurrently(
-        partial(export_results, analysis.curves, analysis.breakdown, output_dir, [layout], study.campaigns is not None),
-        *(partial(write_csv, report, f"{output_dir}/reports/{name}", ["mne"]) for name, report in reports.items()),
+        partial(export_results, analysis.curves, analysis.breakdown, output_dir, [layout], study.campaigns),
+        *(partial(write, report, f"{output_dir}/reports/{name}", ["mne"]) for name, report in reports.items()),
     )
     log.info("Wrote curves, channel breakdown and the reports %s to %s", ", ".join(reports), output_dir)
     return analysis
@@ -91,7 +92,7 @@ def skipped(study: Study, done: DataFrame) -> DataFrame:
     """The campaigns that are not among those ``done``, and why. By default all listed or deployed ones are wanted."""
     catalog = study.sources["campaign_catalog"]
     if study.campaigns is None:
-        wanted = catalog.select("mne").union(study.decisions.select("mne")).dropna().distinct()
+        wanted = catalog.select("mne").union(study.outline.select("mne")).dropna().distinct()
     else:
         wanted = listed(catalog.sparkSession, "mne", study.campaigns)
     return skipped_campaigns(wanted, done, catalog, study.metrics)

@@ -1,5 +1,6 @@
 """The curated outcomes: every success metric computed once, for all later runs to read instead of the raw sources."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlift.functions.dates import month_label
 from cohortlift.operators.attribution import daily_outcomes
-from cohortlift.sources.schemas import OUTCOMES
+from cohortlift.sources.schemas import ARRIVAL_DATES, OUTCOMES
 from cohortlift.sources.tables import save_table
 from cohortlift.sources.updatable import UpdatableTable
 from cohortlift.study import Study
@@ -32,20 +33,36 @@ def merged_outcomes(spark: SparkSession, output_dir: str) -> UpdatableTable:
     return UpdatableTable(spark, f"{output_dir}/merged_outcomes", MERGED_OUTCOMES, "success_month")
 
 
-def merge_outcomes(study: Study, table: UpdatableTable, through: date = date.max) -> bool:
-    """Merge the outcomes loaded since the last run and up to a day. Returns whether there was such a period.
+def merge_outcomes(study: Study, table: UpdatableTable, through: date | None = None) -> bool:
+    """Merge the outcomes loaded since the last run, all or up to a day. Returns whether that made a new run.
 
-    A run starts where the table's last recorded one ended, so no load is skipped or counted twice, and repeating a run
-    changes nothing. A scheduled run should name the last complete load day; without one, it is the table's final run.
+    Each run records, per source, the greatest load date that it really merged, and the next one starts after it. So no
+    load is skipped or counted twice, a source may lag behind the others, and repeating a run changes nothing. A day's
+    load is taken as a whole: while one is still being written, name the last complete day as ``through``.
     """
     runs = table.finished_runs()
-    after = date.fromisoformat(table.record(runs[-1])["loaded_through"]) if runs else None
-    if after is not None and after >= through:
+    last = table.record(runs[-1]) if runs else {"merged_through": {}, "asked_through": None}
+    merged_through, arrived = dict(last["merged_through"]), {}
+    load_dates = {metric.source: ARRIVAL_DATES.get(metric.source, metric.date_field) for metric in study.metrics}
+    for source, field in load_dates.items():
+        rows, loaded = study.sources[source], F.to_date(field)
+        if source in merged_through:
+            rows = rows.where(loaded > date.fromisoformat(merged_through[source]))
+        if through:
+            rows = rows.where(loaded <= through)
+        if newest := rows.agg(F.max(loaded)).first()[0]:
+            merged_through[source] = newest.isoformat()
+        arrived[source] = rows.where(loaded <= F.lit(newest))
+
+    # A new day without loads is a run like any other, so that runs and scheduled days stay in step.
+    asked_through = max(filter(None, [last["asked_through"], through and through.isoformat()]), default=None)
+    if (merged_through, asked_through) == (last["merged_through"], last["asked_through"]):
         return False
     run = len(runs) + 1
-    arrived = daily_outcomes(study.arrived(after, through).outcomes(countable=True))
+    outcomes = replace(study, tables=study.tables.with_tables(**arrived)).outcomes(countable=True)
     stamp = {"first_run": F.lit(run), "last_run": F.lit(run), "success_month": month_label("success_dt")}
-    table.upsert(f"{run:06}", arrived.withColumns(stamp), _add_up, {"loaded_after": after, "loaded_through": through})
+    details = {"merged_through": merged_through, "asked_through": asked_through}
+    table.upsert(f"{run:06}", daily_outcomes(outcomes).withColumns(stamp), _add_up, details)
     return True
 
 

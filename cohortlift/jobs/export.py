@@ -27,17 +27,17 @@ def export_results(
     breakdown: DataFrame,
     output_dir: str,
     layouts: Sequence[str] = LAYOUTS,
-    keep_others: bool = False,
+    campaigns: Sequence[str] | None = None,
 ) -> None:
     """Write both outputs to ``<output_dir>/<output>/<layout>``, replacing an earlier export.
 
     The curves of one campaign and metric, whose size does not depend on its clients, lie sorted in a single file.
-    In the ``campaign`` layout a campaign without rows gets no folder, and ``keep_others`` spares the folders of
-    campaigns that were exported by other runs.
+    In the ``campaign`` layout a campaign without rows gets no file, and naming the run's ``campaigns`` spares the
+    folders of those that were exported by other runs.
     """
     if unknown := set(layouts) - set(LAYOUTS):
         raise ValueError(f"unknown layout {', '.join(sorted(unknown))}; choose from {', '.join(LAYOUTS)}")
-    writers = {"campaign": partial(write_csv_per_campaign, keep_others=keep_others), "combined": write_csv}
+    writers = {"campaign": partial(write_csv_per_campaign, campaigns=campaigns), "combined": write_csv}
     exports = []
     for name, rows in {"curves": curves, "channel_breakdown": breakdown}.items():
         rows = require_columns(rows, SCHEMAS[name], f"export of {name}").select(*SCHEMAS[name])

@@ -32,7 +32,7 @@ def curve_table(spark: SparkSession, output_dir: str) -> UpdatableTable:
 def cohort_status(study: Study, run_date: date) -> DataFrame:
     """Per measured campaign and cohort: ``CLOSED`` once its last window has ended, ``ACTIVE`` until then."""
     status = F.when(F.max("treatmt_end_dt") < run_date, CLOSED).otherwise(ACTIVE)
-    cohorts = study.decisions.dropna(subset=COHORT).groupBy(*COHORT).agg(status.alias("cohort_status"))
+    cohorts = study.outline.dropna(subset=COHORT).groupBy(*COHORT).agg(status.alias("cohort_status"))
     return cohorts.join(study.measured.select("mne"), "mne")
 
 
@@ -47,7 +47,8 @@ def refresh_curves(
 
     A ``full`` run replaces every cohort. An ``incremental`` run keeps those stored as closed, even if late data has
     arrived for them. It recomputes each of the others as a whole, since one more assignment changes every day of a
-    curve, and uses no outcome from before the oldest of them. A study of chosen campaigns leaves the others alone.
+    curve, and reads no assignment or outcome from before the oldest of them. A study of chosen campaigns leaves the
+    others alone.
     """
     if mode not in ("full", "incremental"):
         raise ValueError(f"unknown mode {mode!r}; choose full or incremental")
@@ -60,7 +61,10 @@ def refresh_curves(
         stored = table.read().where(F.col("day") == 0).select(*COHORT, "cohort_status").distinct()
         due = broadcast_if_small(due.join(stored.where(settled), COHORT, "left_anti"))
         partitions = table.partitions_of(due.unionByName(stored.where(~settled)))
-        study = _limited_to(study, due, since=min(partitions, default=None))
+        study = replace(study, cohorts=due.select(*COHORT))
+        if study.stored_outcomes is not None:
+            since = F.lit(min(partitions, default=None)).cast("date")
+            study = replace(study, stored_outcomes=study.stored_outcomes.where(F.col("success_dt") >= since))
 
     kept = table.read(partitions).where(settled)
     curves = analyze(study, engagement).curves
@@ -70,16 +74,10 @@ def refresh_curves(
         "mode": mode,
         "run_date": run_date,
         "started_at": started.isoformat(),
-        "years": list(study.years),
+        "years": study.years and list(study.years),
         "rows_computed": require_valid_curves(fresh),
         "rows_carried_over": kept.count(),
     }
     table.replace(f"{started:%Y%m%dT%H%M%S%f}", fresh.unionByName(kept), partitions, details)
     log.info("Published %d curve rows (%s run)", details["rows_computed"], mode)
     return table.read()
-
-
-def _limited_to(study: Study, cohorts: DataFrame, since: str | None) -> Study:
-    outcomes = study.outcomes()
-    recent = outcomes.where(F.col("success_dt") >= F.lit(since).cast("date"))
-    return replace(study, cohorts=cohorts.select(*COHORT), stored_outcomes=recent)

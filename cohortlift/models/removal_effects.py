@@ -6,6 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlift.session import materialize
+
+# The chain is solved on the driver, where a matrix of this many campaigns takes 200 MB.
+MAX_CAMPAIGNS = 5000
 RESULT = pa.schema(
     {"mne": pa.string(), "touch_cnt": pa.int64(), "removal_effect": pa.float64(), "credit_share": pa.float64()}
 )
@@ -38,14 +42,18 @@ def journey_steps(successes: DataFrame) -> DataFrame:
     )
 
 
-def removal_effects(successes: DataFrame) -> DataFrame:
+def removal_effects(successes: DataFrame, max_campaigns: int = MAX_CAMPAIGNS) -> DataFrame:
     """Per campaign, the share of conversions along the journeys that would be lost without it.
 
     The step counts form a matrix with a row and a column per campaign, whatever the number of clients. One inverse of
     it gives the expected visits between all campaigns, and from those follows every campaign's effect at once: the
-    chance of ever reaching it times the chance of winning from there, over the chance of winning at all.
+    chance of ever reaching it times the chance of winning from there, over the chance of winning at all. More than
+    ``max_campaigns`` stop the job before anything is collected; none is ever left out.
     """
-    steps = journey_steps(successes).toArrow().to_pandas()
+    counted = materialize(journey_steps(successes))
+    if (campaigns := counted.select("mne").distinct().count()) > max_campaigns:
+        raise ValueError(f"the journeys visit {campaigns} campaigns; raise max_campaigns if the driver has the memory")
+    steps = counted.toArrow().to_pandas()
     totals = steps.groupby("mne")[["visits", "starts", "wins"]].sum()
     effects = _effects(steps, totals) if totals["wins"].any() else np.full(len(totals), np.nan)
     result = pd.DataFrame(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlift.functions.dates import month_label
-from cohortlift.functions.keys import campaign_code, client_key
+from cohortlift.functions.keys import EMAIL, campaign_code, client_key, uses_channel
+from cohortlift.operators.joins import HOT_SAMPLE_ROWS, sampled_key
 from cohortlift.validation import require_columns, require_date
 
 DECISION_FIELDS = (
@@ -61,6 +62,36 @@ def with_derived_columns(decisions: DataFrame) -> DataFrame:
     )
 
 
+def take_census(decisions: DataFrame) -> DataFrame:
+    """Answer all the small questions about the decisions in one pass, with two kinds of row.
+
+    Each deployment, cohort and arm has a row with whether any of it ``is_email`` and its last ``treatmt_end_dt``. The
+    rows that are ``of_sample`` count the clients in a sample, from which the hot ones can be told.
+    """
+    design = ["mne", "tactic_id", "cohort", "tst_grp_cd"]
+    # Decisions come in waves of one start date, so counting those first leaves few rows to label and to group twice.
+    waves = (
+        decisions.withColumn("sampled_key", sampled_key("clnt_no"))
+        .groupBy("tactic_id", "treatmt_strt_dt", "tst_grp_cd", "sampled_key")
+        .agg(
+            F.count("*").alias("count"),
+            F.bool_or(uses_channel(EMAIL)).alias("is_email"),
+            F.max("treatmt_end_dt").alias("treatmt_end_dt"),
+        )
+    )
+    return (
+        with_derived_columns(waves)
+        .groupingSets([design, ["sampled_key"]], *design, "sampled_key")
+        .agg(
+            (F.grouping("sampled_key") == 0).alias("of_sample"),
+            F.sum("count").alias("count"),
+            F.bool_or("is_email").alias("is_email"),
+            F.max("treatmt_end_dt").alias("treatmt_end_dt"),
+        )
+        .where(~F.col("of_sample") | (F.col("count") >= HOT_SAMPLE_ROWS))
+    )
+
+
 def targeting_scores(decisions: DataFrame) -> DataFrame:
     """The highest targeting ``score`` that each client was given in each deployment."""
     require_columns(decisions, ["selt_affinity_mdl_scor"], "targeting scores")

@@ -62,7 +62,8 @@ def running_counts(counts: DataFrame, keys: Sequence[str], sides: Mapping[tuple[
         "last_day": F.least(F.lead(step).over(in_order) - 1, "window_days"),
     }
     # A tally is small but unfolds to many rows. Left to size its own tasks, Spark would do that in very few.
-    spread = counts.dropna(subset=list(keys)).repartition(counts.sparkSession.sparkContext.defaultParallelism, *keys)
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = counts.dropna(subset=list(keys)).repartition(tasks, *keys)
     return (
         with_lower_median(spread, keys, "window_days")
         .withColumns(
@@ -112,35 +113,51 @@ def matured_curves(successes: DataFrame, keys: Sequence[str], run_date: date) ->
     """Kaplan-Meier conversion curves, in which an assignment counts only on the days it has been observed for.
 
     An ordinary curve goes flat where young assignments have not had time to convert. Here each day's successes are
-    set against those still ``at_risk``: unconverted, inside their window, and that old by the run date.
+    set against those still ``at_risk``: unconverted, inside their window, and that old by the run date. Like every
+    curve it runs to its lower median window, so a stray long window does not decide its end. ``std_error`` is
+    Greenwood's, in points. On days that no unconverted assignment has reached yet, it and the ``rate`` are null.
     """
     seen_on = F.when(F.col("first_success_dt") <= run_date, F.col("days_to_first_success"))
     last_day = F.least(seen_on, "window_days", F.datediff(F.lit(run_date), "treatmt_strt_dt"))
-    in_order = Window.partitionBy(*keys).orderBy("last_day")
-    unconverted = F.product(1 - F.col("converted") / F.col("at_risk"))
-    is_last = F.col("day") == F.col("last_day")
-    return (
+    counts = (
         successes.dropna(subset=list(keys))
         .where((F.col("window_days") >= 0) & (F.col("treatmt_strt_dt") <= run_date))
-        .groupBy(*keys, last_day.alias("last_day"))
-        .agg(F.count("*").alias("leaving"), F.count(seen_on).alias("converted"))
-        .withColumn("at_risk", F.sum("leaving").over(Window.partitionBy(*keys).orderBy(F.desc("last_day"))))
+        .groupBy(*keys, "window_days", last_day.alias("last_day"))
+        .agg(F.count("*").alias("members"), F.count(seen_on).alias("converted"))
+    )
+    by_exit = Window.partitionBy(*keys).orderBy("last_day")
+    is_final = F.lead("last_day").over(by_exit).isNull()
+    days = (
+        with_lower_median(counts, keys, "window_days")
+        .groupBy(*keys, "median", "last_day")
+        .agg(F.sum("members").alias("leaving"), F.sum("converted").alias("converted"))
         .withColumns(
             {
-                "first_day": F.lag("last_day", default=-1).over(in_order) + 1,
-                "left_before": unconverted.over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-                "left_after": unconverted.over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+                "at_risk": F.sum("leaving").over(Window.partitionBy(*keys).orderBy(F.desc("last_day"))),
+                "from_day": F.lag("last_day", default=-1).over(by_exit) + 1,
+                "to_day": F.when(is_final, F.col("median")).otherwise(F.least("last_day", "median")),
             }
         )
-        .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+        .where(F.col("from_day") <= F.col("to_day"))
+        .withColumn("day", F.explode(F.sequence("from_day", "to_day")))
         .select(
             *keys,
             "day",
-            "at_risk",
-            F.when(is_last, F.col("converted")).otherwise(0).alias("converted"),
-            (100 - 100 * F.coalesce(F.when(is_last, F.col("left_after")), "left_before", F.lit(1.0))).alias("rate"),
+            F.col("median").alias("window_days"),
+            F.when(F.col("day") <= F.col("last_day"), F.col("at_risk")).otherwise(0).alias("at_risk"),
+            F.when(F.col("day") == F.col("last_day"), F.col("converted")).otherwise(0).alias("converted"),
         )
     )
+    at_risk, converted, so_far = F.col("at_risk"), F.col("converted"), Window.partitionBy(*keys).orderBy("day")
+    hazard = F.try_divide(converted, at_risk)
+    unconverted = F.product(1 - hazard).over(so_far)
+    variance = F.sum(F.coalesce(F.try_divide(hazard, at_risk - converted), F.lit(0.0))).over(so_far)
+    is_known = (at_risk > 0) | (unconverted == 0)
+    return days.select(
+        "*",
+        F.when(is_known, 100 - 100 * unconverted).alias("rate"),
+        F.when(is_known, 100 * unconverted * F.sqrt(variance)).alias("std_error"),
+    )
 
 
 def fixed_period_curves(successes: DataFrame, periods: Sequence[int]) -> DataFrame:

@@ -14,7 +14,7 @@ from cohortlift.functions.rates import percent_or_zero
 from cohortlift.functions.rows import fan_out
 from cohortlift.operators.assignments import CONTACT
 from cohortlift.operators.curves import CURVE, tally
-from cohortlift.operators.joins import broadcast_if_small, lookup
+from cohortlift.operators.joins import lookup
 from cohortlift.validation import require_columns
 
 # The vendor's disposition codes.
@@ -72,12 +72,6 @@ CHANNEL_CURVES = (
 )
 
 
-def email_deployments(decisions: DataFrame) -> DataFrame:
-    """The ``treatment_id`` of every deployment that targets someone by email, ready to filter feedback with."""
-    deployments = decisions.where(uses_channel(EMAIL)).select(F.col("tactic_id").alias("treatment_id")).distinct()
-    return broadcast_if_small(deployments)
-
-
 def pivot_feedback(
     recipients: DataFrame,
     events: DataFrame,
@@ -146,7 +140,7 @@ def engagement_tally(assignments: DataFrame, engagement: DataFrame, curves: Sequ
     )
     in_any_curve = reduce(or_, (curve.population for curve in curves))
     candidates = with_engagement(assignments, engagement, events).where(in_any_curve)
-    return tally(candidates.select("*", each_curve).where("belongs"), CURVE, "event_day")
+    return tally(candidates.select("*", each_curve).where(F.col("belongs")), CURVE, "event_day")
 
 
 def email_tally(

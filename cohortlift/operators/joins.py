@@ -10,21 +10,28 @@ from cohortlift.session import materialize
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
-# A key is hot if it holds this share of the rows, and enough of them to be worth more than one task.
-HOT_SHARE, HOT_ROWS = 0.01, 10_000
+# A key is hot if it holds this share of the rows, and enough of a sample to be worth more than one task.
+HOT_SHARE, HOT_SAMPLE_ROWS = 0.01, 100
 _SAMPLE_SHARE = 0.01
 _HOT_KEYS = "hot_key_hashes"
 
 
-def mark_hot_keys(rows: DataFrame, key: str, judged_by: DataFrame | None = None) -> DataFrame:
+def sampled_key(key: str) -> Column:
+    """The hash of a key on a random hundredth of the rows, and null on the others."""
+    return F.when(F.rand(seed=0) < _SAMPLE_SHARE, _hash([key]))
+
+
+def mark_hot_keys(rows: DataFrame, key: str, sample_counts: DataFrame | None = None) -> DataFrame:
     """Find the hot values of a key column and note their hashes in its metadata, where :func:`lookup` looks.
 
-    A sample of that one column is enough to find them. ``judged_by`` may name a cheaper table with the same keys.
+    A sample of that one column is enough to find them. A caller that passes over the keys anyway can hand in the
+    ``sample_counts``: each value of :func:`sampled_key` with its ``count``.
     """
-    sample = (rows if judged_by is None else judged_by).sample(_SAMPLE_SHARE, seed=0)
-    commonest = F.call_function("approx_top_k", _hash([key]), F.lit(round(1 / HOT_SHARE)))
-    size, found = sample.agg(F.count("*"), commonest).first()
-    hot = [value for value, count in found if count >= max(HOT_SHARE * size, HOT_ROWS * _SAMPLE_SHARE)]
+    if sample_counts is None:
+        sample_counts = rows.select(sampled_key(key).alias("sampled_key")).groupBy("sampled_key").count()
+    commonest = dict(sample_counts.orderBy(F.desc("count")).take(round(1 / HOT_SHARE) + 1))
+    least = max(HOT_SHARE * _SAMPLE_SHARE * commonest.pop(None, 0), HOT_SAMPLE_ROWS)
+    hot = [value for value, count in commonest.items() if count >= least]
     return rows.withMetadata(key, {_HOT_KEYS: hot}) if hot else rows
 
 

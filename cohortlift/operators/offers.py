@@ -1,6 +1,8 @@
 """The daily snapshots of the offers made to clients."""
 
+import re
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,23 +10,35 @@ from pyspark.sql import functions as F
 from cohortlift.functions import strict_json
 from cohortlift.functions.dates import parse_date
 from cohortlift.operators.assignments import CONTACT
-from cohortlift.operators.joins import broadcast_if_small, lookup
+from cohortlift.operators.joins import broadcast_if_small, lookup, mark_hot_keys
+from cohortlift.session import concurrently
 from cohortlift.validation import require_columns
 
 OFFER = ("clnt_id", "offr_id")
 TAG_FIELD = "treatmt_adnl_dtl"
 TAG_ATTRIBUTES = ("type", "performance", "level", "impact", "method")
+_DAILY_FOLDER = re.compile(r"/effectdate=(\d{4}-\d\d-\d\d)/", re.IGNORECASE)
 
 
-def snapshot_dates(snapshots: DataFrame) -> list[date]:
-    """The days that have a snapshot, oldest first. Filtering on them as literals reads only their folders."""
-    days = require_columns(snapshots, ["effectdate"], "offer snapshots").select("effectdate").distinct()
-    return sorted(day for (day,) in days.collect())
+def snapshot_dates(snapshots: DataFrame, newest: int | None = None) -> list[date]:
+    """The days that have a snapshot, or the ``newest`` few, oldest first. Filtering on them reads only their folders.
+
+    The newest daily folders are found by their names, skipping those without rows, so older ones are never opened.
+    """
+    day = F.col("effectdate")
+    days = require_columns(snapshots, ["effectdate"], "offer snapshots").select(day)
+    if newest is None:
+        return sorted(found for (found,) in days.distinct().collect())
+    folders = [_DAILY_FOLDER.search(path) for path in days.inputFiles()]
+    if not folders or not all(folders):
+        return sorted(found for (found,) in days.distinct().orderBy(day.desc()).take(newest))
+    listed = sorted({date.fromisoformat(folder[1]) for folder in folders}, reverse=True)
+    return sorted(islice((found for found in listed if not days.where(day == found).isEmpty()), newest))
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     """The rows of the newest snapshot."""
-    return snapshots.where(F.col("effectdate").isin(snapshot_dates(snapshots)[-1:]))
+    return snapshots.where(F.col("effectdate").isin(snapshot_dates(snapshots, newest=1)))
 
 
 def with_offer_dates(offers: DataFrame) -> DataFrame:
@@ -75,11 +89,15 @@ def experiment_tags(snapshots: DataFrame) -> DataFrame:
     """The distinct experiments that the JSON tags name for each client and deployment, with their attributes.
 
     The tag is an object whose ``Experiments`` lists names, each of which may have an object of attributes beside it.
-    Text that is anything else gives no tags. Many offers share a text, so each distinct one is parsed once.
+    Text that is anything else gives no tags. Many offers share a text, so each distinct one is parsed once, and the
+    offers carry only its digest: they lose their daily repeats first, and a very common digest is salted.
     """
     require_columns(snapshots, ("clnt_id", "tactic_id", TAG_FIELD), "offers")
-    parsed = broadcast_if_small(_parse_tags(snapshots.select(TAG_FIELD).dropna().distinct()))
-    return snapshots.select("clnt_id", "tactic_id", TAG_FIELD).join(parsed, TAG_FIELD).drop(TAG_FIELD).distinct()
+    tagged, digest = snapshots.dropna(subset=[TAG_FIELD]), F.unhex(F.md5(TAG_FIELD))
+    tags = _parse_tags(tagged.select(TAG_FIELD).distinct()).withColumn("digest", digest).drop(TAG_FIELD)
+    uses = tagged.select("clnt_id", "tactic_id", digest.alias("digest"))
+    tags, uses = concurrently(lambda: broadcast_if_small(tags), lambda: mark_hot_keys(uses, "digest"))
+    return lookup(uses.distinct(), tags, ["digest"], "inner").drop("digest").distinct()
 
 
 def with_experiments(assignments: DataFrame, tags: DataFrame) -> DataFrame:
@@ -109,7 +127,7 @@ def _parse_tags(texts: DataFrame) -> DataFrame:
 
 
 def _rows_per_offer(snapshots: DataFrame, days: tuple[date, date] | None) -> DataFrame:
-    compared = sorted(days or snapshot_dates(snapshots)[-2:])
+    compared = sorted(days or snapshot_dates(snapshots, newest=2))
     older, newer = (F.lit(day).cast("date") for day in (compared if len(compared) == 2 else (None, None)))
     day = F.col("effectdate")
     return (

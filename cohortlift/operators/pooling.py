@@ -25,6 +25,24 @@ def slice_curves(curves: DataFrame, **chosen: str | Collection[str] | None) -> D
     return curves
 
 
+def pick_view(
+    views: DataFrame,
+    campaign: str,
+    metric: str = "PRIMARY",
+    cohort: str | None = None,
+    segment: str | None = None,
+    channel: str | None = None,
+) -> DataFrame:
+    """One of the stored lift views. Leaving out the cohort, the segment or the channel picks the view over all."""
+    return views.where(
+        (F.col("mne") == campaign)
+        & (F.col("metric") == metric)
+        & F.col("cohort").eqNullSafe(cohort)
+        & F.col("rpt_grp_cd").eqNullSafe(segment)
+        & F.col("channel").eqNullSafe(channel)
+    )
+
+
 def carry_forward(curves: DataFrame, group: Sequence[str]) -> DataFrame:
     """Repeat each curve's last row up to its group's longest window, which is added as ``horizon``."""
     last_day = F.when(F.col("day") == F.col("window_days"), F.col("horizon")).otherwise(F.col("day"))

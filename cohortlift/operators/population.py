@@ -10,10 +10,13 @@ from cohortlift.functions.rates import percent
 from cohortlift.functions.rows import fan_out
 from cohortlift.operators.assignments import CONTACT
 from cohortlift.operators.design import is_treated
-from cohortlift.operators.joins import lookup
+from cohortlift.operators.joins import lookup, mark_hot_keys
 from cohortlift.sources.schemas import CELL
 from cohortlift.validation import require_columns
 
+# The days of a client in a campaign are held as the bits of one integer per block of the calendar.
+BLOCK_DAYS = 64
+
 
 def population_counts(assignments: DataFrame, weight: str | None = None) -> DataFrame:
     """Assignments per campaign and arm, segment and channel. ``weight`` names a column of counts made earlier."""
@@ -72,7 +75,7 @@ def approx_unique_reach(assignments: DataFrame, relative_error: float = 0.02) ->
 
 def masked_extract(population: DataFrame, fact_sets: Iterable[DataFrame]) -> DataFrame:
     """Each client and deployment of a population with its rows of every fact set, and the client key masked."""
-    extract = population.select(*CONTACT).distinct()
+    extract = mark_hot_keys(population.select(*CONTACT), "clnt_no").distinct()
     for facts in fact_sets:
         extract = lookup(extract, require_columns(facts, CONTACT, "fact set").distinct(), CONTACT)
     return extract.withColumn("clnt_no", masked_key(F.col("clnt_no")))
@@ -82,7 +85,8 @@ def campaign_overlap(decisions: DataFrame) -> DataFrame:
     """For each ordered pair of campaigns, the clients who were in both on the same day.
 
     ``exposed_controls`` were held out of the first while the other treated them. ``decisions`` must carry ``grp_role``.
-    Only a client's spells are compared, and those are bounded by campaigns and calendar whatever the number of rows.
+    Campaigns are compared per client and block of the calendar, where each has one row whatever the number of windows.
+    So a busy client's work is spread over its blocks, and grows only in proportion to the calendar.
     """
     both_ways = fan_out(
         {
@@ -93,10 +97,10 @@ def campaign_overlap(decisions: DataFrame) -> DataFrame:
         }
         for own, other, exposed in (("mne", "other_mne", "exposed"), ("other_mne", "mne", "other_exposed"))
     )
-    # Every spell overlaps itself, so a campaign paired with itself counts all its clients.
+    # A campaign paired with itself counts all its clients.
     itself = F.col("mne") == F.col("other_mne")
     return (
-        _shared_clients(_spells(decisions))
+        _shared_clients(_days_in_campaigns(decisions))
         .select(both_ways)
         .withColumn("clients", F.max(F.when(itself, F.col("shared_clients"))).over(Window.partitionBy("mne")))
         .where(~itself)
@@ -105,17 +109,16 @@ def campaign_overlap(decisions: DataFrame) -> DataFrame:
     )
 
 
-def _shared_clients(spells: DataFrame) -> DataFrame:
-    """Each pair of campaigns once: the clients whose spells meet, and the exposed controls of either campaign."""
-    other = spells.toDF("clnt_no", "other_mne", "other_treated", "other_start", "other_end")
-    together = (F.col("start") <= F.col("other_end")) & (F.col("other_start") <= F.col("end"))
+def _shared_clients(blocks: DataFrame) -> DataFrame:
+    """Each pair of campaigns once: the clients with a day in both, and the exposed controls of either campaign."""
+    other = blocks.toDF("clnt_no", "block", "other_mne", "other_days", "other_treated", "other_held_out")
     exposures = {
-        "exposed": ~F.col("treated") & F.col("other_treated"),
-        "other_exposed": F.col("treated") & ~F.col("other_treated"),
+        "exposed": F.col("held_out").bitwiseAND(F.col("other_treated")) != 0,
+        "other_exposed": F.col("treated").bitwiseAND(F.col("other_held_out")) != 0,
     }
     return (
-        spells.join(other, "clnt_no")
-        .where(together & (F.col("mne") <= F.col("other_mne")))
+        blocks.join(other, ["clnt_no", "block"])
+        .where((F.col("days").bitwiseAND(F.col("other_days")) != 0) & (F.col("mne") <= F.col("other_mne")))
         .groupBy("clnt_no", "mne", "other_mne")
         .agg(*(F.bool_or(exposure).alias(name) for name, exposure in exposures.items()))
         .groupBy("mne", "other_mne")
@@ -123,19 +126,24 @@ def _shared_clients(spells: DataFrame) -> DataFrame:
     )
 
 
-def _spells(decisions: DataFrame) -> DataFrame:
-    """The unbroken periods that a client spent on one side of a campaign: windows that share a day are merged."""
-    side = ("clnt_no", "mne", "treated")
-    in_order = Window.partitionBy(*side).orderBy("start")
-    covered_until = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+def _days_in_campaigns(decisions: DataFrame) -> DataFrame:
+    """Per client, ``block`` and campaign, bit masks of the ``days`` in any window, as ``treated`` and ``held_out``."""
+    # Windows that meet do so on the later start, so an end far in the future need not be followed past the last start.
+    last_start = decisions.agg(F.max("treatmt_strt_dt")).scalar()
+    start, end, offset = F.col("start"), F.col("end"), F.col("block") * BLOCK_DAYS
+    all_days = F.lit(-1).cast("long")
+    from_start = F.call_function("shiftleft", all_days, F.greatest(start - offset, F.lit(0)))
+    up_to_end = F.call_function("shiftrightunsigned", all_days, F.greatest(offset + BLOCK_DAYS - 1 - end, F.lit(0)))
+    days = from_start.bitwiseAND(up_to_end)
     return (
         decisions.where(F.col("clnt_no").isNotNull() & (F.col("window_days") >= 0))
-        .groupBy("clnt_no", "mne", is_treated().alias("treated"), F.col("treatmt_strt_dt").alias("start"))
-        .agg(F.max("treatmt_end_dt").alias("end"))
-        .repartition("clnt_no")
-        .withColumn("after_gap", F.col("start") > covered_until)
-        .withColumn("spell", F.count_if("after_gap").over(in_order))
-        .groupBy(*side, "spell")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .drop("spell")
+        .withColumn("start", F.unix_date("treatmt_strt_dt"))
+        .withColumn("end", F.unix_date(F.least("treatmt_end_dt", last_start)))
+        .withColumn("block", F.explode(F.sequence(*(F.floor(day / BLOCK_DAYS).cast("int") for day in (start, end)))))
+        .groupBy("clnt_no", "block", "mne")
+        .agg(
+            F.bit_or(days).alias("days"),
+            F.bit_or(F.when(is_treated(), days)).alias("treated"),
+            F.bit_or(F.when(~is_treated(), days)).alias("held_out"),
+        )
     )

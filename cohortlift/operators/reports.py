@@ -130,20 +130,24 @@ def run_summary(curves: DataFrame, breakdown: DataFrame) -> DataFrame:
 
 
 def compare_curves(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that were ``ADDED``, ``REMOVED`` or ``CHANGED`` between two curve tables, with both sides' values."""
+    """The rows that were ``ADDED``, ``REMOVED`` or ``CHANGED`` between two curve tables, with both sides' values.
+
+    A null in a key equals a null, so a table compared with itself gives no rows.
+    """
     key = (*CURVE, "day")
     values = [column for column in CURVES if column not in key]
 
     def side(curves: DataFrame, name: str) -> DataFrame:
-        return require_columns(curves, CURVES, f"{name} curves").select(*key, F.struct(*values).alias(name))
+        require_columns(curves, CURVES, f"{name} curves")
+        return curves.select(F.struct(*key).alias("key"), F.struct(*values).alias(name))
 
     difference = F.when(F.col("old").isNull(), "ADDED").when(F.col("new").isNull(), "REMOVED").otherwise("CHANGED")
     return (
         side(old, "old")
-        .join(side(new, "new"), list(key), "full")
+        .join(side(new, "new"), "key", "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select(
-            *key,
+            "key.*",
             difference.alias("difference"),
             *(F.col(f"{name}.{value}").alias(f"{name}_{value}") for value in values for name in ("old", "new")),
         )

@@ -5,14 +5,14 @@ All inputs are assignments that carry ``grp_role``.
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlift.functions.rates import DEFAULT_CONFIDENCE, critical_value, percent
 from cohortlift.functions.rows import fan_out
 from cohortlift.operators.assignments import CONTACT
 from cohortlift.operators.design import is_treated
-from cohortlift.operators.lift import count_sides
+from cohortlift.operators.lift import count_sides, lift_by
 
 
 def holdout_contamination(assignments: DataFrame, engagement: DataFrame, rewards: DataFrame) -> DataFrame:
@@ -77,6 +77,27 @@ def before_treatment(assignments: DataFrame, days: int) -> DataFrame:
     return assignments.withColumnRenamed("treatmt_strt_dt", "started").withColumns(window).drop("started")
 
 
+def placebo_lift(successes: DataFrame, confidence: float = DEFAULT_CONFIDENCE) -> DataFrame:
+    """Per campaign, the lift in windows that lie before treatment, with the interval of Newcombe (1998).
+
+    That interval combines the Wilson intervals of the two sides. Unlike the normal one it does not shrink to nothing
+    for a side with very few clients or no successes, which would raise a false alarm.
+    """
+    z_squared = critical_value(confidence) ** 2
+
+    def wilson_reach(side: str) -> tuple[Column, Column]:
+        clients, share = F.nullif(F.col(f"{side}_clients"), F.lit(0)), F.col(f"{side}_rate") / 100
+        pull = z_squared * (0.5 - share) / (clients + z_squared)
+        radius = F.sqrt(z_squared * (clients * share * (1 - share) + z_squared / 4)) / (clients + z_squared)
+        return radius - pull, radius + pull
+
+    (test_below, test_above), (ctrl_below, ctrl_above) = wilson_reach("test"), wilson_reach("ctrl")
+    lower = F.col("abs_lift") - 100 * F.hypot(test_below, ctrl_above)
+    upper = F.col("abs_lift") + 100 * F.hypot(test_above, ctrl_below)
+    interval = {"ci_lower": lower, "ci_upper": upper, "significant": (lower > 0) | (upper < 0)}
+    return lift_by(successes, ["mne"]).withColumns(interval)
+
+
 def detectable_lift(successes: DataFrame, power: float = 0.8, confidence: float = DEFAULT_CONFIDENCE) -> DataFrame:
     """Per campaign and cohort, the smallest true lift in points that would be found significant with a given chance.
 

@@ -12,7 +12,7 @@ from cohortlift.study import Study
 
 def campaign_metrics(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The primary and secondary metric of each measured campaign, and where its outcomes come from."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return campaigns.campaign_metrics(study.measured, study.metrics)
 
 

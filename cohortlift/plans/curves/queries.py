@@ -4,19 +4,23 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlift.functions.keys import channel_name
+from cohortlift.jobs.refresh import ACTIVE, CLOSED
 from cohortlift.operators import curves, engagement, segments
 from cohortlift.operators.attribution import first_success
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY
 from cohortlift.operators.design import is_treated
 from cohortlift.operators.metrics import Metric, all_outcomes
 from cohortlift.session import cached, materialize
-from cohortlift.sources.schemas import CELL
+from cohortlift.sources.schemas import CELL, CURVES
 from cohortlift.study import DEFAULT_RUN_DATE, Study
 
+# The days over which campaigns are measured. Any other is measured to the end of each treatment.
+CAMPAIGN_PERIODS = {"KNC": 30, "KAC": 30, "KSP": 30, "KWL": 30, "KHS": 90, "KWN": 90}
+
 LARGE_PURCHASE = {
     "name": "large_purchase",
     "description": "The client made a purchase, or took cash back, of more than 100.",
@@ -35,41 +39,41 @@ LARGE_PURCHASE = {
 
 def conversion_curve_primary(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The cumulative percentage of assignments converted by each day, per campaign, cohort, arm and segment."""
-    return Study.open(spark, data_dir, **scope).conversion_curves(PRIMARY)
+    return Study.for_report(spark, data_dir, **scope).conversion_curves(PRIMARY)
 
 
 def conversion_curve_secondary(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Conversion curves for the secondary metric of the campaigns that have one."""
-    return Study.open(spark, data_dir, **scope).conversion_curves(SECONDARY)
+    return Study.for_report(spark, data_dir, **scope).conversion_curves(SECONDARY)
 
 
 def cell_totals(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The exact size and lower median window of every cell of the measured campaigns."""
-    return curves.cell_totals(Study.open(spark, data_dir, **scope).population)
+    return curves.cell_totals(Study.for_report(spark, data_dir, **scope).population)
 
 
 def daily_successes(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Per cell, goal and day since the start, how many assignments had their first success."""
-    return curves.daily_successes(Study.open(spark, data_dir, **scope).successes(PRIMARY, SECONDARY))
+    return curves.daily_successes(Study.for_report(spark, data_dir, **scope).successes(PRIMARY, SECONDARY))
 
 
 def matured_conversion_curves(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, **scope: Any
 ) -> DataFrame:
     """Primary curves per campaign, cohort and arm that allow for open windows, so young cohorts compare with old."""
-    successes = Study.open(spark, data_dir, **scope).successes(PRIMARY)
+    successes = Study.for_report(spark, data_dir, **scope).successes(PRIMARY)
     return curves.matured_curves(successes, ("mne", "cohort", "tst_grp_cd"), run_date)
 
 
 def channel_breakdown(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Assignments, primary successes and their rate per cell and channel."""
-    successes = Study.open(spark, data_dir, **scope).successes(PRIMARY)
+    successes = Study.for_report(spark, data_dir, **scope).successes(PRIMARY)
     return curves.channel_breakdown(curves.tally(successes, (*CELL, "tactic_cell_cd")))
 
 
 def email_sent_curve(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The cumulative percentage of email assignments whose message had been sent by each day."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     with cached(study.email_engagement) as feedback:
         counts = materialize(engagement.email_tally(study.population, feedback, [engagement.EMAIL_SENT_CURVE]))
     return curves.curves_from_tally(counts)
@@ -79,7 +83,7 @@ def email_response_curves(
     spark: SparkSession, data_dir: str, pick: engagement.Pick = "last", **scope: Any
 ) -> DataFrame:
     """Open, click and unsubscribe curves among those who were sent the email, by each one's last or first event."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     feedback = study.feedback(engagement.EMAIL_EVENTS, study.email_deployments, pick)
     counts = engagement.engagement_tally(study.population, feedback, engagement.EMAIL_RESPONSE_CURVES)
     return curves.curves_from_tally(counts)
@@ -93,25 +97,25 @@ def channel_engagement_curves(
     **scope: Any,
 ) -> DataFrame:
     """Curves of hard bounces and of mobile and online banner events, or of any other ``wanted`` vendor ``codes``."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return curves.curves_from_tally(engagement.engagement_tally(study.population, study.feedback(codes), wanted))
 
 
 def curves_by_channel(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Primary conversion curves of the treated arms per campaign, cohort and channel."""
-    treated = Study.open(spark, data_dir, **scope).sided_successes(PRIMARY).where(is_treated())
+    treated = Study.for_report(spark, data_dir, **scope).sided_successes(PRIMARY).where(is_treated())
     return curves.conversion_curves(treated.withColumn("channel", channel_name()), ("mne", "cohort", "channel"))
 
 
 def curves_by_deployment(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Primary conversion curves per wave and arm, for campaigns whose monthly cohorts mix several waves."""
-    successes = Study.open(spark, data_dir, **scope).successes(PRIMARY)
+    successes = Study.for_report(spark, data_dir, **scope).successes(PRIMARY)
     return curves.conversion_curves(successes, ("mne", "tactic_id", "tst_grp_cd"))
 
 
 def curves_for_every_metric(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The curves of every measured campaign on every metric, so that a dashboard can switch to any of them."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     successes = first_success(study.targets_of_all_metrics(), study.outcomes())
     return curves.conversion_curves(successes, (*CELL, "metric_name"))
 
@@ -123,7 +127,7 @@ def curves_by_segment(
     **scope: Any,
 ) -> DataFrame:
     """Primary conversion curves split by the clients' region, tenure and profitability, or by other ``attributes``."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return segments.segment_curves(study.successes(PRIMARY), study.sources["client_profiles"], attributes)
 
 
@@ -131,13 +135,13 @@ def curves_fixed_window(
     spark: SparkSession, data_dir: str, periods: Sequence[int] = (30, 60, 90), **scope: Any
 ) -> DataFrame:
     """Primary conversion curves over fixed numbers of days instead of each treatment's own window."""
-    successes = Study.open(spark, data_dir, **scope).successes(PRIMARY, open_ended=True)
+    successes = Study.for_report(spark, data_dir, **scope).successes(PRIMARY, open_ended=True)
     return curves.fixed_period_curves(successes, periods)
 
 
 def curves_delivered_only(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Primary conversion curves among the clients whose email was sent and did not bounce."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     reached = engagement.delivered(study.targets(PRIMARY), study.feedback(engagement.DELIVERY_EVENTS))
     return curves.conversion_curves(first_success(reached, study.outcomes()), CELL)
 
@@ -146,6 +150,30 @@ def custom_metric_curve(
     spark: SparkSession, data_dir: str, definition: Mapping[str, Any] = LARGE_PURCHASE, **scope: Any
 ) -> DataFrame:
     """The curves of every measured campaign for a metric that is given as plain data."""
-    study, metric = Study.open(spark, data_dir, **scope), Metric.from_dict(definition)
+    study, metric = Study.for_report(spark, data_dir, **scope), Metric.from_dict(definition)
     targets = study.population.withColumns({"metric": F.lit(metric.name), "metric_name": F.lit(metric.name)})
     return curves.conversion_curves(first_success(targets, all_outcomes([metric], study.sources, countable=False)))
+
+
+def campaign_period_curves(
+    spark: SparkSession,
+    data_dir: str,
+    periods: Mapping[str, int] = CAMPAIGN_PERIODS,
+    run_date: date = DEFAULT_RUN_DATE,
+    **scope: Any,
+) -> DataFrame:
+    """Conversion curves over each campaign's own measurement period, and whether each cohort has finished it."""
+    study = Study.for_report(spark, data_dir, **scope)
+    by_campaign = F.create_map(*(F.lit(part) for entry in periods.items() for part in entry)).cast("map<string, int>")
+    period = F.try_element_at(by_campaign, F.col("mne"))
+    end = F.when(period.isNull(), F.col("treatmt_end_dt")).otherwise(F.date_add("treatmt_strt_dt", period))
+    window = {"treatmt_end_dt": end, "window_days": F.coalesce(period, "window_days")}
+    last_end = F.max("last_end").over(Window.partitionBy("mne", "cohort"))
+    counts = (
+        first_success(study.targets(PRIMARY, SECONDARY).withColumns(window), study.outcomes())
+        .groupBy(*curves.CURVE, "window_days", F.col("days_to_first_success").alias("event_day"))
+        .agg(F.count("*").alias("members"), F.max("treatmt_end_dt").alias("last_end"))
+        .withColumn("cohort_status", F.when(last_end < run_date, CLOSED).otherwise(ACTIVE))
+    )
+    drawn = curves.curves_from_tally(counts, (*curves.CURVE, "cohort_status"))
+    return drawn.select(*CURVES, period.alias("period_days"), "cohort_status")

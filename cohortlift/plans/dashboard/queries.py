@@ -3,14 +3,19 @@
 from collections.abc import Collection, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from cohortlift.functions.keys import channel_name
+from cohortlift.functions.rates import lift_statistics
 from cohortlift.jobs.analysis import analyze
 from cohortlift.jobs.export import load_curves
 from cohortlift.operators import design, pooling
-from cohortlift.operators.campaigns import PRIMARY
+from cohortlift.operators.campaigns import PRIMARY, SECONDARY
+from cohortlift.operators.curves import CURVE, DEFAULT_WINDOW_DAYS, running_counts, tally, with_lower_median
 from cohortlift.session import output_folder
 from cohortlift.sources.csv import write_csv
+from cohortlift.sources.tables import save_table
 from cohortlift.study import Study
 
 
@@ -18,7 +23,7 @@ def pool_by_test_group(
     spark: SparkSession, data_dir: str, segments: Collection[str] | None = None, keep_ended: bool = False, **scope: Any
 ) -> DataFrame:
     """One curve per arm, pooled over some or all segments."""
-    curves = pooling.slice_curves(analyze(Study.open(spark, data_dir, **scope)).curves, rpt_grp_cd=segments)
+    curves = pooling.slice_curves(analyze(Study.for_report(spark, data_dir, **scope)).curves, rpt_grp_cd=segments)
     return pooling.pool_curves(curves, ["tst_grp_cd"], keep_ended)
 
 
@@ -26,23 +31,23 @@ def pool_by_report_group(
     spark: SparkSession, data_dir: str, arms: Collection[str] | None = None, keep_ended: bool = False, **scope: Any
 ) -> DataFrame:
     """One curve per segment, pooled over some or all arms."""
-    curves = pooling.slice_curves(analyze(Study.open(spark, data_dir, **scope)).curves, tst_grp_cd=arms)
+    curves = pooling.slice_curves(analyze(Study.for_report(spark, data_dir, **scope)).curves, tst_grp_cd=arms)
     return pooling.pool_curves(curves, ["rpt_grp_cd"], keep_ended)
 
 
 def recent_cohort_curves(spark: SparkSession, data_dir: str, count: int | None = 3, **scope: Any) -> DataFrame:
     """The curves of each campaign's ``count`` newest cohorts, or of all for ``None``, ranked by age."""
-    return pooling.recent_cohorts(analyze(Study.open(spark, data_dir, **scope)).curves, count)
+    return pooling.recent_cohorts(analyze(Study.for_report(spark, data_dir, **scope)).curves, count)
 
 
 def dimension_values(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Each campaign's cohorts, metrics, arms and segments that have curves, in order."""
-    return pooling.dimension_values(analyze(Study.open(spark, data_dir, **scope).without_outcomes()).curves)
+    return pooling.dimension_values(analyze(Study.for_report(spark, data_dir, **scope).without_outcomes()).curves)
 
 
 def label_groups(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The primary curves with the campaign's name, the labels of arm and segment, and the arm's role."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return design.label_groups(study.sided_curves(PRIMARY), study.measured, study.labels)
 
 
@@ -58,5 +63,41 @@ def dashboard_from_csv(
     ``chosen`` limits the curves by column, as in ``{"mne": "KWL", "cohort": "2025-07", "tst_grp_cd": ["TG1", "TG7"]}``.
     """
     path = f"{output_folder(spark, output_dir)}/dashboard_curves"
-    write_csv(analyze(Study.open(spark, data_dir, **scope)).curves, path)
+    write_csv(analyze(Study.for_report(spark, data_dir, **scope)).curves, path)
     return pooling.final_day_views(pooling.slice_curves(load_curves(spark, path), **(chosen or {})))
+
+
+def dashboard_lift_views(spark: SparkSession, data_dir: str, output_dir: str | None = None, **scope: Any) -> DataFrame:
+    """Save test and control curves with their lift for every choice of cohort, segment and channel; null means all.
+
+    Controls get no message and so have no channel. A view of one channel is therefore set against all its controls,
+    and marked as not ``is_causal``. :func:`cohortlift.operators.pooling.pick_view` reads one view back.
+    """
+    successes = Study.for_report(spark, data_dir, **scope).sided_successes(PRIMARY, SECONDARY).dropna(subset=list(CURVE))
+    counts = tally(successes.withColumn("sent_by", F.when(design.is_treated(), channel_name())), (*CURVE, "sent_by"))
+    is_test, everything = F.col("sent_by").isNotNull(), F.lit(None).cast("string")
+
+    # An assignment keeps the length of its own cell's curve in every view, so pooled views add up from the cells.
+    pool = ["mne", "metric", "cohort", "rpt_grp_cd"]
+    pooled = (
+        with_lower_median(counts, CURVE, "window_days")
+        .withColumn("curve_days", F.coalesce("median", F.lit(DEFAULT_WINDOW_DAYS)))
+        .where(F.col("curve_days") >= 0)
+        .withColumn("event_day", F.when(F.col("event_day") <= F.col("curve_days"), F.col("event_day")))
+        .withColumn("cohort", F.explode(F.array("cohort", everything)))
+        .withColumn("rpt_grp_cd", F.explode(F.array("rpt_grp_cd", everything)))
+        .groupBy(*pool, "sent_by", "event_day")
+        .agg(F.sum("members").alias("members"), F.max("curve_days").alias("curve_days"))
+    )
+    channels = F.when(is_test, F.array("sent_by")).otherwise(F.collect_set("sent_by").over(Window.partitionBy(*pool)))
+    per_view = (
+        pooled.withColumn("channels", F.array_append(channels, everything))
+        .withColumn("channel", F.explode("channels"))
+        .withColumn("view", F.struct(*pool, "channel"))
+        .withColumn("window_days", F.max("curve_days").over(Window.partitionBy(*pool, "channel")))
+    )
+    sides = {("test_clients", "test_successes"): is_test, ("ctrl_clients", "ctrl_successes"): ~is_test}
+    views = running_counts(per_view, ["view"], sides).select(
+        "view.*", "day", "window_days", F.col("view.channel").isNull().alias("is_causal"), *lift_statistics()
+    )
+    return save_table(views, f"{output_folder(spark, output_dir)}/lift_views")

@@ -18,19 +18,19 @@ from cohortlift.study import Study
 
 def email_engagement(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Whether and when each client was last sent, opened, clicked and unsubscribed, per email deployment."""
-    return Study.open(spark, data_dir, **scope).email_engagement
+    return Study.for_report(spark, data_dir, **scope).email_engagement
 
 
 def enrich_engagement(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The client-level fact table: each assignment with its primary success and its email engagement."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     successes = study.counted_successes(PRIMARY).select(*ASSIGNMENT_COLUMNS, *SUCCESS_COLUMNS, "success_count")
     return with_engagement(successes, study.email_engagement)
 
 
 def engagement_summary(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The delivery funnel per campaign: targeted, mailed, opened, clicked and rewarded."""
-    return delivery_funnel(Study.open(spark, data_dir, **scope))
+    return delivery_funnel(Study.for_report(spark, data_dir, **scope))
 
 
 def email_success_extract(
@@ -54,5 +54,5 @@ def fulfillment_extract(
     ``pattern`` is a regular expression for what precedes the campaign code in a deployment id; by default it is one
     of the study's years followed by anything.
     """
-    rewards = Study.open(spark, data_dir, **scope).rewards(pattern)
+    rewards = Study.for_report(spark, data_dir, **scope).rewards(pattern)
     return save_table(rewards, f"{output_folder(spark, output_dir)}/fulfillment_success")

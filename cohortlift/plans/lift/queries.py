@@ -28,42 +28,42 @@ def lift_report(
     **scope: Any,
 ) -> DataFrame:
     """Write the report of one arm against all others, and return its daily lift per campaign and cohort."""
-    study = Study.open(spark, data_dir, campaigns=campaigns, **scope)
+    study = Study.for_report(spark, data_dir, campaigns=campaigns, **scope)
     return run_lift_report(study, output_folder(spark, output_dir), test_arm, confidence)
 
 
 def lift_curve(spark: SparkSession, data_dir: str, confidence: float = DEFAULT_CONFIDENCE, **scope: Any) -> DataFrame:
     """Daily lift of all treatment arms together over control, per campaign, cohort and metric."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return lift.lift_curve(study.sided_curves(PRIMARY, SECONDARY), confidence)
 
 
 def lift_summary(spark: SparkSession, data_dir: str, confidence: float = DEFAULT_CONFIDENCE, **scope: Any) -> DataFrame:
     """Final lift, interval and significance per campaign, cohort and metric."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return lift.final_lift(study.sided_curves(PRIMARY, SECONDARY), confidence)
 
 
 def lift_by_arm(spark: SparkSession, data_dir: str, confidence: float = DEFAULT_CONFIDENCE, **scope: Any) -> DataFrame:
     """Daily primary lift of each treatment arm over the control of the same segment."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return lift.lift_by_arm(study.sided_curves(PRIMARY), confidence).drop("metric")
 
 
 def pairwise_contrast(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The difference in primary rate between the arms of a segment, and between the segments of an arm."""
-    return lift.pairwise_contrast(Study.open(spark, data_dir, **scope).conversion_curves(PRIMARY)).drop("metric")
+    return lift.pairwise_contrast(Study.for_report(spark, data_dir, **scope).conversion_curves(PRIMARY)).drop("metric")
 
 
 def lift_by_score_tier(spark: SparkSession, data_dir: str, tiers: int = 10, **scope: Any) -> DataFrame:
     """Primary lift per decile of the targeting score, which shows whether the model finds the right clients."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return lift.lift_by_score_tier(study.sided_successes(PRIMARY), targeting_scores(study.decisions), tiers)
 
 
 def experiment_tag_lift(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Primary lift per campaign among the clients whose offers are tagged with each experiment."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     tags = offers.experiment_tags(study.sources["offer_snapshots"])
     tagged = offers.with_experiments(study.sided_successes(PRIMARY), tags)
     return lift.lift_by(tagged, ("mne", "experiment"))
@@ -71,14 +71,14 @@ def experiment_tag_lift(spark: SparkSession, data_dir: str, **scope: Any) -> Dat
 
 def cross_campaign_metrics(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Every campaign's lift on every metric, its goal or not, which shows side effects."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     targets = study.with_roles(study.targets_of_all_metrics())
     return lift.lift_by(first_success(targets, study.outcomes()), ("mne", "metric_name", "is_primary"))
 
 
 def spend_lift(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Card transactions and spend during the treatment window, per campaign, for treatment and for control."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     usage = F.lit(CARD_USAGE.name)
     transactions = metric_outcomes(CARD_USAGE, study.sources, keep=["amt1"]).withColumn("metric_name", usage)
     targets = study.with_roles(study.population).withColumn("metric_name", usage)
@@ -87,18 +87,18 @@ def spend_lift(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
 
 def incremental_conversions(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The conversions that each campaign caused, and what its rewards cost for each of them."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return lift.incremental_conversions(study.sided_successes(PRIMARY), study.rewards())
 
 
 def pre_period_lift(spark: SparkSession, data_dir: str, days: int = 30, **scope: Any) -> DataFrame:
     """A placebo test: primary lift in the days before treatment began. If it is significant, the sides differed."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     earlier = validity.before_treatment(study.with_roles(study.targets(PRIMARY)), days)
-    return lift.lift_by(first_success(earlier, study.outcomes()), ["mne"])
+    return validity.placebo_lift(first_success(earlier, study.outcomes()))
 
 
 def minimum_detectable_lift(spark: SparkSession, data_dir: str, power: float = 0.8, **scope: Any) -> DataFrame:
     """The smallest primary lift that each campaign's cohort was large enough to show."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return validity.detectable_lift(study.sided_successes(PRIMARY), power)

@@ -26,19 +26,19 @@ def bootstrap_lift_interval(
     spark: SparkSession, data_dir: str, resamples: int = 2000, seed: int = 0, **scope: Any
 ) -> DataFrame:
     """Each campaign's primary lift with a 95% interval that allows for clients who were targeted repeatedly."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return bootstrap_lift(study.sided_successes(PRIMARY), resamples, seed=seed)
 
 
 def curve_plateau_fit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, **scope: Any) -> DataFrame:
     """The plateau and speed of each campaign's primary curve, for treatment and for control."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return fit_plateaus(study.sided_successes(PRIMARY), run_date)
 
 
 def journey_removal_effects(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """How much of the conversion along clients' journeys through treatments would be lost without each campaign."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return removal_effects(study.sided_successes(PRIMARY).where(is_treated()))
 
 
@@ -46,7 +46,7 @@ def open_cohort_forecast(
     spark: SparkSession, data_dir: str, cut_off: date = date(2025, 12, 5), **scope: Any
 ) -> DataFrame:
     """Where the cohorts that were unfinished at a cut-off would end, beside where they did."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return forecast_open_cohorts(study.sided_successes(PRIMARY), cut_off)
 
 
@@ -62,7 +62,7 @@ def conversion_propensity(
 
     Its log loss and AUC, beside those of two baselines, go to ``reports/propensity_quality``.
     """
-    study, folder = Study.open(spark, data_dir, **scope), output_folder(spark, output_dir)
+    study, folder = Study.for_report(spark, data_dir, **scope), output_folder(spark, output_dir)
     cases = _cases(study, study.successes(PRIMARY), run_date)
     scored = response.score_propensity(cases, scored_from).select(*CONTACT, "mne", "converted", "probability", "score")
     scored = save_table(scored, f"{folder}/propensity")
@@ -83,7 +83,7 @@ def uplift_scores(
 
     The lift observed in the upper and the lower half of the scores goes to ``reports/uplift_quality``.
     """
-    study, folder = Study.open(spark, data_dir, **scope), output_folder(spark, output_dir)
+    study, folder = Study.for_report(spark, data_dir, **scope), output_folder(spark, output_dir)
     cases = _cases(study, study.with_roles(study.successes(PRIMARY), "left"), run_date)
     role = F.when(F.col("treated"), TREATMENT).otherwise(CONTROL).alias("grp_role")
     scored = response.score_uplift(cases, scored_from)

@@ -43,7 +43,7 @@ def snapshot_key_changes(spark: SparkSession, data_dir: str, days: tuple[date, d
 
 def join_offer_details(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Each assignment with the channel, delivery method and status of its offer in the newest snapshot."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     newest = offers.latest_snapshot(study.sources["offer_snapshots"])
     return offers.with_offer_details(study.joinable.select(*CONTACT, *CELL), newest)
 
@@ -56,7 +56,7 @@ def experiment_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The offer history after one merge that catches up on the earlier snapshots and one for the newest."""
     snapshots, history = _snapshots(spark, data_dir), OfferHistory(spark, output_folder(spark, output_dir))
-    for day in offers.snapshot_dates(snapshots)[-2:]:
+    for day in offers.snapshot_dates(snapshots, newest=2):
         history.merge(snapshots, through=day)
     return history.read()
 

@@ -21,17 +21,17 @@ from cohortlift.study import Study
 
 def metric_card_acquisition(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Client and issue date of every capture of an active or approved debit card."""
-    return metric_outcomes(metric_library.CARD_ACQUISITION, Study.open(spark, data_dir, **scope).sources)
+    return metric_outcomes(metric_library.CARD_ACQUISITION, Study.for_report(spark, data_dir, **scope).sources)
 
 
 def metric_card_activation(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Client and activation date, null until it happens, of every capture of an active or approved debit card."""
-    return metric_outcomes(metric_library.CARD_ACTIVATION, Study.open(spark, data_dir, **scope).sources)
+    return metric_outcomes(metric_library.CARD_ACTIVATION, Study.for_report(spark, data_dir, **scope).sources)
 
 
 def metric_card_usage(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Client, date and amount of every purchase, refund and cash back with the debit card."""
-    return metric_outcomes(metric_library.CARD_USAGE, Study.open(spark, data_dir, **scope).sources, keep=["amt1"])
+    return metric_outcomes(metric_library.CARD_USAGE, Study.for_report(spark, data_dir, **scope).sources, keep=["amt1"])
 
 
 def metric_wallet_provisioning(
@@ -60,34 +60,35 @@ def warehouse_query_load(
 
 def first_success(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """For each assignment and goal: whether, when and how often the client succeeded inside the window."""
-    counted = Study.open(spark, data_dir, **scope).counted_successes(PRIMARY, SECONDARY)
+    counted = Study.for_report(spark, data_dir, **scope).counted_successes(PRIMARY, SECONDARY)
     return counted.select(*ASSIGNMENT_COLUMNS, "metric", *attribution.SUCCESS_COLUMNS, "success_count")
 
 
 def join_outcomes_in_window(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Each assignment with every day of its window on which the client had a primary outcome, or with nulls."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     matches = attribution.outcomes_in_window(study.targets(PRIMARY), study.outcomes())
     return matches.select(*ASSIGNMENT_COLUMNS, "success_dt", "days_to_success")
 
 
 def scope_outcomes(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Each metric's daily outcome counts, for only the clients of the campaigns that it measures."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     targets = study.decisions.join(study.goals(PRIMARY, SECONDARY), "mne")
     return attribution.scope_outcomes(study.outcomes(countable=True), targets)
 
 
 def last_touch_attribution(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Each campaign's outcomes when one that several treatments could claim counts only once."""
-    study = Study.open(spark, data_dir, **scope)
-    treatments = study.with_roles(study.decisions).where(is_treated()).join(study.goals(PRIMARY), "mne")
+    study = Study.for_report(spark, data_dir, **scope)
+    decisions = study.with_roles(study.with_hot_clients(study.decisions))
+    treatments = decisions.where(is_treated()).join(study.goals(PRIMARY), "mne")
     return attribution.last_touch_credit(treatments, study.outcomes())
 
 
 def product_lifecycle_funnel(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """By month of issue, how many clients go on to activate the card, use it and add it to a wallet."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return journeys.lifecycle_funnel(study.outcomes(), study.metric_names)
 
 
@@ -95,7 +96,7 @@ def curated_outcomes_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **scope: Any
 ) -> DataFrame:
     """Store every client's days with an outcome, a folder per metric, and read them back."""
-    return curated.build_curated_outcomes(Study.open(spark, data_dir, **scope), output_folder(spark, output_dir))
+    return curated.build_curated_outcomes(Study.for_report(spark, data_dir, **scope), output_folder(spark, output_dir))
 
 
 def curated_outcomes_merge(
@@ -109,8 +110,8 @@ def curated_outcomes_merge(
 
     The last merge is started twice, as a scheduler does that did not see it finish.
     """
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     table = curated.merged_outcomes(spark, output_folder(spark, output_dir))
-    for through in [*run_ends, date.max, date.max]:
+    for through in [*run_ends, None, None]:
         curated.merge_outcomes(study, table, through)
     return table.read().drop("success_month")

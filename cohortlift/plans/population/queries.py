@@ -15,37 +15,37 @@ from cohortlift.study import Study
 
 def prepare_assignments(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The distinct assignments, with clean keys and codes and their campaign, window length and cohort."""
-    return Study.open(spark, data_dir, **scope).assignments
+    return Study.for_report(spark, data_dir, **scope).assignments
 
 
 def arm_roles(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Which arms are control and which treatment: as the campaign labels them, or else its last arm is control."""
-    return Study.open(spark, data_dir, **scope).roles
+    return Study.for_report(spark, data_dir, **scope).roles
 
 
 def population_counts(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Each campaign's assignments per arm, per segment and per channel."""
-    return population.population_counts(Study.open(spark, data_dir, **scope).assignments)
+    return population.population_counts(Study.for_report(spark, data_dir, **scope).assignments)
 
 
 def deployment_inventory(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Every deployment with its size and dates, and whether it needs email feedback."""
-    return population.deployment_inventory(Study.open(spark, data_dir, **scope).assignments)
+    return population.deployment_inventory(Study.for_report(spark, data_dir, **scope).assignments)
 
 
 def approx_cell_windows(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The size and median window of every cell, measured or not. An estimate would do, but exact is cheaper."""
-    return cell_totals(Study.open(spark, data_dir, **scope).assignments)
+    return cell_totals(Study.for_report(spark, data_dir, **scope).assignments)
 
 
 def approx_unique_reach(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The estimated number of different clients per campaign and cohort, and rolled up over either or both."""
-    return population.approx_unique_reach(Study.open(spark, data_dir, **scope).assignments)
+    return population.approx_unique_reach(Study.for_report(spark, data_dir, **scope).assignments)
 
 
 def campaign_overlap(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The clients that two campaigns had at the same time, and the controls of one whom the other treated."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return population.campaign_overlap(study.with_roles(study.decisions))
 
 
@@ -60,7 +60,7 @@ def population_facts_extract(
 
     ``more_facts`` are further fact sets keyed by ``clnt_no`` and ``tactic_id``.
     """
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     recent = study.decisions.join(study.measured, "mne", "left_semi").where(F.col("treatmt_strt_dt") > started_after)
     fields = {"metric1": "treatmt_strt_dt", "metric2": "addnl_decisn_data1"}
     facts = [recent.select(*CONTACT, F.col(field).alias(name)) for name, field in fields.items()]

@@ -16,32 +16,32 @@ from cohortlift.study import Study
 
 def check_assignments(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """For each measured campaign, how many assignments break each population rule."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return quality.check_assignments(study.assignments, study.measured)
 
 
 def check_campaigns(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Whether each campaign that is meant to be measured has a name, a known success type and known metrics."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return quality.check_campaigns(study.catalog, study.metric_names, SUCCESS_TYPES)
 
 
 def check_outcomes(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The size, gaps and date range of each metric's outcomes."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return quality.check_outcomes(study.outcomes(countable=True), study.metric_names)
 
 
 def check_engagement(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """How much email engagement is inconsistent, and how much feedback cannot reach a curve."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     recipients, events = study.sources["feedback_master"], study.sources["feedback_events"]
     return quality.check_engagement(study.email_engagement, recipients, events)
 
 
 def client_key_audit(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """How well each source's client keys, of all years, agree with those of the experiments."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return quality.client_key_audit(study.tables, study.decisions)
 
 
@@ -52,19 +52,19 @@ def source_freshness(spark: SparkSession, data_dir: str, late_after_days: int =
 
 def arm_allocation_check(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The actual split of each campaign's clients over its arms against the planned one."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return design.allocation_check(study.decisions, study.labels)
 
 
 def holdout_contamination(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Per measured campaign, the held-out clients who were treated, mailed or rewarded in the same deployment."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     decisions = study.with_roles(study.decisions.join(study.measured, "mne", "left_semi"))
     return validity.holdout_contamination(decisions, study.feedback(EMAIL_EVENTS), study.rewards())
 
 
 def covariate_balance(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Whether each measured campaign's test and control sides were alike in score, tenure, products and profit."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     scored = lookup(study.with_roles(study.population), targeting_scores(study.decisions), CONTACT)
     return validity.covariate_balance(with_profile(scored, study.sources["client_profiles"]))

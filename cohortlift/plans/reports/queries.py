@@ -5,27 +5,26 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlift.functions.keys import EMAIL, uses_channel
-from cohortlift.operators import business_metrics, journeys, reports
+from cohortlift.operators import journeys, reports
 from cohortlift.operators.attribution import first_success
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY, TERTIARY
-from cohortlift.operators.engagement import ALL_EVENTS, RESPONSES, pivot_feedback, with_engagement
+from cohortlift.operators.engagement import with_engagement
 from cohortlift.operators.fulfillment import with_first_reward
 from cohortlift.study import DEFAULT_RUN_DATE, Study
 
 
 def campaign_scorecard(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """One row per campaign: its primary, secondary and tertiary success rates and its email unsubscribe rate."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     engaged = with_engagement(study.population, study.email_engagement)
     return reports.campaign_scorecard(study.measured, study.successes(PRIMARY, SECONDARY, TERTIARY), engaged)
 
 
 def monthly_calendar_view(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Per campaign, arm and calendar month, how many entered treatment and how many converted, with running totals."""
-    return reports.monthly_calendar(Study.open(spark, data_dir, **scope).successes(PRIMARY))
+    return reports.monthly_calendar(Study.for_report(spark, data_dir, **scope).successes(PRIMARY))
 
 
 def cohort_trend(
@@ -36,42 +35,19 @@ def cohort_trend(
     **scope: Any,
 ) -> DataFrame:
     """Each cohort's primary rate at fixed ages, and its change from the cohort before."""
-    return reports.cohort_trend(Study.open(spark, data_dir, **scope).successes(PRIMARY), run_date, ages)
+    return reports.cohort_trend(Study.for_report(spark, data_dir, **scope).successes(PRIMARY), run_date, ages)
 
 
 def approx_days_to_success(
     spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (50, 90, 95), **scope: Any
 ) -> DataFrame:
     """How long to wait before measuring: the days by which most converting clients have converted."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     return reports.approx_days_to_success(study.sided_successes(PRIMARY, open_ended=True), percentiles)
 
 
 def journey_paths(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The orders in which emailed clients were sent, opened, clicked, converted and were rewarded."""
-    study = Study.open(spark, data_dir, **scope)
+    study = Study.for_report(spark, data_dir, **scope)
     emailed = first_success(study.targets(PRIMARY).where(uses_channel(EMAIL)), study.outcomes())
     return journeys.journey_paths(with_first_reward(with_engagement(emailed, study.email_engagement), study.rewards()))
-
-
-def business_metric_library(
-    spark: SparkSession,
-    data_dir: str,
-    run_date: date = DEFAULT_RUN_DATE,
-    library: Sequence[business_metrics.BusinessMetric] = business_metrics.DEFAULT_BUSINESS_METRICS,
-    **scope: Any,
-) -> DataFrame:
-    """The weekly metrics of every catalog campaign's arms: attrition, holdings, engagement, balance and profit.
-
-    Attrition and new cards are derived from the card captures, and the engagement score from vendor feedback.
-    The balance is reported as unmeasured unless the client profiles have an ``avg_balance``.
-    """
-    study = Study.open(spark, data_dir, **scope)
-    events = study.sources["feedback_events"].where(F.to_date("disposition_dt_tm") <= run_date)
-    clients = business_metrics.client_facts(
-        study.sources["client_profiles"],
-        business_metrics.card_standing(study.tables["cards"], run_date),
-        business_metrics.engagement_scores(pivot_feedback(study.recipients, events, ALL_EVENTS), RESPONSES),
-    )
-    listed = study.decisions.join(study.catalog, "mne", "left_semi")
-    return business_metrics.business_metrics(listed, clients, run_date, library)

@@ -16,7 +16,7 @@ from cohortlift.operators.reports import compare_curves, compare_row_counts
 from cohortlift.session import concurrently, output_folder
 from cohortlift.sources.csv import write_csv
 from cohortlift.sources.tables import save_table
-from cohortlift.study import DEFAULT_RUN_DATE, DEFAULT_YEARS, Study
+from cohortlift.study import DEFAULT_RUN_DATE, REPORT_YEARS, Study
 
 PREVIOUS_RUN_DATE = date(2026, 2, 28)
 
@@ -25,13 +25,13 @@ def campaign_analysis(
     spark: SparkSession,
     data_dir: str,
     campaign: str = "KWL",
-    years: Sequence[int] = DEFAULT_YEARS,
+    years: Sequence[int] = REPORT_YEARS,
     engagement: bool = True,
     output_dir: str | None = None,
     **scope: Any,
 ) -> DataFrame:
     """Measure one campaign, export its curves and channel breakdown under its code, and return the curves."""
-    study = Study.open(spark, data_dir, years=years, **{"campaigns": [campaign], **scope})
+    study = Study.for_report(spark, data_dir, years=years, **{"campaigns": [campaign], **scope})
     return run_analysis(study, output_folder(spark, output_dir), engagement, layout="campaign").curves
 
 
@@ -39,24 +39,24 @@ def all_campaigns_analysis(
     spark: SparkSession,
     data_dir: str,
     campaigns: Sequence[str] | None = None,
-    years: Sequence[int] = DEFAULT_YEARS,
+    years: Sequence[int] = REPORT_YEARS,
     engagement: bool = True,
     output_dir: str | None = None,
     **scope: Any,
 ) -> DataFrame:
     """Measure some or all campaigns in one pass, export both combined outputs, and return the curves."""
-    study = Study.open(spark, data_dir, campaigns=campaigns, years=years, **scope)
+    study = Study.for_report(spark, data_dir, campaigns=campaigns, years=years, **scope)
     return run_analysis(study, output_folder(spark, output_dir), engagement).curves
 
 
 def run_summary(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Per campaign, the rows that a run produces and the cohorts, metrics, arms and segments among them."""
-    return analyze(Study.open(spark, data_dir, **scope).without_outcomes()).summary
+    return analyze(Study.for_report(spark, data_dir, **scope).without_outcomes()).summary
 
 
 def export_results_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, **scope: Any) -> DataFrame:
     """Export curves and channel breakdown per campaign and combined, and return the totals of what reads back."""
-    analysis, folder = analyze(Study.open(spark, data_dir, **scope)), output_folder(spark, output_dir)
+    analysis, folder = analyze(Study.for_report(spark, data_dir, **scope)), output_folder(spark, output_dir)
     export_results(analysis.curves, analysis.breakdown, folder)
     return export_manifest(spark, folder)
 
@@ -65,7 +65,7 @@ def full_refresh(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None, **scope: Any
 ) -> DataFrame:
     """Rebuild the curated outcomes, replace the stored curve table with curves made from them, and return it."""
-    study, folder = Study.open(spark, data_dir, **scope), output_folder(spark, output_dir)
+    study, folder = Study.for_report(spark, data_dir, **scope), output_folder(spark, output_dir)
     from_curated = replace(study, stored_outcomes=build_curated_outcomes(study, folder))
     return refresh_curves(from_curated, folder, run_date, "full")
 
@@ -79,7 +79,7 @@ def incremental_refresh(
     **scope: Any,
 ) -> DataFrame:
     """The stored conversion curves after a full run on what had arrived by ``first_run`` and an incremental one."""
-    study, folder = Study.open(spark, data_dir, **scope), output_folder(spark, output_dir)
+    study, folder = Study.for_report(spark, data_dir, **scope), output_folder(spark, output_dir)
     refresh_curves(study.arrived(through=first_run), folder, first_run, "full", engagement=False)
     return refresh_curves(study, folder, run_date, "incremental", engagement=False)
 
@@ -95,7 +95,7 @@ def compare_runs(
 
     Both curve tables are saved, and their row counts per campaign go to ``reports/row_counts``.
     """
-    study, folder = Study.open(spark, data_dir, **scope), output_folder(spark, output_dir)
+    study, folder = Study.for_report(spark, data_dir, **scope), output_folder(spark, output_dir)
     baseline, current = concurrently(
         lambda: save_table(study.arrived(through=baseline_date).conversion_curves(PRIMARY), f"{folder}/baseline"),
         lambda: save_table(study.conversion_curves(PRIMARY), f"{folder}/current"),

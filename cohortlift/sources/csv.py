@@ -1,11 +1,12 @@
 """CSV in the dialect that spreadsheets and dashboards read: UTF-8, upper-case header, quotes doubled."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.sources.files import claim
+from cohortlift.sources.files import claim, list_names
 from cohortlift.sources.schemas import Schema, ddl
 
 DIALECT = {
@@ -24,15 +25,25 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
     rows.write.options(**DIALECT).csv(claim(rows.sparkSession, path), mode="overwrite")
 
 
-def write_csv_per_campaign(rows: DataFrame, path: str, order: Sequence[str] = (), keep_others: bool = False) -> None:
+def write_csv_per_campaign(
+    rows: DataFrame, path: str, order: Sequence[str] = (), campaigns: Collection[str] | None = None
+) -> None:
     """Write a subfolder ``campaign=<code>`` for every campaign that has rows, replacing an earlier export.
 
-    The code stays in the files too, so that one can be passed on alone. With ``keep_others``, the subfolders of
-    campaigns that are not among the rows stay as they are.
+    The code stays in the files too, so that one can be passed on alone. If the rows are those of chosen ``campaigns``,
+    only their exports are replaced, by nothing where one has no rows any more.
     """
     rows = _with_header_names(rows).withColumn("campaign", F.col("mne")).sortWithinPartitions("campaign", *order)
-    writer = rows.write.partitionBy("campaign").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.options(**DIALECT).csv(claim(rows.sparkSession, path), mode="overwrite")
+    writer = rows.write.option("partitionOverwriteMode", "static" if campaigns is None else "dynamic")
+    writer.partitionBy("campaign").options(**DIALECT).csv(claim(rows.sparkSession, path), mode="overwrite")
+    if campaigns is None:
+        return
+    # Spark replaces only the subfolders that it has rows for. A partitioned write of no rows leaves no file.
+    without_rows = set(campaigns) - {code for (code,) in rows.select("campaign").distinct().collect()}
+    for folder in list_names(rows.sparkSession, path):
+        if unquote(folder) in {f"campaign={code}" for code in without_rows}:
+            nothing = rows.limit(0).write.option("partitionOverwriteMode", "static").partitionBy("campaign")
+            nothing.csv(f"{path}/{folder}", mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

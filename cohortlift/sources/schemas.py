@@ -30,6 +30,15 @@ SOURCES: Mapping[str, Schema] = {
         "actv_dt": "date",
         "captr_dt": "date",
     },
+    "card_captures": {
+        "card_id": "bigint",
+        "clnt_no": "string",
+        "sts_cd": "string",
+        "srvc_id": "int",
+        "iss_dt": "date",
+        "actv_dt": "date",
+        "captr_dt": "date",
+    },
     "card_txns": {
         "clnt_crd_no": "string",
         "srvc_cd": "int",
@@ -81,6 +90,7 @@ SOURCES: Mapping[str, Schema] = {
         "product_cnt": "int",
         "annual_profit": "decimal(18,2)",
     },
+    "client_relationships": {"clnt_no": "bigint", "avg_balance": "decimal(18,2)", "end_dt": "date"},
     "campaign_catalog": {
         "mne": "string",
         "campaign_description": "string",

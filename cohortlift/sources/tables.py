@@ -56,8 +56,10 @@ class Tables:
         """The same tables with some added or replaced, for instance by ones that are read from a database."""
         return type(self)(lambda name: conform(frames[name], name) if name in frames else self[name])
 
-    def in_years(self, years: Sequence[int]) -> Self:
-        """The same tables with the daily-loaded ones limited to the loads of some years."""
+    def in_years(self, years: Sequence[int] | None) -> Self:
+        """The same tables with the daily-loaded ones limited to the loads of some years. ``None`` keeps all."""
+        if years is None:
+            return self
 
         def load(name: str) -> DataFrame:
             return self[name].where(in_years(F.col(LOAD_DATES[name]), years)) if name in LOAD_DATES else self[name]

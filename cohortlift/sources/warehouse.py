@@ -3,6 +3,8 @@
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,24 +67,37 @@ class SparkWarehouse:
 
 @dataclass(frozen=True)
 class JdbcWarehouse:
-    """Runs stored queries in a database. Executors fetch the result, one calendar month per connection.
+    """Runs stored queries in a database. Executors fetch the result, one range of ``success_dt`` per connection.
 
-    ``table_names`` gives each placeholder's name in the database. ``month`` is the database's expression for the
-    month of ``success_dt``, and ``properties`` holds the credentials and other connection settings.
+    ``table_names`` gives each placeholder's name in the database, and ``properties`` holds the credentials and other
+    connection settings. ``period``, in which most outcomes are expected, is cut into ``slices`` ranges that the
+    database can serve from an index or from partitions. The outer two are open-ended and undated rows get a connection
+    of their own, so the period never filters. ``date_literal`` is how the database spells a date.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     table_names: Mapping[str, str]
+    period: tuple[date, date]
+    slices: int = 24
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    month: str = "EXTRACT(MONTH FROM success_dt)"
+    date_literal: str = "DATE '{}'"
+
+    def predicates(self) -> list[str]:
+        """One condition per connection; every row meets exactly one."""
+        first, last = self.period
+        days = sorted({first + (last - first) * step // self.slices for step in range(1, self.slices)})
+        conditions = ["success_dt IS NULL"]
+        for start, end in pairwise([None, *map(self.date_literal.format, days), None]):
+            bounds = [f"success_dt {sign} {day}" for sign, day in ((">=", start), ("<", end)) if day]
+            conditions.append(" AND ".join(bounds) or "success_dt IS NOT NULL")
+        return conditions
 
     def run(self, query: StoredQuery, values: Mapping[str, str]) -> DataFrame:
         """The query's result. Joins and filters run in the database, so only outcomes cross the network."""
-        slices = [f"{self.month} = {month}" for month in range(1, 13)] + ["success_dt IS NULL"]
         properties = {"fetchsize": "10000", **self.properties}
         return self.spark.read.jdbc(
-            self.url, f"({self.render(query, values)}) outcomes", predicates=slices, properties=properties
+            self.url, f"({self.render(query, values)}) outcomes", predicates=self.predicates(), properties=properties
         )
 
     def render(self, query: StoredQuery, values: Mapping[str, str]) -> str:

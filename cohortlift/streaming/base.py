@@ -1,6 +1,7 @@
-"""What the streaming jobs have in common: reading a landing folder, saving progress, and recognizing repeats."""
+"""What the streaming jobs share: reading a landing folder, storing small changes, and recognizing repeats."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlift.sources import files
-from cohortlift.sources.schemas import SOURCES, ddl
-from cohortlift.sources.tables import Tables
+from cohortlift.sources.schemas import SOURCES, Schema, ddl
+from cohortlift.sources.tables import Tables, empty_table
+from cohortlift.sources.updatable import UpdatableTable
 from cohortlift.study import Study
 
 DEFAULT_BATCH_BYTES = 64 * 1024**3
+COMPACT_EVERY = 50
+# The streams remember every key they have seen, which is more than a heap should hold.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamingJob(ABC):
@@ -31,12 +41,15 @@ class StreamingJob(ABC):
         """Start on the Parquet files of a folder, from the progress saved under the output folder if there is any.
 
         The job looks for files at the interval ``every``, such as ``"5 minutes"``, or else takes what has landed and
-        stops. ``batch_bytes`` splits a backlog into several batches.
+        stops. ``batch_bytes`` splits a backlog into several batches. State goes to RocksDB unless the session has
+        chosen a store of its own.
         """
         progress, started = f"{self.output_dir}/progress/{self.source}", f"{self.output_dir}/.{self.source}.started"
         if files.exists(self.spark, started) and not files.exists(self.spark, progress):
             # Batches would be numbered from zero again, and taken for ones that are already stored.
             raise FileNotFoundError(f"the saved progress in {progress} is gone; start again in a new output folder")
+        for setting, value in STATE_STORE_SETTINGS.items():
+            self.spark.conf.set(setting, self.spark.conf.get(setting, value))
         self.prepare()
         reader = self.spark.readStream.schema(ddl(SOURCES[self.source])).option("maxBytesPerTrigger", batch_bytes)
         tables = self.study.tables.with_tables(**{self.source: reader.parquet(landing_dir)})
@@ -68,6 +81,50 @@ class StreamingJob(ABC):
         """The stored result as it stands."""
 
 
+class JournaledTable:
+    """A stream's table to which a batch writes only its own changes, however large the table has grown.
+
+    Changes wait in ``<folder>/journal``, and every ``compact_every`` batches they are merged into ``<folder>/rows``.
+    ``combine`` reduces rows to one per key and must give the same however often it sees a row, as a minimum does. So a
+    repeated batch does no harm. Each compaction starts a new subfolder of the journal; older ones can be let expire.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: Schema,
+        partition: str,
+        combine: Callable[[DataFrame], DataFrame],
+        compact_every: int,
+    ):
+        self.compacted = UpdatableTable(spark, folder, schema, partition)
+        self._spark, self._folder, self._schema = spark, folder, schema
+        self._combine, self._compact_every = combine, compact_every
+
+    def append(self, run: str, changes: DataFrame) -> DataFrame:
+        """Write a batch's changes, in place of an earlier attempt at them, and return them as stored."""
+        path = f"{self._journal()}/{run}"
+        changes.write.parquet(path, mode="overwrite")
+        return self._spark.read.schema(changes.schema).parquet(path)
+
+    def pending(self, without: str | None = None) -> DataFrame:
+        """The changes since the last compaction, optionally without those of one run."""
+        journal = self._journal()
+        paths = [f"{journal}/{run}" for run in files.list_names(self._spark, journal) if run != without]
+        if not paths:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(ddl(self._schema)).parquet(*paths)
+
+    def compact_if_due(self, run: str) -> None:
+        """Merge the journal into the partitions that it touches, once it is long enough."""
+        if len(files.list_names(self._spark, self._journal())) >= self._compact_every:
+            self.compacted.upsert(run, self.pending(), self._combine)
+
+    def _journal(self) -> str:
+        return f"{self._folder}/journal/{len(self.compacted.finished_runs()):06}"
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, once, in the batch in which it first arrives.
 
@@ -79,6 +136,6 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*stream.columns)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
+        .where(F.col("is_new"))
         .drop("is_new")
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.operators.engagement import EMAIL_EVENTS, merge_engagement, pivot_feedback
+from cohortlift.operators.engagement import EMAIL_EVENTS, RECIPIENT, merge_engagement, pivot_feedback
+from cohortlift.operators.joins import prune_if_cheap
 from cohortlift.sources.tables import Tables
-from cohortlift.sources.updatable import UpdatableTable
-from cohortlift.streaming.base import StreamingJob
+from cohortlift.streaming.base import COMPACT_EVERY, JournaledTable, StreamingJob
 from cohortlift.study import Study
 
 ENGAGEMENT = {
@@ -16,36 +16,38 @@ ENGAGEMENT = {
     **{f"{event}_dt": "date" for event in EMAIL_EVENTS},
     "launched": "string",
 }
-# A deployment id starts with its year and day of the year, so this many characters name a hundred days of launches.
-LAUNCH_PREFIX = 5
+# A deployment id starts with its year and day of the year, so this many characters name its launch day.
+LAUNCH_PREFIX = 7
 
 
 class EngagementStream(StreamingJob):
     """Keeps the table ``<output_dir>/email_engagement``.
 
-    Flags and dates only ever grow, so the stored table is all the state there is. It is partitioned by the first
-    ``launch_prefix`` characters of the deployment id, and a batch rewrites only the launch periods it has events for.
+    Flags and dates only ever grow, so the stored table is all the state there is. A batch appends the flags and dates
+    of its own events, and reading takes their maxima. Compaction rewrites only the launch days that had events.
     """
 
     source = "feedback_events"
 
-    def __init__(self, spark: SparkSession, study: Study, output_dir: str, launch_prefix: int = LAUNCH_PREFIX):
+    def __init__(self, spark: SparkSession, study: Study, output_dir: str, compact_every: int = COMPACT_EVERY):
         super().__init__(spark, study, output_dir)
-        self._table = UpdatableTable(spark, f"{output_dir}/email_engagement", ENGAGEMENT, "launched")
-        self._launched = F.rpad("treatment_id", launch_prefix, "_")
+        folder = f"{output_dir}/email_engagement"
+        self._table = JournaledTable(spark, folder, ENGAGEMENT, "launched", _merge, compact_every)
 
     def transform(self, tables: Tables) -> DataFrame:
         """The events as they come: they are reduced per batch, where they can be aggregated before the join."""
         return tables["feedback_events"]
 
     def store(self, batch: DataFrame, run: str) -> None:
-        """Merge the batch's flags and dates into the stored ones."""
-        changes = pivot_feedback(self.study.recipients, batch, EMAIL_EVENTS, self.study.email_deployments)
-        self._table.upsert(run, changes.withColumn("launched", self._launched), _merge)
+        """Add the batch's flags and dates to the stored ones. A small batch shuffles only its own recipients."""
+        recipients = prune_if_cheap(self.study.recipients, batch.select(*RECIPIENT))
+        changes = pivot_feedback(recipients, batch, EMAIL_EVENTS, self.study.email_deployments)
+        self._table.append(run, changes.withColumn("launched", F.rpad("treatment_id", LAUNCH_PREFIX, "_")))
+        self._table.compact_if_due(run)
 
     def read(self) -> DataFrame:
         """The engagement of every client and email deployment with an event so far."""
-        return self._table.read().drop("launched")
+        return _merge(self._table.compacted.read().union(self._table.pending())).drop("launched")
 
 
 def _merge(rows: DataFrame) -> DataFrame:

@@ -1,17 +1,20 @@
 """Card usage curves, from transactions as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlift.functions.rates import percent
+from cohortlift.functions.rows import fan_out
 from cohortlift.metric_library import CARD_USAGE
 from cohortlift.operators.attribution import first_success
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY
 from cohortlift.operators.curves import CURVE, curves_from_tally
+from cohortlift.operators.joins import mark_hot_keys, prune_if_cheap
 from cohortlift.operators.metrics import Metric, all_outcomes
 from cohortlift.sources.schemas import CURVES
 from cohortlift.sources.tables import Tables
 from cohortlift.sources.updatable import UpdatableTable
-from cohortlift.streaming.base import StreamingJob
+from cohortlift.streaming.base import COMPACT_EVERY, JournaledTable, StreamingJob
 from cohortlift.study import Study
 
 # Assignments that agree in these columns succeed together, so they are stored as one row with their number.
@@ -30,48 +33,84 @@ class UsageCurveStream(StreamingJob):
     """Keeps ``<output_dir>/usage_curves`` for every campaign goal that is measured by a metric of transactions.
 
     The state is a second table with each treatment window's earliest success so far. A batch can only move that to an
-    earlier day, and only the cohorts in which it does are written again. The windows are taken from the assignments
-    when the job first starts, so their cells have curves of zeros before any transaction arrives.
+    earlier day. It appends those moves and applies them to the stored curves, so what it writes follows its own size
+    and the design of the campaigns, never the number of clients. The windows are taken from the assignments when the
+    job first starts, so their cells have curves of zeros before any transaction arrives.
     """
 
     source = "card_txns"
 
-    def __init__(self, spark: SparkSession, study: Study, output_dir: str, metric: Metric = CARD_USAGE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        study: Study,
+        output_dir: str,
+        metric: Metric = CARD_USAGE,
+        compact_every: int = COMPACT_EVERY,
+    ):
         super().__init__(spark, study, output_dir)
         self._metric = metric
-        self._windows = UpdatableTable(spark, f"{output_dir}/usage_windows", WINDOWS, "cohort")
+        folder = f"{output_dir}/usage_windows"
+        self._windows = JournaledTable(spark, folder, WINDOWS, "cohort", _earliest, compact_every)
         self._curves = UpdatableTable(spark, f"{output_dir}/usage_curves", CURVES, "cohort")
 
     def prepare(self) -> None:
         """On the first start, store the windows and their curves of zeros."""
-        if not self._windows.finished_runs():
+        stored = self._windows.compacted
+        if not stored.finished_runs():
             targets = self.study.targets(PRIMARY, SECONDARY).where(F.col("metric_name") == self._metric.name)
             windows = targets.dropna(subset=list(CURVE)).groupBy(*WINDOW).agg(F.count("*").alias("members"))
-            self._windows.replace(SEED_RUN, windows.withColumn("event_day", F.lit(None).cast("int")))
-        self._redraw(SEED_RUN)
+            stored.replace(SEED_RUN, windows.withColumn("event_day", F.lit(None).cast("int")))
+        if not self._curves.finished_runs():
+            window_days = F.datediff("treatmt_end_dt", "treatmt_strt_dt").alias("window_days")
+            counts = stored.read().groupBy(*CURVE, window_days, "event_day").agg(F.sum("members").alias("members"))
+            self._curves.replace(SEED_RUN, curves_from_tally(counts))
 
     def transform(self, tables: Tables) -> DataFrame:
         """The transactions that qualify."""
         return all_outcomes([self._metric], tables, countable=False)
 
     def store(self, batch: DataFrame, run: str) -> None:
-        """Record the windows whose first success the batch brings or moves forward, and redraw their cohorts."""
-        windows = self._windows.read().withColumn("metric_name", F.lit(self._metric.name))
-        found, known = F.col("days_to_first_success"), F.col("event_day")
-        earlier = first_success(windows, batch).where(~F.least(found, known).eqNullSafe(known))
-        self._windows.upsert(run, earlier.withColumn("event_day", found), _earliest)
-        self._redraw(run)
+        """Record the windows whose first success the batch brings or moves forward, and raise their curves."""
+        if run not in self._curves.finished_runs():
+            self._raise_curves(self._windows.append(run, self._moves(batch, run)), run)
+        self._windows.compact_if_due(run)
 
     def read(self) -> DataFrame:
         """The curves."""
         return self._curves.read()
 
-    def _redraw(self, run: str) -> None:
-        if run not in self._curves.finished_runs():
-            cohorts = self._windows.record(run)["partitions"]
-            window_days = F.datediff("treatmt_end_dt", "treatmt_strt_dt").alias("window_days")
-            counts = self._windows.read(cohorts).groupBy(*CURVE, window_days, "event_day")
-            self._curves.replace(run, curves_from_tally(counts.agg(F.sum("members").alias("members"))), cohorts)
+    def _moves(self, batch: DataFrame, run: str) -> DataFrame:
+        """The windows with a new ``event_day``, and the ``previous_day``. Only those a batch can affect are joined."""
+        first, last = batch.agg(F.min("success_dt"), F.max("success_dt")).first()
+        known = self._windows.compacted.read().union(self._windows.pending(without=run))
+        in_reach = known.where((F.col("treatmt_strt_dt") <= F.lit(last)) & (F.col("treatmt_end_dt") >= F.lit(first)))
+        windows = _earliest(mark_hot_keys(prune_if_cheap(in_reach, batch.select("clnt_no")), "clnt_no"))
+        found, previous = F.col("days_to_first_success"), F.col("event_day")
+        return (
+            first_success(windows.withColumn("metric_name", F.lit(self._metric.name)), batch)
+            .where(~F.least(found, previous).eqNullSafe(previous))
+            .select(*WINDOW, "members", found.alias("event_day"), previous.alias("previous_day"))
+        )
+
+    def _raise_curves(self, moves: DataFrame, run: str) -> None:
+        """A move adds its members to a curve from the new day on, and takes them off again from the previous one."""
+        each_step = fan_out(
+            [
+                {"day": F.col("event_day"), "step": F.col("members")},
+                {"day": F.col("previous_day"), "step": -F.col("members")},
+            ]
+        )
+        steps = moves.select(*CURVE, each_step).groupBy(*CURVE, "day").agg(F.sum("step").alias("step"))
+        gained = F.sum(F.coalesce("step", F.lit(0))).over(Window.partitionBy(*CURVE).orderBy("day"))
+        cohorts = self._curves.partitions_of(moves)
+        raised = (
+            self._curves.read(cohorts)
+            .join(steps, [*CURVE, "day"], "left")
+            .withColumn("success_cnt", F.col("success_cnt") + gained)
+            .withColumn("rate", F.bround(percent("success_cnt", "client_cnt"), 4))
+        )
+        self._curves.replace(run, raised, cohorts)
 
 
 def _earliest(windows: DataFrame) -> DataFrame:

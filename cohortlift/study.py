@@ -1,9 +1,10 @@
 """A study ties the operators to one set of source tables."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property, partial
+from threading import Lock
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +12,16 @@ from pyspark.sql import functions as F
 
 from cohortlift.metric_library import STANDARD_METRICS
 from cohortlift.operators import attribution, curves, design, engagement, fulfillment
-from cohortlift.operators.assignments import clean_decisions, distinct_assignments
+from cohortlift.operators.assignments import clean_decisions, distinct_assignments, take_census
 from cohortlift.operators.campaigns import campaign_goals, measured_campaigns
 from cohortlift.operators.joins import broadcast_if_small, mark_hot_keys, prune_if_cheap
-from cohortlift.operators.metrics import Metric, all_outcomes
-from cohortlift.session import concurrently
+from cohortlift.operators.metrics import Metric, Rule, all_outcomes
+from cohortlift.session import concurrently, materialize
 from cohortlift.sources.schemas import OUTCOMES
 from cohortlift.sources.tables import Tables, empty_table
 
-DEFAULT_YEARS = (2025, 2026)
-# Queries take the day they are run as of, and never read the clock, so that their results can be reproduced.
+# Named queries report on these years as of this day, and never read the clock, so that results can be reproduced.
+REPORT_YEARS = (2025, 2026)
 DEFAULT_RUN_DATE = date(2026, 3, 31)
 
 
@@ -33,7 +34,7 @@ class Study:
     Attributes:
         tables: The source tables.
         campaigns: The campaign codes to look at; all of them by default.
-        years: The years whose daily loads are read.
+        years: The years whose daily loads are read; all of them by default.
         metrics: The metrics that campaigns may name in the catalog.
         stored_outcomes: Ready-made outcomes (``metric_name``, ``clnt_no``, ``success_dt``) to use instead of the
             metrics' sources, such as a curated table or a warehouse result.
@@ -42,10 +43,11 @@ class Study:
 
     tables: Tables
     campaigns: Sequence[str] | None = None
-    years: Sequence[int] = DEFAULT_YEARS
+    years: Sequence[int] | None = None
     metrics: Sequence[Metric] = STANDARD_METRICS
     stored_outcomes: DataFrame | None = None
     cohorts: DataFrame | None = None
+    _census_lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     def __post_init__(self) -> None:
         if isinstance(self.campaigns, str):
@@ -56,6 +58,11 @@ class Study:
         """A study of the Parquet tables in a folder. ``scope`` sets any of the other attributes."""
         return cls(Tables.from_folder(spark, data_dir), **scope)
 
+    @classmethod
+    def for_report(cls, spark: SparkSession, data_dir: str, **scope: Any) -> Self:
+        """The study of a named query, which covers ``REPORT_YEARS`` unless ``scope`` names others."""
+        return cls(Tables.from_folder(spark, data_dir), **{"years": REPORT_YEARS, **scope})
+
     def arrived(self, after: date | None = None, through: date | None = None) -> Self:
         """The same study with only the source rows that became known after one day and up to another."""
         return replace(self, tables=self.tables.arrived(after, through))
@@ -85,12 +92,25 @@ class Study:
         """The distinct assignments, of measured and other campaigns."""
         if self.cohorts is None:
             return distinct_assignments(self.decisions)
-        return distinct_assignments(self.decisions.join(self.cohorts, ["mne", "cohort"], "left_semi"))
+        first_day = F.lit(self.cohorts.agg(F.min("cohort")).first()[0]).cast("date")
+        recent = self.decisions.where(F.col("treatmt_strt_dt") >= first_day)
+        return distinct_assignments(recent.join(self.cohorts, ["mne", "cohort"], "left_semi"))
+
+    @cached_property
+    def outline(self) -> DataFrame:
+        """A stored row per deployment, cohort and arm, with ``is_email`` and the last ``treatmt_end_dt``."""
+        return self._census.where(~F.col("of_sample")).drop("of_sample", "sampled_key")
 
     @cached_property
     def joinable(self) -> DataFrame:
         """The assignments with their hot clients marked, so that joins by client spread those over many tasks."""
-        return mark_hot_keys(self.assignments, "clnt_no", judged_by=self.decisions)
+        if self.cohorts is not None:
+            return mark_hot_keys(self.assignments, "clnt_no")
+        return self.with_hot_clients(self.assignments)
+
+    def with_hot_clients(self, rows: DataFrame) -> DataFrame:
+        """Mark, in rows derived from the decisions, the clients who hold a large share of those."""
+        return mark_hot_keys(rows, "clnt_no", self._census.where(F.col("of_sample")).select("sampled_key", "count"))
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -149,7 +169,7 @@ class Study:
     @cached_property
     def roles(self) -> DataFrame:
         """Whether each arm is treatment or control."""
-        return design.arm_roles(self.decisions, self.labels)
+        return design.arm_roles(self.outline, self.labels)
 
     def with_roles(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``grp_role`` to rows without shuffling them by arm, a key with few values."""
@@ -178,8 +198,9 @@ class Study:
 
     @cached_property
     def email_deployments(self) -> DataFrame:
-        """The deployments that target someone by email."""
-        return engagement.email_deployments(self.decisions)
+        """The ``treatment_id`` of every deployment that targets someone by email, ready to filter feedback with."""
+        emailed = self.outline.where(F.col("is_email")).select(F.col("tactic_id").alias("treatment_id"))
+        return broadcast_if_small(emailed.distinct())
 
     @cached_property
     def email_engagement(self) -> DataFrame:
@@ -188,9 +209,20 @@ class Study:
 
     def rewards(self, pattern: str | None = None) -> DataFrame:
         """The rewards paid by the measured campaigns; by default for deployments of the study's years."""
-        pattern = pattern or f"({'|'.join(map(str, self.years))}).*"
+        years = "[0-9]{4}" if self.years is None else "|".join(map(str, self.years))
+        pattern = pattern or f"({years}).*"
         return fulfillment.campaign_rewards(self.sources["fulfillments"], self.measured, pattern)
 
+    @property
+    def _census(self) -> DataFrame:
+        # Several parts of a plan are prepared side by side, and must not each take a census.
+        with self._census_lock:
+            return self._stored_census
+
+    @cached_property
+    def _stored_census(self) -> DataFrame:
+        return materialize(take_census(self.decisions))
+
     @cached_property
     def _broadcast_roles(self) -> DataFrame:
         return broadcast_if_small(self.roles)
@@ -199,12 +231,27 @@ class Study:
         return concurrently(lambda: self.targets(*goals), lambda: self._outcomes_for(goals, countable))
 
     def _outcomes_for(self, goals: Sequence[str], countable: bool) -> DataFrame:
-        """Chosen campaigns need only the sources of their own metrics, and only the outcomes of their own clients."""
-        if self.campaigns is None:
+        """Chosen campaigns or cohorts need only the sources of their own metrics, and only their own clients.
+
+        For chosen cohorts each metric also gets a rule that its date is not before the oldest one it measures. Like
+        the metric's other rules, that reaches the scan.
+        """
+        if self.campaigns is None and self.cohorts is None:
             return self.outcomes(countable)
-        used = {name for (name,) in self.goals(*goals).select("metric_name").collect()}
-        narrowed = replace(self, metrics=[metric for metric in self.metrics if metric.name in used] or self.metrics)
-        return prune_if_cheap(narrowed.outcomes(countable), self.decisions.select("clnt_no"))
+        if self.cohorts is None:
+            used = {name for (name,) in self.goals(*goals).select("metric_name").collect()}
+            metrics, clients = [metric for metric in self.metrics if metric.name in used], self.decisions
+        else:
+            measured = self.cohorts.join(self.goals(*goals), "mne").groupBy("metric_name")
+            since = dict(measured.agg(F.min(F.col("cohort").cast("date"))).collect())
+            metrics = [
+                replace(metric, rules=(*metric.rules, Rule("at_least", metric.date_field, since[metric.name])))
+                for metric in self.metrics
+                if metric.name in since
+            ]
+            clients = self.assignments
+        narrowed = replace(self, metrics=metrics) if metrics else self.without_outcomes()
+        return prune_if_cheap(narrowed.outcomes(countable), clients.select("clnt_no"))
 
     def _of_campaigns(self, table: str) -> DataFrame:
         rows = self.sources[table]

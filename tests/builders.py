@@ -89,6 +89,10 @@ def offer(client: int | None, on: int, code: str | None = "OF1", **fields: Any)
     return {"clnt_id": client, "offr_id": code, "tactic_id": DEPLOYMENT, "effectdate": day(on), **fields}
 
 
+def reward(client: int | None, on: int | None, amount: str = "10", **fields: Any) -> Row:
+    return {"clnt_no": client, "tactic_id": DEPLOYMENT, "amt": Decimal(amount), "addnl_data_dt": day(on), **fields}
+
+
 def campaign(code: str = "AAA", primary: str | None = "card_acquisition", secondary: str | None = None) -> Row:
     described = {"campaign_description": f"Campaign {code}", "success_type": "ACQUISITION"}
     return {"mne": code, "primary_metric": primary, "secondary_metric": secondary, **described}

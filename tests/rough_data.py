@@ -32,7 +32,12 @@ AWKWARD_DATES = (date(2024, 2, 29), date(2024, 12, 31), date(2026, 2, 28), date(
 # Codes that are special to CSV, folder names or LIKE, and one that is too short.
 RENAMED_CAMPAIGNS = {"KNC": 'a,"', "KAC": "%_/", "KWN": "é\n ", "JB2": "AB"}
 # The keys of the lookup tables, which the sources guarantee to be present and unique.
-KEYS = {"client_profiles": {"clnt_no"}, "campaign_catalog": {"mne"}, "group_labels": {"mne", "grp_field", "grp_cd"}}
+KEYS = {
+    "client_profiles": {"clnt_no"},
+    "client_relationships": {"clnt_no"},
+    "campaign_catalog": {"mne"},
+    "group_labels": {"mne", "grp_field", "grp_cd"},
+}
 HOT_CLIENT = {"assignments": {"tactic_evnt_id": "000000000077"}, "card_txns": {"clnt_crd_no": "9000010000000770"}}
 
 

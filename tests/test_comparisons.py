@@ -101,3 +101,18 @@ def test_extract_takes_further_facts_and_masks_the_client(spark, sources):
     facts = frame(spark, {"clnt_no": "string", "tactic_id": "string", "visits": "int"}, visits)
     extract = population_facts_extract(spark, sources(assignments=[decision(1), decision(None)]), more_facts=[facts])
     assert values(extract, "clnt_no", "visits") == [(None, None), ("c4ca4238a0b923820dcc509a6f75849b", 4)]
+
+
+def test_curves_with_a_null_code_equal_themselves(spark):
+    table = curve_frame(spark, curve([0, 1], 2, segment=None))
+    assert compare_curves(table, table).isEmpty()
+
+
+def test_windows_overlap_on_any_single_day_of_a_calendar_block_and_not_on_the_next(spark, sources):
+    def pair(client, ends, begins):
+        return [decision(client, -70, ends), decision(client, begins, 900_000, tactic_id="2025182BBB")]
+
+    touching = [row for ends in range(70) for row in pair(ends, ends, ends)]
+    apart = [row for ends in range(70) for row in pair(100 + ends, ends, ends + 1)]
+    overlap = campaign_overlap(spark, sources(assignments=touching + apart))
+    assert values(overlap, "mne", "shared_clients", "shared_pct") == [("AAA", 70, 50.0), ("BBB", 70, 50.0)]

@@ -76,6 +76,44 @@ def test_young_assignments_do_not_dilute_a_matured_curve(spark, sources):
     assert found == [(0, 4, 0.0), (1, 4, 0.0), (2, 2, 50.0), (3, 1, 50.0)]
 
 
+def test_matured_curve_of_a_closed_cohort_is_its_plain_curve_with_a_binomial_error(spark, sources):
+    data = sources(assignments=list(map(decision, range(4))), cards=[card(1, 0), card(2, 2)])
+    matured = values(queries.matured_conversion_curves(spark, data), "day", "rate", "std_error")
+    plain = values(queries.conversion_curve_primary(spark, data), "day", "rate")
+    assert [(age, pytest.approx(rate)) for age, rate, _ in matured] == plain
+    assert matured[-1] == pytest.approx((3, 50.0, 25.0))
+
+
+def test_one_year_long_window_does_not_decide_the_end_of_a_matured_curve(spark, sources):
+    data = sources(assignments=[*map(decision, range(3)), decision(3, end=365)], cards=[card(1, 1), card(3, 200)])
+    found = values(queries.matured_conversion_curves(spark, data), "day", "rate")
+    assert found == [(0, 0.0), (1, 25.0), (2, 25.0), (3, 25.0)]
+
+
+def test_matured_rate_is_unknown_on_days_that_nobody_unconverted_has_reached(spark, sources):
+    data = sources(assignments=[decision(1), decision(2, tst_grp_cd="TG7")], cards=[card(2, 0)])
+    found = values(queries.matured_conversion_curves(spark, data, run_date=day(1)), "tst_grp_cd", "day", "rate")
+    assert [rate for _, _, rate in found] == [0.0, 0.0, None, None, 100.0, 100.0, 100.0, 100.0]
+
+
+def test_waves_of_one_month_get_curves_of_their_own(spark, sources):
+    later = [decision(client, 8, 9, tactic_id="2025190AAA", rpt_grp_cd=str(client)) for client in (1, 2)]
+    data = sources(assignments=[decision(1, end=1), *later], cards=[card(1, 9)])
+    assert values(queries.curves_by_deployment(spark, data), "tactic_id", "day", "rate") == [
+        ("2025182AAA", 0, 0.0),
+        ("2025182AAA", 1, 0.0),
+        ("2025190AAA", 0, 0.0),
+        ("2025190AAA", 1, 50.0),
+    ]
+
+
+def test_every_metric_gets_a_curve_whether_or_not_it_is_a_goal(spark, sources):
+    data = sources(assignments=[decision(1, end=1), decision(2, end=1)], cards=[card(1, 0, actv_dt=day(1)), card(2, 1)])
+    found = values(queries.curves_for_every_metric(spark, data), "metric_name", "day", "rate")
+    expected = {"card_acquisition": (50, 100), "card_activation": (0, 50), "card_usage": (0, 0), "wallet_provisioning": (0, 0)}
+    assert found == [(name, age, rate) for name, rates in expected.items() for age, rate in enumerate(rates)]
+
+
 def test_caller_chooses_the_segments(spark, sources):
     data = sources(assignments=[decision(1), decision(2)], client_profiles=[{"clnt_no": 1, "product_cnt": 3}])
     curves = queries.curves_by_segment(spark, data, attributes={"PRODUCTS": F.col("product_cnt")})

@@ -245,7 +245,7 @@ def test_uplift_ranks_later_waves_by_their_observed_lift(spark, large_dir, tmp_p
 
 
 def test_scores_do_not_depend_on_the_outcomes_they_predict_or_on_row_order(spark, rough_dir):
-    study, later = Study.open(spark, rough_dir), F.col("start") >= day(90)
+    study, later = Study.for_report(spark, rough_dir), F.col("start") >= day(90)
     scores, profiles = targeting_scores(study.decisions), study.sources["client_profiles"]
     cases = materialize(response.finished_cases(study.successes(PRIMARY), scores, profiles, day(270)))
     flipped = cases.withColumn("converted", F.when(later, 1 - F.col("converted")).otherwise(F.col("converted")))
@@ -257,6 +257,30 @@ def test_scores_do_not_depend_on_the_outcomes_they_predict_or_on_row_order(spark
     assert_same_table(first, second)
 
 
+def alike_cases(spark, count):
+    """Cases that differ in nothing but their ``id``."""
+    traits = {"mne": "AAA", "metric_name": "card_usage", "start": day(0), "window_days": 30, "treated": True}
+    traits |= {"score": 0.5, "birth_yr": 1980, "product_cnt": 2}
+    return spark.range(count).withColumns({name: F.lit(value) for name, value in traits.items()})
+
+
+def test_a_few_converters_are_enough_to_beat_both_baselines(spark):
+    cases = alike_cases(spark, 3000).withColumns({"score": F.col("id") / 3000, "converted": (F.col("id") > 2980).cast("int")})
+    scored = response.fit_conversion_model(cases)(cases, "probability")
+    quality = {row.predictor: row for row in response.propensity_quality(scored, cases).collect()}
+    assert quality["model"].log_loss < 0.5 * quality["training_share"].log_loss
+    assert quality["model"].auc == quality["targeting_score"].auc == 1.0
+
+
+def test_each_of_very_many_campaigns_keeps_its_own_effect(spark):
+    code = F.col("id") % 1200
+    cases = alike_cases(spark, 36_000).withColumns({"mne": code.cast("string"), "converted": (code % 2).cast("int")})
+    scored = response.fit_conversion_model(cases)(cases, "probability")
+    found = values(scored.select("mne", "converted", "probability").distinct())
+    assert len(found) == 1200
+    assert all(abs(probability - converted) < 0.3 for _, converted, probability in found)
+
+
 def test_without_earlier_waves_every_case_still_gets_a_probability(spark, sources):
     data = sources(assignments=[decision(1, 100, 110), decision(2, 100, 110, tactic_cell_cd=None)])
     assert values(queries.conversion_propensity(spark, data), "probability") == [0.5, 0.5]
@@ -279,7 +303,7 @@ def test_forecast_closes_most_of_the_gap_to_the_final_count(spark, large_dir):
 
 
 def test_forecast_uses_no_outcome_after_its_cut_off(spark, rough_dir):
-    study, cut_off = Study.open(spark, rough_dir), day(150)
+    study, cut_off = Study.for_report(spark, rough_dir), day(150)
     targets, outcomes = study.with_roles(study.targets(PRIMARY)), study.outcomes()
     knowing, blind = (
         forecast_open_cohorts(first_success(targets, seen), cut_off).drop("actual_successes")

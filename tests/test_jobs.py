@@ -28,7 +28,7 @@ def records(folder):
 
 def test_one_campaign_equals_its_part_of_all_and_engagement_adds_only_email_rows(spark, rough_dir, tmp_path):
     alone = campaign_analysis(spark, rough_dir, "KWL", output_dir=str(tmp_path))
-    everything = analyze(Study.open(spark, rough_dir), engagement=False).curves
+    everything = analyze(Study.for_report(spark, rough_dir), engagement=False).curves
     assert_same_table(alone.where("metric NOT LIKE 'EMAIL%'"), everything.where("mne = 'KWL'"))
 
     exported = records(tmp_path / "curves" / "campaign" / "campaign=KWL")
@@ -67,6 +67,16 @@ def test_campaigns_share_an_output_folder_and_an_empty_one_gets_no_files(spark,
         assert {path.parent.name for path in (tmp_path / output).rglob("*.csv")} == {"campaign=AAA", "campaign=BBB"}
 
 
+def test_rerun_without_rows_withdraws_that_campaign_and_spares_the_reports_of_others(spark, sources, tmp_path):
+    catalog = [campaign("AAA"), campaign("B/B")]
+    data = sources(campaign_catalog=catalog, assignments=[decision(1), decision(1, tactic_id="2025182B/B")])
+    run_analysis(Study.open(spark, data, campaigns=["AAA", "B/B"]), str(tmp_path), engagement=False, layout="campaign")
+    campaign_analysis(spark, sources(campaign_catalog=catalog), "B/B", engagement=False, output_dir=str(tmp_path))
+    for output in ("curves", "channel_breakdown", "reports/run_summary", "reports/population_counts"):
+        assert {path.parent.name for path in (tmp_path / output).rglob("*.csv")} == {"campaign=AAA"}
+    assert records(tmp_path / "reports" / "skipped_campaigns") == [{"MNE": "B/B", "REASON": "no assignments"}]
+
+
 def test_exporting_again_replaces_the_earlier_files(spark, sources, tmp_path):
     for code in ("BBB", "AAA"):
         data = sources(campaign_catalog=[campaign(code)], assignments=[decision(1, tactic_id=f"2025182{code}")])
@@ -121,6 +131,22 @@ def test_late_transaction_updates_its_old_day_and_a_repeated_merge_changes_nothi
     assert found == [(day(0), 2, 1, 2), (day(46), 1, 2, 2)]
 
 
+def test_open_ended_merge_leaves_the_table_open_to_later_loads_of_each_source(spark, sources, tmp_path):
+    early = Study.open(spark, sources(cards=[card(1, 9)], card_txns=[purchase(1, 0)]))
+    # The transactions lag: their new load is older than the last one merged from the cards.
+    late = Study.open(spark, sources(cards=[card(1, 9)], card_txns=[purchase(1, 0), purchase(1, 0, snap_dt=day(5))]))
+    for study, is_new in ((early, True), (early, False), (late, True), (late, False)):
+        assert curated.merge_outcomes(study, curated.merged_outcomes(spark, str(tmp_path))) is is_new
+    stored = curated.merged_outcomes(spark, str(tmp_path)).read()
+    assert values(stored, "metric_name", "outcome_cnt", "last_run") == [("card_acquisition", 1, 1), ("card_usage", 2, 2)]
+
+
+def test_scheduled_refresh_reads_the_loads_of_every_year(spark, sources, tmp_path):
+    data = sources(assignments=[decision(1, 560, 563)], cards=[card(1, 561)])
+    main(["refresh", "--data", data, "--output", str(tmp_path), "--run-date", "2027-02-01", "--no-engagement"])
+    assert final_days(curve_table(spark, str(tmp_path)).read()) == [("AAA", "2027-01", 1, 1, "CLOSED")]
+
+
 def test_offers_stay_known_after_their_snapshots_are_purged(spark, sources, tmp_path):
     early = [offer(1, 0, offr_sts_cd=1), offer(2, 0, offr_sts_cd=1), offer(None, 0)]
     late = [offer(1, 40, offr_sts_cd=4), offer(1, 40, offr_sts_cd=3, updt_tmstmp="2025-08-09 10:00:00"), offer(3, 40)]

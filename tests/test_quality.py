@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cohortlift import Study, Tables
 from cohortlift.jobs.analysis import analyze
 from cohortlift.operators import quality
-from cohortlift.plans.reports.queries import business_metric_library
 from cohortlift.sources.schemas import SOURCES
 from cohortlift.validation import StageError
 from tests.builders import card, curve, curve_frame, day, decision, event, recipient, values
@@ -75,38 +74,3 @@ def test_outcome_date_held_as_text_stops_the_metric(spark, sources):
     cards = tables["cards"].withColumn("actv_dt", F.lit("soon"))
     with pytest.raises(StageError, match="metric card_activation: column actv_dt must be a date"):
         Study(tables.with_tables(cards=cards)).outcomes()
-
-
-def test_business_metrics_average_over_the_clients_they_are_known_for(spark, sources):
-    not_counted = [decision(1, start=9), decision(None), decision(4, start=400)]
-    data = sources(
-        assignments=[decision(1), decision(2), decision(3), *not_counted],
-        client_profiles=[{"clnt_no": 1, "product_cnt": 1, "annual_profit": -10}, {"clnt_no": 2, "product_cnt": 4}],
-        cards=[card(1, -9), card(1, -9, sts_cd="02", captr_dt=day(5)), card(2, 1)],
-        feedback_master=[recipient(1), recipient(1, "2025190AAA"), recipient(2)],
-        feedback_events=[event(1, 2, 0), event(1, 1, 9, "2025190AAA"), event(2, 1, 0)],
-    )
-    rows = business_metric_library(spark, data).collect()
-    assert {row.client_cnt for row in rows} == {3}
-    assert {row.metric_name: (row.measured_clients, row.metric_value) for row in rows} == {
-        "attrition_pct": (2, 50.0),
-        "products_held": (2, 2.5),
-        "two_or_more_products_pct": (2, 50.0),
-        "new_card_pct": (3, 33.333333),
-        "engagement_score": (2, 25.0),
-        "engagement_over_30_pct": (2, 50.0),
-        "average_balance": (0, None),
-        "annual_profit": (1, -10.0),
-        "loss_making_pct": (1, 100.0),
-    }
-
-
-def test_business_metrics_need_no_profile_and_ignore_what_came_after_the_run_date(spark, sources):
-    data = sources(
-        assignments=[decision(1)],
-        cards=[card(1, 1), card(1, 1, sts_cd="02", captr_dt=day(20))],
-        feedback_master=[recipient(1)],
-        feedback_events=[event(1, 1, 10), event(1, 2, 11)],
-    )
-    found = dict(values(business_metric_library(spark, data, run_date=day(10)), "metric_name", "metric_value"))
-    assert (found["new_card_pct"], found["attrition_pct"], found["engagement_score"]) == (100, 0, 0)

@@ -2,14 +2,16 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlift import Study
 from cohortlift.operators.attribution import first_success
-from cohortlift.operators.campaigns import PRIMARY
+from cohortlift.operators.campaigns import PRIMARY, SECONDARY
 from cohortlift.operators.joins import broadcast_if_small, mark_hot_keys, prune_if_cheap
+from cohortlift.operators.population import _days_in_campaigns
 from cohortlift.plans.registry import named_queries
 from tests.builders import card, day, decision, event, recipient, settings, values
 from tests.comparison import assert_same_table, run_sql
@@ -44,7 +46,7 @@ def test_each_source_is_scanned_once_and_nothing_leaves_the_jvm(spark, rough_dir
 
 
 def test_metric_rules_and_years_reach_the_scan_and_unused_columns_do_not(spark, rough_dir):
-    plan = executed_plan(Study.open(spark, rough_dir).conversion_curves(PRIMARY))
+    plan = executed_plan(Study.for_report(spark, rough_dir).conversion_curves(PRIMARY))
     (pushed,) = re.findall(r"card_txns\.parquet\].*PushedFilters: (.*), ReadSchema", plan)
     for condition in ("EqualTo(srvc_cd,36)", "GreaterThan(amt1,0.00)", "EqualTo(msg_tp,0210)", "(snap_dt,2025-01-01)"):
         assert condition in pushed
@@ -52,10 +54,31 @@ def test_metric_rules_and_years_reach_the_scan_and_unused_columns_do_not(spark,
 
 
 def test_one_campaign_reads_only_the_sources_of_its_metric(spark, rough_dir):
-    plan = executed_plan(Study.open(spark, rough_dir, campaigns=["KHS"]).conversion_curves(PRIMARY))
+    plan = executed_plan(Study.for_report(spark, rough_dir, campaigns=["KHS"]).conversion_curves(PRIMARY))
     assert set(scans(plan)) == {"assignments", "campaign_catalog", "cards"}
 
 
+def test_first_day_of_the_due_cohorts_reaches_every_scan(spark, rough_dir):
+    study = Study.open(spark, rough_dir)
+    due = broadcast_if_small(study.outline.where(F.col("cohort") >= "2025-11").select("mne", "cohort").distinct())
+    recent = replace(study, cohorts=due).conversion_curves(PRIMARY, SECONDARY)
+    plan = executed_plan(recent)
+    dated = {"assignments": "treatmt_strt_dt", "cards": "(iss|actv)_dt", "card_txns": "txn_dt", "auth_log": "txn_dt"}
+    for table, field in dated.items():
+        pushed = re.findall(rf"/{table}\.parquet\].*PushedFilters: (.*), ReadSchema", plan)
+        assert pushed
+        assert all(re.search(rf"GreaterThanOrEqual\({field},(2025-1[12]|2026-0\d)-01\)", filters) for filters in pushed)
+    assert_same_table(recent, study.conversion_curves(PRIMARY, SECONDARY).where(F.col("cohort") >= "2025-11"))
+
+
+def test_overlap_of_one_busy_client_is_split_along_the_calendar(spark):
+    start = F.date_add(F.lit(day(0)), (F.col("id") / 100).cast("int") * 3)
+    windows = {"mne": (F.col("id") % 100).cast("string"), "treatmt_strt_dt": start, "treatmt_end_dt": F.date_add(start, 1)}
+    fixed = {"clnt_no": F.lit("0"), "window_days": F.lit(1), "grp_role": F.lit("treatment")}
+    blocks = _days_in_campaigns(spark.range(36_500).withColumns(windows | fixed))
+    assert values(blocks.groupBy("clnt_no", "block").count(), "count") == [100] * 18
+
+
 @pytest.fixture
 def skewed(spark):
     """Targets and outcomes of which a third belong to one client. Everyone succeeds on the first day."""

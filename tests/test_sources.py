@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlift import Study, Tables
 from cohortlift.jobs.export import load_curves
-from cohortlift.plans.offers.queries import latest_offer_snapshot
+from cohortlift.plans.offers import queries as offers
 from cohortlift.plans.outcomes.queries import warehouse_query_load
 from cohortlift.sources.csv import read_csv, write_csv, write_csv_per_campaign
 from cohortlift.sources.schemas import CURVES, SOURCES
@@ -30,7 +30,21 @@ def test_daily_folders_of_other_years_are_never_opened(spark, tmp_path):
 def test_newest_snapshot_is_found_among_daily_folders(spark, tmp_path):
     rows = frame(spark, SOURCES["offer_snapshots"], [offer(1, 0), offer(2, 5, offr_strt_dt="01JUL2025")])
     rows.write.parquet(f"{tmp_path}/offer_snapshots", partitionBy="effectdate")
-    assert values(latest_offer_snapshot(spark, str(tmp_path)), "clnt_id", "offr_strt_dt") == [(2, day(0))]
+    assert values(offers.latest_offer_snapshot(spark, str(tmp_path)), "clnt_id", "offr_strt_dt") == [(2, day(0))]
+
+
+def test_old_snapshot_folders_are_never_opened_and_empty_ones_are_skipped(spark, tmp_path):
+    rows, folder = frame(spark, SOURCES["offer_snapshots"], [offer(9, 0), offer(2, 4), offer(1, 5)]), tmp_path / "offer_snapshots"
+    rows.write.parquet(str(folder), partitionBy="effectdate")
+    rows.drop("effectdate").limit(0).write.parquet(f"{folder}/effectdate={day(6)}")
+    frame(spark, SOURCES["assignments"], [decision(1)]).write.parquet(f"{tmp_path}/assignments")
+    # Corrupted on purpose: opening this file would fail.
+    (folder / f"effectdate={day(0)}" / "a.parquet").write_text("not parquet")
+    data = str(tmp_path)
+    assert values(offers.latest_offer_snapshot(spark, data), "clnt_id") == [1]
+    assert values(offers.snapshot_diagnosis(spark, data), "older_dt", "newer_dt") == [(day(4), day(5))]
+    assert values(offers.snapshot_key_changes(spark, data), "clnt_id", "presence") == [(1, "NEWER_ONLY"), (2, "OLDER_ONLY")]
+    assert values(offers.join_offer_details(spark, data), "offer_rows") == [1]
 
 
 def test_tables_can_come_from_a_catalog_under_other_names(spark):
@@ -77,8 +91,11 @@ def test_stored_query_gives_the_same_rows_in_a_database_as_in_spark(spark, sourc
         rows.write.option("createTableColumnTypes", texts).jdbc(url, f"dw.{name}")
     names = {name: f"dw.{name}" for name in WALLET_PROVISIONING_OF_CAMPAIGN.tables}
     expected = [("0", day(0)), ("1", None), ("1", day(0)), ("1", day(40))]
-    database = JdbcWarehouse(spark, url, names, month="MONTH(success_dt)")
-    assert values(warehouse_query_load(spark, data, "AAA", database)) == expected
+    # One outcome lies before the period, and one on the bound between two slices.
+    for slices in (1, 4):
+        database = JdbcWarehouse(spark, url, names, (day(20), day(60)), slices, date_literal="DATE('{}')")
+        assert len(database.predicates()) == slices + 1
+        assert values(warehouse_query_load(spark, data, "AAA", database)) == expected
     assert values(warehouse_query_load(spark, data, "AAA")) == expected
 
 
@@ -87,7 +104,8 @@ def test_values_cannot_change_a_stored_query(spark, sources):
     attempt = "x' OR '1'='1"
     data = sources(auth_log=[wallet_request(1, 0)], assignments=[decision(1)])
     assert warehouse_query_load(spark, data, attempt).isEmpty()
-    database = JdbcWarehouse(spark, "unused", {name: name for name in WALLET_PROVISIONING_OF_CAMPAIGN.tables})
+    names = {name: name for name in WALLET_PROVISIONING_OF_CAMPAIGN.tables}
+    database = JdbcWarehouse(spark, "unused", names, (day(0), day(9)))
     with pytest.raises(ValueError, match="cannot be placed"):
         warehouse_query_load(spark, data, attempt, database)
 

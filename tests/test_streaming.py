@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the batches, and survive a stop between storing a batch and recording it."""
 
 import shutil
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,7 +22,7 @@ def deliver(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
 
-    def run(job_type, data, rows, stop=False):
+    def run(job_type, data, rows, stop=False, **options):
         class Stopping(job_type):
             def store(self, batch, run):
                 super().store(batch, run)
@@ -31,14 +32,21 @@ def deliver(spark, tmp_path):
         arguments = spark, Study.open(spark, data), str(tmp_path)
         if stop:
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
-                Stopping(*arguments).start(str(landing)).awaitTermination()
-        job = job_type(*arguments)
+                Stopping(*arguments, **options).start(str(landing)).awaitTermination()
+        job = job_type(*arguments, **options)
         job.start(str(landing)).awaitTermination()
         return job.read()
 
     return run
 
 
+def rows_written(folder, action):
+    """The rows in the Parquet files that Spark adds below a folder during an action."""
+    before = set(folder.rglob("part-*.parquet"))
+    action()
+    return sum(pq.read_metadata(path).num_rows for path in set(folder.rglob("part-*.parquet")) - before)
+
+
 def test_wallet_outcome_is_emitted_once_however_late_its_retry(deliver, sources):
     data = sources()
     deliver(WalletStream, data, [wallet_request(1, 200), wallet_request(1, 0), wallet_request(1, 0)])
@@ -56,7 +64,9 @@ def test_decision_loaded_again_counts_once(deliver, sources):
     assert found == [(None, 2, 2, day(3)), ("2025-07", 2, 1, day(9))]
 
 
-def test_engagement_keeps_the_latest_event_and_not_the_last_to_arrive(deliver, sources):
+@pytest.mark.parametrize("compact_every", [2, 50])
+def test_engagement_keeps_the_latest_event_and_not_the_last_to_arrive(deliver, sources, compact_every):
+    deliver = partial(deliver, compact_every=compact_every)
     data = sources(assignments=[decision(1)], feedback_master=[recipient(1), recipient(2, address=1)])
     deliver(EngagementStream, data, [event(1, 2, 5), event(9, 1, 0)])
     stored = deliver(EngagementStream, data, [event(1, 2, 1), event(1, 1, None)], stop=True)
@@ -64,7 +74,10 @@ def test_engagement_keeps_the_latest_event_and_not_the_last_to_arrive(deliver, s
     assert found == [("1", 1, None, day(5), 0), ("2", 1, None, day(5), 0)]
 
 
-def test_late_transaction_moves_a_success_to_its_earlier_day(deliver, sources):
+@pytest.mark.parametrize("compact_every", [2, 50])
+def test_late_transaction_moves_a_success_to_its_earlier_day(deliver, sources, compact_every):
+    deliver = partial(deliver, compact_every=compact_every)
+
     def running(curves, cohort):
         return [count for _, count in values(curves.where(curves.cohort == cohort), "day", "success_cnt")]
 
@@ -76,6 +89,28 @@ def test_late_transaction_moves_a_success_to_its_earlier_day(deliver, sources):
     assert (running(stored, "2025-07"), running(stored, "2025-08")) == ([0, 2, 3, 3], [0, 0])
 
 
+@pytest.mark.parametrize("clients", [20, 200])
+def test_batch_of_one_event_writes_the_same_few_rows_however_large_the_store(deliver, sources, tmp_path, clients):
+    everyone = range(1, clients + 1)
+    data = sources(assignments=list(map(decision, everyone)), feedback_master=list(map(recipient, everyone)))
+    deliver(EngagementStream, data, [event(client, 1, 0) for client in everyone], compact_every=1)
+    assert rows_written(tmp_path, lambda: deliver(EngagementStream, data, [event(1, 2, 1)])) == 1
+
+
+@pytest.mark.parametrize("clients", [20, 200])
+def test_batch_of_one_transaction_writes_one_window_and_its_cohort_of_curves(deliver, sources, tmp_path, clients):
+    data = sources(campaign_catalog=[campaign(primary="card_usage")], assignments=list(map(decision, range(clients))))
+    deliver(UsageCurveStream, data, [purchase(client, 3) for client in range(clients)], compact_every=1)
+    # The curve has four days, and is staged before it is published.
+    assert rows_written(tmp_path, lambda: deliver(UsageCurveStream, data, [purchase(1, 0)])) == 1 + 2 * 4
+
+
+def test_state_is_kept_in_rocksdb_whatever_the_session(spark, deliver, sources, tmp_path):
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    deliver(WalletStream, sources(), [wallet_request(1, 0)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "auth_log" / "offsets" / "0").read_text()
+
+
 def test_running_stream_works_through_a_backlog_in_several_batches(spark, sources, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
