@@ -34,6 +34,7 @@ FRAGMENTS_PER_ANCHOR = 4096
 _FRAGMENT_WINDOWS = 256
 # Both sizes keep the working arrays of a task in the processor's cache.
 _SCAN_BYTES, _SHARD_BYTES = 1 << 15, 1 << 19
+_LEAST_REACH = 1024
 _ROW = ["row_id", "row_hash"]
 
 
@@ -68,21 +69,33 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
 
 def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Put the seeds at the ends of their buckets, then induce the larger suffixes forwards and the smaller backwards."""
+    """Put the seeds at the ends of their buckets, then induce the larger suffixes forwards and the smaller backwards.
+
+    A pass only ever fills places ahead of it. So it can take all suffixes up to the next unfilled place in one step.
+    """
     counts = np.bincount(symbols)
-    ends = np.cumsum(counts)
-    # An empty place reads as suffix 0, which has no predecessor to induce.
-    order = np.zeros(len(symbols), np.int32)
+    ends, n_smaller = np.cumsum(counts), np.bincount(symbols[smaller], minlength=len(counts))
+    holds_smaller = np.repeat(np.tile([False, True], len(counts)), np.column_stack([counts - n_smaller, n_smaller]).ravel())
+    # A place that stays empty reads as suffix 0, which has no predecessor to induce.
+    order = np.zeros(len(symbols), np.intp)
     seed_ends = np.cumsum(np.bincount(symbols[seeds], minlength=len(counts)))
     order[(ends - seed_ends)[symbols[seeds]] + np.arange(len(seeds))] = seeds
-    for wanted, free, step in ((~smaller, ends - counts, 1), (smaller, ends - 1, -1)):
+
+    for is_smaller, places, free in ((False, order, ends - counts), (True, order[::-1], len(order) - ends)):
+        order[1:][holds_smaller[1:] == is_smaller] = -1
         # For each suffix, the bucket of its predecessor, or 0 if this pass does not place that one.
-        buckets = np.concatenate([symbols[-1:], (symbols * wanted)[:-1]])
-        places, bucket_of, free = memoryview(order), memoryview(buckets), free.tolist()
-        for suffix in places[::step]:
-            if bucket := bucket_of[suffix]:
-                places[free[bucket]] = suffix - 1
-                free[bucket] += step
+        bucket_of = np.roll(symbols * (smaller == is_smaller), 1)
+        done, reach = 0, _LEAST_REACH
+        while done < len(order):
+            suffixes = places[done : done + reach]
+            suffixes = suffixes[: (suffixes < 0).argmax() or reach]
+            done, reach = done + len(suffixes), 2 * len(suffixes) + _LEAST_REACH
+            buckets = bucket_of[suffixes]
+            by_bucket = buckets.argsort(kind="stable")[len(buckets) - np.count_nonzero(buckets) :]
+            buckets = buckets[by_bucket].astype(np.intp)
+            targets = free[buckets] + np.arange(len(buckets)) - buckets.searchsorted(buckets)
+            places[targets] = suffixes[by_bucket] - 1
+            free[buckets] = targets + 1
     return order
 
 
