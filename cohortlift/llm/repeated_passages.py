@@ -21,12 +21,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlift.llm.batches import GOLDEN, extend_hashes, ranges, text_bytes, text_slices, whole_groups
+from cohortlift.llm.expressions import let
 from cohortlift.operators.joins import lookup
-from cohortlift.session import materialize
 
 WINDOW_BYTES, ANCHOR_BYTES = 200, 32
 FRAGMENTS_PER_ANCHOR = 4096
@@ -35,7 +35,8 @@ _FRAGMENT_WINDOWS = 256
 # Both sizes keep the working arrays of a task in the processor's cache.
 _SCAN_BYTES, _SHARD_BYTES = 1 << 15, 1 << 19
 _LEAST_REACH = 1024
-_ROW = ["row_id", "row_hash"]
+# What tells one input row from another. It is never null, so it can be joined on.
+_ROW, _ROW_TYPES = ["row_id", "row_hash", "has_id"], "row_id long, row_hash int, has_id boolean"
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -262,11 +263,11 @@ def remove_repeats(
     texts = documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("row_id"),
         F.hash("doc_id", "text").alias("row_hash"),
-        F.col("doc_id").cast("long"),
+        F.col("doc_id").isNotNull().alias("has_id"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
     )
-    anchored = texts.drop("doc_id").mapInArrow(
-        partial(_anchor_partition, window), "row_id long, row_hash int, anchor long, start int, end int, weight int"
+    anchored = texts.mapInArrow(
+        partial(_anchor_partition, window), f"{_ROW_TYPES}, anchor long, start int, end int, weight int"
     )
     repeated_anchors = (
         anchored.groupBy("anchor")
@@ -278,21 +279,32 @@ def remove_repeats(
     cut = F.struct(F.xxhash64("anchor", part).alias("group"), (F.col("parts") > 1).alias("split"), "start", "end")
     wanted = lookup(anchored, repeated_anchors, ["anchor"], "inner").groupBy(*_ROW).agg(F.collect_set(cut).alias("cuts"))
 
-    fragments = texts.join(wanted.hint("shuffle_hash"), _ROW).select(*_ROW, "text", F.inline("cuts"))
-    fragment = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
-    found = materialize(
-        fragments.select(*_ROW, "group", "split", "start", fragment.alias("fragment"))
+    def with_bytes(text: Column, cut: Column) -> Column:
+        return cut.withField("fragment", F.substring(text, cut.start + 1, cut.end - cut.start)).dropFields("end")
+
+    # The texts meet first their fragments and then their spans. Within one plan, both joins read the same shuffle.
+    fragments = let(F.col("text"), lambda text: F.transform("cuts", lambda cut: with_bytes(text, cut)))
+    found = (
+        texts.join(wanted.hint("shuffle_hash"), _ROW)
+        .select(*_ROW, F.inline(fragments))
         .repartition("group")
         .sortWithinPartitions("group")
-        .mapInArrow(partial(_search_shards, window), "row_id long, row_hash int, start long, end long, digest binary")
+        .mapInArrow(partial(_search_shards, window), f"{_ROW_TYPES}, start long, end long, digest binary")
     )
 
-    reported = found.where(F.col("digest").isNotNull())
-    in_several_shards = reported.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    repeats = found.where(F.col("digest").isNull()).unionByName(reported.join(in_several_shards, "digest", "left_semi"))
-    spans = repeats.groupBy(*_ROW).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans.hint("shuffle_hash"), _ROW, "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut_partition, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+    # A shard reports a digest once, however many copies it has. Spans without a digest are repeats already.
+    is_repeat = F.col("digest").isNull()
+    shards = F.count("*").over(Window.partitionBy(F.when(is_repeat, F.col("row_hash")), "digest"))
+    spans = (
+        found.withColumn("shards", shards)
+        .where(is_repeat | (F.col("shards") > 1))
+        .groupBy(*_ROW)
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    )
+    return (
+        texts.join(spans.hint("shuffle_hash"), _ROW, "left")
+        .select(F.when(F.col("has_id"), F.col("row_id")).alias("doc_id"), "text", "spans")
+        .mapInArrow(_cut_partition, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
     )
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 from itertools import groupby, pairwise
 from os.path import commonprefix
@@ -71,6 +72,12 @@ def test_query_removes_200_bytes_but_not_199_nor_a_match_across_documents(spark,
     assert values(documents_without_repeats(spark, str(tmp_path))) == expected
 
 
+def test_texts_are_shuffled_only_once(spark, data_root):
+    cleaned = documents_without_repeats(spark, f"{data_root}/sf0.001")
+    assert any(row.n_removed for row in cleaned.collect())
+    assert re.search(r"ReusedExchange \[[^\]]*text#", cleaned._jdf.queryExecution().executedPlan().toString())
+
+
 def test_repeated_rows_are_copies_and_rows_that_share_an_id_are_not(spark):
     twice, one, other = (prose(seed, 60) for seed in range(3))
     cleaned = remove_repeats(table(spark, DOCUMENTS, [(1, twice), (1, twice), (None, one), (None, other)]))
