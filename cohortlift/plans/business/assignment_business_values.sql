@@ -14,7 +14,8 @@ held AS (
 ),
 scores AS (
     SELECT clnt_no::VARCHAR AS client,
-        100 * count(DISTINCT treatment_id) FILTER (disposition_cd IN (2, 3, 12, 22)) / count(DISTINCT treatment_id) AS score
+        100 * count(DISTINCT treatment_id) FILTER (disposition_cd IN (2, 3, 12, 22))
+            / count(DISTINCT treatment_id) AS score
     FROM feedback_master JOIN feedback_events USING (consumer_id_hashed, treatment_id)
     GROUP BY ALL
 )

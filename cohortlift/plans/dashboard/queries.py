@@ -73,7 +73,8 @@ def dashboard_lift_views(spark: SparkSession, data_dir: str, output_dir: str | N
     Controls get no message and so have no channel. A view of one channel is therefore set against all its controls,
     and marked as not ``is_causal``. :func:`cohortlift.operators.pooling.pick_view` reads one view back.
     """
-    successes = Study.for_report(spark, data_dir, **scope).sided_successes(PRIMARY, SECONDARY).dropna(subset=list(CURVE))
+    study = Study.for_report(spark, data_dir, **scope)
+    successes = study.sided_successes(PRIMARY, SECONDARY).dropna(subset=list(CURVE))
     counts = tally(successes.withColumn("sent_by", F.when(design.is_treated(), channel_name())), (*CURVE, "sent_by"))
     is_test, everything = F.col("sent_by").isNotNull(), F.lit(None).cast("string")
 

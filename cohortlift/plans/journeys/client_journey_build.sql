@@ -6,7 +6,8 @@ touches AS (
     SELECT clnt_no, tactic_id, 'DECIDED' AS touchpoint, 0 AS rank, treatmt_strt_dt AS touch_dt FROM $prepare_assignments
     UNION
     SELECT clnt_no::VARCHAR, treatment_id, touchpoint, disposition_cd, disposition_dt_tm::DATE
-    FROM feedback_master JOIN feedback_events USING (consumer_id_hashed, treatment_id) JOIN messages USING (disposition_cd)
+    FROM feedback_master JOIN feedback_events USING (consumer_id_hashed, treatment_id)
+    JOIN messages USING (disposition_cd)
     UNION
     SELECT clnt_id::VARCHAR, tactic_id, if(offr_sts_cd = 3, 'ACCEPTED', 'DECLINED'), 30 + offr_sts_cd, min(effectdate)
     FROM offer_snapshots WHERE offr_sts_cd IN (3, 4) GROUP BY ALL

@@ -5,7 +5,8 @@ WITH targeted AS (
     GROUP BY ALL
 ),
 paid AS (
-    SELECT mne, tactic_id, clnt_no, min(fulfillment_dt) AS first_paid_dt, count(*) AS payments, sum(fulfillment_amt) AS net
+    SELECT mne, tactic_id, clnt_no, min(fulfillment_dt) AS first_paid_dt, count(*) AS payments,
+        sum(fulfillment_amt) AS net
     FROM $fulfillment_extract
     GROUP BY ALL
 )

@@ -25,6 +25,7 @@ counted AS (
     FROM known
     GROUP BY ALL
 )
-SELECT mne, cohort, eligibility, client_cnt, 100 * client_cnt / sum(client_cnt) OVER (PARTITION BY mne, cohort) AS share,
+SELECT mne, cohort, eligibility, client_cnt,
+    100 * client_cnt / sum(client_cnt) OVER (PARTITION BY mne, cohort) AS share,
     success_cnt, 100 * success_cnt / client_cnt AS rate
 FROM counted

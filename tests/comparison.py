@@ -8,14 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortlift.plans.registry import expand_sql
-from cohortlift.sources.schemas import SOURCES
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run SQL, which may use the library's definitions as ``$name``, over the source tables in a folder."""
     with duckdb.connect() as database:
-        for table in SOURCES:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(expand_sql(sql)).to_arrow_table()
 
 

@@ -2,7 +2,6 @@
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from cohortlift.plans.business.queries import REPORTED_METRICS, business_metric_library, experiment_report
@@ -21,7 +20,9 @@ def test_business_metrics_average_over_the_assignments_they_are_known_for(spark,
         assignments=[decision(1), decision(1), decision(2), decision(3), decision(None)],
         client_profiles=[{"clnt_no": 1, "product_cnt": 1, "annual_profit": -10}, {"clnt_no": 2, "product_cnt": 4}],
         client_relationships=[{"clnt_no": 1, "avg_balance": 30, "end_dt": day(5)}, {"clnt_no": 3, "avg_balance": -10}],
-        card_captures=[card(1, -90, card_id=1), closed(1, 1, 5), *(card(2, 1, card_id=number) for number in (2, 2, 3, 4))],
+        card_captures=[
+            card(1, -90, card_id=1), closed(1, 1, 5), *(card(2, 1, card_id=number) for number in (2, 2, 3, 4))
+        ],
         feedback_master=[recipient(1), recipient(1, "2025190BBB"), recipient(2)],
         feedback_events=[event(1, 2, 0), event(1, 1, 9, "2025190BBB"), event(2, 1, 0)],
     )
@@ -60,7 +61,9 @@ def test_business_metrics_need_no_profile_and_ignore_what_came_after_the_run_dat
         feedback_events=[event(1, 1, 10), event(1, 2, 11)],
     )
     metrics = business_metric_library(spark, data, run_date=day(10))
-    assert values(metrics, "new_products", "attrition_rate", "card_attrition_rate", "engagement_score") == [(1, 0, 0, 0)]
+    assert values(
+        metrics, "new_products", "attrition_rate", "card_attrition_rate", "engagement_score"
+    ) == [(1, 0, 0, 0)]
 
 
 def test_report_has_a_row_per_experiment_and_one_for_the_whole_campaign(spark, sources, tmp_path):

@@ -110,10 +110,24 @@ def test_waves_of_one_month_get_curves_of_their_own(spark, sources):
 def test_every_metric_gets_a_curve_whether_or_not_it_is_a_goal(spark, sources):
     data = sources(assignments=[decision(1, end=1), decision(2, end=1)], cards=[card(1, 0, actv_dt=day(1)), card(2, 1)])
     found = values(queries.curves_for_every_metric(spark, data), "metric_name", "day", "rate")
-    expected = {"card_acquisition": (50, 100), "card_activation": (0, 50), "card_usage": (0, 0), "wallet_provisioning": (0, 0)}
+    expected = {
+        "card_acquisition": (50, 100), "card_activation": (0, 50), "card_usage": (0, 0), "wallet_provisioning": (0, 0)
+    }
     assert found == [(name, age, rate) for name, rates in expected.items() for age, rate in enumerate(rates)]
 
 
+def test_campaign_period_replaces_the_window_and_decides_when_a_cohort_closes(spark, sources):
+    data = sources(
+        campaign_catalog=[campaign("AAA"), campaign("BBB")],
+        assignments=[decision(1, end=0), decision(1, end=None), decision(1, end=1, tactic_id="2025182BBB")],
+        cards=[card(1, 2)],
+    )
+    curves = queries.campaign_period_curves(spark, data, {"AAA": 2}, run_date=day(2))
+    final = curves.where(F.col("day") == F.col("window_days"))
+    found = values(final, "mne", "day", "client_cnt", "success_cnt", "period_days", "cohort_status")
+    assert found == [("AAA", 2, 2, 2, 2, "ACTIVE"), ("BBB", 1, 1, 0, None, "CLOSED")]
+
+
 def test_caller_chooses_the_segments(spark, sources):
     data = sources(assignments=[decision(1), decision(2)], client_profiles=[{"clnt_no": 1, "product_cnt": 3}])
     curves = queries.curves_by_segment(spark, data, attributes={"PRODUCTS": F.col("product_cnt")})

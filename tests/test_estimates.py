@@ -265,7 +265,9 @@ def alike_cases(spark, count):
 
 
 def test_a_few_converters_are_enough_to_beat_both_baselines(spark):
-    cases = alike_cases(spark, 3000).withColumns({"score": F.col("id") / 3000, "converted": (F.col("id") > 2980).cast("int")})
+    cases = alike_cases(spark, 3000).withColumns(
+        {"score": F.col("id") / 3000, "converted": (F.col("id") > 2980).cast("int")}
+    )
     scored = response.fit_conversion_model(cases)(cases, "probability")
     quality = {row.predictor: row for row in response.propensity_quality(scored, cases).collect()}
     assert quality["model"].log_loss < 0.5 * quality["training_share"].log_loss

@@ -138,7 +138,9 @@ def test_open_ended_merge_leaves_the_table_open_to_later_loads_of_each_source(sp
     for study, is_new in ((early, True), (early, False), (late, True), (late, False)):
         assert curated.merge_outcomes(study, curated.merged_outcomes(spark, str(tmp_path))) is is_new
     stored = curated.merged_outcomes(spark, str(tmp_path)).read()
-    assert values(stored, "metric_name", "outcome_cnt", "last_run") == [("card_acquisition", 1, 1), ("card_usage", 2, 2)]
+    assert values(stored, "metric_name", "outcome_cnt", "last_run") == [
+        ("card_acquisition", 1, 1), ("card_usage", 2, 2)
+    ]
 
 
 def test_scheduled_refresh_reads_the_loads_of_every_year(spark, sources, tmp_path):

@@ -43,12 +43,16 @@ def test_journey_runs_across_deployments_by_day_and_then_by_kind(spark, sources)
     data = sources(
         assignments=[decision(1), decision(1, treatmt_mn="again"), decision(1, tactic_id="2025182BBB"), decision(None)],
         feedback_master=[recipient(1), recipient(1), recipient(2, address=1)],
-        feedback_events=[event(1, 2, 0), event(1, 2, 0), event(1, 1, 0), event(1, 2, 9), event(1, 3, None), event(1, 7, 1)],
+        feedback_events=[
+            event(1, 2, 0), event(1, 2, 0), event(1, 1, 0), event(1, 2, 9), event(1, 3, None), event(1, 7, 1)
+        ],
         offer_snapshots=[offer(1, 2, offr_sts_cd=3), offer(1, 3, offr_sts_cd=3), offer(1, 1, offr_sts_cd=2)],
         cards=[card(1, 2)],
         fulfillments=[reward(1, -4), reward(1, 5, tactic_id="2025190AAA")],
     )
-    journey = values(queries.client_journey_build(spark, data), "clnt_no", "step", "mne", "touchpoint", "days_since_prev")
+    journey = values(
+        queries.client_journey_build(spark, data), "clnt_no", "step", "mne", "touchpoint", "days_since_prev"
+    )
     assert journey == [
         ("1", 1, "AAA", "FULFILLED", None),
         ("1", 2, "AAA", "DECIDED", 4),
@@ -66,7 +70,9 @@ def test_each_campaign_is_fulfilled_by_its_own_codes_only(spark, sources):
     data = sources(
         campaign_catalog=[campaign("AAA"), campaign("BBB")],
         assignments=[decision(client, tactic_id=wave) for client in (1, 2) for wave in (DEPLOYMENT, other)],
-        offer_snapshots=[offer(1, on, offr_sts_cd=on, tactic_id=wave) for on in (2, 3, 4) for wave in (DEPLOYMENT, other)],
+        offer_snapshots=[
+            offer(1, on, offr_sts_cd=on, tactic_id=wave) for on in (2, 3, 4) for wave in (DEPLOYMENT, other)
+        ],
         feedback_master=[recipient(2), recipient(2, other)],
         feedback_events=[event(2, 1, 0), event(2, 1, None, other)],
     )

@@ -8,7 +8,7 @@ from cohortlift.jobs.analysis import analyze
 from cohortlift.operators import quality
 from cohortlift.sources.schemas import SOURCES
 from cohortlift.validation import StageError
-from tests.builders import card, curve, curve_frame, day, decision, event, recipient, values
+from tests.builders import curve, curve_frame, decision, event, recipient, values
 
 
 def broken_rules(findings):

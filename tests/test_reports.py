@@ -42,7 +42,9 @@ def test_allocation_is_scored_against_the_planned_arms_alone(spark, sources):
     plan = {"TG4": 40, "TG7": 10}
     data = sources(
         assignments=[*map(decision, range(12)), *map(control, range(13)), control(0, 1), decision(1, tst_grp_cd="TG1")],
-        group_labels=[{"mne": "AAA", "grp_field": "TST_GRP_CD", "grp_cd": arm, "planned_pct": plan[arm]} for arm in plan],
+        group_labels=[
+            {"mne": "AAA", "grp_field": "TST_GRP_CD", "grp_cd": arm, "planned_pct": plan[arm]} for arm in plan
+        ],
     )
     found = values(quality.arm_allocation_check(spark, data), "client_cnt", "expected_cnt", "z_score", "off_plan")
     assert found == [(12, 20.0, -4.0, True), (13, 5.0, 4.0, True)]
@@ -52,14 +54,17 @@ def test_placebo_interval_is_that_of_newcombe(spark, sources):
     # 9 of 10 against 3 of 10 is an example in Newcombe (1998), with the interval 0.1705 to 0.8090.
     before = [*(card(client, -1) for client in range(9)), *(card(client, -30) for client in (10, 11, 12))]
     data = sources(
-        assignments=[*map(decision, range(10)), *map(control, range(10, 20))], cards=[*before, card(9, 0), card(13, -31)]
+        assignments=[*map(decision, range(10)), *map(control, range(10, 20))],
+        cards=[*before, card(9, 0), card(13, -31)],
     )
     (found,) = values(lift.pre_period_lift(spark, data), "abs_lift", "ci_lower", "ci_upper", "significant")
     assert found == (60.0, pytest.approx(17.05, abs=0.01), pytest.approx(80.90, abs=0.01), True)
 
 
 def test_one_test_client_raises_no_placebo_alarm(spark, sources):
-    data = sources(assignments=[decision(99), *map(control, range(40))], cards=[card(client, -5) for client in range(20)])
+    data = sources(
+        assignments=[decision(99), *map(control, range(40))], cards=[card(client, -5) for client in range(20)]
+    )
     assert values(lift.pre_period_lift(spark, data), "abs_lift", "significant") == [(-50.0, False)]
 
 
@@ -76,7 +81,14 @@ def test_detectable_lift_follows_the_sizes_and_the_pooled_rate(spark, sources):
 def test_equal_scores_share_a_tier_and_the_unscored_have_their_own(spark, sources):
     low, high = ({"selt_affinity_mdl_scor": Decimal(score)} for score in ("0.1", "0.9"))
     data = sources(
-        assignments=[decision(1, **low), control(2, **low), control(3, **low), decision(4, **low), decision(4, **high), decision(5)],
+        assignments=[
+            decision(1, **low),
+            control(2, **low),
+            control(3, **low),
+            decision(4, **low),
+            decision(4, **high),
+            decision(5),
+        ],
         cards=[card(1, 0), card(2, 0)],
     )
     found = values(lift.lift_by_score_tier(spark, data), "tier", "test_clients", "ctrl_clients", "abs_lift")
@@ -120,7 +132,9 @@ def test_pooled_view_carries_shorter_curves_forward_and_a_channel_meets_all_cont
 def test_final_day_of_a_pooled_slice_leaves_out_cells_that_ended_earlier(spark, sources):
     longer = [decision(client, end=5, rpt_grp_cd="047") for client in (2, 3, 4)]
     data = sources(assignments=[decision(1), *longer], cards=[card(1, 0), card(2, 5), card(3, 1)])
-    found = values(dashboard_from_csv(spark, data), "compare_by", "filter_value", "group_cd", "day", "client_cnt", "rate")
+    found = values(
+        dashboard_from_csv(spark, data), "compare_by", "filter_value", "group_cd", "day", "client_cnt", "rate"
+    )
     assert found == [
         ("RPT_GRP_CD", None, "047", 5, 3, 66.67),
         ("RPT_GRP_CD", None, "R1", 3, 1, 100.0),
@@ -137,19 +151,27 @@ def test_trend_compares_with_the_nearest_cohort_among_those_old_enough(spark, so
         assignments=[decision(1, end=30), decision(2, end=30), decision(3, 62, 90), decision(4, 63, 90)],
         cards=[card(1, 14), card(2, 15), card(3, 62)],
     )
-    found = values(cohort_trend(spark, data, run_date=day(76)), "cohort", "day", "client_cnt", "prev_cohort", "rate_change")
+    found = values(
+        cohort_trend(spark, data, run_date=day(76)), "cohort", "day", "client_cnt", "prev_cohort", "rate_change"
+    )
     assert found == [*(("2025-07", age, 2, None, None) for age in (14, 21, 28)), ("2025-09", 14, 1, "2025-07", 50.0)]
 
 
 def test_calendar_dates_a_success_by_its_own_month_and_fills_quiet_ones(spark, sources):
     data = sources(assignments=[decision(1, end=90), decision(2)], cards=[card(1, 70)])
-    found = values(monthly_calendar_view(spark, data), "cal_month", "started_cnt", "success_cnt", "cum_started", "cum_rate")
+    found = values(
+        monthly_calendar_view(spark, data), "cal_month", "started_cnt", "success_cnt", "cum_started", "cum_rate"
+    )
     assert found == [("2025-07", 2, 0, 2, 0.0), ("2025-08", 0, 0, 2, 0.0), ("2025-09", 0, 1, 2, 50.0)]
 
 
 @pytest.mark.parametrize(
     ("newer", "expected"),
-    [([None, 2, 2], (3, 2, 1, 1, 1, "SNAPSHOT")), ([2], (1, 2, 0, 1, 2, "APPEND")), ([1], (1, 2, 1, 0, 1, "UNDECIDED"))],
+    [
+        ([None, 2, 2], (3, 2, 1, 1, 1, "SNAPSHOT")),
+        ([2], (1, 2, 0, 1, 2, "APPEND")),
+        ([1], (1, 2, 1, 0, 1, "UNDECIDED")),
+    ],
 )
 def test_snapshots_are_diagnosed_from_the_newest_two(spark, sources, newer, expected):
     data = sources(offer_snapshots=[offer(2, 0), offer(1, 3), offer(None, 3), *(offer(client, 7) for client in newer)])

@@ -73,7 +73,9 @@ def test_first_day_of_the_due_cohorts_reaches_every_scan(spark, rough_dir):
 
 def test_overlap_of_one_busy_client_is_split_along_the_calendar(spark):
     start = F.date_add(F.lit(day(0)), (F.col("id") / 100).cast("int") * 3)
-    windows = {"mne": (F.col("id") % 100).cast("string"), "treatmt_strt_dt": start, "treatmt_end_dt": F.date_add(start, 1)}
+    windows = {
+        "mne": (F.col("id") % 100).cast("string"), "treatmt_strt_dt": start, "treatmt_end_dt": F.date_add(start, 1)
+    }
     fixed = {"clnt_no": F.lit("0"), "window_days": F.lit(1), "grp_role": F.lit("treatment")}
     blocks = _days_in_campaigns(spark.range(36_500).withColumns(windows | fixed))
     assert values(blocks.groupBy("clnt_no", "block").count(), "count") == [100] * 18

@@ -34,7 +34,8 @@ def test_newest_snapshot_is_found_among_daily_folders(spark, tmp_path):
 
 
 def test_old_snapshot_folders_are_never_opened_and_empty_ones_are_skipped(spark, tmp_path):
-    rows, folder = frame(spark, SOURCES["offer_snapshots"], [offer(9, 0), offer(2, 4), offer(1, 5)]), tmp_path / "offer_snapshots"
+    folder = tmp_path / "offer_snapshots"
+    rows = frame(spark, SOURCES["offer_snapshots"], [offer(9, 0), offer(2, 4), offer(1, 5)])
     rows.write.parquet(str(folder), partitionBy="effectdate")
     rows.drop("effectdate").limit(0).write.parquet(f"{folder}/effectdate={day(6)}")
     frame(spark, SOURCES["assignments"], [decision(1)]).write.parquet(f"{tmp_path}/assignments")
@@ -43,7 +44,9 @@ def test_old_snapshot_folders_are_never_opened_and_empty_ones_are_skipped(spark,
     data = str(tmp_path)
     assert values(offers.latest_offer_snapshot(spark, data), "clnt_id") == [1]
     assert values(offers.snapshot_diagnosis(spark, data), "older_dt", "newer_dt") == [(day(4), day(5))]
-    assert values(offers.snapshot_key_changes(spark, data), "clnt_id", "presence") == [(1, "NEWER_ONLY"), (2, "OLDER_ONLY")]
+    assert values(offers.snapshot_key_changes(spark, data), "clnt_id", "presence") == [
+        (1, "NEWER_ONLY"), (2, "OLDER_ONLY")
+    ]
     assert values(offers.join_offer_details(spark, data), "offer_rows") == [1]
 
 
