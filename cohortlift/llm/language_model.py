@@ -3,7 +3,8 @@
 The vectors of the two previous tokens, each through a matrix of its own, add up to a predicted vector. A token's score
 is its vector's product with that, plus a bias that starts from its log frequency. Training never normalises: it learns
 to tell the real token from noise tokens drawn by frequency. Every task trains on all of its part of the corpus from a
-common start, and Spark averages the results.
+common start, and Spark averages the results. Tokens that are alike in their context are trained on together, with
+their number as a weight.
 
 Scoring is exactly normalised. A score is a sum of one term per context token, so the normalisers of all pairs of
 context tokens are a single product of two matrices of exponentials, computed in batches once per model.
@@ -34,7 +35,8 @@ _END_SYMBOL, _RARE_SYMBOL = 0, 1
 SYMBOLS, CONTEXT_SYMBOLS, DIMENSIONS = 8192, 2048, 16
 # The counts of this many of the commonest tokens travel to every task, so that no hot token is ever a join key.
 HEAD_TOKENS, HEAD_TOKEN_BYTES = 500_000, 64
-_BATCH_TOKENS, _NOISE_TOKENS, _LEARNING_RATE = 4096, 32, 0.1
+_POOLED_TOKENS, _STEP_TOKENS, _BATCH_ROWS = 4_000_000, 16_384, 4096
+_NOISE_GROUPS, _NOISE_TOKENS, _LEARNING_RATE = 128, 16, 0.1
 _PARAMETER_SLICES = 256
 
 
@@ -106,25 +108,42 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"token": tokens.vocabulary, "count": counts}).filter(counts > 0)
 
 
-def contrastive_gradient(flat: np.ndarray, symbols: int, trigrams: np.ndarray, noise: np.ndarray) -> np.ndarray:
-    """The gradient of the log-likelihood of telling each real token from the noise tokens, which a batch shares.
+def _trigram_counts(network: Network, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each few million tokens of a partition, their distinct trigrams as single numbers, with their counts."""
+    symbols, pool = len(network.frequencies), []
+    for batch in text_slices(batches):
+        trigrams = _trigrams(_head_places(_tokenise(batch["text"]), network), symbols)
+        pool.append(np.ravel_multi_index(trigrams, [symbols] * 3))
+        if sum(map(len, pool)) >= _POOLED_TOKENS:
+            yield np.unique(np.concatenate(pool), return_counts=True)
+            pool = []
+    if pool:
+        yield np.unique(np.concatenate(pool), return_counts=True)
+
+
+def contrastive_gradient(
+    flat: np.ndarray, symbols: int, trigrams: np.ndarray, weights: np.ndarray, noise: np.ndarray
+) -> np.ndarray:
+    """The gradient of the weighted log-likelihood of telling each real token from the noise tokens.
 
-    Biases are relative to the log frequencies, which are also the noise distribution, so those cancel in the odds.
+    The trigrams fall into equal consecutive groups, each of which shares one row of ``noise``. Biases are relative to
+    the log frequencies, which are also the noise distribution, so those cancel in the odds.
     """
     model, gradient = Parameters.of(flat, symbols), Parameters.of(total := np.zeros_like(flat), symbols)
     contexts, tokens = model.contexts.take(trigrams[:2], axis=0), trigrams[2]
     predicted = contexts[0] @ model.positions[0] + contexts[1] @ model.positions[1]
-    real, fake, odds = model.targets.take(tokens, axis=0), model.targets[noise], model.biases - math.log(len(noise))
-    pull = 0.5 - 0.5 * np.tanh(0.5 * (np.einsum("ij,ij->i", predicted, real) + odds[tokens]))
-    push = 0.5 + 0.5 * np.tanh(0.5 * (predicted @ fake.T + odds[noise]))
-    of_predicted = pull[:, None] * real - push @ fake
+    real, fake = model.targets.take(tokens, axis=0), model.targets.take(noise, axis=0)
+    grouped, odds = predicted.reshape(len(noise), -1, DIMENSIONS), model.biases - math.log(noise.shape[1])
+    pull = weights / 2 * (1 - np.tanh((np.einsum("ij,ij->i", predicted, real) + odds[tokens]) / 2))
+    push = weights.reshape(len(noise), 1, -1) / 2 * (1 + np.tanh((fake @ grouped.mT + odds[noise, None]) / 2))
+    of_predicted = pull[:, None] * real - (push.mT @ fake).reshape(predicted.shape)
 
     def add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-        np.add.at(table.ravel(), (rows[:, None] * DIMENSIONS + np.arange(DIMENSIONS)).ravel(), values.ravel())
+        np.add.at(table.ravel(), (rows.reshape(-1, 1) * DIMENSIONS + np.arange(DIMENSIONS)).ravel(), values.ravel())
 
     add_rows(gradient.targets, tokens, pull[:, None] * predicted)
-    add_rows(gradient.targets, noise, -push.T @ predicted)
-    np.add.at(gradient.biases, np.r_[tokens, noise], np.r_[pull, -push.sum(axis=0)])
+    add_rows(gradient.targets, noise, -(push @ grouped))
+    np.add.at(gradient.biases, np.r_[tokens, noise.ravel()], np.r_[pull, -push.sum(axis=2).ravel()])
     for position in range(2):
         gradient.positions[position] = contexts[position].T @ of_predicted
         add_rows(gradient.contexts, trigrams[position], of_predicted @ model.positions[position].T)
@@ -136,16 +155,24 @@ def _train_partition(network: Network, epoch: int, batches: Iterator[pa.RecordBa
     random, symbols, seen = np.random.default_rng(epoch), len(network.frequencies), 0
     flat, squares = network.flat.copy(), np.ones_like(network.flat)
     quantiles = np.cumsum(network.frequencies)[:-1]
-    for batch in text_slices(batches):
-        trigrams = _trigrams(_head_places(_tokenise(batch["text"]), network), symbols)
-        steps = math.ceil(trigrams.shape[1] / _BATCH_TOKENS)
-        for step in range(steps):
+    stretches = np.arange(_NOISE_TOKENS * _NOISE_GROUPS).reshape(_NOISE_TOKENS, _NOISE_GROUPS)
+    for codes, counts in _trigram_counts(network, batches):
+        # A common trigram is dealt out in several shares, so that every step and group sees much the same mix.
+        shares = np.sqrt(counts).astype(int)
+        steps = math.ceil(max(shares.sum() / _BATCH_ROWS, counts.sum() / _STEP_TOKENS))
+        padding = (0, -shares.sum() % (steps * _NOISE_GROUPS))
+        dealt = (
+            np.pad(np.repeat(column, shares), padding).reshape(-1, _NOISE_GROUPS, steps).T.reshape(steps, -1)
+            for column in (codes, (counts / shares).astype(np.float32))
+        )
+        for step_codes, weights in zip(*dealt, strict=True):
             # One draw from each equal stretch of the distribution varies far less than independent draws.
-            noise = np.searchsorted(quantiles, (np.arange(_NOISE_TOKENS) + random.random(_NOISE_TOKENS)) / _NOISE_TOKENS)
-            gradient = contrastive_gradient(flat, symbols, np.ascontiguousarray(trigrams[:, step::steps]), noise)
+            draws = np.searchsorted(quantiles, (stretches + random.random(stretches.shape)) / stretches.size)
+            trigrams = np.stack(np.unravel_index(step_codes, [symbols] * 3))
+            gradient = contrastive_gradient(flat, symbols, trigrams, weights, random.permuted(draws, axis=1).T)
             squares += gradient * gradient
             flat += _LEARNING_RATE * gradient / np.sqrt(squares)
-        seen += trigrams.shape[1]
+        seen += counts.sum()
     if seen:
         values = pa.array(map(bytes, np.array_split(flat, _PARAMETER_SLICES)), pa.binary())
         yield pa.record_batch({"slice": np.arange(len(values)), "tokens": np.full(len(values), seen), "values": values})
@@ -222,11 +249,11 @@ def _score_partition(
         tokens = _tokenise(batch["text"])
         places, starts = _head_places(tokens, network), tokens.bounds[:-1]
         trigrams, gains = _trigrams(places, len(network.frequencies)), np.empty(len(places))
-        for first in range(0, len(places), _BATCH_TOKENS):
-            earlier, previous, token = trigrams[:, first : first + _BATCH_TOKENS]
+        for first in range(0, len(places), _BATCH_ROWS):
+            earlier, previous, token = trigrams[:, first : first + _BATCH_ROWS]
             predicted = predictions[0].take(earlier, axis=0) + predictions[1].take(previous, axis=0)
             scores = np.einsum("ij,ij->i", predicted, model.targets.take(token, axis=0)) + model.biases[token]
-            gains[first : first + _BATCH_TOKENS] = scores - normalisers[earlier, previous]
+            gains[first : first + _BATCH_ROWS] = scores - normalisers[earlier, previous]
         in_tail = np.flatnonzero(places == _RARE_SYMBOL)
         tail_bounds = np.searchsorted(in_tail, tokens.bounds).astype(np.int32)
         yield pa.record_batch(

@@ -41,16 +41,18 @@ def model(spark):
 def test_gradient_equals_finite_differences():
     chance, symbols = np.random.default_rng(0), 6
     flat = chance.normal(0, 0.3, sum(map(math.prod, Parameters.shapes(symbols))))
-    trigrams, noise = chance.integers(symbols, size=(3, 9)), chance.integers(symbols, size=4)
+    trigrams, weights, noise = chance.integers(symbols, size=(3, 9)), chance.random(9), chance.integers(symbols, size=(3, 4))
 
     def likelihood(point):
         parts = Parameters.of(point, symbols)
         predicted = sum(parts.contexts[trigrams[place]] @ parts.positions[place] for place in range(2))
-        odds = predicted @ parts.targets.T + parts.biases - math.log(len(noise))
-        return -np.logaddexp(0, -odds[np.arange(9), trigrams[2]]).sum() - np.logaddexp(0, odds[:, noise]).sum()
+        odds = predicted @ parts.targets.T + parts.biases - math.log(4)
+        of_noise = np.take_along_axis(odds, noise.repeat(3, axis=0), axis=1)
+        losses = np.logaddexp(0, -odds[np.arange(9), trigrams[2]]) + np.logaddexp(0, of_noise).sum(axis=1)
+        return -weights @ losses
 
     slopes = [(likelihood(flat + step) - likelihood(flat - step)) / 2e-6 for step in 1e-6 * np.eye(len(flat))]
-    assert contrastive_gradient(flat, symbols, trigrams, noise) == pytest.approx(slopes, abs=1e-6)
+    assert contrastive_gradient(flat, symbols, trigrams, weights, noise) == pytest.approx(slopes, abs=1e-6)
 
 
 def test_scores_equal_a_softmax_over_all_symbols(spark, model):
