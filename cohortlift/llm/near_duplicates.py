@@ -11,6 +11,9 @@ Three steps keep large groups of copies from costing the square of their size:
 2. Each candidate is first compared with a single document, the most central one of its largest subtree.
 3. Only the regions that still hold several components are then compared in full, inside a task, which returns just
    the links that join components.
+
+A cut may part a similar pair. So the documents of a cut subtree that are still outside its centre's component, and
+that share enough shingles to have a link at all, are finally compared with all the others there, block by block.
 """
 
 import math
@@ -20,6 +23,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +38,34 @@ REGION_DOCUMENTS, REGION_SHINGLES = 512, 2_000_000
 # One bit of each of 256 digits travels with a document, to rule out neighbours that are far from similar.
 SKETCH_BITS, SKETCH_SIGMAS = 256, 5.5
 
+# The result of ``near_duplicate_documents`` by a comparison of all pairs, for DuckDB and small corpora.
+NEAR_DUPLICATE_CLASSES_SQL = r"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([concat_ws(' ', w[i], w[i + 1]) FOR i IN range(1, greatest(len(w), 2))]) AS shingle
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS w FROM lowered)
+    WHERE len(w) > 0
+),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+pairs AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY ALL
+),
+links AS (
+    SELECT one, other FROM pairs JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 80 * (a.n + b.n - shared)
+),
+reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id, min(reached) = doc_id AS kept
+FROM reach JOIN sizes USING (doc_id)
+GROUP BY doc_id, n
+"""
+
 _MULTIPLIERS = np.random.default_rng(0).integers(2**31, size=TREES * (LEAST_DEPTH + FURTHER_DEPTH), dtype="u4") * 2 + 1
 _CACHED_SHINGLES = 65_536
 _SUBTREE_ROWS = 200_000
@@ -70,7 +102,7 @@ def _minhash_digits(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _sign_partition(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per tree, ``roots`` has a hash of the digits down to the least depth, and ``paths`` a byte of each further one."""
+    """Per tree, ``roots`` has a hash of the digits down to the least depth, and ``paths`` a byte of each other."""
     for batch in text_slices(batches):
         sets = shingle_sets(batch["text"], width)
         digits = _minhash_digits(sets)
@@ -113,14 +145,15 @@ def adaptive_cuts(paths: np.ndarray, n_shingles: np.ndarray, most_documents: int
 
 
 def _scan_forest(percent: int, most_documents: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From sorted rows of the forest, those that may be similar to a neighbour or to the centre of their subtree."""
+    """From sorted rows of the forest, those that may be similar to a neighbour, and all those of a cut subtree."""
     differing = (1 - percent / 100) / 2
     limit = SKETCH_BITS * differing + SKETCH_SIGMAS * math.sqrt(SKETCH_BITS * differing * (1 - differing))
     for batch in whole_groups(batches, "root", _SUBTREE_ROWS):
         _, counts = np.unique(batch["root"].to_numpy(), return_counts=True)
-        batch, counts = batch.filter(np.repeat(counts > 1, counts)), counts[counts > 1]
-        if not len(batch):
-            continue
+        # The first and the last subtree may go on in another batch or task.
+        is_cut = np.isin(np.arange(len(counts)), [0, len(counts) - 1])
+        wanted = is_cut | (counts > 1)
+        batch, counts, is_cut = batch.filter(np.repeat(wanted, counts)), counts[wanted], is_cut[wanted]
         ids, paths, sizes = (batch[name].to_numpy() for name in ("doc_id", "path", "n_shingles"))
         sketches = text_bytes(batch["sketch"])[0].reshape(len(batch), -1).view(np.uint64)
         starts = np.cumsum(counts) - counts
@@ -138,6 +171,7 @@ def _scan_forest(percent: int, most_documents: int, batches: Iterator[pa.RecordB
         for subtree in np.flatnonzero((counts > most_documents) | (np.add.reduceat(sizes, starts) > REGION_SHINGLES)):
             members = slice(starts[subtree], starts[subtree] + counts[subtree])
             begins_region[members][adaptive_cuts(paths[members], sizes[members], most_documents)] = True
+            is_cut[subtree] = True
         region = np.r_[np.cumsum(begins_region) - 1, -1]
 
         # Look outwards from each document, longest common prefix first, until a neighbour passes or the region ends.
@@ -159,12 +193,14 @@ def _scan_forest(percent: int, most_documents: int, batches: Iterator[pa.RecordB
         yield pa.record_batch(
             {
                 "doc_id": ids,
+                "n_shingles": sizes,
                 "root": batch["root"],
                 "subtree_size": np.repeat(counts, counts),
                 "off_centre": off_centre,
                 "region": pa.array(names, mask=~has_mate),
+                "is_cut": np.repeat(is_cut, counts),
             }
-        ).filter(has_mate | ((off_centre <= limit) & np.repeat(counts > most_documents, counts)))
+        ).filter(has_mate | np.repeat(is_cut, counts))
 
 
 def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -200,6 +236,30 @@ def _link_regions(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             yield pa.record_batch([pa.array(side) for side in zip(*links, strict=True)], names=["node", "parent"])
 
 
+def _sole_holders(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's distinct shingles, in ranges of their hash, with the one document that has each or else null."""
+    for batch in filter(len, batches):
+        shingles, firsts, counts = np.unique(batch["shingles"].flatten(), return_index=True, return_counts=True)
+        holders = batch["doc_id"].take(pc.list_parent_indices(batch["shingles"]).take(firsts)).to_numpy()
+        numbers, starts = np.unique((shingles >> 32) * parts >> 32, return_index=True)
+        bounds = np.r_[starts, len(shingles)].astype(np.int32)
+        yield pa.record_batch(
+            {
+                "part": numbers,
+                "shingles": pa.ListArray.from_arrays(bounds, shingles),
+                "holders": pa.ListArray.from_arrays(bounds, pa.array(holders, mask=counts > 1)),
+            }
+        )
+
+
+def _count_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From the sorted ranges of :func:`_sole_holders`, how many of their shingles each document has to itself."""
+    for batch in whole_groups(batches, "part"):
+        _, firsts, counts = np.unique(batch["shingles"].flatten(), return_index=True, return_counts=True)
+        ids, private = np.unique(batch["holders"].flatten().take(firsts[counts == 1]).drop_null(), return_counts=True)
+        yield pa.record_batch({"doc_id": ids, "private": private})
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``parent`` into one link per node, to the least node that it reaches.
 
@@ -219,6 +279,90 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(jumped.union(siblings.select("parent", "least")).distinct())
 
 
+def _link_to_hubs(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The components that result from comparing each candidate with the most central one of its largest subtree."""
+    hubs = candidates.groupBy("root").agg(F.min(F.struct("off_centre", "doc_id"))["doc_id"].alias("hub"))
+    largest = candidates.groupBy("doc_id").agg(F.max(F.struct("subtree_size", "root"))["root"].alias("root"))
+    spokes = lookup(largest, hubs, ["root"], "inner").where(F.col("doc_id") != F.col("hub")).join(sets, "doc_id")
+    shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
+    both = F.size("shingles").cast("long") + F.size("hub_shingles")
+    return connected_components(
+        lookup(spokes, sets.toDF("hub", "hub_shingles"), ["hub"], "inner")
+        .where((100 + percent) * shared >= percent * both)
+        .select(F.greatest("doc_id", "hub").alias("node"), F.least("doc_id", "hub").alias("parent"))
+    )
+
+
+def _link_within_regions(components: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Extend the components by all links among the ``members`` (``region``, ``doc_id``, ``component_id``)."""
+    region = Window.partitionBy("region")
+    bridges = (
+        members.withColumn("mixed", F.min("component_id").over(region) < F.max("component_id").over(region))
+        .where(F.col("mixed"))
+        .join(sets, "doc_id")
+        .select("region", "component_id", "shingles")
+        .repartition("region")
+        .sortWithinPartitions("region")
+        .mapInArrow(partial(_link_regions, percent), "node long, parent long")
+    )
+    return connected_components(components.union(bridges.distinct()))
+
+
+def _link_across_cuts(
+    components: DataFrame, cut: DataFrame, sets: DataFrame, percent: int, region_documents: int
+) -> DataFrame:
+    """Extend the components by the links between the regions of ``cut`` subtrees."""
+    # A large group is cut in every tree. Naming a crowd after its centre's component makes one crowd of them all.
+    cut = cut.join(components.toDF("doc_id", "parent"), "doc_id", "left")
+    cut = cut.withColumn("component_id", F.coalesce("parent", "doc_id"))
+    centres = (
+        cut.groupBy("root")
+        .agg(
+            F.min(F.struct("off_centre", "component_id"))["component_id"].alias("crowd"),
+            (F.min("component_id") < F.max("component_id")).alias("mixed"),
+        )
+        .where(F.col("mixed"))
+    )
+    crowds = materialize(
+        lookup(cut, centres, ["root"], "inner").select("crowd", "doc_id", "n_shingles", "component_id").distinct()
+    )
+    n_shingles = crowds.agg(F.sum("n_shingles")).first()[0]
+    if not n_shingles:
+        return components
+
+    # A shingle that nobody else here has only adds to a union. Texts that merely share a template have too many.
+    sets = materialize(sets.join(crowds, "doc_id", "left_semi"))
+    parts = math.ceil(n_shingles / REGION_SHINGLES)
+    private = (
+        sets.mapInArrow(partial(_sole_holders, parts), "part long, shingles array<long>, holders array<long>")
+        .repartition("part")
+        .sortWithinPartitions("part")
+        .mapInArrow(_count_private, "doc_id long, private long")
+        .groupBy("doc_id")
+        .agg(F.sum("private").alias("private"))
+    )
+    may_link = 100 * F.coalesce("private", F.lit(0)) <= (100 - percent) * F.col("n_shingles")
+    crowds = materialize(crowds.join(private, "doc_id", "left").where(may_link))
+
+    # A block is half a region. Each block of outsiders forms a region with every block of its crowd; those of the
+    # crowd's own component are never paired with each other.
+    is_outsider = F.col("component_id") != F.col("crowd")
+    load = 2 * F.greatest(F.lit(1 / region_documents), F.least(F.col("n_shingles") / REGION_SHINGLES, F.lit(0.5)))
+    layouts = crowds.groupBy("crowd").agg(
+        F.ceil(F.sum(F.when(is_outsider, load))).alias("outer_blocks"),
+        F.ceil(F.sum(F.when(is_outsider, 0).otherwise(load))).alias("inner_blocks"),
+    )
+    outer, inner, draw = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("doc_id")
+    block = F.when(is_outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
+    partners = F.sequence(F.lit(0).cast("long"), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
+    members = (
+        lookup(crowds, layouts.where(outer > 0), ["crowd"], "inner")
+        .withColumn("partner", F.explode(partners))
+        .withColumn("region", F.xxhash64("crowd", F.least(block, "partner"), F.greatest(block, "partner")))
+    )
+    return _link_within_regions(components, members, sets, percent)
+
+
 def _one_row_per_id(documents: DataFrame) -> DataFrame:
     """Drop rows without an id, and of the rows that share one keep that with the greatest text."""
     documents = documents.where(F.col("doc_id").isNotNull())
@@ -247,7 +391,8 @@ def near_duplicate_classes(
             "doc_id long, n_shingles long, set_hash binary, sketch binary, roots array<long>, paths array<long>",
         )
     )
-    originals = materialize(signed.where(F.col("n_shingles") > 0).groupBy("set_hash").agg(F.min("doc_id").alias("node")))
+    with_words = signed.where(F.col("n_shingles") > 0)
+    originals = materialize(with_words.groupBy("set_hash").agg(F.min("doc_id").alias("node")))
 
     # Ranges, unlike hashes, spread a crowded subtree over as many tasks as it needs and keep neighbours together.
     forest = (
@@ -259,7 +404,7 @@ def near_duplicate_classes(
     candidates = materialize(
         forest.mapInArrow(
             partial(_scan_forest, similarity_percent, region_documents),
-            "doc_id long, root long, subtree_size long, off_centre int, region long",
+            "doc_id long, n_shingles long, root long, subtree_size long, off_centre int, region long, is_cut boolean",
         )
     )
     sets = materialize(
@@ -268,35 +413,16 @@ def near_duplicate_classes(
         .mapInArrow(partial(_shingle_partition, shingle_words), "doc_id long, shingles array<long>")
     )
 
-    hubs = candidates.groupBy("root").agg(F.min(F.struct("off_centre", "doc_id"))["doc_id"].alias("hub"))
-    largest = candidates.groupBy("doc_id").agg(F.max(F.struct("subtree_size", "root"))["root"].alias("root"))
-    spokes = lookup(largest, hubs, ["root"], "inner").where(F.col("doc_id") != F.col("hub")).join(sets, "doc_id")
-    spokes = lookup(spokes, sets.toDF("hub", "hub_shingles"), ["hub"], "inner")
-    shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
-    both = F.size("shingles").cast("long") + F.size("hub_shingles")
-    stars = connected_components(
-        spokes.where((100 + similarity_percent) * shared >= similarity_percent * both).select(
-            F.greatest("doc_id", "hub").alias("node"), F.least("doc_id", "hub").alias("parent")
-        )
-    )
-
-    members = candidates.where(F.col("region").isNotNull()).select("doc_id", "region")
-    members = members.join(stars.toDF("doc_id", "parent"), "doc_id", "left").distinct()
-    component, region = F.coalesce("parent", "doc_id"), Window.partitionBy("region")
-    unsettled = members.select(
-        "doc_id",
-        "region",
-        component.alias("component_id"),
-        (F.min(component).over(region) < F.max(component).over(region)).alias("mixed"),
-    ).where(F.col("mixed"))
-    bridges = (
-        unsettled.join(sets, "doc_id")
-        .select("region", "component_id", "shingles")
-        .repartition("region")
-        .sortWithinPartitions("region")
-        .mapInArrow(partial(_link_regions, similarity_percent), "node long, parent long")
+    components = _link_to_hubs(candidates, sets, similarity_percent)
+    members = (
+        candidates.where(F.col("region").isNotNull())
+        .join(components.toDF("doc_id", "parent"), "doc_id", "left")
+        .select("region", "doc_id", F.coalesce("parent", "doc_id").alias("component_id"))
+        .distinct()
     )
-    components = connected_components(stars.union(bridges.distinct()))
+    components = _link_within_regions(components, members, sets, similarity_percent)
+    cut = candidates.where(F.col("is_cut"))
+    components = _link_across_cuts(components, cut, sets, similarity_percent, region_documents)
 
     by_set = originals.join(components, "node", "left").select("set_hash", F.coalesce("parent", "node").alias("least"))
     component = F.coalesce("least", "doc_id")
@@ -309,7 +435,7 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """One row, with all its columns, for each class of :func:`near_duplicate_classes`: that with the least id."""
     copies = broadcast_if_small(near_duplicate_classes(documents).where(~F.col("kept")).select("doc_id"))
     rows = _one_row_per_id(documents).join(copies, "doc_id", "left_anti")
-    return rows.to(documents.schema)
+    return rows.to(documents.schema.toNullable())
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
