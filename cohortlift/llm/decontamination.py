@@ -8,6 +8,7 @@ The corpus is never shuffled: the items go to the tasks that scan it, in blocks
 """
 
 import math
+import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortlift.llm.batches import extend_hashes, split_terms, text_slices
 from cohortlift.operators.joins import broadcast_if_small
+from cohortlift.session import build_session
 
 BLOCK_BYTES = 8 * 1024 * 1024
 _FILTER_BITS = 22
@@ -137,7 +139,7 @@ def find_leaks(
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows in which :func:`find_leaks` finds nothing, with all their columns. Each row is judged by its own text."""
+    """The rows in which :func:`find_leaks` finds nothing, with all their columns. Each is judged by its own text."""
     leaked = find_leaks(documents, benchmark).select(F.col("doc_id").alias("id"), "text_hash").distinct()
     leaked = broadcast_if_small(leaked)
     same_row = documents["doc_id"].eqNullSafe(leaked["id"]) & (F.xxhash64(documents["text"]) == leaked["text_hash"])
@@ -158,3 +160,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("closest.item_id").alias("closest_item"),
         F.col("closest.distance").alias("distance"),
     )
+
+
+def main(documents_path: str, benchmark_path: str, output_path: str) -> None:
+    """Write the documents without a benchmark item to a new Parquet table."""
+    spark = build_session()
+    documents, benchmark = spark.read.parquet(documents_path), spark.read.parquet(benchmark_path)
+    drop_contaminated(documents, benchmark).write.parquet(output_path)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

@@ -14,6 +14,7 @@ them in proportion to their counts plus one. Those counts cover the whole traini
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortlift.llm.batches import Words, split_words, text_slices
 from cohortlift.operators.joins import lookup
-from cohortlift.session import materialize
+from cohortlift.session import build_session, materialize
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
@@ -207,7 +208,8 @@ def train_language_model(documents: DataFrame, epochs: int = 1, head_tokens: int
     for count, tokens in sorted(words.groupBy("count").agg(F.count("*").alias("tokens")).collect(), reverse=True):
         if (taken := taken + tokens) <= head_tokens:
             least_count = count
-    head = words.where(F.col("count") >= least_count).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    head = words.where(F.col("count") >= least_count).toArrow()
+    head = head.sort_by([("count", "descending"), ("token", "ascending")])
     tokens = pa.concat_arrays([pa.array([END, None], pa.string()), *head["token"].chunks])
     head_counts = np.r_[n_ends, 0, head["count"].to_numpy()]
 
@@ -222,7 +224,8 @@ def train_language_model(documents: DataFrame, epochs: int = 1, head_tokens: int
     network = Network(tokens, head_counts, mass / mass.sum(), flat)
     for epoch in range(epochs if n_tokens else 0):
         trained = texts.mapInArrow(partial(_train_partition, network, epoch), "slice long, tokens long, values binary")
-        slices = sorted(trained.repartition("slice").mapInArrow(_average_partition, "slice long, values binary").collect())
+        averaged = trained.repartition("slice").mapInArrow(_average_partition, "slice long, values binary")
+        slices = sorted(averaged.collect())
         network = network._replace(flat=np.frombuffer(b"".join(values for _, values in slices), np.float32))
     return LanguageModel(network, counts, n_tokens, n_distinct)
 
@@ -320,3 +323,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def main(documents_path: str, training_path: str, output_path: str) -> None:
+    """Train on one table of documents, and write the scores of another to a new Parquet table."""
+    spark = build_session()
+    model = train_language_model(spark.read.parquet(training_path))
+    score_documents(spark.read.parquet(documents_path), model).write.parquet(output_path)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

@@ -17,6 +17,7 @@ that share enough shingles to have a link at all, are finally compared with all
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from cohortlift.llm.batches import GOLDEN, extend_hashes, split_words, text_bytes, text_slices, whole_groups
 from cohortlift.operators.joins import broadcast_if_small, lookup, prune_if_cheap
-from cohortlift.session import materialize
+from cohortlift.session import build_session, materialize
 
 # A pair of similarity s shares no subtree with probability (1 - s^4)^24, which is 3 in a million at 0.8.
 TREES, LEAST_DEPTH, FURTHER_DEPTH = 24, 4, 8
@@ -441,3 +442,13 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of every document, by two-word shingles and a similarity of 0.8."""
     return near_duplicate_classes(spark.read.parquet(f"{data_dir}/documents.parquet"), shingle_words=2)
+
+
+def main(documents_path: str, output_path: str) -> None:
+    """Write one document of each class to a new Parquet table."""
+    documents = build_session().read.parquet(documents_path)
+    drop_near_duplicates(documents).write.parquet(output_path)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

@@ -13,6 +13,7 @@ the capacity alone. Spark numbers the pieces of each length, and a join with the
 
 import os
 from bisect import bisect_left, insort
+import sys
 from collections import Counter, deque
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from cohortlift.llm.batches import ranges, text_bytes, text_slices
-from cohortlift.session import materialize
+from cohortlift.session import build_session, materialize
 
 CAPACITY, END_ID = 2048, 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -335,3 +336,13 @@ def sequence_layout(documents: DataFrame, tokenizer_path: str | None = None) ->
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document goes when the corpus is packed into sequences of 2048 tokens."""
     return sequence_layout(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def main(documents_path: str, output_path: str, tokenizer_path: str | None = None) -> None:
+    """Write the training sequences, with their token ids, to a new Parquet table."""
+    pieces = cut_pieces(build_session().read.parquet(documents_path), tokenizer_path)
+    assemble_sequences(pack_pieces(pieces)).write.parquet(output_path)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

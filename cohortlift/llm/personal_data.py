@@ -10,6 +10,7 @@ therefore one pass in the JVM, without a shuffle.
 """
 
 import operator
+import sys
 from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.llm.expressions import let, running
-from cohortlift.session import materialize
+from cohortlift.session import build_session, materialize
 
 CONTEXT_CHARS = 32
 
@@ -70,7 +71,9 @@ BASE_DETECTORS = (
     Generator("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "[0-9]", _is_phone),
 )
 GENERATORS = (
-    Generator("email", r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++", r"at[\])]"),
+    Generator(
+        "email", r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++", r"at[\])]"
+    ),
     Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}(?::{1,2}\p{XDigit}{1,4}){2,7}(?![\w:])", ":"),
     Generator("phone", r"(?<![\w+])\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]){5,12}(?!\w)", "[0-9]"),
     Generator("id", r"(?<![\w-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![\w-])", "[0-9]"),
@@ -221,7 +224,11 @@ def fit_span_model(
 # Made-up values to practise on, as (kind or None for a look-alike, introductions, formats). In a format, 9 stands for
 # any digit, # for a hexadecimal digit, ~ for a small letter, ^ for a capital or digit and * for any letter or digit.
 PRACTICE_FORMATS = (
-    ("secret", ["password=", "Passwort: ", "pwd = '", "contraseña: ", 'secret: "'], ["*" * 9, "~" * 7 + "99", "#" * 18]),
+    (
+        "secret",
+        ["password=", "Passwort: ", "pwd = '", "contraseña: ", 'secret: "'],
+        ["*" * 9, "~" * 7 + "99", "#" * 18],
+    ),
     ("secret", ['token = "', "api_key=", "Bearer ", "secret key ", "password: "], ["#" * 40, "#" * 32, "*" * 24]),
     ("secret", ["", "", "key ", "id="], ["AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk_live_" + "*" * 24]),
     ("phone", ["", "call ", "Tel. ", "phone: "], ["(999) 999-9999", "999-999-9999", "099 99999999", "09 99 99 99 99"]),
@@ -233,7 +240,11 @@ PRACTICE_FORMATS = (
     (None, ["", "commit ", "sha: ", "md5=", "checksum "], ["#" * 40, "#" * 32, "#" * 64]),
     (None, ["", "order ", "invoice no ", "ISBN ", "ticket: "], ["9999999", "9999999999", "978-9-999-99999-9"]),
     (None, ["", "on ", "date: ", "time="], ["2029-09-19", "19.09.2029", "2009-2019", "19:39:49", "09/19/2019"]),
-    (None, ["", "total ", "version: ", "x = "], ["99 999 999", "999.999.999", "99.9999999", "9.99.9999", "99.999.99.999"]),
+    (
+        None,
+        ["", "total ", "version: ", "x = "],
+        ["99 999 999", "999.999.999", "99.9999999", "9.99.9999", "99.999.99.999"],
+    ),
     (None, ["", "Note: ", "~~~~: ", "~~~~~=", 'title = "'], ["~" * 7, "A" + "~" * 9, "~" * 22, "E" + "~" * 28]),
     (None, ["", "class ", "see "], ["~~~~~~~-~~~~~~-~~~~~~~", "~~~~/~~~~~~~/~~~~9/~~~~~", "get~~~~~By~~~~~~Or~~~~~~"]),
     (None, ["", "~~~~: "], ["INTERNATIONALIZATIONS", "CONTENT_TRANSFER_ENCODING", "-" * 30, "RESERVED"]),
@@ -249,7 +260,7 @@ _ALPHABETS = {
 
 
 def practice_texts(spark: SparkSession, rows: int = 6000) -> DataFrame:
-    """Labelled texts for :func:`fit_span_model` where nobody has annotated any: one made-up value among made-up words."""
+    """Labelled texts for :func:`fit_span_model` where nobody has annotated any: made-up values among made-up words."""
     cases = [
         (kind or "", introduction, shape)
         for kind, introductions, formats in PRACTICE_FORMATS
@@ -288,7 +299,9 @@ def personal_spans(text: Column, model: SpanModel) -> Column:
     text = F.coalesce(text, F.lit(""))
 
     def ranked(span: Column, score: Column) -> Column:
-        return F.struct(span.start.alias("start"), (-span.end).alias("minus_end"), (-score).alias("cost"), span.kind.alias("kind"))
+        return F.struct(
+            span.start.alias("start"), (-span.end).alias("minus_end"), (-score).alias("cost"), span.kind.alias("kind")
+        )
 
     base = F.concat(*(_generate(text, detector) for detector in BASE_DETECTORS))
     base = F.transform(base, lambda span: ranked(span, F.lit(float("inf"))))
@@ -315,7 +328,7 @@ def personal_spans(text: Column, model: SpanModel) -> Column:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind, as in ``<EMAIL>``. Overlapping spans become one, of the first kind."""
+    """The text with each span replaced by its kind, as in ``<EMAIL>``. Overlapping spans merge into the first."""
 
     def rewrite(state: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
@@ -332,7 +345,8 @@ def redacted(text: Column, spans: Column) -> Column:
     def if_any(found: Column) -> Column:
         # Taking a substring walks the text from its start, whereas an array of characters is indexed at once.
         characters, reach = F.split(text, "").alias("characters"), running(found["end"], F.greatest).alias("reach")
-        return F.when(F.size(found) > 0, let(F.struct(found.alias("spans"), characters, reach), rewrite)).otherwise(text)
+        rewritten = let(F.struct(found.alias("spans"), characters, reach), rewrite)
+        return F.when(F.size(found) > 0, rewritten).otherwise(text)
 
     return let(spans, if_any)
 
@@ -359,8 +373,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"), model)
 
     def listed(spans: Column) -> Column:
-        by_kind = F.sort_array(F.transform(spans, lambda s: F.struct(F.array_position(F.lit(KINDS), s.kind), s.alias("s"))))
-        return F.array_join(F.transform(by_kind["s"], lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        ranked = F.transform(
+            spans, lambda span: F.struct(F.array_position(F.lit(KINDS), span.kind), span.alias("span"))
+        )
+        by_kind = F.sort_array(ranked)["span"]
+        return F.array_join(F.transform(by_kind, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.base & (span.kind == kind))).cast("long").alias(f"n_{kind}")
@@ -371,3 +388,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda span: span.base)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def main(documents_path: str, output_path: str, labelled_path: str | None = None) -> None:
+    """Write the redacted documents to a new Parquet table. Annotated texts, if any, replace the practice ones."""
+    spark = build_session()
+    model = fit_span_model(spark.read.parquet(labelled_path) if labelled_path else practice_texts(spark))
+    redact_documents(spark.read.parquet(documents_path), model).write.parquet(output_path)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

@@ -10,6 +10,7 @@ Everything here runs in the JVM.
 """
 
 import math
+import sys
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortlift.llm.expressions import let
 from cohortlift.operators.joins import broadcast_if_small, lookup, mark_hot_keys
-from cohortlift.session import materialize
+from cohortlift.session import build_session, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 MIN_WORDS, REPEAT_WINDOW, MAX_REPEAT_PERCENT = 20, 8, 30
@@ -44,6 +45,7 @@ SIGNALS = {
     "symbols": Signal("n_symbols", "word_chars", 0.004),
     "capitals": Signal("n_capitals", "word_chars", 0.02),
     "non_letters": Signal("n_non_letters", "word_chars", 0.02),
+    "stutter": Signal("n_stutters", "n_words", 0.02),
     "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.06),
 }
 
@@ -57,6 +59,7 @@ def measure_texts(documents: DataFrame) -> DataFrame:
             F.size(words).alias("n_words"),
             F.length(F.concat_ws("", words)).alias("word_chars"),
             _repeated_words(words).alias("n_repeat_words"),
+            F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))).alias("n_stutters"),
         ),
     )
     of_lines = let(
@@ -209,3 +212,13 @@ def drop_low_quality(documents: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality counts and the verdict of every document."""
     return judge_quality(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("row_hash")
+
+
+def main(documents_path: str, output_path: str) -> None:
+    """Write the documents that pass to a new Parquet table."""
+    documents = build_session().read.parquet(documents_path)
+    drop_low_quality(documents).write.parquet(output_path)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

@@ -13,6 +13,7 @@ This is the exact-substring deduplication of Lee et al. (2022), without one suff
 4. The repeats return to their documents as spans and are cut out.
 """
 
+import sys
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from cohortlift.llm.batches import GOLDEN, extend_hashes, ranges, text_bytes, text_slices, whole_groups
 from cohortlift.llm.expressions import let
 from cohortlift.operators.joins import lookup
+from cohortlift.session import build_session
 
 WINDOW_BYTES, ANCHOR_BYTES = 200, 32
 FRAGMENTS_PER_ANCHOR = 4096
@@ -76,7 +78,7 @@ def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.n
     """
     counts = np.bincount(symbols)
     ends, n_smaller = np.cumsum(counts), np.bincount(symbols[smaller], minlength=len(counts))
-    holds_smaller = np.repeat(np.tile([False, True], len(counts)), np.column_stack([counts - n_smaller, n_smaller]).ravel())
+    holds_smaller = np.arange(len(symbols)) >= np.repeat(ends - n_smaller, counts)
     # A place that stays empty reads as suffix 0, which has no predecessor to induce.
     order = np.zeros(len(symbols), np.intp)
     seed_ends = np.cumsum(np.bincount(symbols[seeds], minlength=len(counts)))
@@ -162,7 +164,7 @@ def _anchor_partition(window: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _window_classes(fragments: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every window of some fragments, in text order: its fragment, its offset, and a number shared by its equals."""
+    """For every window of some fragments, in order: its fragment, its offset, and a number shared by its equals."""
     content, bounds = text_bytes(fragments)
     symbols = np.r_[content.astype(np.uint16) + 1, np.uint16(0)]
     order = suffix_array(symbols)
@@ -174,7 +176,7 @@ def _window_classes(fragments: pa.Array, window: int) -> tuple[np.ndarray, np.nd
 
 
 def _search_shards(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From fragments sorted by ``group``, the repeated spans; and the distinct windows of split anchors, with digests."""
+    """From fragments sorted by ``group``, the repeated spans, and a digest of each window of a split anchor."""
     for batch in whole_groups(batches, "group"):
         # Identical fragments enter a suffix array once, with the number of their copies.
         _, first_copies = np.unique(batch["fragment"].dictionary_encode().indices.to_numpy(), return_index=True)
@@ -193,7 +195,8 @@ def _search_shards(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             continues = np.r_[False, repeated[:-1] & repeated[1:] & (offsets[1:] > 0)]
             opening, closing = repeated & ~continues, repeated & ~np.roll(continues, -1)
             runs = np.bincount(owners[opening], minlength=len(encoded.dictionary))
-            rows, run = np.repeat(np.arange(len(shard)), runs[codes]), ranges((np.cumsum(runs) - runs)[codes], runs[codes])
+            rows = np.repeat(np.arange(len(shard)), runs[codes])
+            run = ranges((np.cumsum(runs) - runs)[codes], runs[codes])
             yield pa.record_batch(
                 {
                     **{name: shard[name].take(rows) for name in _ROW},
@@ -277,7 +280,8 @@ def remove_repeats(
     )
     part = F.pmod(F.xxhash64(*_ROW, "start"), F.col("parts"))
     cut = F.struct(F.xxhash64("anchor", part).alias("group"), (F.col("parts") > 1).alias("split"), "start", "end")
-    wanted = lookup(anchored, repeated_anchors, ["anchor"], "inner").groupBy(*_ROW).agg(F.collect_set(cut).alias("cuts"))
+    candidates = lookup(anchored, repeated_anchors, ["anchor"], "inner")
+    wanted = candidates.groupBy(*_ROW).agg(F.collect_set(cut).alias("cuts"))
 
     def with_bytes(text: Column, cut: Column) -> Column:
         return cut.withField("fragment", F.substring(text, cut.start + 1, cut.end - cut.start)).dropFields("end")
@@ -304,7 +308,9 @@ def remove_repeats(
     return (
         texts.join(spans.hint("shuffle_hash"), _ROW, "left")
         .select(F.when(F.col("has_id"), F.col("row_id")).alias("doc_id"), "text", "spans")
-        .mapInArrow(_cut_partition, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+        .mapInArrow(
+            _cut_partition, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+        )
     )
 
 
@@ -317,3 +323,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def main(documents_path: str, output_path: str) -> None:
+    """Write every document's remaining bytes and removed spans to a new Parquet table."""
+    documents = build_session().read.parquet(documents_path)
+    remove_repeats(documents).write.parquet(output_path)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

@@ -8,6 +8,7 @@ Spark counts words and builds sparse rows from a bounded sample of the labelled
 thousand weights, and scoring is one pass over the corpus without a shuffle.
 """
 
+import sys
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.llm.batches import split_terms, text_bytes, text_slices
-from cohortlift.session import materialize
+from cohortlift.session import build_session, materialize
 
 MAX_TRAINING_ROWS, MAX_FEATURES = 50_000, 8192
 # The numbers of distinct abusive words from which a toxic document is moderate, and severe.
@@ -131,7 +132,8 @@ def fit_cumulative_link(holding: list[np.ndarray], grades: np.ndarray, penalty:
         active = np.flatnonzero(weights)
         if sweep % 3 == 0:
             pull = np.add(*edges(slice(None))) - 1
-            promise = np.array([(pull[rows].sum() - penalty) / np.sqrt(len(rows) + 1) for rows in holding]) * (weights == 0)
+            promise = np.array([(pull[rows].sum() - penalty) / np.sqrt(len(rows) + 1) for rows in holding])
+            promise[active] = 0
             entering = np.argsort(-promise, kind="stable")[:_NEW_FEATURES_PER_SWEEP]
             active = np.r_[active, entering[promise[entering] > 0]]
         for feature in active:
@@ -208,3 +210,14 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     grades = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("grade"))
     return score_severity(documents, fit_severity(documents, grades, GRADE_STEPS))
+
+
+def main(documents_path: str, grades_path: str, output_path: str) -> None:
+    """Learn from a table of ``doc_id`` and ``grade``, and write every document's severity to a new Parquet table."""
+    spark = build_session()
+    documents = spark.read.parquet(documents_path)
+    score_severity(documents, fit_severity(documents, spark.read.parquet(grades_path))).write.parquet(output_path)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

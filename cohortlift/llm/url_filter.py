@@ -6,6 +6,7 @@ rule if it is confident and no shorter rule is as good. Rules are matched throug
 rarest token, so a URL meets only rules that it has a chance to satisfy.
 """
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.ml.fpm import FPGrowth
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.operators.joins import broadcast_if_small, lookup
-from cohortlift.session import materialize
+from cohortlift.session import build_session, materialize
 
 # A host, which stands for its subdomains too, followed by the start of a path.
 SITE_RULES = {
@@ -69,7 +70,7 @@ def mine_rules(
     min_confidence: float = 0.95,
     items_per_url: int = 6,
 ) -> DataFrame:
-    """Blocking rules from rows of ``url`` and ``blocked``: their ``items``, index ``token``, ``support``, ``confidence``.
+    """Rules from rows of ``url`` and ``blocked``: their ``items``, index ``token``, ``support`` and ``confidence``.
 
     A rule must cover ``min_support`` of the blocked URLs, and ``min_urls`` at least. Each blocked URL proposes
     combinations of its ``items_per_url`` most telling tokens, since a family of long URLs would otherwise make every
@@ -158,3 +159,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     seeded = F.arrays_overlap(url_tokens(url), F.lit([f"host:{word}" for word in SEED_WORDS]))
     labelled = pages.select(url, (seeded | site_rule(url, SITE_RULES)["verdict"].eqNullSafe("block")).alias("blocked"))
     return judge_urls(pages, mine_rules(labelled))
+
+
+def main(pages_path: str, labelled_path: str, output_dir: str) -> None:
+    """Learn from a table of ``url`` and ``blocked``, and write the new Parquet tables ``rules`` and ``verdicts``."""
+    spark = build_session()
+    mine_rules(spark.read.parquet(labelled_path)).write.parquet(f"{output_dir}/rules")
+    verdicts = judge_urls(spark.read.parquet(pages_path), spark.read.parquet(f"{output_dir}/rules"))
+    verdicts.write.parquet(f"{output_dir}/verdicts")
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

@@ -13,6 +13,7 @@ import gzip
 import hashlib
 import io
 import re
+import sys
 import uuid
 from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
@@ -27,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortlift.llm.batches import SLICE_BYTES, text_slices
 from cohortlift.operators.joins import broadcast_if_small, lookup
-from cohortlift.session import materialize, output_folder
+from cohortlift.session import build_session, materialize, output_folder
 
 SEGMENT_BYTES, CHUNK_BYTES, MIN_REVISIT_BYTES = 16 * 1024, 4 * 1024, 1000
 # A reading task holds one file at a time, so files are kept to this size before compression.
@@ -142,7 +143,9 @@ def write_archives(
     hold in a header are percent-encoded. Other columns are ignored, and no rows give an empty archive.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    pages = pages.select(
+        F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("digest")
+    )
     shared = broadcast_if_small(
         pages.where(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy("digest")
@@ -240,7 +243,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     or broken chunks is returned with a null payload and an error. A record that was written twice is returned twice.
     """
     files = spark.read.format("binaryFile").load(folder).select("content")
-    whole = files.mapInArrow(lambda batches: _decode_partition(_parse_partition(False, batches)), from_arrow_schema(_RECORDS))
+    whole = files.mapInArrow(
+        lambda batches: _decode_partition(_parse_partition(False, batches)), from_arrow_schema(_RECORDS)
+    )
 
     description = F.struct("number", "record_type", "url", "page_id", "refers_to")
     grouped = (
@@ -259,13 +264,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     joined = (
         grouped.withColumn("block", F.when(in_order, block))
         .withColumn("block", F.when(F.octet_length("block") == F.col("total_length"), F.col("block")))
-        .select("record_id", "first.*", F.explode(F.array_repeat("block", F.greatest("copies", F.lit(1)))).alias("block"))
+        .select(
+            "record_id", "first.*", F.explode(F.array_repeat("block", F.greatest("copies", F.lit(1)))).alias("block")
+        )
     )
     return whole.unionByName(joined.mapInArrow(_decode_partition, from_arrow_schema(_RECORDS)))
 
 
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Archive every page, and report from the archives each page's record type and its full payload's size and digest."""
+    """Archive every page, and report from the archives its record type and its full payload's size and digest."""
     folder = output_folder(spark, folder)
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
     records = materialize(
@@ -283,3 +290,12 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     return responses.unionByName(lookup(revisits, originals, ["response"]), allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def main(archive_dir: str, output_path: str) -> None:
+    """Write the reassembled records of a folder of archives to a new Parquet table."""
+    read_archives(build_session(), archive_dir).write.parquet(output_path)
+
+
+if __name__ == "__main__":
+    main(*sys.argv[1:])

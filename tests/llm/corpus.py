@@ -46,7 +46,9 @@ def words_of(text: str | None, lower: bool = True) -> list[str]:
 
 def table(spark: SparkSession, schema: pa.Schema, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of tuples. Values that a tuple leaves out at its end are null."""
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row, strict=False)) for row in rows], schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(schema.names, row, strict=False)) for row in rows], schema)
+    )
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

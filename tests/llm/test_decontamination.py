@@ -55,7 +55,9 @@ def test_pieces_miss_no_passage_within_the_budget(spark, block_bytes):
 
 def test_case_and_punctuation_hide_nothing_and_odd_rows_stay(spark):
     item = "Où est la grande gare, s'il vous plaît?"
-    leaking = [(1, "OÙ EST — la\n«grande» gare s il vous plai\u0302t"), (None, item), (2, f"{prose(0, 300_000)} {item}")]
+    leaking = [
+        (1, "OÙ EST — la\n«grande» gare s il vous plai\u0302t"), (None, item), (2, f"{prose(0, 300_000)} {item}")
+    ]
     clean = [(1, "shares an id with a leak"), (3, "yes or no"), (3, "yes or no"), *enumerate(ODD_TEXTS, start=10)]
     documents = with_clashing_columns(table(spark, DOCUMENTS, leaking + clean))
     items = [(None, item), (None, item), (1, None), (2, ""), (3, "?!"), (4, "yes or no")]

@@ -35,13 +35,16 @@ def frequency_score(text, counts):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(table(spark, DOCUMENTS, [(seed, counting_text(seed)) for seed in range(1000)]), epochs=2)
+    return train_language_model(
+        table(spark, DOCUMENTS, [(seed, counting_text(seed)) for seed in range(1000)]), epochs=2
+    )
 
 
 def test_gradient_equals_finite_differences():
     chance, symbols = np.random.default_rng(0), 6
     flat = chance.normal(0, 0.3, sum(map(math.prod, Parameters.shapes(symbols))))
-    trigrams, weights, noise = chance.integers(symbols, size=(3, 9)), chance.random(9), chance.integers(symbols, size=(3, 4))
+    trigrams, weights = chance.integers(symbols, size=(3, 9)), chance.random(9)
+    noise = chance.integers(symbols, size=(3, 4))
 
     def likelihood(point):
         parts = Parameters.of(point, symbols)
@@ -64,7 +67,9 @@ def test_scores_equal_a_softmax_over_all_symbols(spark, model):
         predicted = parts.contexts[earlier] @ parts.positions[0] + parts.contexts[previous] @ parts.positions[1]
         weights = network.frequencies * np.exp(parts.targets @ predicted + parts.biases)
         expected += math.log10(weights[symbol] / weights.sum())
-    assert values(score_documents(table(spark, DOCUMENTS, [(1, text)]), model), "score") == [pytest.approx(expected, rel=1e-4)]
+    assert values(score_documents(table(spark, DOCUMENTS, [(1, text)]), model), "score") == [
+        pytest.approx(expected, rel=1e-4)
+    ]
 
 
 def test_network_beats_frequencies_on_unseen_text_and_not_on_shuffled_text(spark, model):
@@ -81,7 +86,9 @@ def test_tokens_beyond_the_head_are_counted_like_the_others(spark):
     counts = Counter(token for text in texts for token in [*words_of(text), END])
     small_head = train_language_model(table(spark, DOCUMENTS, enumerate(texts)), head_tokens=30)
     rows = [(None, texts[0]), (None, texts[0]), (1, "z" * 5000 + " " + "z" * 5001), (1, prose(99, 80))]
-    scored = values(score_documents(table(spark, DOCUMENTS, rows), small_head), "doc_id", "n_tokens", "n_known", "base_score")
+    scored = values(
+        score_documents(table(spark, DOCUMENTS, rows), small_head), "doc_id", "n_tokens", "n_known", "base_score"
+    )
     assert scored == [(doc_id, *frequency_score(text, counts)) for doc_id, text in rows]
 
 

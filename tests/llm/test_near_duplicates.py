@@ -71,7 +71,9 @@ def test_query_matches_its_sql_definition(spark, data_root):
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(4, 100)
-    rows = [(7, text), (-3, edited(text, 1, 0)), (None, "no id"), (8, "same"), (8, "same"), (9, "a"), (9, "b"), (10, None)]
+    rows = [
+        (7, text), (-3, edited(text, 1, 0)), (None, "no id"), (8, "same"), (8, "same"), (9, "a"), (9, "b"), (10, None)
+    ]
     documents = with_clashing_columns(table(spark, DOCUMENTS, [*rows, (11, "")]))
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes

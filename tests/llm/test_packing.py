@@ -46,7 +46,9 @@ def planned_sequences(lengths, capacity, groupings=GROUPINGS):
             sequence, slot = divmod(nth, run.per_sequence)
             places.append((run.first_sequence + sequence, run.first_offset + slot * run.length, run.length))
             ranks.append((run.length, run.first_rank + nth))
-    assert sorted(ranks) == sorted((length, rank) for length, count in Counter(lengths).items() for rank in range(count))
+    assert sorted(ranks) == sorted(
+        (length, rank) for length, count in Counter(lengths).items() for rank in range(count)
+    )
     return count_gapless_sequences(places, capacity)
 
 
@@ -73,12 +75,32 @@ def test_plan_does_not_grow_with_the_corpus():
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_sequences_hold_exactly_the_tokens_of_every_text(spark, name):
-    parts = [" ", " ", "\n", "\t", "\r", "\u00a0", "\u3000", "\x1c", "'s", "'", "word", "é", "星", "😀", "12", "!", "<|endoftext|>"]
+    parts = [
+        " ",
+        " ",
+        "\n",
+        "\t",
+        "\r",
+        "\u00a0",
+        "\u3000",
+        "\x1c",
+        "'s",
+        "'",
+        "word",
+        "é",
+        "星",
+        "😀",
+        "12",
+        "!",
+        "<|endoftext|>",
+    ]
     chance = random.Random(0)
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=chance.randint(1, 90))) for _ in range(600))]
     documents = table(spark, DOCUMENTS, enumerate(texts)).coalesce(2)
     packed = pack_pieces(cut_pieces(documents, os.path.join(os.environ["TOKENIZER_DIR"], name), 32), 32)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()
+    }
     restored = defaultdict(list)
     for doc_id, _, sequence, offset, length in values(packed, "doc_id", "piece", "sequence_id", "offset", "length"):
         restored[doc_id] += sequences[sequence][offset : offset + length]
@@ -102,7 +124,9 @@ def test_query_cuts_only_long_documents_and_keeps_their_first_piece_short(spark,
 
 def test_pieces_of_one_length_and_repeated_rows_each_get_a_place(spark):
     pieces = spark.range(9000).select(
-        F.when(F.col("id") % 3 > 0, F.col("id") % 4000).alias("doc_id"), F.lit(0).alias("piece"), F.lit(10).alias("length")
+        F.when(F.col("id") % 3 > 0, F.col("id") % 4000).alias("doc_id"),
+        F.lit(0).alias("piece"),
+        F.lit(10).alias("length"),
     )
     packed = pack_pieces(with_clashing_columns(pieces), capacity=100)
     places = values(packed, "sequence_id", "offset", "length")

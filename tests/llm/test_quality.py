@@ -57,7 +57,10 @@ def test_each_language_and_source_is_held_to_its_own_habits(spark):
     markup = [(number, marked_up(number), "en", "wiki") for number in range(300, 900)]
     unlabelled = [(None, prose(number, 150), None, None) for number in range(30)]
     # Markup is usual in one source only. The junk shares its id with a clean row, and one clean row is repeated.
-    junk = [(0, marked_up(0), "en", "books"), (1, prose(1, 150).upper(), "en", "books"), (None, marked_up(1), None, None)]
+    junk = [
+        (0, marked_up(0), "en", "books"), (1, prose(1, 150).upper(), "en", "books"), (None, marked_up(1), None, None)
+    ]
+    junk.append((3, " ".join(word for word in prose(3, 30).split() for _ in range(5)), "en", "books"))
     clean = [*unlabelled, plain[0], *plain, *markup]
     documents = with_clashing_columns(table(spark, DOCUMENTS, [*clean, *junk, (2, None, "en", "books")]))
     kept = drop_low_quality(documents)
@@ -69,7 +72,9 @@ def test_sketches_of_parts_merge_into_that_of_the_whole(spark):
     rows = [(number, "ab " * 30 + "c" * number, "en", "web") for number in range(1, 302)]
     measures = materialize(measure_texts(table(spark, DOCUMENTS, rows)).withColumn("n_repeat_words", F.lit(0)))
     early = F.col("doc_id") < 100
-    merged = adaptive_fences(sketch_signals(measures.where(early)).union(sketch_signals(measures.where(~early)))).toArrow()
+    merged = adaptive_fences(
+        sketch_signals(measures.where(early)).union(sketch_signals(measures.where(~early)))
+    ).toArrow()
     assert_same_table(merged, adaptive_fences(sketch_signals(measures)))
     exact = np.median([(60 + number) / 31 for number in range(1, 302)])
     assert merged["word_length_usual"][0].as_py() == pytest.approx(exact, rel=0.01)

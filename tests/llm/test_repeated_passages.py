@@ -25,7 +25,9 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, table, with_clashing_c
 def brute_force(texts, window):
     """For each text, its number of removed runs and the bytes that stay."""
     contents = [(text or "").encode() for text in texts]
-    seen = Counter(content[start : start + window] for content in contents for start in range(len(content) - window + 1))
+    seen = Counter(
+        content[start : start + window] for content in contents for start in range(len(content) - window + 1)
+    )
     results = []
     for content in contents:
         removed = np.zeros(len(content), bool)
@@ -81,7 +83,9 @@ def test_texts_are_shuffled_only_once(spark, data_root):
 def test_repeated_rows_are_copies_and_rows_that_share_an_id_are_not(spark):
     twice, one, other = (prose(seed, 60) for seed in range(3))
     cleaned = remove_repeats(table(spark, DOCUMENTS, [(1, twice), (1, twice), (None, one), (None, other)]))
-    assert Counter(values(cleaned, "doc_id", "kept")) == {(1, b""): 2, (None, one.encode()): 1, (None, other.encode()): 1}
+    assert Counter(values(cleaned, "doc_id", "kept")) == {
+        (1, b""): 2, (None, one.encode()): 1, (None, other.encode()): 1
+    }
 
 
 def test_no_documents_give_no_rows(spark):

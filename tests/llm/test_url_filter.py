@@ -21,7 +21,9 @@ def labelled_urls(seed, count):
     chance, rows = random.Random(seed), []
     for number in range(count):
         host, page = chance.choice(["casino", "free", "news", "shop"]), chance.choice(["download", "about", "home"])
-        rows.append((f"http://{host}.test/{page}/{seed}{number:04}", host == "casino" or (host, page) == ("free", "download")))
+        rows.append(
+            (f"http://{host}.test/{page}/{seed}{number:04}", host == "casino" or (host, page) == ("free", "download"))
+        )
     return rows
 
 

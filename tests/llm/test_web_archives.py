@@ -15,7 +15,8 @@ from tests.comparison import assert_same_table
 from tests.llm.corpus import ODD_TEXTS, PAGES, prose, table, with_clashing_columns
 
 LOOKS_LIKE_FRAMING = "0\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
-RESPONSE = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n5;note=x\r\nhello\r\nA\r\n, archive!\r\n0\r\nEnd: 1\r\n\r\n"
+HEAD = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+RESPONSE = HEAD + b"5;note=x\r\nhello\r\nA\r\n, archive!\r\n0\r\nEnd: 1\r\n\r\n"
 
 
 def record(block, **fields):
@@ -47,7 +48,8 @@ def test_pages_read_back_from_segments_in_different_files(spark, tmp_path, monke
     pages = table(spark, PAGES, [(number, f"http://a.test/{number} é\r\n", html) for number, html in enumerate(htmls)])
     write_archives(pages, f"{tmp_path}/crawl", datetime(2025, 1, 2, tzinfo=UTC), segment_bytes=101)
     assert values(read_archives(spark, f"{tmp_path}/crawl"), "page_id", "url", "payload", "error") == [
-        (number, f"http://a.test/{number}%20%C3%A9%0D%0A", (html or "").encode(), None) for number, html in enumerate(htmls)
+        (number, f"http://a.test/{number}%20%C3%A9%0D%0A", (html or "").encode(), None)
+        for number, html in enumerate(htmls)
     ]
     files = [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("crawl/*.gz")]
     assert any(content.startswith(b"WARC/1.1\r\nWARC-Type: continuation\r\n") for content in files)
@@ -60,7 +62,9 @@ def test_segments_are_ordered_and_damage_is_reported(spark, tmp_path):
     cut_off = record(RESPONSE, Type="response", Record_ID="cut off")[:-20]
     plain = [*reversed(sound[4:]), sound[5], *gap[:3], *gap[4:], *headless[1:], *segments("endless")[:-1], cut_off]
     (tmp_path / "a.warc").write_bytes(b"".join(plain))
-    members = [*sound[:4], *segments("wrong length", total=5), broken, record(b"by: hand", Type="warcinfo", Record_ID="info")]
+    members = [
+        *sound[:4], *segments("wrong length", total=5), broken, record(b"by: hand", Type="warcinfo", Record_ID="info")
+    ]
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
     assert {row.record_id: row.error or row.payload for row in read_archives(spark, str(tmp_path)).collect()} == {
         "sound": b"hello, archive!",
