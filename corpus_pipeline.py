@@ -35,7 +35,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and credentials by their kind, and recount ``n_chars``. Every row stays, a null text null."""
+    """Replace personal data and credentials by their kind, and recount ``n_chars``. All rows and nulls stay."""
     return personal_data.redact_documents(docs, personal_data.fit_span_model(personal_data.practice_texts(spark)))
 
 
