@@ -24,7 +24,7 @@ def test_daily_folders_of_other_years_are_never_opened(spark, tmp_path):
     rows.toDF(*map(str.upper, rows.columns)).write.parquet(f"{tmp_path}/assignments", partitionBy="EVNT_STRT_DT")
     # Corrupted on purpose: opening this file would fail.
     (tmp_path / "assignments" / "EVNT_STRT_DT=2024-12-31" / "a.parquet").write_text("not parquet")
-    assert values(Study.open(spark, str(tmp_path)).assignments, "clnt_no") == ["1"]
+    assert values(Study.open(spark, str(tmp_path), years=[2025]).assignments, "clnt_no") == ["1"]
 
 
 def test_newest_snapshot_is_found_among_daily_folders(spark, tmp_path):
