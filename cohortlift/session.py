@@ -23,6 +23,12 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One analysis generates more classes than the 100 that Spark keeps, and would compile the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A job is alone in its application. A class loader per session only slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
