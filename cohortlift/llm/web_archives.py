@@ -15,24 +15,27 @@ import io
 import re
 import sys
 import uuid
+import zlib
 from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
 from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortlift.llm.batches import SLICE_BYTES, text_slices
-from cohortlift.operators.joins import broadcast_if_small, lookup
+from cohortlift.operators.joins import broadcast_if_small, lookup, mark_hot_keys
 from cohortlift.session import build_session, materialize, output_folder
 
 SEGMENT_BYTES, CHUNK_BYTES, MIN_REVISIT_BYTES = 16 * 1024, 4 * 1024, 1000
 # A reading task holds one file at a time, so files are kept to this size before compression.
 FILE_BYTES = 64 * 1024 * 1024
+DAMAGED_FILE = "damaged file"
 
 # What ``archived_pages`` must find in the archives, stated for DuckDB over the pages themselves.
 ARCHIVED_PAGES_SQL = """
@@ -188,35 +191,43 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, stream.read(int(fields.get("content-length", 0)))
 
 
-def _parse_partition(segmented: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records of some files that are, or are not, segments. A continuation comes under its origin's identifier."""
-    rows, held = [], 0
-    for content in (file.as_py() for batch in batches for file in batch["content"]):
-        stream = io.BytesIO(content)
-        if content.startswith(b"\x1f\x8b"):
-            stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16)
+def _parse_file(path: str, content: bytes) -> Iterator[dict[str, object]]:
+    """A file's records, each continuation under its origin's identifier. Damage ends it with a row for the file."""
+    stream = io.BytesIO(content)
+    if content.startswith(b"\x1f\x8b"):
+        stream = gzip.GzipFile(fileobj=stream)
+    try:
         for fields, block in parse_records(stream):
-            if ("warc-segment-number" in fields) != segmented:
-                continue
             page_id, number, total_length, length = (
-                int(fields[name]) if name in fields else None
+                np.int64(fields[name]) if name in fields else None
                 for name in ("page-id", "warc-segment-number", "warc-segment-total-length", "content-length")
             )
-            rows.append(
-                {
-                    "record_id": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
-                    "record_type": fields.get("warc-type"),
-                    "url": fields.get("warc-target-uri"),
-                    "page_id": page_id,
-                    "refers_to": fields.get("warc-refers-to"),
-                    "number": number,
-                    "total_length": total_length,
-                    "block": block if len(block) == length else None,
-                }
-            )
-            if (held := held + len(block) + 512) >= SLICE_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, _SEGMENTS)
-                rows, held = [], 0
+            yield {
+                "record_id": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
+                "record_type": fields.get("warc-type"),
+                "url": fields.get("warc-target-uri"),
+                "page_id": page_id,
+                "refers_to": fields.get("warc-refers-to"),
+                "number": number,
+                "total_length": total_length,
+                "block": block if len(block) == length else None,
+            }
+    except (ValueError, OverflowError, EOFError, gzip.BadGzipFile, zlib.error):
+        yield {"record_id": path, "record_type": DAMAGED_FILE, "number": None, "block": None}
+
+
+def _parse_partition(segmented: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of some files that are, or are not, segments."""
+    rows, held = [], 0
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"], strict=True):
+            for row in _parse_file(path.as_py(), content.as_py()):
+                if (row["number"] is not None) != segmented:
+                    continue
+                rows.append(row)
+                if (held := held + len(row["block"] or b"") + 512) >= SLICE_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, _SEGMENTS)
+                    rows, held = [], 0
     yield pa.RecordBatch.from_pylist(rows, _SEGMENTS)
 
 
@@ -230,7 +241,10 @@ def _decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 if kind == "response" and _CHUNKED.search(head):
                     payload = decode_chunks(payload)
             payloads.append(payload)
-            errors.append("incomplete record" if block is None else "broken chunks" if payload is None else None)
+            if block is None:
+                errors.append(DAMAGED_FILE if kind == DAMAGED_FILE else "incomplete record")
+            else:
+                errors.append("broken chunks" if payload is None else None)
         described = [batch[name] for name, _ in _DESCRIPTION]
         yield pa.record_batch([*described, pa.array(payloads, pa.binary()), pa.array(errors, pa.string())], _RECORDS)
 
@@ -241,32 +255,34 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     A row has ``record_id``, ``record_type``, ``url``, ``page_id``, ``refers_to`` (a record's id), ``payload`` and
     ``error``. A revisit's own payload is empty. A record that is cut off, lacks a segment, has the wrong total length
     or broken chunks is returned with a null payload and an error. A record that was written twice is returned twice.
+
+    A file that cannot be read to its end does not stop the job. It gives the records before the damage, and one row
+    whose ``record_id`` is its path and whose type and error are ``DAMAGED_FILE``.
     """
-    files = spark.read.format("binaryFile").load(folder).select("content")
+    files = spark.read.format("binaryFile").load(folder).select("path", "content")
     whole = files.mapInArrow(
         lambda batches: _decode_partition(_parse_partition(False, batches)), from_arrow_schema(_RECORDS)
     )
 
     description = F.struct("number", "record_type", "url", "page_id", "refers_to")
+    # A set drops repeated segments before the shuffle, so a group is one record however often that was written.
+    segment = F.struct("number", F.col("block").cast("string").alias("block"))
     grouped = (
         files.mapInArrow(partial(_parse_partition, True), from_arrow_schema(_SEGMENTS))
         .groupBy("record_id")
         .agg(
             F.min(description).alias("first"),
-            F.sort_array(F.collect_list(F.struct("number", "block"))).alias("segments"),
+            F.sort_array(F.collect_set(segment)).alias("segments"),
             F.max("total_length").alias("total_length"),
-            F.count_if(F.col("number") == 1).cast("int").alias("copies"),
+            F.greatest(F.count_if(F.col("number") == 1), F.lit(1)).alias("copies"),
         )
-        .withColumn("segments", F.filter("segments", lambda own, i: ~own.eqNullSafe(F.get("segments", i - 1))))
     )
     in_order = F.col("segments.number") == F.sequence(F.lit(1).cast("long"), F.size("segments"))
-    block = F.array_join(F.col("segments.block").cast("array<string>"), "").cast("binary")
+    block = F.array_join("segments.block", "").cast("binary")
     joined = (
         grouped.withColumn("block", F.when(in_order, block))
         .withColumn("block", F.when(F.octet_length("block") == F.col("total_length"), F.col("block")))
-        .select(
-            "record_id", "first.*", F.explode(F.array_repeat("block", F.greatest("copies", F.lit(1)))).alias("block")
-        )
+        .select("record_id", "first.*", "block", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     )
     return whole.unionByName(joined.mapInArrow(_decode_partition, from_arrow_schema(_RECORDS)))
 
@@ -287,6 +303,7 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     responses = records.where(F.col("record_type") == "response")
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     revisits = records.where(F.col("record_type") == "revisit").select("page_id", "record_type", "response")
+    revisits = mark_hot_keys(revisits, "response")
     return responses.unionByName(lookup(revisits, originals, ["response"]), allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

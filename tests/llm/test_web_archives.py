@@ -74,6 +74,34 @@ def test_segments_are_ordered_and_damage_is_reported(spark, tmp_path):
     }
 
 
+def test_damaged_files_are_named_and_keep_their_earlier_records(spark, tmp_path):
+    sound = record(RESPONSE, Type="response", Record_ID="sound")
+    packed = gzip.compress(sound)
+    damaged = {
+        "cut.warc.gz": packed + packed[:15],
+        "scrambled.warc.gz": packed + packed[:10] + b"\xff" * 30,
+        "trailing.warc.gz": packed + b"not gzip",
+        "trailing.warc": sound + b"not a record",
+        "length.warc": sound + b"WARC/1.1\r\nContent-Length: many\r\n\r\n",
+        "number.warc": sound + record(b"", Segment_Number=10**30),
+    }
+    for name, content in damaged.items():
+        (tmp_path / name).write_bytes(content)
+    rows = read_archives(spark, str(tmp_path)).collect()
+    assert [row.payload for row in rows if not row.error] == [b"hello, archive!"] * len(damaged)
+    reported = [(row.record_id.rpartition("/")[2], row.error) for row in rows if row.error]
+    assert sorted(reported) == [(name, web_archives.DAMAGED_FILE) for name in sorted(damaged)]
+
+
+def test_segmented_record_in_many_files_returns_once_per_copy(spark, tmp_path):
+    payload = bytes(range(256))
+    content = b"".join(segments("popular", HEAD + encode_chunks(payload)))
+    for number in range(8):
+        (tmp_path / f"{number}.warc").write_bytes(content * 250)
+    copies = read_archives(spark, str(tmp_path)).groupBy("record_id", "payload", "error").count()
+    assert values(copies) == [("popular", payload, None, 2000)]
+
+
 COPIES = [(number, None, html) for number, html in enumerate(["é" * 500, "x" * 999, prose(0, 200_000), *ODD_TEXTS] * 3)]
 
 
