@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlift.llm.batches import GOLDEN, extend_hashes, split_words, text_bytes, text_slices, whole_groups
-from cohortlift.operators.joins import broadcast_if_small, lookup, prune_if_cheap
+from cohortlift.operators.joins import broadcast_if_small, lookup, mark_hot_keys, prune_if_cheap
 from cohortlift.session import build_session, materialize
 
 # A pair of similarity s shares no subtree with probability (1 - s^4)^24, which is 3 in a million at 0.8.
@@ -284,7 +284,9 @@ def _link_to_hubs(candidates: DataFrame, sets: DataFrame, percent: int) -> DataF
     """The components that result from comparing each candidate with the most central one of its largest subtree."""
     hubs = candidates.groupBy("root").agg(F.min(F.struct("off_centre", "doc_id"))["doc_id"].alias("hub"))
     largest = candidates.groupBy("doc_id").agg(F.max(F.struct("subtree_size", "root"))["root"].alias("root"))
-    spokes = lookup(largest, hubs, ["root"], "inner").where(F.col("doc_id") != F.col("hub")).join(sets, "doc_id")
+    spokes = lookup(largest, hubs, ["root"], "inner").where(F.col("doc_id") != F.col("hub")).select("doc_id", "hub")
+    # All near copies of one text have the same hub, and their comparisons must not share a task.
+    spokes = mark_hot_keys(materialize(spokes), "hub").join(sets, "doc_id")
     shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     both = F.size("shingles").cast("long") + F.size("hub_shingles")
     return connected_components(
@@ -427,7 +429,8 @@ def near_duplicate_classes(
 
     by_set = originals.join(components, "node", "left").select("set_hash", F.coalesce("parent", "node").alias("least"))
     component = F.coalesce("least", "doc_id")
-    return lookup(signed.select("doc_id", "n_shingles", "set_hash"), by_set, ["set_hash"]).select(
+    copies = mark_hot_keys(signed.select("doc_id", "n_shingles", "set_hash"), "set_hash")
+    return lookup(copies, by_set, ["set_hash"]).select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
 

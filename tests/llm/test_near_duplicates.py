@@ -61,6 +61,13 @@ def test_group_much_larger_than_a_region_loses_no_link(spark):
     assert values(classes) == brute_force(texts, 2)
 
 
+def test_groups_large_enough_to_be_salted_stay_whole(spark):
+    base = prose(6, 100)
+    texts = [*(f"{base} end{number}" for number in range(15_000)), *[prose(7, 30)] * 15_000, prose(8, 30)]
+    classes = near_duplicate_classes(table(spark, DOCUMENTS, enumerate(texts)))
+    assert values(classes.groupBy("component_id").count()) == [(0, 15_000), (15_000, 15_000), (30_000, 1)]
+
+
 def test_query_matches_its_sql_definition(spark, data_root):
     with duckdb.connect() as database:
         database.read_parquet(f"{data_root}/sf0.001/documents.parquet").create_view("documents")
