@@ -26,6 +26,8 @@ MAX_TRAINING_ROWS, MAX_FEATURES = 50_000, 8192
 # The numbers of distinct abusive words from which a toxic document is moderate, and severe.
 GRADE_STEPS = (3, 5)
 _SWEEPS, _NEW_FEATURES_PER_SWEEP = 60, 40
+# The precision of a normal prior on each weight. It keeps a word seen in a few toxic texts from condemning by itself.
+_RIDGE = 0.1
 
 
 class SeverityModel(NamedTuple):
@@ -112,8 +114,10 @@ def _training_set(
     return vocabulary, holding, table["grade"].to_numpy()
 
 
-def fit_cumulative_link(holding: list[np.ndarray], grades: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds that maximise the likelihood less ``penalty`` times the sum of the weights.
+def fit_cumulative_link(
+    holding: list[np.ndarray], grades: np.ndarray, penalty: float | np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds that maximise the posterior less each weight times its own or a common ``penalty``.
 
     ``holding`` lists the examples that have each feature. Weights cannot be negative, so padding a text with harmless
     words never lowers its grade. Newton steps are taken one coordinate at a time, on a set of features that grows by
@@ -123,6 +127,7 @@ def fit_cumulative_link(holding: list[np.ndarray], grades: np.ndarray, penalty:
     below = np.cumsum(counts)[:-1]
     cuts = np.r_[-np.inf, np.log(below / (len(grades) - below)), np.inf]
     weights, scores = np.zeros(len(holding)), np.zeros(len(grades))
+    penalties, holders = np.broadcast_to(penalty, len(holding)), np.array([len(rows) for rows in holding])
 
     def edges(rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities of a grade below each example's own, and of at most its own."""
@@ -132,14 +137,15 @@ def fit_cumulative_link(holding: list[np.ndarray], grades: np.ndarray, penalty:
         active = np.flatnonzero(weights)
         if sweep % 3 == 0:
             pull = np.add(*edges(slice(None))) - 1
-            promise = np.array([(pull[rows].sum() - penalty) / np.sqrt(len(rows) + 1) for rows in holding])
+            promise = (np.array([pull[rows].sum() for rows in holding]) - penalties) / np.sqrt(holders + 1)
             promise[active] = 0
             entering = np.argsort(-promise, kind="stable")[:_NEW_FEATURES_PER_SWEEP]
             active = np.r_[active, entering[promise[entering] > 0]]
         for feature in active:
             lower, upper = edges(rows := holding[feature])
-            curvature = (lower * (1 - lower) + upper * (1 - upper)).sum() + 1e-9
-            step = max(np.clip(((lower + upper - 1).sum() - penalty) / curvature, -2, 2), -weights[feature])
+            slope = (lower + upper - 1).sum() - penalties[feature] - _RIDGE * weights[feature]
+            curvature = (lower * (1 - lower) + upper * (1 - upper)).sum() + _RIDGE
+            step = max(np.clip(slope / curvature, -2, 2), -weights[feature])
             weights[feature] += step
             scores[rows] += step
         for rank in range(1, len(seen)):
@@ -157,7 +163,7 @@ def fit_severity(
     documents: DataFrame,
     grades: DataFrame,
     grade_steps: tuple[int, ...] = (),
-    penalty: float = 0.5,
+    penalty: float = 1.0,
     max_training_rows: int = MAX_TRAINING_ROWS,
     max_features: int = MAX_FEATURES,
 ) -> SeverityModel:
@@ -167,17 +173,22 @@ def fit_severity(
     most towards toxic ones. Null grades and grades without a document are ignored; a document with several has the
     highest. Without any toxic example every text is graded 0.
 
+    The lasso is adaptive (Zou, 2006): a word pays ``penalty`` times the square of the odds that a text with it is
+    harmless. Under one penalty for all, an insult that always came with another would get no weight of its own.
+
     Where labels only say toxic or not, ``grade_steps`` refines them: a first fit finds the abusive words, and a toxic
     example rises one grade for each step that its number of them reaches.
     """
     vocabulary, holding, given = _training_set(documents, grades, max_training_rows, max_features)
-    weights, thresholds = fit_cumulative_link(holding, given, penalty)
+    harmless_odds = np.array([((given[rows] == 0).sum() + 1) / ((given[rows] > 0).sum() + 1) for rows in holding])
+    penalties = penalty * harmless_odds**2
+    weights, thresholds = fit_cumulative_link(holding, given, penalties)
     if grade_steps and weights.any():
         abusive_words = np.zeros(len(given), int)
         for feature in np.flatnonzero(weights >= weights.max() / 4):
             abusive_words[holding[feature]] += 1
         refined = np.where(given > 0, 1 + np.searchsorted(grade_steps, abusive_words, "right"), 0)
-        weights, thresholds = fit_cumulative_link(holding, refined, penalty)
+        weights, thresholds = fit_cumulative_link(holding, refined, penalties)
     return SeverityModel([vocabulary[i] for i in np.flatnonzero(weights)], weights[weights > 0], thresholds)
 
 

@@ -45,6 +45,14 @@ def test_unseen_texts_get_their_grade(spark, model):
         assert row.expected_severity == pytest.approx(row.doc_id % 4, abs=0.3)
 
 
+def test_insult_that_only_came_with_another_gets_a_weight_of_its_own(spark):
+    endings = ["grumph snarx", "grumph", *[""] * 6]
+    documents = table(spark, DOCUMENTS, [(row, f"{prose(row, 30)} {endings[row % 8]}") for row in range(400)])
+    fitted = fit_severity(documents, table(spark, GRADES, [(row, int(row % 8 < 2)) for row in range(400)]))
+    assert set(fitted.words) == {"grumph", "snarx"}
+    assert fitted.weights.min() > 1
+
+
 def test_odd_rows_are_harmless_and_padding_hides_nothing(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "«ZORGATH!!»"), (None, "«ZORGATH!!»"), (99, "fine " * 500_000 + "zorgath")]
     scored = score_severity(with_clashing_columns(table(spark, DOCUMENTS, rows)), model)
