@@ -12,22 +12,21 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from cohortlift.functions.rates import DEFAULT_CONFIDENCE
-from cohortlift.jobs import curated
-from cohortlift.jobs.analysis import run_analysis
-from cohortlift.jobs.export import LAYOUTS
-from cohortlift.jobs.lift_report import DEFAULT_TEST_ARM, run_lift_report
-from cohortlift.jobs.offer_history import OfferHistory
-from cohortlift.jobs.refresh import refresh_curves
+from cohortlift.functions.columns import DEFAULT_CONFIDENCE
+from cohortlift.jobs.analysis import DEFAULT_TEST_ARM, LAYOUTS, run_analysis, run_lift_report
+from cohortlift.jobs.updates import (
+    OfferHistory,
+    build_curated_outcomes,
+    merge_outcomes,
+    merged_outcomes,
+    refresh_curves,
+)
 from cohortlift.metric_library import STANDARD_METRICS
 from cohortlift.operators.metrics import Metric
 from cohortlift.plans.registry import named_queries
 from cohortlift.session import build_session
 from cohortlift.sources.tables import save_table
-from cohortlift.streaming.engagement import EngagementStream
-from cohortlift.streaming.population import PopulationStream
-from cohortlift.streaming.usage_curves import UsageCurveStream
-from cohortlift.streaming.wallets import WalletStream
+from cohortlift.streaming.jobs import EngagementStream, PopulationStream, UsageCurveStream, WalletStream
 from cohortlift.study import Study
 
 log = logging.getLogger(__name__)
@@ -67,12 +66,12 @@ def _lift_report(spark: SparkSession, study: Study, options: argparse.Namespace)
 
 def _curate(spark: SparkSession, study: Study, options: argparse.Namespace) -> None:
     """Compute every success metric and store the outcomes for later runs."""
-    curated.build_curated_outcomes(study, options.output)
+    build_curated_outcomes(study, options.output)
 
 
 def _merge_outcomes(spark: SparkSession, study: Study, options: argparse.Namespace) -> None:
     """Merge the outcomes loaded since the last merge into the stored counts."""
-    if not curated.merge_outcomes(study, curated.merged_outcomes(spark, options.output), options.through):
+    if not merge_outcomes(study, merged_outcomes(spark, options.output), options.through):
         log.info("Nothing has been loaded since the last merge")
 
 

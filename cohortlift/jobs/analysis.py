@@ -1,25 +1,46 @@
-"""The main job: from raw sources to conversion curves, email curves and the channel breakdown."""
+"""The reporting jobs: measuring campaigns, exporting the results as CSV, and comparing test with control.
+
+``run_analysis`` goes from the raw sources to conversion curves, email curves and the channel breakdown, which
+``export_results`` hands to dashboard users. ``run_lift_report`` writes daily lift and the delivery funnel.
+"""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.jobs.export import export_results
+from cohortlift.functions.columns import DEFAULT_CONFIDENCE
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY, skipped_campaigns
 from cohortlift.operators.curves import CURVE, channel_breakdown, curves_from_tally, tally
-from cohortlift.operators.engagement import email_tally
+from cohortlift.operators.engagement import email_tally, engagement_summary, with_engagement
+from cohortlift.operators.fulfillment import with_first_reward
+from cohortlift.operators.lift import lift_of_arm
 from cohortlift.operators.population import population_counts
 from cohortlift.operators.reports import run_summary
 from cohortlift.session import cached, concurrently, materialize
-from cohortlift.sources.csv import write_csv, write_csv_per_campaign
-from cohortlift.sources.tables import listed
+from cohortlift.sources.csv import read_csv, write_csv, write_csv_per_campaign
+from cohortlift.sources.schemas import CELL, CHANNEL_BREAKDOWN, CURVES
+from cohortlift.sources.tables import listed, save_table
 from cohortlift.study import Study
+from cohortlift.validation import require_columns
 
 log = logging.getLogger(__name__)
 
+# One folder per campaign, or one for all.
+LAYOUTS = ("campaign", "combined")
+SCHEMAS = {"curves": CURVES, "channel_breakdown": CHANNEL_BREAKDOWN}
+# The rows that stay together in one file, and their order within it.
+TOGETHER = {"curves": ("mne", "metric"), "channel_breakdown": ("mne",)}
+ORDERS = {
+    "curves": ("mne", "metric", "cohort", "tst_grp_cd", "rpt_grp_cd", "day"),
+    "channel_breakdown": (*CELL, "channel"),
+}
+
+DEFAULT_TEST_ARM = "TG4"
+
 
 @dataclass(frozen=True, eq=False)
 class Analysis:
@@ -96,3 +117,77 @@ def skipped(study: Study, done: DataFrame) -> DataFrame:
     else:
         wanted = listed(catalog.sparkSession, "mne", study.campaigns)
     return skipped_campaigns(wanted, done, catalog, study.metrics)
+
+
+def export_results(
+    curves: DataFrame,
+    breakdown: DataFrame,
+    output_dir: str,
+    layouts: Sequence[str] = LAYOUTS,
+    campaigns: Sequence[str] | None = None,
+) -> None:
+    """Write both outputs to ``<output_dir>/<output>/<layout>``, replacing an earlier export.
+
+    The curves of one campaign and metric, whose size does not depend on its clients, lie sorted in a single file.
+    In the ``campaign`` layout a campaign without rows gets no file, and naming the run's ``campaigns`` spares the
+    folders of those that were exported by other runs.
+    """
+    if unknown := set(layouts) - set(LAYOUTS):
+        raise ValueError(f"unknown layout {', '.join(sorted(unknown))}; choose from {', '.join(LAYOUTS)}")
+    writers = {"campaign": partial(write_csv_per_campaign, campaigns=campaigns), "combined": write_csv}
+    exports = []
+    for name, rows in {"curves": curves, "channel_breakdown": breakdown}.items():
+        rows = require_columns(rows, SCHEMAS[name], f"export of {name}").select(*SCHEMAS[name])
+        rows = rows.repartition(*TOGETHER[name])
+        exports += [partial(writers[layout], rows, f"{output_dir}/{name}/{layout}", ORDERS[name]) for layout in layouts]
+    concurrently(*exports)
+
+
+def export_manifest(spark: SparkSession, output_dir: str, layouts: Sequence[str] = LAYOUTS) -> DataFrame:
+    """Read an export back and total it per output, layout and campaign, for the receiver to check against."""
+    records = (
+        read_csv(spark, f"{output_dir}/{name}/{layout}", schema).select(
+            F.lit(name).alias("output_name"), F.lit(layout).alias("layout"), "mne", "client_cnt", "success_cnt", "rate"
+        )
+        for name, schema in SCHEMAS.items()
+        for layout in layouts
+    )
+    return (
+        reduce(DataFrame.union, records)
+        .groupBy("output_name", "layout", "mne")
+        .agg(
+            F.count("*").alias("row_cnt"),
+            F.sum("client_cnt").alias("client_sum"),
+            F.sum("success_cnt").alias("success_sum"),
+            F.sum(F.col("rate").cast("decimal(18,4)")).cast("double").alias("rate_sum"),
+        )
+    )
+
+
+def load_curves(spark: SparkSession, path: str) -> DataFrame:
+    """Load exported curves. Records without a campaign or a day are dropped, and an empty code is the empty string."""
+    records = read_csv(spark, path, CURVES)
+    usable = records.where((F.col("mne") != "") & F.col("day").isNotNull())
+    return usable.fillna("", subset=["tst_grp_cd", "rpt_grp_cd"])
+
+
+def delivery_funnel(study: Study) -> DataFrame:
+    """Per measured campaign, how many were targeted, mailed, opened, clicked and were rewarded."""
+    engaged = with_engagement(study.population, study.email_engagement)
+    return engagement_summary(with_first_reward(engaged, study.rewards()))
+
+
+def run_lift_report(
+    study: Study, output_dir: str, test_arm: str = DEFAULT_TEST_ARM, confidence: float = DEFAULT_CONFIDENCE
+) -> DataFrame:
+    """Write the tables ``daily_lift``, ``lift_summary`` and ``engagement_summary``, and return the first."""
+
+    def lift() -> DataFrame:
+        daily = save_table(lift_of_arm(study.successes(PRIMARY), test_arm, confidence), f"{output_dir}/daily_lift")
+        save_table(daily.where(F.col("day") == F.col("window_days")), f"{output_dir}/lift_summary")
+        return daily
+
+    def funnel() -> DataFrame:
+        return save_table(delivery_funnel(study), f"{output_dir}/engagement_summary")
+
+    return concurrently(lift, funnel)[0]

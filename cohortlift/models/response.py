@@ -13,8 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlift.functions.keys import EMAIL, MOBILE, ONLINE, uses_channel
-from cohortlift.functions.rows import fan_out
+from cohortlift.functions.columns import EMAIL, MOBILE, ONLINE, fan_out, uses_channel
 from cohortlift.operators.assignments import CONTACT
 from cohortlift.operators.design import is_treated
 from cohortlift.operators.joins import broadcast_if_small, lookup

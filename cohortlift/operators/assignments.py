@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlift.functions.dates import month_label
-from cohortlift.functions.keys import EMAIL, campaign_code, client_key, uses_channel
+from cohortlift.functions.columns import EMAIL, campaign_code, client_key, month_label, uses_channel
 from cohortlift.operators.joins import HOT_SAMPLE_ROWS, sampled_key
 from cohortlift.validation import require_columns, require_date
 

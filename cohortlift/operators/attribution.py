@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlift.functions.dates import count_before
+from cohortlift.functions.columns import count_before
 from cohortlift.operators.joins import lookup
 from cohortlift.sources.schemas import OUTCOMES
 from cohortlift.validation import require_columns

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlift.functions.keys import campaign_code
-from cohortlift.functions.rows import fan_out
+from cohortlift.functions.columns import campaign_code, fan_out
 from cohortlift.operators.metrics import Metric
 from cohortlift.validation import require_columns
 

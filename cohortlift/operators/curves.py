@@ -11,8 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlift.functions.keys import channel_name
-from cohortlift.functions.rates import percent, sum_if
+from cohortlift.functions.columns import channel_name, percent, sum_if
 from cohortlift.sources.schemas import CELL
 from cohortlift.validation import require_columns
 

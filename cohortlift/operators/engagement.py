@@ -9,9 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlift.functions.keys import EMAIL, MOBILE, ONLINE, campaign_code, uses_channel
-from cohortlift.functions.rates import percent_or_zero
-from cohortlift.functions.rows import fan_out
+from cohortlift.functions.columns import EMAIL, MOBILE, ONLINE, campaign_code, fan_out, percent_or_zero, uses_channel
 from cohortlift.operators.assignments import CONTACT
 from cohortlift.operators.curves import CURVE, tally
 from cohortlift.operators.joins import lookup

@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlift.functions.dates import count_before, month_label
-from cohortlift.functions.rates import percent, sum_if
-from cohortlift.functions.rows import fan_out
+from cohortlift.functions.columns import count_before, fan_out, month_label, percent, sum_if
 from cohortlift.operators.attribution import outcome_timelines
 from cohortlift.operators.curves import with_lower_median
 

@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlift.functions.rates import DEFAULT_CONFIDENCE, lift_statistics, percent, side_counts
-from cohortlift.functions.rows import fan_out
+from cohortlift.functions.columns import DEFAULT_CONFIDENCE, fan_out, lift_statistics, percent, side_counts
 from cohortlift.operators.assignments import CONTACT
 from cohortlift.operators.curves import running_counts, tally
 from cohortlift.operators.design import is_treated

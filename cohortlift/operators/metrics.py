@@ -11,8 +11,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlift.functions.keys import card_client_key, client_key
-from cohortlift.functions.rows import fan_out
+from cohortlift.functions.columns import card_client_key, client_key, fan_out
 from cohortlift.sources.tables import Tables
 from cohortlift.validation import require_columns, require_date
 

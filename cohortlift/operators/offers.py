@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlift.functions import strict_json
-from cohortlift.functions.dates import parse_date
+from cohortlift.functions.columns import parse_date
 from cohortlift.operators.assignments import CONTACT
 from cohortlift.operators.joins import broadcast_if_small, lookup, mark_hot_keys
 from cohortlift.session import concurrently

@@ -8,8 +8,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlift.functions.rates import percent_or_zero
-from cohortlift.functions.rows import fan_out
+from cohortlift.functions.columns import fan_out, percent_or_zero
 from cohortlift.operators.curves import CURVE
 
 # The curves that are shown together, and the two ways of comparing them: one code varies while the other is held.

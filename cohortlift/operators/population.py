@@ -5,9 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlift.functions.keys import EMAIL, masked_key, uses_channel
-from cohortlift.functions.rates import percent
-from cohortlift.functions.rows import fan_out
+from cohortlift.functions.columns import EMAIL, fan_out, masked_key, percent, uses_channel
 from cohortlift.operators.assignments import CONTACT
 from cohortlift.operators.design import is_treated
 from cohortlift.operators.joins import lookup, mark_hot_keys

@@ -6,8 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlift.functions.keys import campaign_code
-from cohortlift.functions.rows import fan_out
+from cohortlift.functions.columns import campaign_code, fan_out
 from cohortlift.validation import require_columns
 
 # The targeting criteria that the decision system writes into its free text.

@@ -7,9 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlift.functions.keys import EMAIL, card_client_key, client_key, uses_channel
-from cohortlift.functions.rates import sum_if
-from cohortlift.functions.rows import fan_out
+from cohortlift.functions.columns import EMAIL, card_client_key, client_key, fan_out, sum_if, uses_channel
 from cohortlift.operators.campaigns import CATALOG_COLUMNS, MEASURABLE
 from cohortlift.operators.engagement import ALL_EVENTS, EMAIL_EVENTS, RECIPIENT, known_recipients
 from cohortlift.sources.schemas import CELL, CURVES, LOAD_DATES, OUTCOMES

@@ -6,9 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlift.functions.dates import month_label
-from cohortlift.functions.rates import percent
-from cohortlift.functions.rows import fan_out
+from cohortlift.functions.columns import fan_out, month_label, percent
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY, TERTIARY
 from cohortlift.operators.curves import CURVE
 from cohortlift.sources.schemas import CURVES

@@ -5,8 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlift.functions.keys import UNKNOWN
-from cohortlift.functions.rows import fan_out
+from cohortlift.functions.columns import UNKNOWN, fan_out
 from cohortlift.operators.curves import conversion_curves
 from cohortlift.operators.joins import lookup
 from cohortlift.validation import require_columns

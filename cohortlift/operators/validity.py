@@ -8,8 +8,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlift.functions.rates import DEFAULT_CONFIDENCE, critical_value, percent
-from cohortlift.functions.rows import fan_out
+from cohortlift.functions.columns import DEFAULT_CONFIDENCE, critical_value, fan_out, percent
 from cohortlift.operators.assignments import CONTACT
 from cohortlift.operators.design import is_treated
 from cohortlift.operators.lift import count_sides, lift_by

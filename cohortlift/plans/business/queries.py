@@ -18,7 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.functions.keys import client_key
+from cohortlift.functions.columns import client_key
 from cohortlift.metric_library import ACTIVE, APPROVED
 from cohortlift.operators.assignments import CONTACT
 from cohortlift.operators.attribution import first_success

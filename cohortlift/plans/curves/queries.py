@@ -7,8 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlift.functions.keys import channel_name
-from cohortlift.jobs.refresh import ACTIVE, CLOSED
+from cohortlift.functions.columns import channel_name
+from cohortlift.jobs.updates import ACTIVE, CLOSED
 from cohortlift.operators import curves, engagement, segments
 from cohortlift.operators.attribution import first_success
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY

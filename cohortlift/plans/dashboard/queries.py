@@ -6,10 +6,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlift.functions.keys import channel_name
-from cohortlift.functions.rates import lift_statistics
-from cohortlift.jobs.analysis import analyze
-from cohortlift.jobs.export import load_curves
+from cohortlift.functions.columns import channel_name, lift_statistics
+from cohortlift.jobs.analysis import analyze, load_curves
 from cohortlift.operators import design, pooling
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY
 from cohortlift.operators.curves import CURVE, DEFAULT_WINDOW_DAYS, running_counts, tally, with_lower_median

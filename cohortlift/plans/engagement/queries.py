@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlift.jobs.lift_report import delivery_funnel
+from cohortlift.jobs.analysis import delivery_funnel
 from cohortlift.operators.assignments import ASSIGNMENT_COLUMNS
 from cohortlift.operators.attribution import SUCCESS_COLUMNS
 from cohortlift.operators.campaigns import PRIMARY

@@ -7,8 +7,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlift.functions.keys import campaign_code
-from cohortlift.functions.rates import percent
+from cohortlift.functions.columns import campaign_code, percent
 from cohortlift.operators.assignments import CONTACT
 from cohortlift.operators.campaigns import PRIMARY
 from cohortlift.operators.design import is_treated

@@ -6,8 +6,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.functions.rates import DEFAULT_CONFIDENCE
-from cohortlift.jobs.lift_report import DEFAULT_TEST_ARM, run_lift_report
+from cohortlift.functions.columns import DEFAULT_CONFIDENCE
+from cohortlift.jobs.analysis import DEFAULT_TEST_ARM, run_lift_report
 from cohortlift.metric_library import CARD_USAGE
 from cohortlift.operators import lift, offers, validity
 from cohortlift.operators.assignments import targeting_scores

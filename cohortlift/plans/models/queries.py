@@ -7,10 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.models import response
-from cohortlift.models.bootstrap import bootstrap_lift
-from cohortlift.models.forecast import forecast_open_cohorts
-from cohortlift.models.plateau import fit_plateaus
-from cohortlift.models.removal_effects import removal_effects
+from cohortlift.models.estimates import bootstrap_lift, fit_plateaus, forecast_open_cohorts, removal_effects
 from cohortlift.operators.assignments import CONTACT, targeting_scores
 from cohortlift.operators.campaigns import PRIMARY
 from cohortlift.operators.design import CONTROL, TREATMENT, is_treated

@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlift.jobs.offer_history import OfferHistory
+from cohortlift.jobs.updates import OfferHistory
 from cohortlift.operators import offers
 from cohortlift.operators.assignments import CONTACT
 from cohortlift.session import output_folder

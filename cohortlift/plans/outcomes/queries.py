@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlift import metric_library
-from cohortlift.jobs import curated
+from cohortlift.jobs.updates import build_curated_outcomes, merge_outcomes, merged_outcomes
 from cohortlift.operators import attribution, journeys
 from cohortlift.operators.assignments import ASSIGNMENT_COLUMNS
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY
@@ -96,7 +96,7 @@ def curated_outcomes_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **scope: Any
 ) -> DataFrame:
     """Store every client's days with an outcome, a folder per metric, and read them back."""
-    return curated.build_curated_outcomes(Study.for_report(spark, data_dir, **scope), output_folder(spark, output_dir))
+    return build_curated_outcomes(Study.for_report(spark, data_dir, **scope), output_folder(spark, output_dir))
 
 
 def curated_outcomes_merge(
@@ -111,7 +111,7 @@ def curated_outcomes_merge(
     The last merge is started twice, as a scheduler does that did not see it finish.
     """
     study = Study.for_report(spark, data_dir, **scope)
-    table = curated.merged_outcomes(spark, output_folder(spark, output_dir))
+    table = merged_outcomes(spark, output_folder(spark, output_dir))
     for through in [*run_ends, None, None]:
-        curated.merge_outcomes(study, table, through)
+        merge_outcomes(study, table, through)
     return table.read().drop("success_month")

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlift.functions.keys import EMAIL, uses_channel
+from cohortlift.functions.columns import EMAIL, uses_channel
 from cohortlift.operators import journeys, reports
 from cohortlift.operators.attribution import first_success
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY, TERTIARY

@@ -7,10 +7,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlift.jobs.analysis import analyze, run_analysis
-from cohortlift.jobs.curated import build_curated_outcomes
-from cohortlift.jobs.export import export_manifest, export_results
-from cohortlift.jobs.refresh import refresh_curves
+from cohortlift.jobs.analysis import analyze, export_manifest, export_results, run_analysis
+from cohortlift.jobs.updates import build_curated_outcomes, refresh_curves
 from cohortlift.operators.campaigns import PRIMARY
 from cohortlift.operators.reports import compare_curves, compare_row_counts
 from cohortlift.session import concurrently, output_folder

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.functions.dates import in_years
+from cohortlift.functions.columns import in_years
 from cohortlift.session import concurrently
 from cohortlift.sources import files
 from cohortlift.sources.schemas import ARRIVAL_DATES, FOLDER_DATES, LOAD_DATES, SOURCES, Schema

@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.functions.keys import client_key
+from cohortlift.functions.columns import client_key
 from cohortlift.sources.tables import Tables
 from cohortlift.validation import require_columns, require_date
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlift import Study
 from cohortlift.models import response
-from cohortlift.models.forecast import forecast_open_cohorts
+from cohortlift.models.estimates import forecast_open_cohorts
 from cohortlift.operators.assignments import targeting_scores
 from cohortlift.operators.attribution import first_success
 from cohortlift.operators.campaigns import PRIMARY

@@ -8,9 +8,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlift.functions.dates import count_before, parse_date
-from cohortlift.functions.keys import card_client_key, client_key
-from cohortlift.functions.rates import critical_value, lift_statistics
+from cohortlift.functions.columns import (
+    card_client_key,
+    client_key,
+    count_before,
+    critical_value,
+    lift_statistics,
+    parse_date,
+)
 from cohortlift.operators.lift import SIDE_COUNTS
 from tests.builders import day, frame
 

@@ -7,10 +7,8 @@ import pytest
 
 from cohortlift import Study, Tables
 from cohortlift.cli import main
-from cohortlift.jobs import curated
 from cohortlift.jobs.analysis import analyze, run_analysis
-from cohortlift.jobs.offer_history import OfferHistory
-from cohortlift.jobs.refresh import curve_table, refresh_curves
+from cohortlift.jobs.updates import OfferHistory, curve_table, merge_outcomes, merged_outcomes, refresh_curves
 from cohortlift.plans.runs.queries import campaign_analysis, export_results_csv
 from cohortlift.sources.schemas import CURVES
 from tests.builders import campaign, card, day, decision, offer, purchase, values
@@ -125,8 +123,8 @@ def test_refresh_of_one_campaign_keeps_the_others(spark, sources, tmp_path, mode
 def test_late_transaction_updates_its_old_day_and_a_repeated_merge_changes_nothing(spark, sources, tmp_path):
     study = Study.open(spark, sources(card_txns=[purchase(1, 0), purchase(1, 0, snap_dt=day(45)), purchase(1, 46)]))
     for through, is_new in ((1, True), (50, True), (50, False), (1, False)):
-        assert curated.merge_outcomes(study, curated.merged_outcomes(spark, str(tmp_path)), day(through)) is is_new
-    stored = curated.merged_outcomes(spark, str(tmp_path)).read()
+        assert merge_outcomes(study, merged_outcomes(spark, str(tmp_path)), day(through)) is is_new
+    stored = merged_outcomes(spark, str(tmp_path)).read()
     found = values(stored, "success_dt", "outcome_cnt", "first_run", "last_run")
     assert found == [(day(0), 2, 1, 2), (day(46), 1, 2, 2)]
 
@@ -136,8 +134,8 @@ def test_open_ended_merge_leaves_the_table_open_to_later_loads_of_each_source(sp
     # The transactions lag: their new load is older than the last one merged from the cards.
     late = Study.open(spark, sources(cards=[card(1, 9)], card_txns=[purchase(1, 0), purchase(1, 0, snap_dt=day(5))]))
     for study, is_new in ((early, True), (early, False), (late, True), (late, False)):
-        assert curated.merge_outcomes(study, curated.merged_outcomes(spark, str(tmp_path))) is is_new
-    stored = curated.merged_outcomes(spark, str(tmp_path)).read()
+        assert merge_outcomes(study, merged_outcomes(spark, str(tmp_path))) is is_new
+    stored = merged_outcomes(spark, str(tmp_path)).read()
     assert values(stored, "metric_name", "outcome_cnt", "last_run") == [
         ("card_acquisition", 1, 1), ("card_usage", 2, 2)
     ]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlift import Study, Tables
-from cohortlift.jobs.export import load_curves
+from cohortlift.jobs.analysis import load_curves
 from cohortlift.plans.offers import queries as offers
 from cohortlift.plans.outcomes.queries import warehouse_query_load
 from cohortlift.sources.csv import read_csv, write_csv, write_csv_per_campaign

@@ -9,10 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from cohortlift import Study
 from cohortlift.sources.schemas import SOURCES
-from cohortlift.streaming.engagement import EngagementStream
-from cohortlift.streaming.population import PopulationStream
-from cohortlift.streaming.usage_curves import UsageCurveStream
-from cohortlift.streaming.wallets import WalletStream
+from cohortlift.streaming.jobs import EngagementStream, PopulationStream, UsageCurveStream, WalletStream
 from tests.builders import arrow_table, campaign, day, decision, event, purchase, recipient, values, wallet_request
 
 
