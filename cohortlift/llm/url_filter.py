@@ -1,15 +1,17 @@
 """Allow or block pages by their URL: by hand-written site rules where one fits, and otherwise by mined rules.
 
-A URL is a set of tokens, each tagged with the part it comes from. FP-growth finds the token combinations that are
-frequent among the URLs labelled as blocked. Each combination is then counted over all labelled URLs, and kept as a
-rule if it is confident and no shorter rule is as good. Rules are matched through an inverted index from each rule's
-rarest token, so a URL meets only rules that it has a chance to satisfy.
+A URL is a set of tokens, each tagged with the part it comes from. FP-growth (Han, Pei and Yin, 2000) finds the token
+combinations that are frequent among the URLs labelled as blocked, and one is kept as a rule if it is confident and no
+shorter rule is as good. Rules are matched through an inverted index from each rule's rarest token, so a URL meets only
+rules that it has a chance to satisfy.
+
+The growth is written out, one length at a time, because MLlib's lists every subset of a family of long URLs. Counting
+the allowed URLs alongside the blocked ones shows early which combinations cannot be part of any rule.
 """
 
 import sys
 from collections.abc import Mapping
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,58 +66,76 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def mine_rules(
-    labelled: DataFrame,
-    min_support: float = 0.002,
-    min_urls: int = 3,
-    min_confidence: float = 0.95,
-    items_per_url: int = 6,
+    labelled: DataFrame, min_support: float = 0.002, min_urls: int = 3, min_confidence: float = 0.95
 ) -> DataFrame:
     """Rules from rows of ``url`` and ``blocked``: their ``items``, index ``token``, ``support`` and ``confidence``.
 
-    A rule must cover ``min_support`` of the blocked URLs, and ``min_urls`` at least. Each blocked URL proposes
-    combinations of its ``items_per_url`` most telling tokens, since a family of long URLs would otherwise make every
-    subset of its tokens frequent; support and confidence are then counted on all tokens. Rows with a null URL or label
-    are ignored and repeated rows count once. Without blocked URLs there are no rules.
+    A rule must cover ``min_support`` of the blocked URLs, and ``min_urls`` at least. Every such set of tokens, of any
+    length, is returned if it reaches ``min_confidence`` and is more confident than all its subsets. Rows with a null
+    URL or label are ignored and repeated rows count once. Without blocked URLs there are no rules.
     """
     examples = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
     examples = materialize(examples.withColumn("tokens", url_tokens(F.col("url"))))
     least = max(min_urls, min_support * examples.where(F.col("blocked")).count())
-    support, confidence = F.count_if("blocked"), F.count_if("blocked") / F.count("*")
+    items, support, allowed = F.col("items"), F.col("support"), F.col("allowed")
+    confidence = support / (support + allowed)
+    counts = F.count_if("blocked").alias("support"), F.count_if(~F.col("blocked")).alias("allowed")
+    sums = F.sum(support).alias("support"), F.sum(allowed).alias("allowed")
 
     uses = examples.select("url", "blocked", F.explode("tokens").alias("token"))
-    frequent = broadcast_if_small(
-        uses.groupBy("token")
-        .agg(F.count("*").alias("urls"), support.alias("support"), confidence.alias("confidence"))
-        .where(F.col("support") >= least)
-    )
-    most_telling = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)
-    baskets = materialize(
-        lookup(uses.where(F.col("blocked")), frequent, ["token"], "inner")
-        .groupBy("url")
-        .agg(F.slice(most_telling["token"], 1, items_per_url).alias("items"))
-        .select("items")
+    frequent = materialize(uses.groupBy("token").agg(*counts).where(support >= least))
+    commonest_first = F.sort_array(F.collect_list(F.struct((support + allowed).alias("urls"), "token")), asc=False)
+    # The conditional pattern base of some items: the paths of commoner tokens that occur with them, equal paths merged.
+    # That of no items is the whole FP-tree.
+    bases = (
+        lookup(uses, broadcast_if_small(frequent), ["token"], "inner")
+        .groupBy("url", "blocked")
+        .agg(commonest_first["token"].alias("path"))
+        .groupBy("path")
+        .agg(*counts)
+        .withColumn("items", F.array().cast("array<string>"))
     )
-    combinations = baskets
-    if n_baskets := baskets.count():
-        combinations = FPGrowth(minSupport=(least - 0.5) / n_baskets).fit(baskets).freqItemsets
-
-    indexed = (
-        combinations.select(F.sort_array("items").alias("items"), F.explode("items").alias("token"))
-        .join(frequent, "token")
-        .groupBy("items")
-        .agg(F.min(F.struct("urls", "token"))["token"].alias("token"))
-    )
-    confident = materialize(
-        _matches(examples.drop("url"), indexed)
-        .groupBy("items", "token")
-        .agg(support.alias("support"), confidence.alias("confidence"))
-        .where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
+    # The items of a pattern stand rarest first, and ``to_beat`` is the best confidence among its subsets.
+    patterns = found = frequent.select(F.array("token").alias("items"), support, allowed, F.lit(0.0).alias("to_beat"))
+    extended = F.array_append(items, F.col("token")).alias("items")
+
+    # A pattern that matches no allowed URL cannot be bettered, so only the others grow.
+    while not (growing := patterns.where(allowed > 0)).isEmpty():
+        branches = (
+            growing.select(F.slice(items, 1, F.size(items) - 1).alias("items"), F.element_at(items, -1).alias("token"))
+            .groupBy("items")
+            .agg(F.collect_list("token").alias("branches"))
+        )
+        bases = materialize(
+            lookup(bases, broadcast_if_small(branches), ["items"], "inner")
+            .withColumn("path", F.filter("path", lambda token: F.array_contains("branches", token)))
+            .select(items, "path", support, allowed, F.posexplode("path").alias("place", "token"))
+            .where(F.col("place") > 0)
+            .groupBy(extended, F.slice("path", 1, F.col("place")).alias("path"))
+            .agg(*sums)
+        )
+        subsets = growing.select(
+            items.alias("subset"), allowed.alias("subset_allowed"), F.greatest(confidence, "to_beat").alias("best")
+        )
+        # Each token must shut out an allowed URL that the others match. If one does not, as when two tokens always
+        # occur together, this pattern and every longer one are at least as good without it.
+        patterns = materialize(
+            bases.withColumn("token", F.explode("path"))
+            .groupBy(extended)
+            .agg(*sums)
+            .where(support >= least)
+            .withColumn("subset", F.explode(F.transform(items, lambda token: F.array_remove(items, token))))
+            .join(subsets, "subset")
+            .groupBy(items, support, allowed)
+            .agg(F.count_if(allowed < F.col("subset_allowed")).alias("needed_tokens"), F.max("best").alias("to_beat"))
+            .where(F.col("needed_tokens") == F.size(items))
+            .drop("needed_tokens")
+        )
+        found = found.unionByName(patterns)
+
+    return found.where((confidence >= min_confidence) & (confidence > F.col("to_beat"))).select(
+        F.sort_array(items).alias("items"), items[0].alias("token"), support, confidence.alias("confidence")
     )
-    # A rule's own items, read as a URL, match exactly the rules that are more general.
-    as_urls = confident.select(F.col("items").alias("tokens"), F.col("confidence").alias("own_confidence"))
-    as_good = (F.size("items") < F.size("tokens")) & (F.col("confidence") >= F.col("own_confidence"))
-    redundant = _matches(as_urls, confident).where(as_good).select(F.col("tokens").alias("items"))
-    return confident.join(redundant, "items", "left_anti")
 
 
 def judge_urls(pages: DataFrame, mined_rules: DataFrame, site_rules: Mapping[str, str] = SITE_RULES) -> DataFrame:

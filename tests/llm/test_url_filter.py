@@ -47,6 +47,40 @@ def test_mined_rules_are_the_shortest_confident_token_sets(rules):
     assert set(shortest) == {frozenset(["host:casino"]), frozenset(["host:free", "path:download"])}
 
 
+def test_rules_of_long_urls_equal_those_of_an_enumeration(spark):
+    chance, rows, seen, blocked = random.Random(0), [], Counter(), Counter()
+    for number in range(240):
+        # Only x and y together tell, though alone they are the weakest tokens. A few labels go against them.
+        if number < 100:
+            words, is_blocked = [*chance.sample("abcdefghijk", 10), "x", "y"], number >= 4
+        elif number < 120:
+            words, is_blocked = chance.sample("abcdefghijk", 10), False
+        else:
+            words, is_blocked = [chance.choice("xy")], False
+        rows.append((f"http://{number}/{'/'.join(words)}", is_blocked))
+        tokens = sorted(f"path:{word}" for word in words)
+        subsets = [subset for size in range(len(tokens)) for subset in combinations(tokens, size + 1)]
+        seen.update(subsets)
+        blocked.update(subsets * is_blocked)
+    confident = {items: n / seen[items] for items, n in blocked.items() if n >= 3 and n / seen[items] >= 0.95}
+    expected = [
+        (list(items), blocked[items], own)
+        for items, own in confident.items()
+        if all(confident.get(part, 0) < own for size in range(len(items)) for part in combinations(items, size))
+    ]
+    mined = mine_rules(table(spark, LABELS, rows)).select("items", "support", "confidence")
+    assert sorted(map(tuple, mined.collect())) == sorted(expected)
+    assert (["path:x", "path:y"], 96, 0.96) in expected
+
+
+def test_tokens_that_always_occur_together_are_not_combined(spark):
+    host, path = ".".join(map(str, range(20))), "/".join(map(str, range(20)))
+    families = {f"http://{host}/{path}": True, f"http://{host}/": False, f"http://other/{path}": False}
+    rows = [(f"{url}?{kind}{number}", families[url]) for kind, url in enumerate(families) for number in range(5)]
+    mined = [tuple(rule["items"]) for rule in mine_rules(table(spark, LABELS, rows)).collect()]
+    assert sorted(mined) == sorted((f"host:{left}", f"path:{right}") for left in range(20) for right in range(20))
+
+
 def test_rules_judge_unseen_urls(spark, rules):
     urls, blocked = zip(*labelled_urls(2, 200), strict=True)
     judged = judge_urls(table(spark, PAGES, enumerate(urls)), rules)
