@@ -9,12 +9,14 @@ their number as a weight.
 Scoring is exactly normalised. A score is a sum of one term per context token, so the normalisers of all pairs of
 context tokens are a single product of two matrices of exponentials, computed in batches once per model.
 
-The commonest tokens have vectors of their own. All others share one *rare* symbol, whose probability is divided among
-them in proportion to their counts plus one. Those counts cover the whole training corpus and stay in Spark.
+The commonest tokens have vectors of their own: about 8000 as targets and 2000 as context. All others are hashed into
+*classes*, whose number grows with the vocabulary, and take their class's vectors. A class's probability is divided
+among its tokens in proportion to their counts plus one. Those counts cover the whole training corpus and stay in Spark.
 """
 
 import math
 import sys
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -31,9 +33,9 @@ from cohortlift.session import build_session, materialize
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
-# Symbols are the end, the rare symbol, and then the tokens by falling count.
-_END_SYMBOL, _RARE_SYMBOL = 0, 1
-SYMBOLS, CONTEXT_SYMBOLS, DIMENSIONS = 8192, 2048, 16
+# Symbols are the end, the classes, and then the words by falling count.
+_END_SYMBOL, _FIRST_CLASS = 0, 1
+TARGET_WORDS, CONTEXT_WORDS, DIMENSIONS = 8190, 2046, 16
 # The counts of this many of the commonest tokens travel to every task, so that no hot token is ever a join key.
 HEAD_TOKENS, HEAD_TOKEN_BYTES = 500_000, 64
 _POOLED_TOKENS, _STEP_TOKENS, _BATCH_ROWS = 4_000_000, 16_384, 4096
@@ -50,24 +52,25 @@ class Parameters(NamedTuple):
     biases: np.ndarray
 
     @staticmethod
-    def shapes(symbols: int) -> list[tuple[int, ...]]:
-        contexts = min(symbols, CONTEXT_SYMBOLS)
+    def shapes(symbols: int, classes: int = 1) -> list[tuple[int, ...]]:
+        contexts = min(symbols, _FIRST_CLASS + classes + CONTEXT_WORDS)
         return [(contexts, DIMENSIONS), (2, DIMENSIONS, DIMENSIONS), (symbols, DIMENSIONS), (symbols,)]
 
     @classmethod
-    def of(cls, flat: np.ndarray, symbols: int) -> "Parameters":
-        shapes = cls.shapes(symbols)
+    def of(cls, flat: np.ndarray, symbols: int, classes: int = 1) -> "Parameters":
+        shapes = cls.shapes(symbols, classes)
         parts = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
         return cls(*(part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)))
 
 
 class Network(NamedTuple):
-    """What a task needs: the head tokens with their counts, each symbol's frequency, and the flat parameters."""
+    """What a task needs: head tokens and counts, each symbol's frequency, the parameters, the number of classes."""
 
     head_tokens: pa.Array
     head_counts: np.ndarray
     frequencies: np.ndarray
     flat: np.ndarray
+    classes: int
 
 
 class LanguageModel(NamedTuple):
@@ -86,20 +89,28 @@ def _tokenise(texts: pa.Array) -> Words:
     return Words(vocabulary, codes, words.bounds + np.arange(len(words.bounds)))
 
 
-def _head_places(tokens: Words, network: Network) -> np.ndarray:
-    """Each token's place in the head, or the place of the rare symbol."""
+def _class_symbols(words: pa.Array, classes: int) -> np.ndarray:
+    """The symbol of each word's class, by a hash that Spark computes alike."""
+    hashes = map(zlib.crc32, words.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+    return (_FIRST_CLASS + np.fromiter(hashes, np.int64, len(words)) % classes).astype(np.int32)
+
+
+def _places_and_trigrams(tokens: Words, network: Network) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's place in the head, or else that of its class, and its trigram.
+
+    The trigrams are three rows of symbols: the token two back, the token one back, and the token. Ends stand before a
+    text.
+    """
+    of_class = _class_symbols(tokens.vocabulary, network.classes)
     # Hashing the slice's vocabulary and probing it with the head is the cheaper way round.
     found = pc.index_in(network.head_tokens, tokens.vocabulary).fill_null(-1).to_numpy()
-    places = np.full(len(tokens.vocabulary), _RARE_SYMBOL, np.int32)
+    places = of_class.copy()
     places[found[found >= 0]] = np.flatnonzero(found >= 0)
-    return places[tokens.codes]
-
-
-def _trigrams(places: np.ndarray, symbols: int) -> np.ndarray:
-    """Three rows of symbols: the token two back, the token one back, and the token. Ends stand before a text."""
-    previous = np.roll(np.where(places < min(symbols, CONTEXT_SYMBOLS), places, _RARE_SYMBOL), 1)
+    as_context = np.where(places < _FIRST_CLASS + network.classes + CONTEXT_WORDS, places, of_class)
+    as_target = np.where(places < len(network.frequencies), places, of_class)
+    previous = np.roll(as_context[tokens.codes], 1)
     earlier = np.where(previous == _END_SYMBOL, _END_SYMBOL, np.roll(previous, 1))
-    return np.stack([earlier, previous, np.where(places < symbols, places, _RARE_SYMBOL)])
+    return places[tokens.codes], np.stack([earlier, previous, as_target[tokens.codes]])
 
 
 def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +124,7 @@ def _trigram_counts(network: Network, batches: Iterator[pa.RecordBatch]) -> Iter
     """For each few million tokens of a partition, their distinct trigrams as single numbers, with their counts."""
     symbols, pool = len(network.frequencies), []
     for batch in text_slices(batches):
-        trigrams = _trigrams(_head_places(_tokenise(batch["text"]), network), symbols)
+        _, trigrams = _places_and_trigrams(_tokenise(batch["text"]), network)
         pool.append(np.ravel_multi_index(trigrams, [symbols] * 3))
         if sum(map(len, pool)) >= _POOLED_TOKENS:
             yield np.unique(np.concatenate(pool), return_counts=True)
@@ -123,14 +134,15 @@ def _trigram_counts(network: Network, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def contrastive_gradient(
-    flat: np.ndarray, symbols: int, trigrams: np.ndarray, weights: np.ndarray, noise: np.ndarray
+    flat: np.ndarray, symbols: int, trigrams: np.ndarray, weights: np.ndarray, noise: np.ndarray, classes: int = 1
 ) -> np.ndarray:
     """The gradient of the weighted log-likelihood of telling each real token from the noise tokens.
 
     The trigrams fall into equal consecutive groups, each of which shares one row of ``noise``. Biases are relative to
     the log frequencies, which are also the noise distribution, so those cancel in the odds.
     """
-    model, gradient = Parameters.of(flat, symbols), Parameters.of(total := np.zeros_like(flat), symbols)
+    total = np.zeros_like(flat)
+    model, gradient = Parameters.of(flat, symbols, classes), Parameters.of(total, symbols, classes)
     contexts, tokens = model.contexts.take(trigrams[:2], axis=0), trigrams[2]
     predicted = contexts[0] @ model.positions[0] + contexts[1] @ model.positions[1]
     real, fake = model.targets.take(tokens, axis=0), model.targets.take(noise, axis=0)
@@ -154,7 +166,8 @@ def contrastive_gradient(
 def _train_partition(network: Network, epoch: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One AdaGrad pass over a partition. Returns the parameters in slices, weighted by the tokens seen."""
     random, symbols, seen = np.random.default_rng(epoch), len(network.frequencies), 0
-    flat, squares = network.flat.copy(), np.ones_like(network.flat)
+    # An unpickled array has a copy of its dtype, which keeps np.add.at off its fast path. The view restores it.
+    flat, squares = network.flat.view(np.float32).copy(), np.ones_like(network.flat)
     quantiles = np.cumsum(network.frequencies)[:-1]
     stretches = np.arange(_NOISE_TOKENS * _NOISE_GROUPS).reshape(_NOISE_TOKENS, _NOISE_GROUPS)
     for codes, counts in _trigram_counts(network, batches):
@@ -170,7 +183,8 @@ def _train_partition(network: Network, epoch: int, batches: Iterator[pa.RecordBa
             # One draw from each equal stretch of the distribution varies far less than independent draws.
             draws = np.searchsorted(quantiles, (stretches + random.random(stretches.shape)) / stretches.size)
             trigrams = np.stack(np.unravel_index(step_codes, [symbols] * 3))
-            gradient = contrastive_gradient(flat, symbols, trigrams, weights, random.permuted(draws, axis=1).T)
+            noise = random.permuted(draws, axis=1).T
+            gradient = contrastive_gradient(flat, symbols, trigrams, weights, noise, network.classes)
             squares += gradient * gradient
             flat += _LEARNING_RATE * gradient / np.sqrt(squares)
         seen += counts.sum()
@@ -210,18 +224,29 @@ def train_language_model(documents: DataFrame, epochs: int = 1, head_tokens: int
             least_count = count
     head = words.where(F.col("count") >= least_count).toArrow()
     head = head.sort_by([("count", "descending"), ("token", "ascending")])
-    tokens = pa.concat_arrays([pa.array([END, None], pa.string()), *head["token"].chunks])
-    head_counts = np.r_[n_ends, 0, head["count"].to_numpy()]
-
-    # The rare symbol has the mass of all other tokens, and one more for the unknown ones.
-    mass = head_counts[:SYMBOLS] + 1
-    mass[_RARE_SYMBOL] = max(n_tokens + n_distinct + 2 - mass.sum(), 1)
-    flat = np.zeros(sum(map(math.prod, Parameters.shapes(len(mass)))), np.float32)
-    start = Parameters.of(flat, len(mass))
+    # The normalisers cost the cube of the number of symbols, so a cube root keeps them linear in the vocabulary.
+    classes = 1 + int(4 * math.cbrt(max(n_distinct - 1 - CONTEXT_WORDS, 0)))
+    first_word = _FIRST_CLASS + classes
+    tokens = pa.concat_arrays([pa.array([END, *[None] * classes], pa.string()), *head["token"].chunks])
+    head_counts = np.r_[n_ends, [0] * classes, head["count"].to_numpy()]
+
+    # A class has the mass of its words that are not targets themselves, and its share of one more for the unknown ones.
+    mass = head_counts[: first_word + TARGET_WORDS] + 1.0
+    mass[_FIRST_CLASS:first_word] = 1 / classes
+    class_masses = (
+        counts.where(F.col("token") != END)
+        .groupBy(_FIRST_CLASS + F.crc32("token") % classes)
+        .agg(F.sum(F.col("count") + 1))
+    )
+    for symbol, class_mass in class_masses.collect():
+        mass[symbol] += class_mass
+    mass -= np.bincount(_class_symbols(tokens[first_word : len(mass)], classes), mass[first_word:], len(mass))
+    flat = np.zeros(sum(map(math.prod, Parameters.shapes(len(mass), classes))), np.float32)
+    start = Parameters.of(flat, len(mass), classes)
     start.contexts[:] = np.random.default_rng(0).normal(0, 0.1, start.contexts.shape)
     start.positions[:] = np.eye(DIMENSIONS)
 
-    network = Network(tokens, head_counts, mass / mass.sum(), flat)
+    network = Network(tokens, head_counts, mass / mass.sum(), flat, classes)
     for epoch in range(epochs if n_tokens else 0):
         trained = texts.mapInArrow(partial(_train_partition, network, epoch), "slice long, tokens long, values binary")
         averaged = trained.repartition("slice").mapInArrow(_average_partition, "slice long, values binary")
@@ -232,7 +257,7 @@ def train_language_model(documents: DataFrame, epochs: int = 1, head_tokens: int
 
 def log_normalisers(network: Network, batch_symbols: int = 512) -> np.ndarray:
     """For every pair of context symbols, the log of the sum over all symbols of frequency times exp(score)."""
-    model = Parameters.of(network.flat, len(network.frequencies))
+    model = Parameters.of(network.flat, len(network.frequencies), network.classes)
     earlier, previous = (model.contexts @ position for position in model.positions)
     priors = (network.frequencies * np.exp(model.biases)).astype(np.float32)
     sums = np.zeros((len(earlier), len(previous)), np.float32)
@@ -246,18 +271,18 @@ def _score_partition(
     network: Network, normalisers: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per text: what the network gains over the frequencies, the sums over its head tokens, and its other tokens."""
-    model = Parameters.of(network.flat, len(network.frequencies))
+    model = Parameters.of(network.flat, len(network.frequencies), network.classes)
     predictions, log_counts = model.contexts @ model.positions, np.log10(network.head_counts + 1)
     for batch in text_slices(batches):
         tokens = _tokenise(batch["text"])
-        places, starts = _head_places(tokens, network), tokens.bounds[:-1]
-        trigrams, gains = _trigrams(places, len(network.frequencies)), np.empty(len(places))
+        places, trigrams = _places_and_trigrams(tokens, network)
+        starts, gains = tokens.bounds[:-1], np.empty(len(places))
         for first in range(0, len(places), _BATCH_ROWS):
             earlier, previous, token = trigrams[:, first : first + _BATCH_ROWS]
             predicted = predictions[0].take(earlier, axis=0) + predictions[1].take(previous, axis=0)
             scores = np.einsum("ij,ij->i", predicted, model.targets.take(token, axis=0)) + model.biases[token]
             gains[first : first + _BATCH_ROWS] = scores - normalisers[earlier, previous]
-        in_tail = np.flatnonzero(places == _RARE_SYMBOL)
+        in_tail = np.flatnonzero((places >= _FIRST_CLASS) & (places < _FIRST_CLASS + network.classes))
         tail_bounds = np.searchsorted(in_tail, tokens.bounds).astype(np.int32)
         yield pa.record_batch(
             {

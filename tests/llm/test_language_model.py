@@ -92,6 +92,28 @@ def test_tokens_beyond_the_head_are_counted_like_the_others(spark):
     assert scored == [(doc_id, *frequency_score(text, counts)) for doc_id, text in rows]
 
 
+def test_rare_words_count_by_their_class_as_targets_and_as_context(spark):
+    words = [f"w{number:05}" for number in range(9000)]
+    large = train_language_model(table(spark, DOCUMENTS, [(row, " ".join(words)) for row in range(60)]), epochs=2)
+    rare = words[8500:8700]
+    rows = [(1, " ".join(rare)), (2, " ".join(reversed(rare)))]
+    (_, ordered), (_, backwards) = values(score_documents(table(spark, DOCUMENTS, rows), large), "doc_id", "score")
+    assert ordered > backwards + 1
+
+    network = large.network
+    class_of = {word: 1 + zlib.crc32(word.encode()) % network.classes for word in words[8190:]}
+    members = np.bincount(list(class_of.values()), minlength=network.classes + 1)[1:]
+    masses = network.frequencies[1 : network.classes + 1] * (large.n_tokens + large.n_distinct + 1)
+    assert masses == pytest.approx(61 * members + 1 / network.classes)
+    parts, expected = Parameters.of(network.flat, len(network.frequencies), network.classes), 0.0
+    symbols = [0, 0, *map(class_of.get, rare), 0]
+    for earlier, previous, symbol in zip(symbols, symbols[1:], symbols[2:], strict=False):
+        predicted = parts.contexts[earlier] @ parts.positions[0] + parts.contexts[previous] @ parts.positions[1]
+        weights = network.frequencies * np.exp(parts.targets @ predicted + parts.biases)
+        expected += math.log10(weights[symbol] / weights.sum() * (61 / masses[symbol - 1] if symbol else 1))
+    assert ordered == pytest.approx(expected, rel=1e-4)
+
+
 def test_query_learns_from_all_but_the_held_out_documents(spark, tmp_path):
     texts = [*ODD_TEXTS * 4, *(prose(seed, 50) for seed in range(30)), prose(0, 200_000)]
     with_clashing_columns(table(spark, DOCUMENTS, enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
