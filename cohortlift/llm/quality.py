@@ -37,16 +37,18 @@ class Signal(NamedTuple):
     denominator: str
     # Keeps the fences apart where most documents have one value, such as no symbols or one text copied many times.
     least_spread: float
+    # So many occurrences beyond the fence are forgiven: sound prose may hold an address, a key or a repeated heading.
+    strays: int
     two_sided: bool = False
 
 
 SIGNALS = {
-    "word_length": Signal("word_chars", "n_words", 0.25, two_sided=True),
-    "symbols": Signal("n_symbols", "word_chars", 0.004),
-    "capitals": Signal("n_capitals", "word_chars", 0.02),
-    "non_letters": Signal("n_non_letters", "word_chars", 0.02),
-    "stutter": Signal("n_stutters", "n_words", 0.02),
-    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.06),
+    "word_length": Signal("word_chars", "n_words", 0.05, strays=40, two_sided=True),
+    "symbols": Signal("n_symbols", "word_chars", 0.001, strays=4),
+    "capitals": Signal("n_capitals", "word_chars", 0.001, strays=20),
+    "non_letters": Signal("n_non_letters", "word_chars", 0.002, strays=60),
+    "stutter": Signal("n_stutters", "n_words", 0.002, strays=2),
+    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.01, strays=2),
 }
 
 
@@ -173,9 +175,9 @@ def judge_quality(documents: DataFrame, spreads: float = 8.0, prior_documents: i
     """One row per input row: ``doc_id``, the counts, ``base_failed``, ``kept``, ``failed_signals`` and ``row_hash``.
 
     The base rules fail a text with under 20 words, or over 30% of them in repeated 8-word windows. Any other text is
-    kept unless a signal lies outside its fences. A null text is empty and so fails. A null language or source is a
-    group like any other; a null id is carried along. Repeated rows each count and get the same verdict. A value on a
-    fence is inside it. Other columns are ignored, and no rows give no rows.
+    kept unless a signal lies outside its fences by more than a few stray occurrences. A null text is empty and so
+    fails. A null language or source is a group like any other; a null id is carried along. Repeated rows each count and
+    get the same verdict. A value on a fence is inside it. Other columns are ignored, and no rows give no rows.
     """
     measures = materialize(measure_texts(documents))
     group = F.to_json(F.struct("lang", "source"))
@@ -187,7 +189,7 @@ def judge_quality(documents: DataFrame, spreads: float = 8.0, prior_documents: i
     faults = []
     for name, signal in SIGNALS.items():
         excess = F.try_divide(signal.numerator, signal.denominator) - F.col(f"{name}_usual")
-        leeway = F.col(f"{name}_leeway") * widening
+        leeway = F.col(f"{name}_leeway") * widening + F.try_divide(F.lit(signal.strays), signal.denominator)
         faults.append(F.when((F.abs(excess) if signal.two_sided else excess) > leeway, name))
     failed_signals = F.concat_ws(",", *faults)
     return fenced.select(

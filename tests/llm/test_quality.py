@@ -68,6 +68,22 @@ def test_each_language_and_source_is_held_to_its_own_habits(spark):
     assert Counter(values(kept, *DOCUMENTS.names)) == Counter(clean)
 
 
+def test_fences_are_as_wide_as_their_source_scatters(spark):
+    def shouted(seed, n_words):
+        words = prose(seed, 200).split()
+        return " ".join([*map(str.upper, words[:n_words]), *words[n_words:]])
+
+    # Both sources have a tenth of their words in capitals, but only in one is twice as much nothing special.
+    steady = [(number, shouted(number, 20), "en", "books") for number in range(300)]
+    varied = [(number, shouted(number, number % 41), "en", "forum") for number in range(300, 600)]
+    # Mild junk, made up for the test: shouting, a sprinkling of symbols, and a short text of mostly repeated lines.
+    junk = [shouted(0, 40), shouted(1, 20) + "#" * 20, f"{prose(2, 14)}\n" + "menu\nhome\n" * 4]
+    rows = [*steady, *varied, *((number, text, "en", "books") for number, text in enumerate(junk, 600))]
+    dropped = judge_quality(table(spark, DOCUMENTS, rows)).where(~F.col("kept"))
+    expected = [(600, "capitals"), (601, "symbols"), (602, "duplicate_lines")]
+    assert values(dropped, "doc_id", "failed_signals") == expected
+
+
 def test_sketches_of_parts_merge_into_that_of_the_whole(spark):
     rows = [(number, "ab " * 30 + "c" * number, "en", "web") for number in range(1, 302)]
     measures = materialize(measure_texts(table(spark, DOCUMENTS, rows)).withColumn("n_repeat_words", F.lit(0)))
