@@ -8,6 +8,7 @@ Spark counts words and builds sparse rows from a bounded sample of the labelled
 thousand weights, and scoring is one pass over the corpus without a shuffle.
 """
 
+import itertools
 import sys
 from collections.abc import Iterator
 from functools import partial
@@ -25,7 +26,9 @@ from cohortlift.session import build_session, materialize
 MAX_TRAINING_ROWS, MAX_FEATURES = 50_000, 8192
 # The numbers of distinct abusive words from which a toxic document is moderate, and severe.
 GRADE_STEPS = (3, 5)
-_SWEEPS, _NEW_FEATURES_PER_SWEEP = 60, 40
+_MIN_SWEEPS, _NEW_FEATURES_PER_SWEEP = 60, 40
+# The fit has settled once a sweep moves no weight or threshold by more than this.
+_SETTLED_STEP = 1e-3
 # The precision of a normal prior on each weight. It keeps a word seen in a few toxic texts from condemning by itself.
 _RIDGE = 0.1
 
@@ -121,7 +124,8 @@ def fit_cumulative_link(
 
     ``holding`` lists the examples that have each feature. Weights cannot be negative, so padding a text with harmless
     words never lowers its grade. Newton steps are taken one coordinate at a time, on a set of features that grows by
-    those with the steepest gradient. A grade without examples gets no probability.
+    those with the steepest gradient. Sweeps go on until no feature outside the set would gain from a weight and the
+    steps have settled. A grade without examples gets no probability.
     """
     seen, ranks, counts = np.unique(grades, return_inverse=True, return_counts=True)
     below = np.cumsum(counts)[:-1]
@@ -133,7 +137,8 @@ def fit_cumulative_link(
         """The probabilities of a grade below each example's own, and of at most its own."""
         return _sigmoid(cuts[ranks[rows]] - scores[rows]), _sigmoid(cuts[ranks[rows] + 1] - scores[rows])
 
-    for sweep in range(_SWEEPS if len(seen) > 1 else 0):
+    largest_step = np.inf
+    for sweep in itertools.count() if len(seen) > 1 else ():
         active = np.flatnonzero(weights)
         if sweep % 3 == 0:
             pull = np.add(*edges(slice(None))) - 1
@@ -141,6 +146,10 @@ def fit_cumulative_link(
             promise[active] = 0
             entering = np.argsort(-promise, kind="stable")[:_NEW_FEATURES_PER_SWEEP]
             active = np.r_[active, entering[promise[entering] > 0]]
+            # A promise as small as a rounding error may never turn into a weight.
+            if sweep >= _MIN_SWEEPS and largest_step <= _SETTLED_STEP and not (promise > 1e-9).any():
+                break
+        largest_step = 0.0
         for feature in active:
             lower, upper = edges(rows := holding[feature])
             slope = (lower + upper - 1).sum() - penalties[feature] - _RIDGE * weights[feature]
@@ -148,6 +157,7 @@ def fit_cumulative_link(
             step = max(np.clip(slope / curvature, -2, 2), -weights[feature])
             weights[feature] += step
             scores[rows] += step
+            largest_step = max(largest_step, abs(step))
         for rank in range(1, len(seen)):
             under, over = edges(ranks == rank - 1)[1], edges(ranks == rank)[0]
             gaps = np.diff(cuts[rank - 1 : rank + 2])
@@ -155,7 +165,9 @@ def fit_cumulative_link(
             slope = (1 - under).sum() - over.sum() + len(under) * push[0] - len(over) * push[1]
             curvature = under @ (1 - under) + over @ (1 - over) + counts[rank - 1 : rank + 1] @ (push * (1 + push))
             # A threshold moves at most halfway to its neighbours, which keeps them in order.
-            cuts[rank] += np.clip(slope / (curvature + 1e-9), -min(gaps[0] / 2, 1), min(gaps[1] / 2, 1))
+            step = np.clip(slope / (curvature + 1e-9), -min(gaps[0] / 2, 1), min(gaps[1] / 2, 1))
+            cuts[rank] += step
+            largest_step = max(largest_step, abs(step))
     return weights, cuts[np.searchsorted(seen, np.arange(grades.max(initial=0)), "right")]
 
 

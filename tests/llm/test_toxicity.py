@@ -37,6 +37,14 @@ def test_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
     assert found_thresholds == pytest.approx(thresholds, abs=0.12)
 
 
+def test_every_word_of_a_large_abusive_vocabulary_gets_a_weight():
+    # Each of 1000 words is the only one in five toxic examples, and as many examples have none.
+    holding, grades = list(np.arange(5000).reshape(1000, 5)), np.repeat([1, 0], 5000)
+    weights, thresholds = fit_cumulative_link(holding, grades, penalty=0.1)
+    assert (weights > thresholds[0]).all()
+    assert np.ptp(weights) < 0.01
+
+
 def test_unseen_texts_get_their_grade(spark, model):
     unseen = table(spark, DOCUMENTS, [(number, graded_text(number)) for number in range(1000, 1200)])
     assert (np.diff(model.thresholds) > 0).all()
