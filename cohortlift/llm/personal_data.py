@@ -78,7 +78,7 @@ GENERATORS = (
     Generator("phone", r"(?<![\w+])\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]){5,12}(?!\w)", "[0-9]"),
     Generator("id", r"(?<![\w-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![\w-])", "[0-9]"),
     Generator("account", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b", "[0-9]"),
-    Generator("secret", r"(?<![\w+/-])[\w+/-]{20,}+={0,2}", "[0-9]|[A-Z]{2}"),
+    Generator("secret", r"(?<![\w+/-])[\w+/-]{20,}+={0,2}", r"[\w+/-]{20}"),
     Generator("secret", r"""(?<=[=:]\x20?["']?)(?!//)[^\s"'=:,;]{6,}+""", "[=:]"),
 )
 KINDS = ["email", "ip", "card", "phone", "id", "account", "secret"]
