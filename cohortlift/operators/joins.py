@@ -82,5 +82,6 @@ def _hash(keys: Sequence[str]) -> Column:
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + _BYTES_PER_FIELD * len(table.columns)
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
+    row_bytes = F.octet_length(as_text) + _BYTES_PER_FIELD * len(table.columns)
     return table.agg(F.sum(row_bytes)).first()[0] or 0
