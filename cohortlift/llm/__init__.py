@@ -2,7 +2,8 @@
 
 ``quality``, ``toxicity``, ``url_filter`` and ``language_model`` judge documents; ``near_duplicates``,
 ``repeated_passages`` and ``decontamination`` find copied text; ``personal_data`` redacts; ``web_archives`` stores
-crawled pages; and ``packing`` lays tokens out as training sequences.
+crawled pages; ``packing`` lays tokens out as training sequences; ``fingerprints`` and ``manifest`` tell how much and
+whether documents have changed; and ``vector_codes`` compresses their embeddings.
 """
 
 import sys

@@ -1,18 +1,46 @@
 """Vectorised steps on the Arrow batches of a task: splitting texts into words, hashing them, and re-cutting batches."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # 2^64 divided by the golden ratio: an odd multiplier that spreads every input bit over the high bits.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _PUNCTUATION_AS_SPACE = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
+    """``mapInArrow`` with a small footprint, for executors that run one job after another.
+
+    Unless the session has a limit of its own, batches are held to just under a slice, since the JVM and the worker each
+    keep several copies of one. And a worker, which outlives its task, gives the task's memory back to the system.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, SLICE_BYTES * 3 // 4)
+    return rows.mapInArrow(partial(_then_release_memory, function), schema)
+
+
+def _then_release_memory(function: BatchFunction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from function(batches)
+    gc.collect(1)
+    pa.default_memory_pool().release_unused()
+    # The GNU allocator keeps freed pages until it is asked for them. Others have no such call.
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
 
 class Words(NamedTuple):
     """The words of several texts: those of text ``i`` are ``vocabulary[codes[bounds[i]:bounds[i + 1]]]``."""

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from cohortlift.llm import (
     decontamination,
+    fingerprints,
     language_model,
+    manifest,
     near_duplicates,
     packing,
     personal_data,
@@ -24,7 +26,7 @@ def inputs(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("inputs")
     documents = table(spark, DOCUMENTS, enumerate([prose(1, 90), prose(1, 90), prose(2, 90), "short"])).coalesce(1)
     pages = table(spark, PAGES, [(1, "http://a.test/", "<p>")])
-    documents.write.parquet(f"{folder}/documents")
+    documents.withColumn("n_chars", F.length("text")).write.parquet(f"{folder}/documents")
     documents.select("doc_id", F.lit(0).alias("grade")).write.parquet(f"{folder}/grades")
     table(spark, BENCHMARK, [(1, prose(2, 90))]).write.parquet(f"{folder}/benchmark")
     pages.withColumn("blocked", F.lit(False)).write.parquet(f"{folder}/pages")
@@ -45,6 +47,8 @@ def inputs(spark, tmp_path_factory):
         (packing, ["documents"], "", 1),
         (url_filter, ["pages", "pages"], "verdicts", 1),
         (web_archives, ["archives"], "", 1),
+        (fingerprints, ["documents"], "", 4),
+        (manifest, ["documents"], "leaves", 4),
     ],
 )
 def test_job_writes_its_result(spark, inputs, tmp_path, job, reads, writes, rows):
