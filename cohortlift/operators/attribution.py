@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlift.functions.columns import count_before
+from cohortlift.operators.bloom import KeyFilter
 from cohortlift.operators.joins import lookup
+from cohortlift.session import materialize
 from cohortlift.sources.schemas import OUTCOMES
 from cohortlift.validation import require_columns
 
@@ -85,9 +87,19 @@ def outcomes_in_window(targets: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def scope_outcomes(outcomes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Daily outcome counts of only those clients who are targets of the metric, whatever their windows."""
-    in_scope = targets.select(*TIMELINE).distinct()
-    return daily_outcomes(outcomes).join(in_scope, list(TIMELINE), "left_semi").select(*OUTCOMES, "outcome_cnt")
+    """Daily outcome counts of only those clients who are targets of the metric, whatever their windows.
+
+    A Bloom filter drops nearly all other clients' outcomes before they are shuffled, and an exact join the few left.
+    """
+    in_scope = materialize(targets.select(*TIMELINE).distinct())
+    likely = KeyFilter.of(in_scope).prune(require_columns(outcomes, OUTCOMES, "outcomes"))
+    return daily_outcomes(likely).join(in_scope, list(TIMELINE), "left_semi").select(*OUTCOMES, "outcome_cnt")
+
+
+def days_to_first(sorted_dates: str) -> Column:
+    """The days from a row's start of treatment to the first of some ascending dates inside its window, if any."""
+    following = F.get(sorted_dates, count_before(sorted_dates, "treatmt_strt_dt"))
+    return F.when(following <= F.col("treatmt_end_dt"), F.datediff(following, "treatmt_strt_dt"))
 
 
 def last_touch_credit(targets: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -13,12 +13,17 @@ _BYTES_PER_FIELD = 16
 # A key is hot if it holds this share of the rows, and enough of a sample to be worth more than one task.
 HOT_SHARE, HOT_SAMPLE_ROWS = 0.01, 100
 _SAMPLE_SHARE = 0.01
-_HOT_KEYS = "hot_key_hashes"
+_HOT_KEYS, _BUCKETED = "hot_key_hashes", "bucketed"
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """A hash of some columns as text, which is the same whether a table holds a key as a number or spelled out."""
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
 def sampled_key(key: str) -> Column:
     """The hash of a key on a random hundredth of the rows, and null on the others."""
-    return F.when(F.rand(seed=0) < _SAMPLE_SHARE, _hash([key]))
+    return F.when(F.rand(seed=0) < _SAMPLE_SHARE, key_hash([key]))
 
 
 def mark_hot_keys(rows: DataFrame, key: str, sample_counts: DataFrame | None = None) -> DataFrame:
@@ -35,6 +40,16 @@ def mark_hot_keys(rows: DataFrame, key: str, sample_counts: DataFrame | None = N
     return rows.withMetadata(key, {_HOT_KEYS: hot}) if hot else rows
 
 
+def mark_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Note in a column's metadata that the rows are stored in buckets of it, where :func:`lookup` will leave them."""
+    return rows.withMetadata(key, {_BUCKETED: True})
+
+
+def is_bucketed(rows: DataFrame, key: str) -> bool:
+    """Whether a column carries the note of :func:`mark_bucketed`."""
+    return any(field.name == key and _BUCKETED in field.metadata for field in rows.schema)
+
+
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts, in which one key may fill any number of rows, to a table with few rows per key.
 
@@ -44,18 +59,39 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     Lesser skew is left to adaptive execution. That splits a partition only if both sides come straight from a shuffle,
     and a side that was just aggregated by the join keys is not shuffled again. Joining on a hash of the keys as well
     gives the table, which is the small side, a shuffle of its own, and lets both sides sort by a number.
+
+    A table that is marked as bucketed by the first key is not shuffled at all, but for the rows of hot keys.
     """
-    fact_slot = table_slot = _hash(keys)
-    if hot := facts.schema[keys[0]].metadata.get(_HOT_KEYS):
+    hot = facts.schema[keys[0]].metadata.get(_HOT_KEYS)
+    if not is_bucketed(table, keys[0]):
+        return _join_on_slots(facts, table, keys, how, hot)
+    if not hot:
+        return _join_on_first_key(facts, table, keys, how)
+    is_hot = key_hash(keys[:1]).isin(hot)
+    salted = _join_on_slots(facts.where(is_hot), table.where(is_hot), keys, how, hot)
+    return salted.unionByName(_join_on_first_key(facts.where(~is_hot), table, keys, how))
+
+
+def _join_on_slots(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: list | None) -> DataFrame:
+    slot = fact_slot = table_slot = key_hash(keys)
+    if hot:
         tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        copies = F.when(_hash(keys[:1]).isin(hot), tasks).otherwise(1)
+        copies = F.when(key_hash(keys[:1]).isin(hot), tasks).otherwise(1)
         # A row's partition, unlike a random number, is the same when a lost task is run again.
-        fact_slot = fact_slot.bitwiseXOR(F.spark_partition_id() % copies)
-        table_slot = F.explode(F.transform(F.sequence(F.lit(0), copies - 1), lambda salt: _hash(keys).bitwiseXOR(salt)))
+        fact_slot = slot.bitwiseXOR(F.spark_partition_id() % copies)
+        table_slot = F.explode(F.transform(F.sequence(F.lit(0), copies - 1), lambda salt: slot.bitwiseXOR(salt)))
     facts, table = facts.withColumn("join_slot", fact_slot), table.withColumn("join_slot", table_slot)
     return facts.join(table, ["join_slot", *keys], how).drop("join_slot")
 
 
+def _join_on_first_key(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Spark uses buckets only if they cover every equality of a join, so the other keys are not given as such."""
+    theirs = {key: f"table_{key}" for key in keys}
+    others = [F.array_contains(F.array(key), F.col(theirs[key])) for key in keys[1:]]
+    same_key = F.col(keys[0]) == F.col(theirs[keys[0]])
+    return facts.join(table.withColumnsRenamed(theirs), [same_key, *others], how).drop(*theirs.values())
+
+
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute a table, measure it, and mark it for broadcast if it fits. A larger one gets a sort-merge join.
 
@@ -77,10 +113,6 @@ def prune_if_cheap(rows: DataFrame, wanted: DataFrame, limit_bytes: int = BROADC
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
-def _hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
-
-
 def _size_in_bytes(table: DataFrame) -> int:
     as_text = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
     row_bytes = F.octet_length(as_text) + _BYTES_PER_FIELD * len(table.columns)

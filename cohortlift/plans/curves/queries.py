@@ -143,7 +143,7 @@ def curves_delivered_only(spark: SparkSession, data_dir: str, **scope: Any) -> D
     """Primary conversion curves among the clients whose email was sent and did not bounce."""
     study = Study.for_report(spark, data_dir, **scope)
     reached = engagement.delivered(study.targets(PRIMARY), study.feedback(engagement.DELIVERY_EVENTS))
-    return curves.conversion_curves(first_success(reached, study.outcomes()), CELL)
+    return curves.conversion_curves(first_success(reached, study.outcomes_for(PRIMARY)), CELL)
 
 
 def custom_metric_curve(
@@ -170,7 +170,7 @@ def campaign_period_curves(
     window = {"treatmt_end_dt": end, "window_days": F.coalesce(period, "window_days")}
     last_end = F.max("last_end").over(Window.partitionBy("mne", "cohort"))
     counts = (
-        first_success(study.targets(PRIMARY, SECONDARY).withColumns(window), study.outcomes())
+        first_success(study.targets(PRIMARY, SECONDARY).withColumns(window), study.outcomes_for(PRIMARY, SECONDARY))
         .groupBy(*curves.CURVE, "window_days", F.col("days_to_first_success").alias("event_day"))
         .agg(F.count("*").alias("members"), F.max("treatmt_end_dt").alias("last_end"))
         .withColumn("cohort_status", F.when(last_end < run_date, CLOSED).otherwise(ACTIVE))

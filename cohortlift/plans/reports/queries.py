@@ -49,5 +49,5 @@ def approx_days_to_success(
 def journey_paths(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """The orders in which emailed clients were sent, opened, clicked, converted and were rewarded."""
     study = Study.for_report(spark, data_dir, **scope)
-    emailed = first_success(study.targets(PRIMARY).where(uses_channel(EMAIL)), study.outcomes())
+    emailed = first_success(study.targets(PRIMARY).where(uses_channel(EMAIL)), study.outcomes_for(PRIMARY))
     return journeys.journey_paths(with_first_reward(with_engagement(emailed, study.email_engagement), study.rewards()))

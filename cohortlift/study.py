@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from cohortlift.metric_library import STANDARD_METRICS
 from cohortlift.operators import attribution, curves, design, engagement, fulfillment
 from cohortlift.operators.assignments import clean_decisions, distinct_assignments, take_census
+from cohortlift.operators.bloom import KeyFilter
 from cohortlift.operators.campaigns import campaign_goals, measured_campaigns
-from cohortlift.operators.joins import broadcast_if_small, mark_hot_keys, prune_if_cheap
+from cohortlift.operators.joins import broadcast_if_small, is_bucketed, mark_hot_keys
 from cohortlift.operators.metrics import Metric, Rule, all_outcomes
 from cohortlift.session import concurrently, materialize
 from cohortlift.sources.schemas import OUTCOMES
 from cohortlift.sources.tables import Tables, empty_table
+from cohortlift.validation import require_columns
 
 # Named queries report on these years as of this day, and never read the clock, so that results can be reproduced.
 REPORT_YEARS = (2025, 2026)
@@ -39,6 +41,9 @@ class Study:
         stored_outcomes: Ready-made outcomes (``metric_name``, ``clnt_no``, ``success_dt``) to use instead of the
             metrics' sources, such as a curated table or a warehouse result.
         cohorts: The only cohorts (``mne``, ``cohort``) whose assignments are wanted; all of them by default.
+        prepared: Ready-made distinct assignments to use instead of the raw decisions.
+        scoped: Whether outcomes are narrowed to the targeted clients before they are shuffled. That takes a pass over
+            two columns of the decisions, which does not pay where nearly every client is targeted for every metric.
     """
 
     tables: Tables
@@ -47,6 +52,8 @@ class Study:
     metrics: Sequence[Metric] = STANDARD_METRICS
     stored_outcomes: DataFrame | None = None
     cohorts: DataFrame | None = None
+    prepared: DataFrame | None = None
+    scoped: bool = True
     _census_lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     def __post_init__(self) -> None:
@@ -70,7 +77,28 @@ class Study:
     def without_outcomes(self) -> Self:
         """The same study with nobody succeeding. Which curves exist can be told from it without reading outcomes."""
         nothing = empty_table(self.catalog.sparkSession, OUTCOMES)
-        return replace(self, stored_outcomes=nothing)
+        return replace(self, stored_outcomes=nothing, scoped=False)
+
+    def of_goals(self, *goals: str) -> Self:
+        """The same study without the metrics that measure none of these goals of its chosen campaigns or cohorts.
+
+        For chosen cohorts each metric also gets a rule that its date is not before the oldest one it measures. Like
+        the metric's other rules, that reaches the scan.
+        """
+        if self.campaigns is None and self.cohorts is None:
+            return self
+        if self.cohorts is None:
+            used = {name for (name,) in self.goals(*goals).select("metric_name").collect()}
+            metrics = [metric for metric in self.metrics if metric.name in used]
+        else:
+            measured = self.cohorts.join(self.goals(*goals), "mne").groupBy("metric_name")
+            since = dict(measured.agg(F.min(F.col("cohort").cast("date"))).collect())
+            metrics = [
+                replace(metric, rules=(*metric.rules, Rule("at_least", metric.date_field, since[metric.name])))
+                for metric in self.metrics
+                if metric.name in since
+            ]
+        return replace(self, metrics=metrics) if metrics else self.without_outcomes()
 
     @property
     def metric_names(self) -> list[str]:
@@ -85,13 +113,15 @@ class Study:
     @cached_property
     def decisions(self) -> DataFrame:
         """Cleaned targeting decisions with their repeats: cheaper than assignments where repeats do not matter."""
+        if self.prepared is not None:
+            return self.prepared
         return clean_decisions(self.sources["assignments"], self.campaigns)
 
     @cached_property
     def assignments(self) -> DataFrame:
         """The distinct assignments, of measured and other campaigns."""
         if self.cohorts is None:
-            return distinct_assignments(self.decisions)
+            return distinct_assignments(self.decisions) if self.prepared is None else self.prepared
         first_day = F.lit(self.cohorts.agg(F.min("cohort")).first()[0]).cast("date")
         recent = self.decisions.where(F.col("treatmt_strt_dt") >= first_day)
         return distinct_assignments(recent.join(self.cohorts, ["mne", "cohort"], "left_semi"))
@@ -153,6 +183,19 @@ class Study:
             return self.stored_outcomes
         return all_outcomes(self.metrics, self.sources, countable)
 
+    def client_filter(self, *goals: str) -> KeyFilter:
+        """A Bloom filter of each metric and the clients whose goals it measures."""
+        clients = self.decisions if self.cohorts is None else self.assignments
+        return KeyFilter.of(clients.join(self.goals(*goals), "mne").select(*attribution.TIMELINE))
+
+    def outcomes_for(self, *goals: str, countable: bool = False) -> DataFrame:
+        """The outcomes that can matter to some goals, and few others. Bucketed ones need no shuffle, and all stay."""
+        narrowed = self.of_goals(*goals)
+        outcomes = require_columns(narrowed.outcomes(countable), OUTCOMES, "outcomes")
+        if not narrowed.scoped or is_bucketed(outcomes, "clnt_no"):
+            return outcomes
+        return self.client_filter(*goals).prune(outcomes)
+
     def successes(self, *goals: str, open_ended: bool = False) -> DataFrame:
         """The targets of the goals with their first success."""
         return attribution.first_success(*self._targets_and_outcomes(goals, countable=False), open_ended)
@@ -228,30 +271,7 @@ class Study:
         return broadcast_if_small(self.roles)
 
     def _targets_and_outcomes(self, goals: Sequence[str], countable: bool) -> list[DataFrame]:
-        return concurrently(lambda: self.targets(*goals), lambda: self._outcomes_for(goals, countable))
-
-    def _outcomes_for(self, goals: Sequence[str], countable: bool) -> DataFrame:
-        """Chosen campaigns or cohorts need only the sources of their own metrics, and only their own clients.
-
-        For chosen cohorts each metric also gets a rule that its date is not before the oldest one it measures. Like
-        the metric's other rules, that reaches the scan.
-        """
-        if self.campaigns is None and self.cohorts is None:
-            return self.outcomes(countable)
-        if self.cohorts is None:
-            used = {name for (name,) in self.goals(*goals).select("metric_name").collect()}
-            metrics, clients = [metric for metric in self.metrics if metric.name in used], self.decisions
-        else:
-            measured = self.cohorts.join(self.goals(*goals), "mne").groupBy("metric_name")
-            since = dict(measured.agg(F.min(F.col("cohort").cast("date"))).collect())
-            metrics = [
-                replace(metric, rules=(*metric.rules, Rule("at_least", metric.date_field, since[metric.name])))
-                for metric in self.metrics
-                if metric.name in since
-            ]
-            clients = self.assignments
-        narrowed = replace(self, metrics=metrics) if metrics else self.without_outcomes()
-        return prune_if_cheap(narrowed.outcomes(countable), clients.select("clnt_no"))
+        return concurrently(lambda: self.targets(*goals), lambda: self.outcomes_for(*goals, countable=countable))
 
     def _of_campaigns(self, table: str) -> DataFrame:
         rows = self.sources[table]

@@ -9,16 +9,18 @@ from pyspark.sql import SparkSession
 
 from cohortlift.session import build_session
 from tests.builders import write_sources
+from tests.metering import metered
 from tests.rough_data import write_rough_copy
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -42,3 +44,9 @@ def rough_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
 def sources(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Writes hand-made rows as a data folder."""
     return lambda **rows: write_sources(tmp_path_factory.mktemp("sources"), **rows)
+
+
+@pytest.fixture
+def meter(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """Opens a block in which the rows that tasks read and shuffle are counted."""
+    return lambda: metered(spark, tmp_path_factory.mktemp("events"))
