@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 import cohortlift
 from cohortlift.functions.columns import month_label
-from cohortlift.jobs.analysis import analyze
+from cohortlift.jobs.ledger import CurveLedger
 from cohortlift.operators.attribution import daily_outcomes
+from cohortlift.operators.campaigns import PRIMARY, SECONDARY
+from cohortlift.operators.curves import CURVE, curves_from_tally, tally
+from cohortlift.operators.engagement import EMAIL_EVENTS, EMAIL_SENT_CURVE, email_tally
 from cohortlift.operators.joins import broadcast_if_small
 from cohortlift.operators.offers import OFFER, snapshot_dates
 from cohortlift.operators.quality import require_valid_curves
 from cohortlift.session import materialize
+from cohortlift.sources.bucketed import save_bucketed
 from cohortlift.sources.schemas import ARRIVAL_DATES, CURVES, OUTCOMES, SOURCES
-from cohortlift.sources.tables import save_table
 from cohortlift.sources.updatable import UpdatableTable
 from cohortlift.study import Study
 from cohortlift.validation import require_columns
@@ -52,10 +55,14 @@ HISTORY = {
 }
 
 
-def build_curated_outcomes(study: Study, output_dir: str) -> DataFrame:
-    """Store each client's days with an outcome in ``<output_dir>/outcomes``, by metric, and read them back."""
+def build_curated_outcomes(study: Study, output_dir: str, buckets: int | None = None) -> DataFrame:
+    """Store each client's days with an outcome in ``<output_dir>/outcomes``, by metric, and read them back.
+
+    The table is bucketed by client and sorted by client and day. A study that takes it as its ``stored_outcomes``, from
+    here or through :func:`cohortlift.sources.bucketed.open_bucketed`, shuffles assignments to it and no outcome at all.
+    """
     days = daily_outcomes(study.outcomes()).select(*OUTCOMES, F.lit(1).alias("success_flag"))
-    return save_table(days, f"{output_dir}/outcomes", partition_by=["metric_name"])
+    return save_bucketed(days, f"{output_dir}/outcomes", ["clnt_no", "success_dt"], "metric_name", buckets)
 
 
 def merged_outcomes(spark: SparkSession, output_dir: str) -> UpdatableTable:
@@ -109,11 +116,11 @@ def curve_table(spark: SparkSession, output_dir: str) -> UpdatableTable:
     return UpdatableTable(spark, f"{output_dir}/curve_table", STORED_CURVES, "cohort")
 
 
-def cohort_status(study: Study, run_date: date) -> DataFrame:
+def cohort_status(outline: DataFrame, measured: DataFrame, run_date: date) -> DataFrame:
     """Per measured campaign and cohort: ``CLOSED`` once its last window has ended, ``ACTIVE`` until then."""
     status = F.when(F.max("treatmt_end_dt") < run_date, CLOSED).otherwise(ACTIVE)
-    cohorts = study.outline.dropna(subset=COHORT).groupBy(*COHORT).agg(status.alias("cohort_status"))
-    return cohorts.join(study.measured.select("mne"), "mne")
+    cohorts = outline.dropna(subset=COHORT).groupBy(*COHORT).agg(status.alias("cohort_status"))
+    return cohorts.join(measured.select("mne"), "mne")
 
 
 def refresh_curves(
@@ -126,29 +133,44 @@ def refresh_curves(
     """Bring the curve table up to date and return it. Curves that break a value rule stop the run unpublished.
 
     A ``full`` run replaces every cohort. An ``incremental`` run keeps those stored as closed, even if late data has
-    arrived for them. It recomputes each of the others as a whole, since one more assignment changes every day of a
-    curve, and reads no assignment or outcome from before the oldest of them. A study of chosen campaigns leaves the
-    others alone.
+    arrived for them, and replaces each of the others as a whole, since one more assignment changes every day of a
+    curve. From raw sources it gets there by adding the new loads to the tallies of a :class:`CurveLedger`. Stored
+    outcomes do not tell what is new, so of those it reads all since the oldest open cohort. Either way, feedback is
+    read only for open cohorts. A study of chosen campaigns leaves the others alone.
     """
     if mode not in ("full", "incremental"):
         raise ValueError(f"unknown mode {mode!r}; choose full or incremental")
     started = datetime.now(UTC)
-    table = curve_table(study.decisions.sparkSession, output_dir)
-    due, partitions = broadcast_if_small(cohort_status(study, run_date)), None
+    run, table = f"{started:%Y%m%dT%H%M%S%f}", curve_table(study.catalog.sparkSession, output_dir)
+    resumed = table.finished_runs()[-1:] if mode == "incremental" else []
     settled = F.lit(False) if study.campaigns is None else ~F.col("mne").isin(list(study.campaigns))
-    if mode == "incremental" and table.finished_runs():
+    if resumed:
         settled |= F.col("cohort_status") == CLOSED
-        stored = table.read().where(F.col("day") == 0).select(*COHORT, "cohort_status").distinct()
-        due = broadcast_if_small(due.join(stored.where(settled), COHORT, "left_anti"))
-        partitions = table.partitions_of(due.unionByName(stored.where(~settled)))
-        study = replace(study, cohorts=due.select(*COHORT))
-        if study.stored_outcomes is not None:
-            since = F.lit(min(partitions, default=None)).cast("date")
-            study = replace(study, stored_outcomes=study.stored_outcomes.where(F.col("success_dt") >= since))
+    stored = table.read(None if resumed else []).where(F.col("day") == 0)
+    stored = materialize(stored.select(*COHORT, "cohort_status", "metric").distinct())
+    closed = stored.where(settled)
+
+    ledger = None
+    if study.stored_outcomes is None:
+        record = table.record(resumed[0]).get("ledger") if resumed else None
+        ledger = CurveLedger(study, f"{output_dir}/curve_ledger", record)
+        ledger.advance(run, closed)
+    outline = ledger.outline if ledger else study.outline
+    due = broadcast_if_small(cohort_status(outline, study.measured, run_date).join(closed, COHORT, "left_anti"))
+    partitions = table.partitions_of(due.unionByName(stored.where(~settled).drop("metric"))) if resumed else None
+    if resumed and not ledger:
+        recent = F.col("success_dt") >= F.lit(min(partitions, default=None)).cast("date")
+        study = replace(study, cohorts=due.select(*COHORT), stored_outcomes=study.stored_outcomes.where(recent))
+    counts = ledger.tally if ledger else tally(study.successes(PRIMARY, SECONDARY), CURVE)
+
+    reported = stored.where(F.col("metric") == EMAIL_SENT_CURVE.metric)
+    if engagement and not (deployments := _awaiting_feedback(outline, due, reported)).isEmpty():
+        feedback = materialize(study.feedback(EMAIL_EVENTS, deployments))
+        population = ledger.population(closed) if ledger else study.population
+        counts = counts.unionByName(email_tally(population, feedback, also_reported=reported))
 
     kept = table.read(partitions).where(settled)
-    curves = analyze(study, engagement).curves
-    fresh = materialize(curves.withColumn("run_date", F.lit(run_date)).join(due, COHORT))
+    fresh = materialize(curves_from_tally(counts).withColumn("run_date", F.lit(run_date)).join(due, COHORT))
     details = {
         "version": cohortlift.__version__,
         "mode": mode,
@@ -157,12 +179,24 @@ def refresh_curves(
         "years": study.years and list(study.years),
         "rows_computed": require_valid_curves(fresh),
         "rows_carried_over": kept.count(),
+        "ledger": ledger and ledger.record,
     }
-    table.replace(f"{started:%Y%m%dT%H%M%S%f}", fresh.unionByName(kept), partitions, details)
+    table.replace(run, fresh.unionByName(kept), partitions, details)
     log.info("Published %d curve rows (%s run)", details["rows_computed"], mode)
     return table.read()
 
 
+def _awaiting_feedback(outline: DataFrame, due: DataFrame, reported: DataFrame) -> DataFrame:
+    """The ``treatment_id`` of the email deployments that the due cohorts' curves depend on.
+
+    Those are their own, and all of a campaign that has not been ``reported`` on: any feedback gives it email curves.
+    """
+    emailed = outline.where(F.col("is_email")).select("mne", "tactic_id")
+    own = emailed.join(outline.join(due, COHORT, "left_semi"), ["mne", "tactic_id"], "left_semi")
+    unreported = emailed.join(due, "mne", "left_semi").join(reported, "mne", "left_anti")
+    return broadcast_if_small(own.union(unreported).select(F.col("tactic_id").alias("treatment_id")).distinct())
+
+
 class OfferHistory:
     """The history under an output folder.
 

@@ -87,14 +87,19 @@ def pivot_feedback(
     if deployments is not None:
         recipients = recipients.join(deployments, "treatment_id", "left_semi")
         events = events.join(deployments, "treatment_id", "left_semi")
+    per_address = merge_engagement(events.withColumns(event_marks(codes)), RECIPIENT, codes, pick)
+    per_recipient = lookup(recipients, per_address, RECIPIENT, "inner")
+    return merge_engagement(per_recipient, ("clnt_no", "treatment_id"), codes, pick)
+
+
+def event_marks(codes: Mapping[str, int]) -> dict[str, Column]:
+    """The flags and dates of a single event: 1 and its date for its own code, 0 and null for the others."""
     marks = {}
     for name, code in codes.items():
         happened = F.col("disposition_cd") == code
         marks[name] = F.when(happened, 1).otherwise(0)
         marks[f"{name}_dt"] = F.when(happened, F.to_date("disposition_dt_tm"))
-    per_address = merge_engagement(events.withColumns(marks), RECIPIENT, codes, pick)
-    per_recipient = lookup(recipients, per_address, RECIPIENT, "inner")
-    return merge_engagement(per_recipient, ("clnt_no", "treatment_id"), codes, pick)
+    return marks
 
 
 def merge_engagement(rows: DataFrame, keys: Sequence[str], events: Collection[str], pick: Pick = "last") -> DataFrame:
@@ -142,14 +147,20 @@ def engagement_tally(assignments: DataFrame, engagement: DataFrame, curves: Sequ
 
 
 def email_tally(
-    assignments: DataFrame, engagement: DataFrame, curves: Sequence[EngagementCurve] = EMAIL_CURVES
+    assignments: DataFrame,
+    engagement: DataFrame,
+    curves: Sequence[EngagementCurve] = EMAIL_CURVES,
+    also_reported: DataFrame | None = None,
 ) -> DataFrame:
     """The tally of the email curves. ``engagement`` is read twice, so it is worth caching.
 
-    A campaign without any feedback is left out: its mail was not reported on, which is not the same as not sent.
+    A campaign without any feedback is left out: its mail was not reported on, which is not the same as not sent. If
+    the engagement is only a part of all there is, ``also_reported`` lists the ``mne`` of campaigns known to have some.
     """
-    reported = engagement.select(campaign_code("treatment_id").alias("mne")).distinct()
-    return engagement_tally(assignments, engagement, curves).join(reported, "mne")
+    reported = engagement.select(campaign_code("treatment_id").alias("mne"))
+    if also_reported is not None:
+        reported = reported.union(also_reported.select("mne"))
+    return engagement_tally(assignments, engagement, curves).join(reported.distinct(), "mne")
 
 
 def delivered(assignments: DataFrame, engagement: DataFrame) -> DataFrame:
