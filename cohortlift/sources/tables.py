@@ -1,5 +1,7 @@
 """The source tables by name, wherever they are kept."""
 
+import hashlib
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
@@ -116,6 +118,13 @@ def save_table(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def version_of(*tables: DataFrame) -> str:
+    """A name that changes with the names or the total size of the tables' files. Without files it is always new."""
+    listings = [sorted(table.inputFiles()) or uuid.uuid4() for table in tables]
+    sizes = [str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) for table in tables]
+    return hashlib.sha256(repr((listings, sizes)).encode()).hexdigest()
+
+
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table without rows."""
     return spark.range(1).select(*(F.lit(None).cast(kind).alias(name) for name, kind in schema.items())).limit(0)

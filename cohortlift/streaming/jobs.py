@@ -15,17 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlift.functions.columns import fan_out, percent
 from cohortlift.metric_library import CARD_USAGE, WALLET_PROVISIONING
 from cohortlift.operators.assignments import IDENTITY, clean_decisions, with_derived_columns
-from cohortlift.operators.attribution import first_success
+from cohortlift.operators.attribution import days_to_first
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY
 from cohortlift.operators.curves import CURVE, curves_from_tally
-from cohortlift.operators.engagement import EMAIL_EVENTS, RECIPIENT, merge_engagement, pivot_feedback
-from cohortlift.operators.joins import mark_hot_keys, prune_if_cheap
+from cohortlift.operators.engagement import EMAIL_EVENTS, RECIPIENT, event_marks, known_recipients, merge_engagement
 from cohortlift.operators.metrics import Metric, all_outcomes
 from cohortlift.operators.population import cell_sizes
+from cohortlift.session import cached, materialize
 from cohortlift.sources import files
 from cohortlift.sources.schemas import CELL, CURVES, SOURCES, Schema, ddl
-from cohortlift.sources.tables import Tables, empty_table
+from cohortlift.sources.tables import Tables, empty_table, version_of
 from cohortlift.sources.updatable import UpdatableTable
+from cohortlift.streaming.state import STATE_ROWS_PER_KEY, KeyedTable
 from cohortlift.study import Study
 
 DEFAULT_BATCH_BYTES = 64 * 1024**3
@@ -38,6 +39,7 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+RECIPIENTS = dict.fromkeys((*RECIPIENT, "clnt_no"), "string")
 ENGAGEMENT = {
     "clnt_no": "string",
     "treatment_id": "string",
@@ -59,7 +61,6 @@ WINDOWS = {
     "treatmt_strt_dt": "date",
     "treatmt_end_dt": "date",
     "members": "bigint",
-    "event_day": "int",
 }
 SEED_RUN = "assignments"
 
@@ -141,16 +142,14 @@ class JournaledTable:
         self._spark, self._folder, self._schema = spark, folder, schema
         self._combine, self._compact_every = combine, compact_every
 
-    def append(self, run: str, changes: DataFrame) -> DataFrame:
-        """Write a batch's changes, in place of an earlier attempt at them, and return them as stored."""
-        path = f"{self._journal()}/{run}"
-        changes.write.parquet(path, mode="overwrite")
-        return self._spark.read.schema(changes.schema).parquet(path)
+    def append(self, run: str, changes: DataFrame) -> None:
+        """Write a batch's changes, in place of an earlier attempt at them."""
+        changes.write.parquet(f"{self._journal()}/{run}", mode="overwrite")
 
-    def pending(self, without: str | None = None) -> DataFrame:
-        """The changes since the last compaction, optionally without those of one run."""
+    def pending(self) -> DataFrame:
+        """The changes since the last compaction."""
         journal = self._journal()
-        paths = [f"{journal}/{run}" for run in files.list_names(self._spark, journal) if run != without]
+        paths = [f"{journal}/{run}" for run in files.list_names(self._spark, journal)]
         if not paths:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(ddl(self._schema)).parquet(*paths)
@@ -183,26 +182,45 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 class EngagementStream(StreamingJob):
     """Keeps the table ``<output_dir>/email_engagement``.
 
-    Flags and dates only ever grow, so the stored table is all the state there is. A batch appends the flags and dates
-    of its own events, and reading takes their maxima. Compaction rewrites only the launch days that had events.
+    The state store holds each address's clients with its flags and dates so far, so a batch reads its own events and
+    nothing else. It appends the rows of the addresses it touched, and since flags and dates only ever grow, reading
+    takes their maxima. Compaction rewrites only the launch days that had events.
     """
 
     source = "feedback_events"
 
-    def __init__(self, spark: SparkSession, study: Study, output_dir: str, compact_every: int = COMPACT_EVERY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        study: Study,
+        output_dir: str,
+        compact_every: int = COMPACT_EVERY,
+        rows_per_key: int = STATE_ROWS_PER_KEY,
+    ):
         super().__init__(spark, study, output_dir)
         folder = f"{output_dir}/email_engagement"
         self._table = JournaledTable(spark, folder, ENGAGEMENT, "launched", _merge, compact_every)
+        self._recipients = KeyedTable(spark, f"{output_dir}/email_recipients", RECIPIENTS, RECIPIENT, rows_per_key)
+
+    def prepare(self) -> None:
+        """Add the recipients of new waves, if their sources have changed. Events that came before them then count."""
+        recipients = self.study.sources["feedback_master"]
+        version = version_of(recipients, self.study.sources["assignments"])
+        if not self._recipients.has(version):
+            emailed = known_recipients(recipients).join(self.study.email_deployments, "treatment_id", "left_semi")
+            self._recipients.add(version, emailed)
 
     def transform(self, tables: Tables) -> DataFrame:
-        """The events as they come: they are reduced per batch, where they can be aggregated before the join."""
-        return tables["feedback_events"]
+        """The addresses with new events, and the flags and dates of all their events."""
+        marks = event_marks(EMAIL_EVENTS)
+        events = tables["feedback_events"].withColumns(marks).select(*RECIPIENT, *marks)
+        return self._recipients.follow(events, {name: F.max(name) for name in marks})
 
     def store(self, batch: DataFrame, run: str) -> None:
-        """Add the batch's flags and dates to the stored ones. A small batch shuffles only its own recipients."""
-        recipients = prune_if_cheap(self.study.recipients, batch.select(*RECIPIENT))
-        changes = pivot_feedback(recipients, batch, EMAIL_EVENTS, self.study.email_deployments)
-        self._table.append(run, changes.withColumn("launched", F.rpad("treatment_id", LAUNCH_PREFIX, "_")))
+        """Add the flags and dates of the batch's addresses to those stored for their clients."""
+        with self._recipients.rows_of(batch) as recipients:
+            launched = F.rpad("treatment_id", LAUNCH_PREFIX, "_")
+            self._table.append(run, _merge(recipients.withColumn("launched", launched)))
         self._table.compact_if_due(run)
 
     def read(self) -> DataFrame:
@@ -276,10 +294,11 @@ def _add_up(sizes: DataFrame) -> DataFrame:
 class UsageCurveStream(StreamingJob):
     """Keeps ``<output_dir>/usage_curves`` for every campaign goal that is measured by a metric of transactions.
 
-    The state is a second table with each treatment window's earliest success so far. A batch can only move that to an
-    earlier day. It appends those moves and applies them to the stored curves, so what it writes follows its own size
-    and the design of the campaigns, never the number of clients. The windows are taken from the assignments when the
-    job first starts, so their cells have curves of zeros before any transaction arrives.
+    The state store holds each client's treatment windows, and their days with a transaction stamped with the batch
+    that brought them. So a batch looks up its own clients alone, and tells from their state which first successes it
+    has brought or moved to an earlier day. It applies those moves to the stored curves, whose size follows the design
+    of the campaigns and not the number of clients. The windows are taken from the assignments when the job first
+    starts, so their cells have curves of zeros before any transaction arrives.
     """
 
     source = "card_txns"
@@ -290,53 +309,58 @@ class UsageCurveStream(StreamingJob):
         study: Study,
         output_dir: str,
         metric: Metric = CARD_USAGE,
-        compact_every: int = COMPACT_EVERY,
+        rows_per_key: int = STATE_ROWS_PER_KEY,
     ):
         super().__init__(spark, study, output_dir)
         self._metric = metric
-        folder = f"{output_dir}/usage_windows"
-        self._windows = JournaledTable(spark, folder, WINDOWS, "cohort", _earliest, compact_every)
+        self._windows = KeyedTable(spark, f"{output_dir}/usage_windows", WINDOWS, ["clnt_no"], rows_per_key)
         self._curves = UpdatableTable(spark, f"{output_dir}/usage_curves", CURVES, "cohort")
 
     def prepare(self) -> None:
         """On the first start, store the windows and their curves of zeros."""
-        stored = self._windows.compacted
-        if not stored.finished_runs():
-            targets = self.study.targets(PRIMARY, SECONDARY).where(F.col("metric_name") == self._metric.name)
-            windows = targets.dropna(subset=list(CURVE)).groupBy(*WINDOW).agg(F.count("*").alias("members"))
-            stored.replace(SEED_RUN, windows.withColumn("event_day", F.lit(None).cast("int")))
-        if not self._curves.finished_runs():
-            window_days = F.datediff("treatmt_end_dt", "treatmt_strt_dt").alias("window_days")
-            counts = stored.read().groupBy(*CURVE, window_days, "event_day").agg(F.sum("members").alias("members"))
-            self._curves.replace(SEED_RUN, curves_from_tally(counts))
+        if self._curves.finished_runs():
+            return
+        targets = self.study.targets(PRIMARY, SECONDARY).where(F.col("metric_name") == self._metric.name)
+        windows = targets.dropna(subset=list(CURVE)).groupBy(*WINDOW, "window_days").agg(F.count("*").alias("members"))
+        windows = materialize(windows.withColumn("event_day", F.lit(None).cast("int")))
+        self._windows.add(SEED_RUN, windows.where(F.col("window_days") >= 0))
+        counts = windows.groupBy(*CURVE, "window_days", "event_day").agg(F.sum("members").alias("members"))
+        self._curves.replace(SEED_RUN, curves_from_tally(counts))
 
     def transform(self, tables: Tables) -> DataFrame:
-        """The transactions that qualify."""
-        return all_outcomes([self._metric], tables, countable=False)
+        """The clients with a new transaction, and their sorted days that are ``known`` now and ``were_known``.
+
+        Repeats of a client's day are dropped, or every batch would add to a busy client's state. They are dropped under
+        a salt, so that one card's transactions never meet in one task; a day is then kept once per salt at most.
+        """
+        salt = F.spark_partition_id() % int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        this_batch = F.current_timestamp()
+        days = (
+            all_outcomes([self._metric], tables, countable=False)
+            .dropna()
+            .select("clnt_no", "success_dt", salt.alias("salt"))
+            .dropDuplicates()
+            .select("clnt_no", F.struct("success_dt", this_batch.alias("batch")).alias("sighting"))
+        )
+        earlier = F.filter("sightings", lambda sighting: sighting["batch"] != this_batch)
+        return (
+            self._windows.follow(days, {"sightings": F.sort_array(F.collect_set("sighting"))})
+            .withColumns({"known": F.col("sightings.success_dt"), "were_known": earlier["success_dt"]})
+            .drop("sightings")
+        )
 
     def store(self, batch: DataFrame, run: str) -> None:
-        """Record the windows whose first success the batch brings or moves forward, and raise their curves."""
-        if run not in self._curves.finished_runs():
-            self._raise_curves(self._windows.append(run, self._moves(batch, run)), run)
-        self._windows.compact_if_due(run)
+        """Raise the curves of the windows whose first success the batch brings or moves forward."""
+        with self._windows.rows_of(batch) as windows:
+            if run not in self._curves.finished_runs():
+                days = {"event_day": days_to_first("known"), "previous_day": days_to_first("were_known")}
+                has_moved = ~F.col("event_day").eqNullSafe(F.col("previous_day"))
+                self._raise_curves(windows.withColumns(days).where(has_moved), run)
 
     def read(self) -> DataFrame:
         """The curves."""
         return self._curves.read()
 
-    def _moves(self, batch: DataFrame, run: str) -> DataFrame:
-        """The windows with a new ``event_day``, and the ``previous_day``. Only those a batch can affect are joined."""
-        first, last = batch.agg(F.min("success_dt"), F.max("success_dt")).first()
-        known = self._windows.compacted.read().union(self._windows.pending(without=run))
-        in_reach = known.where((F.col("treatmt_strt_dt") <= F.lit(last)) & (F.col("treatmt_end_dt") >= F.lit(first)))
-        windows = _earliest(mark_hot_keys(prune_if_cheap(in_reach, batch.select("clnt_no")), "clnt_no"))
-        found, previous = F.col("days_to_first_success"), F.col("event_day")
-        return (
-            first_success(windows.withColumn("metric_name", F.lit(self._metric.name)), batch)
-            .where(~F.least(found, previous).eqNullSafe(previous))
-            .select(*WINDOW, "members", found.alias("event_day"), previous.alias("previous_day"))
-        )
-
     def _raise_curves(self, moves: DataFrame, run: str) -> None:
         """A move adds its members to a curve from the new day on, and takes them off again from the previous one."""
         each_step = fan_out(
@@ -347,15 +371,12 @@ class UsageCurveStream(StreamingJob):
         )
         steps = moves.select(*CURVE, each_step).groupBy(*CURVE, "day").agg(F.sum("step").alias("step"))
         gained = F.sum(F.coalesce("step", F.lit(0))).over(Window.partitionBy(*CURVE).orderBy("day"))
-        cohorts = self._curves.partitions_of(moves)
-        raised = (
-            self._curves.read(cohorts)
-            .join(steps, [*CURVE, "day"], "left")
-            .withColumn("success_cnt", F.col("success_cnt") + gained)
-            .withColumn("rate", F.bround(percent("success_cnt", "client_cnt"), 4))
-        )
-        self._curves.replace(run, raised, cohorts)
-
-
-def _earliest(windows: DataFrame) -> DataFrame:
-    return windows.groupBy(*WINDOW, "members").agg(F.min("event_day").alias("event_day"))
+        with cached(steps):
+            cohorts = self._curves.partitions_of(steps)
+            raised = (
+                self._curves.read(cohorts)
+                .join(steps, [*CURVE, "day"], "left")
+                .withColumn("success_cnt", F.col("success_cnt") + gained)
+                .withColumn("rate", F.bround(percent("success_cnt", "client_cnt"), 4))
+            )
+            self._curves.replace(run, raised, cohorts)

@@ -61,9 +61,9 @@ def test_decision_loaded_again_counts_once(deliver, sources):
     assert found == [(None, 2, 2, day(3)), ("2025-07", 2, 1, day(9))]
 
 
-@pytest.mark.parametrize("compact_every", [2, 50])
-def test_engagement_keeps_the_latest_event_and_not_the_last_to_arrive(deliver, sources, compact_every):
-    deliver = partial(deliver, compact_every=compact_every)
+@pytest.mark.parametrize("options", [{"compact_every": 2}, {"rows_per_key": 1}])
+def test_engagement_keeps_the_latest_event_and_not_the_last_to_arrive(deliver, sources, options):
+    deliver = partial(deliver, **options)
     data = sources(assignments=[decision(1)], feedback_master=[recipient(1), recipient(2, address=1)])
     deliver(EngagementStream, data, [event(1, 2, 5), event(9, 1, 0)])
     stored = deliver(EngagementStream, data, [event(1, 2, 1), event(1, 1, None)], stop=True)
@@ -71,9 +71,19 @@ def test_engagement_keeps_the_latest_event_and_not_the_last_to_arrive(deliver, s
     assert found == [("1", 1, None, day(5), 0), ("2", 1, None, day(5), 0)]
 
 
-@pytest.mark.parametrize("compact_every", [2, 50])
-def test_late_transaction_moves_a_success_to_its_earlier_day(deliver, sources, compact_every):
-    deliver = partial(deliver, compact_every=compact_every)
+def test_recipients_of_a_new_wave_are_added_on_restart_and_get_their_earlier_events(deliver, sources):
+    wave, deliver = "2025213AAA", partial(deliver, rows_per_key=2)
+    first = {"assignments": [decision(1)], "feedback_master": [recipient(1)]}
+    deliver(EngagementStream, sources(**first), [event(1, 1, 0), event(5, 1, 31, wave)])
+    recipients = [*(recipient(client, address=1) for client in (1, 2, 3)), recipient(5, wave), recipient(6, wave)]
+    data = sources(assignments=[decision(1), decision(5, tactic_id=wave)], feedback_master=recipients)
+    found = values(deliver(EngagementStream, data, []), "clnt_no", "email_sent_dt")
+    assert found == [("1", day(0)), ("2", day(0)), ("3", day(0)), ("5", day(31))]
+
+
+@pytest.mark.parametrize("rows_per_key", [0, 1000])
+def test_late_transaction_moves_a_success_to_its_earlier_day(deliver, sources, rows_per_key):
+    deliver = partial(deliver, rows_per_key=rows_per_key)
 
     def running(curves, cohort):
         return [count for _, count in values(curves.where(curves.cohort == cohort), "day", "success_cnt")]
@@ -95,11 +105,26 @@ def test_batch_of_one_event_writes_the_same_few_rows_however_large_the_store(del
 
 
 @pytest.mark.parametrize("clients", [20, 200])
-def test_batch_of_one_transaction_writes_one_window_and_its_cohort_of_curves(deliver, sources, tmp_path, clients):
+def test_batch_of_one_transaction_writes_only_its_cohort_of_curves(deliver, sources, tmp_path, clients):
     data = sources(campaign_catalog=[campaign(primary="card_usage")], assignments=list(map(decision, range(clients))))
-    deliver(UsageCurveStream, data, [purchase(client, 3) for client in range(clients)], compact_every=1)
+    deliver(UsageCurveStream, data, [purchase(client, 3) for client in range(clients)])
     # The curve has four days, and is staged before it is published.
-    assert rows_written(tmp_path, lambda: deliver(UsageCurveStream, data, [purchase(1, 0)])) == 1 + 2 * 4
+    assert rows_written(tmp_path, lambda: deliver(UsageCurveStream, data, [purchase(1, 0)])) == 2 * 4
+
+
+@pytest.mark.parametrize("clients", [500, 5000])
+@pytest.mark.parametrize("job_type", [UsageCurveStream, EngagementStream])
+def test_batch_of_one_row_reads_a_few_rows_however_large_the_store(deliver, sources, meter, clients, job_type):
+    everyone, row = range(1, clients + 1), purchase if job_type is UsageCurveStream else partial(event, code=2)
+    data = sources(
+        campaign_catalog=[campaign(primary="card_usage")],
+        assignments=list(map(decision, everyone)),
+        feedback_master=list(map(recipient, everyone)),
+    )
+    deliver(job_type, data, [row(client, on=2) for client in everyone])
+    with meter() as totals:
+        deliver(job_type, data, [row(1, on=1)])
+    assert 1 <= totals["read"] <= 30 and totals["shuffled"] <= 30
 
 
 def test_state_is_kept_in_rocksdb_whatever_the_session(spark, deliver, sources, tmp_path):
