@@ -1,6 +1,7 @@
-"""Positions in a sorted order, for groups that are too large for the single task of a window."""
+"""Positions and running totals in a sorted order, for groups that are too large for the single task of a window."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,3 +36,15 @@ def numbered(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ())
     return in_ranges.join(broadcast_if_small(shifts), ["group", "range"]).select(
         "row.*", (F.col("serial") + F.col("shift")).alias("position"), F.col("total").alias("group_size")
     )
+
+
+def with_running_total(rows: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add the sum of the integer ``value`` over all rows that are not greater in ``order``, which should seldom tie.
+
+    Each sorted range is a window of its own, and only its total goes to the driver.
+    """
+    in_ranges = materialize(rows.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+    totals = dict(in_ranges.groupBy("range").sum(value).collect())
+    earlier = accumulate((totals.get(number) or 0 for number in range(max(totals, default=0))), initial=0)
+    in_range = F.sum(value).over(Window.partitionBy("range").orderBy(order))
+    return in_ranges.withColumn(name, F.lit(list(earlier))[F.col("range")] + in_range).drop("range")

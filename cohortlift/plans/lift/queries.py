@@ -1,6 +1,7 @@
 """Queries that compare treatment with control."""
 
 from collections.abc import Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 from cohortlift.functions.columns import DEFAULT_CONFIDENCE
 from cohortlift.jobs.analysis import DEFAULT_TEST_ARM, run_lift_report
 from cohortlift.metric_library import CARD_USAGE
-from cohortlift.operators import lift, offers, validity
+from cohortlift.operators import inference, lift, offers, validity
 from cohortlift.operators.assignments import targeting_scores
 from cohortlift.operators.attribution import first_success, success_totals
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY
 from cohortlift.operators.metrics import metric_outcomes
 from cohortlift.session import output_folder
-from cohortlift.study import Study
+from cohortlift.study import DEFAULT_RUN_DATE, Study
 
 
 def lift_report(
@@ -55,6 +56,33 @@ def pairwise_contrast(spark: SparkSession, data_dir: str, **scope: Any) -> DataF
     return lift.pairwise_contrast(Study.for_report(spark, data_dir, **scope).conversion_curves(PRIMARY)).drop("metric")
 
 
+def significant_contrasts(
+    spark: SparkSession, data_dir: str, discovery_rate: float = inference.DEFAULT_DISCOVERY_RATE, **scope: Any
+) -> DataFrame:
+    """The pairwise contrasts with their p-values, and whether each survives false-discovery control over them all."""
+    return inference.with_discoveries(pairwise_contrast(spark, data_dir, **scope), discovery_rate)
+
+
+def best_performing_cell(
+    spark: SparkSession, data_dir: str, discovery_rate: float = inference.DEFAULT_DISCOVERY_RATE, **scope: Any
+) -> DataFrame:
+    """Each cohort's cells ranked by their shrunk primary rate, with the differences that are no false discoveries."""
+    return inference.rank_cells(Study.for_report(spark, data_dir, **scope).conversion_curves(PRIMARY), discovery_rate)
+
+
+def sequential_lift_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    error_level: float = inference.DEFAULT_ERROR_LEVEL,
+    effect_scale: float = inference.DEFAULT_EFFECT_SCALE,
+    **scope: Any,
+) -> DataFrame:
+    """Primary lift by calendar day with an interval that may be read daily, and when each cohort could be called."""
+    successes = Study.for_report(spark, data_dir, **scope).sided_successes(PRIMARY)
+    return inference.sequential_lift(successes, run_date, error_level, effect_scale)
+
+
 def lift_by_score_tier(spark: SparkSession, data_dir: str, tiers: int = 10, **scope: Any) -> DataFrame:
     """Primary lift per decile of the targeting score, which shows whether the model finds the right clients."""
     study = Study.for_report(spark, data_dir, **scope)
@@ -95,7 +123,7 @@ def pre_period_lift(spark: SparkSession, data_dir: str, days: int = 30, **scope:
     """A placebo test: primary lift in the days before treatment began. If it is significant, the sides differed."""
     study = Study.for_report(spark, data_dir, **scope)
     earlier = validity.before_treatment(study.with_roles(study.targets(PRIMARY)), days)
-    return validity.placebo_lift(first_success(earlier, study.outcomes()))
+    return validity.placebo_lift(first_success(earlier, study.outcomes_for(PRIMARY)))
 
 
 def minimum_detectable_lift(spark: SparkSession, data_dir: str, power: float = 0.8, **scope: Any) -> DataFrame:
