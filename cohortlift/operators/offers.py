@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlift.functions import strict_json
-from cohortlift.functions.columns import parse_date
+from cohortlift.functions.columns import count_before, fan_out, parse_date
 from cohortlift.operators.assignments import CONTACT
+from cohortlift.operators.history import as_of_join
 from cohortlift.operators.joins import broadcast_if_small, lookup, mark_hot_keys
 from cohortlift.session import concurrently
 from cohortlift.validation import require_columns
 
 OFFER = ("clnt_id", "offr_id")
+# Of several offer rows for a client and deployment, the greatest in these fields counts: the last one changed.
+PRECEDENCE = ("updt_tmstmp", "offr_sts_cd", "offr_reas_cd", "chnl_cd", "offr_id", "delvry_mthd_cd")
+DETAILS = ("offr_id", "chnl_cd", "delvry_mthd_cd", "offr_sts_cd", "offr_reas_cd")
 TAG_FIELD = "treatmt_adnl_dtl"
 TAG_ATTRIBUTES = ("type", "performance", "level", "impact", "method")
 _DAILY_FOLDER = re.compile(r"/effectdate=(\d{4}-\d\d-\d\d)/", re.IGNORECASE)
@@ -74,17 +78,39 @@ def diagnose_snapshots(snapshots: DataFrame, days: tuple[date, date] | None = No
 
 def with_offer_details(assignments: DataFrame, offers: DataFrame) -> DataFrame:
     """Add the number of offer rows for each assignment's client and deployment, and details of the last one changed."""
-    precedence = ("updt_tmstmp", "offr_sts_cd", "offr_reas_cd", "chnl_cd", "offr_id", "delvry_mthd_cd")
-    shown = ("offr_id", "chnl_cd", "delvry_mthd_cd", "offr_sts_cd", "offr_reas_cd")
     details = (
-        require_columns(offers, ("clnt_id", "tactic_id", *precedence), "offers")
+        require_columns(offers, ("clnt_id", "tactic_id", *PRECEDENCE), "offers")
         .groupBy(_client_key(), "tactic_id")
-        .agg(F.count("*").alias("offer_rows"), F.max(F.struct(*precedence)).alias("latest"))
-        .select(*CONTACT, "offer_rows", *(f"latest.{field}" for field in shown))
+        .agg(F.count("*").alias("offer_rows"), F.max(F.struct(*PRECEDENCE)).alias("latest"))
+        .select(*CONTACT, "offer_rows", *(f"latest.{field}" for field in DETAILS))
     )
     return lookup(assignments, details, CONTACT).fillna(0, subset=["offer_rows"])
 
 
+def offer_states(assignments: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each assignment twice, with its offer as it was known at each ``moment``: the ``START`` and ``END`` of treatment.
+
+    The details come from the last snapshot up to ``as_of_dt`` that holds the client and deployment, ``snapshot_dt``.
+    They are stale if a snapshot was taken after that one and by then, since the offer had dropped out of it. Later
+    snapshots never change a row.
+    """
+    require_columns(snapshots, ("clnt_id", "tactic_id", "effectdate", *PRECEDENCE), "offers")
+    moments = {"START": "treatmt_strt_dt", "END": "treatmt_end_dt"}
+    versions = snapshots.select(_client_key(), "tactic_id", F.col("effectdate").alias("snapshot_dt"), *PRECEDENCE)
+    each_moment = fan_out(
+        {"moment": name, "as_of_dt": F.col(day), "state": F.col(name)} for name, day in moments.items()
+    )
+    shown = ["moment", "as_of_dt", "state.snapshot_dt", "is_stale", *(f"state.{field}" for field in DETAILS)]
+    newest_by_then = F.get("taken", count_before("taken", "as_of_dt", inclusive=True) - 1)
+    return (
+        as_of_join(assignments, versions, CONTACT, "snapshot_dt", moments)
+        .select(*assignments.columns, each_moment)
+        .withColumn("taken", F.lit(snapshot_dates(snapshots)).cast("array<date>"))
+        .withColumn("is_stale", newest_by_then > F.col("state.snapshot_dt"))
+        .select(*assignments.columns, *shown)
+    )
+
+
 def experiment_tags(snapshots: DataFrame) -> DataFrame:
     """The distinct experiments that the JSON tags name for each client and deployment, with their attributes.
 

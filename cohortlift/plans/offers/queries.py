@@ -5,13 +5,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlift.jobs.register import build_register
 from cohortlift.jobs.updates import OfferHistory
 from cohortlift.operators import offers
 from cohortlift.operators.assignments import CONTACT
 from cohortlift.session import output_folder
 from cohortlift.sources.schemas import CELL
 from cohortlift.sources.tables import Tables
-from cohortlift.study import Study
+from cohortlift.study import DEFAULT_RUN_DATE, Study
 
 
 def latest_offer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,20 @@ def join_offer_details(spark: SparkSession, data_dir: str, **scope: Any) -> Data
     return offers.with_offer_details(study.joinable.select(*CONTACT, *CELL), newest)
 
 
+def offer_state_as_of(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
+    """Each assignment's offer as it was known when treatment started and when it ended, using nothing later."""
+    study, window = Study.for_report(spark, data_dir, **scope), ("treatmt_strt_dt", "treatmt_end_dt")
+    assignments = study.joinable.select(*CONTACT, *CELL, *window)
+    return offers.offer_states(assignments, study.sources["offer_snapshots"]).drop(*window)
+
+
+def experiment_registry_build(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None, **scope: Any
+) -> DataFrame:
+    """Store every experiment with its dates, size, design and declared method, and its members; return the former."""
+    return build_register(Study.for_report(spark, data_dir, **scope), output_folder(spark, output_dir), run_date)
+
+
 def experiment_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers' JSON tags as one row per client, deployment and experiment."""
     return offers.experiment_tags(_snapshots(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlift import metric_library
 from cohortlift.jobs.updates import build_curated_outcomes, merge_outcomes, merged_outcomes
-from cohortlift.operators import attribution, journeys
+from cohortlift.operators import attribution, holdings, journeys
 from cohortlift.operators.assignments import ASSIGNMENT_COLUMNS
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY
 from cohortlift.operators.design import is_treated
@@ -16,7 +16,7 @@ from cohortlift.operators.metrics import metric_outcomes
 from cohortlift.session import output_folder
 from cohortlift.sources.tables import Tables, save_table
 from cohortlift.sources.warehouse import WALLET_PROVISIONING_OF_CAMPAIGN, SparkWarehouse, Warehouse, load_metric
-from cohortlift.study import Study
+from cohortlift.study import DEFAULT_RUN_DATE, Study
 
 
 def metric_card_acquisition(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
@@ -67,7 +67,7 @@ def first_success(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame
 def join_outcomes_in_window(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Each assignment with every day of its window on which the client had a primary outcome, or with nulls."""
     study = Study.for_report(spark, data_dir, **scope)
-    matches = attribution.outcomes_in_window(study.targets(PRIMARY), study.outcomes())
+    matches = attribution.outcomes_in_window(study.targets(PRIMARY), study.outcomes_for(PRIMARY))
     return matches.select(*ASSIGNMENT_COLUMNS, "success_dt", "days_to_success")
 
 
@@ -83,7 +83,7 @@ def last_touch_attribution(spark: SparkSession, data_dir: str, **scope: Any) ->
     study = Study.for_report(spark, data_dir, **scope)
     decisions = study.with_roles(study.with_hot_clients(study.decisions))
     treatments = decisions.where(is_treated()).join(study.goals(PRIMARY), "mne")
-    return attribution.last_touch_credit(treatments, study.outcomes())
+    return attribution.last_touch_credit(treatments, study.outcomes_for(PRIMARY))
 
 
 def product_lifecycle_funnel(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
@@ -92,6 +92,15 @@ def product_lifecycle_funnel(spark: SparkSession, data_dir: str, **scope: Any) -
     return journeys.lifecycle_funnel(study.outcomes(), study.metric_names)
 
 
+def product_holding_change(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, **scope: Any
+) -> DataFrame:
+    """Cards and products held on the eve of treatment, and gained and lost by its end, for treatment and control."""
+    study = Study.for_report(spark, data_dir, **scope)
+    sided, captures = study.with_roles(study.population), study.tables["card_captures"]
+    return holdings.holding_change(sided, captures, ("mne", "cohort", "grp_role"), run_date)
+
+
 def curated_outcomes_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **scope: Any
 ) -> DataFrame:
