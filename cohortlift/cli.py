@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from cohortlift.functions.columns import DEFAULT_CONFIDENCE
 from cohortlift.jobs.analysis import DEFAULT_TEST_ARM, LAYOUTS, run_analysis, run_lift_report
+from cohortlift.jobs.register import build_register
 from cohortlift.jobs.updates import (
     OfferHistory,
     build_curated_outcomes,
@@ -21,10 +22,12 @@ from cohortlift.jobs.updates import (
     merged_outcomes,
     refresh_curves,
 )
+from cohortlift.jobs.validated import MODES, run_validated
 from cohortlift.metric_library import STANDARD_METRICS
 from cohortlift.operators.metrics import Metric
 from cohortlift.plans.registry import named_queries
 from cohortlift.session import build_session
+from cohortlift.sources.bucketed import open_bucketed
 from cohortlift.sources.tables import save_table
 from cohortlift.streaming.jobs import EngagementStream, PopulationStream, UsageCurveStream, WalletStream
 from cohortlift.study import Study
@@ -59,6 +62,16 @@ def _analyze(spark: SparkSession, study: Study, options: argparse.Namespace) ->
     run_analysis(study, options.output, options.engagement, options.layout)
 
 
+def _publish(spark: SparkSession, study: Study, options: argparse.Namespace) -> None:
+    """Measure campaigns with the value rules checked at every stage, and publish those that pass."""
+    run_validated(study, options.output, options.on_violation, options.engagement)
+
+
+def _register(spark: SparkSession, study: Study, options: argparse.Namespace) -> None:
+    """Rebuild the register of all experiments and their members."""
+    build_register(study, options.output, options.run_date)
+
+
 def _lift_report(spark: SparkSession, study: Study, options: argparse.Namespace) -> None:
     """Write the daily lift of one arm over all others, its final day, and the delivery funnel."""
     run_lift_report(study, options.output, options.test_arm, options.confidence)
@@ -66,7 +79,7 @@ def _lift_report(spark: SparkSession, study: Study, options: argparse.Namespace)
 
 def _curate(spark: SparkSession, study: Study, options: argparse.Namespace) -> None:
     """Compute every success metric and store the outcomes for later runs."""
-    build_curated_outcomes(study, options.output)
+    build_curated_outcomes(study, options.output, options.buckets)
 
 
 def _merge_outcomes(spark: SparkSession, study: Study, options: argparse.Namespace) -> None:
@@ -83,7 +96,7 @@ def _merge_offers(spark: SparkSession, study: Study, options: argparse.Namespace
 def _refresh(spark: SparkSession, study: Study, options: argparse.Namespace) -> None:
     """Bring the stored curve table up to date."""
     if options.outcomes:
-        study = replace(study, stored_outcomes=spark.read.parquet(options.outcomes))
+        study = replace(study, stored_outcomes=open_bucketed(spark, options.outcomes))
     refresh_curves(study, options.output, options.run_date, options.mode, options.engagement)
 
 
@@ -132,12 +145,15 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-date", type=date.fromisoformat, required=True)
     refresh.add_argument("--mode", choices=("full", "incremental"), default="incremental")
     refresh.add_argument("--outcomes", help="curated outcome table to read instead of the raw sources")
-    for job in (analyze, refresh):
+    publish = command("publish", _publish)
+    publish.add_argument("--on-violation", choices=MODES, default="quarantine")
+    for job in (analyze, refresh, publish):
         job.add_argument("--engagement", action=argparse.BooleanOptionalAction, default=True, help="email curves too")
     report = command("lift-report", _lift_report)
     report.add_argument("--test-arm", default=DEFAULT_TEST_ARM)
     report.add_argument("--confidence", type=float, default=DEFAULT_CONFIDENCE)
-    command("curate", _curate)
+    command("register", _register).add_argument("--run-date", type=date.fromisoformat, required=True)
+    command("curate", _curate).add_argument("--buckets", type=int, help="default: the number of shuffle partitions")
     merge = command("merge-outcomes", _merge_outcomes)
     merge.add_argument("--through", type=date.fromisoformat, help="last complete load day; default: all loads")
     command("merge-offers", _merge_offers)

@@ -15,42 +15,90 @@ from cohortlift.sources.tables import Tables, listed
 from cohortlift.validation import StageError, require_columns, require_date
 
 
+def violation_counts(rules: Mapping[str, Column]) -> list[Column]:
+    """Aggregates of the rows ``checked`` and, named after each rule, of those that it is false or null for."""
+    broken = [F.count(F.when(~holds.eqNullSafe(True), 1)).alias(name) for name, holds in rules.items()]
+    return [F.count("*").alias("checked"), *broken]
+
+
 def count_violations(rows: DataFrame, rules: Mapping[str, Column], keys: Sequence[str] = ()) -> DataFrame:
-    """Per group, the rows ``checked`` and, in a column per rule, how many of them it is false or null for."""
-    broken = [F.count_if(~holds.eqNullSafe(True)).alias(name) for name, holds in rules.items()]
-    return rows.groupBy(*keys).agg(F.count("*").alias("checked"), *broken)
+    """The :func:`violation_counts` of each group."""
+    return rows.groupBy(*keys).agg(*violation_counts(rules))
 
 
-def check_assignments(assignments: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """For each of the campaigns, how many assignments break each rule of a sound experiment population."""
+def assignment_rules(assignments: DataFrame) -> dict[str, Column]:
+    """The rules of a sound experiment population, once it is seen to have their columns."""
     require_columns(assignments, ("clnt_no", "treatmt_strt_dt", "window_days", "tactic_cell_cd", *CELL), "assignments")
-    rules = {
+    return {
         "client_key_present": _present("clnt_no"),
         "start_date_present": _present("treatmt_strt_dt"),
         "window_positive": F.col("window_days") > 0,
         "cell_complete": _present(*CELL),
         "email_keys_present": ~uses_channel(EMAIL).eqNullSafe(True) | _present("clnt_no", "treatmt_strt_dt"),
     }
-    counts = campaigns.select("mne").join(count_violations(assignments, rules, ["mne"]), "mne", "left").fillna(0)
-    return _row_per_rule(_with_emptiness(counts), ["mne"])
 
 
-def check_campaigns(catalog: DataFrame, metric_names: Sequence[str], success_types: Sequence[str]) -> DataFrame:
-    """For each campaign that is meant to be measured, whether its name, success type and metrics are in order."""
-    require_columns(catalog, (*CATALOG_COLUMNS, "measurement_category"), "campaigns")
+def campaign_rules(metric_names: Sequence[str], success_types: Sequence[str]) -> dict[str, Column]:
+    """The rules of a catalog row: one for each of its columns after the code, in their order."""
     name, success_type, primary, secondary = map(F.col, CATALOG_COLUMNS[1:])
-    rules = {
-        "name_present": (name, name != ""),
-        "success_type_known": (success_type, success_type.isin(list(success_types))),
-        "primary_metric_known": (primary, primary.isin(list(metric_names))),
-        "secondary_metric_known": (secondary, secondary.isNull() | secondary.isin(list(metric_names))),
+    return {
+        "name_present": name != "",
+        "success_type_known": success_type.isin(list(success_types)),
+        "primary_metric_known": primary.isin(list(metric_names)),
+        "secondary_metric_known": secondary.isNull() | secondary.isin(list(metric_names)),
     }
+
+
+def outcome_rules(outcomes: DataFrame) -> dict[str, Column]:
+    """The rules of what a metric hands on, once it is seen to have a client and a date."""
+    require_date(require_columns(outcomes, OUTCOMES, "outcomes"), "success_dt", "outcomes")
+    return {"client_key_present": _present("clnt_no"), "success_date_present": _present("success_dt")}
+
+
+def engagement_rules(engagement: DataFrame) -> dict[str, Column]:
+    """The rules of email engagement, once it is seen to have their columns."""
+    require_columns(engagement, ("clnt_no", *EMAIL_EVENTS, *(f"{flag}_dt" for flag in EMAIL_EVENTS)), "engagement")
+    unset = {flag: ~F.col(flag).eqNullSafe(1) for flag in EMAIL_EVENTS}
+    return {
+        "flags_binary": reduce(and_, (F.col(flag).isin(0, 1) for flag in EMAIL_EVENTS)),
+        "flag_has_date": reduce(and_, (unset[flag] | _present(f"{flag}_dt") for flag in EMAIL_EVENTS)),
+        "response_has_send": ~F.col("email_sent").eqNullSafe(0) | reduce(and_, unset.values()),
+    }
+
+
+def curve_rules(curves: DataFrame) -> dict[str, Column]:
+    """The value rules of a curve table, once it is seen to have all its columns."""
+    require_columns(curves, CURVES, "curves")
+    return {
+        "rate_in_range": F.col("rate").between(0, 100),
+        "clients_positive": F.col("client_cnt") > 0,
+        "successes_not_negative": F.col("success_cnt") >= 0,
+        "successes_within_clients": F.col("success_cnt") <= F.col("client_cnt"),
+        "day_not_negative": F.col("day") >= 0,
+    }
+
+
+def meant_to_be_measured(catalog: DataFrame) -> DataFrame:
+    """The catalog rows that are classed as measurable or name a metric."""
+    require_columns(catalog, (*CATALOG_COLUMNS, "measurement_category"), "campaigns")
+    has_metric = F.coalesce("primary_metric", "secondary_metric").isNotNull()
+    return catalog.where((F.col("measurement_category") == MEASURABLE) | has_metric)
+
+
+def check_assignments(assignments: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """For each of the campaigns, how many assignments break each rule of a sound experiment population."""
+    found = count_violations(assignments, assignment_rules(assignments), ["mne"])
+    return _row_per_rule(_with_emptiness(campaigns.select("mne").join(found, "mne", "left").fillna(0)), ["mne"])
+
+
+def check_campaigns(catalog: DataFrame, metric_names: Sequence[str], success_types: Sequence[str]) -> DataFrame:
+    """For each campaign that is meant to be measured, whether its name, success type and metrics are in order."""
+    rules = campaign_rules(metric_names, success_types)
     each_rule = fan_out(
-        {"rule_name": rule, "found_value": value, "violations": (~holds.eqNullSafe(True)).cast("bigint")}
-        for rule, (value, holds) in rules.items()
+        {"rule_name": rule, "found_value": F.col(column), "violations": (~holds.eqNullSafe(True)).cast("bigint")}
+        for column, (rule, holds) in zip(CATALOG_COLUMNS[1:], rules.items(), strict=True)
     )
-    meant = (F.col("measurement_category") == MEASURABLE) | primary.isNotNull() | secondary.isNotNull()
-    return catalog.where(meant).select("mne", each_rule)
+    return meant_to_be_measured(catalog).select("mne", each_rule)
 
 
 def check_outcomes(outcomes: DataFrame, metric_names: Sequence[str]) -> DataFrame:
@@ -75,13 +123,7 @@ def check_outcomes(outcomes: DataFrame, metric_names: Sequence[str]) -> DataFram
 
 def check_engagement(engagement: DataFrame, recipients: DataFrame, events: DataFrame) -> DataFrame:
     """How much of the email engagement is inconsistent, and how much raw feedback can never reach a curve."""
-    require_columns(engagement, ("clnt_no", *EMAIL_EVENTS, *(f"{flag}_dt" for flag in EMAIL_EVENTS)), "engagement")
-    unset = {flag: ~F.col(flag).eqNullSafe(1) for flag in EMAIL_EVENTS}
-    engagement_rules = {
-        "flags_binary": reduce(and_, (F.col(flag).isin(0, 1) for flag in EMAIL_EVENTS)),
-        "flag_has_date": reduce(and_, (unset[flag] | _present(f"{flag}_dt") for flag in EMAIL_EVENTS)),
-        "response_has_send": ~F.col("email_sent").eqNullSafe(0) | reduce(and_, unset.values()),
-    }
+    inconsistent = count_violations(engagement, engagement_rules(engagement))
     event_rules = {
         "code_known": F.col("disposition_cd").isin(list(ALL_EVENTS.values())),
         "time_present": _present("disposition_dt_tm"),
@@ -94,19 +136,12 @@ def check_engagement(engagement: DataFrame, recipients: DataFrame, events: DataF
         .agg(*(F.sum(count).alias(count) for count in ("checked", "recipient_known", *event_rules)))
         .fillna(0)
     )
-    return _row_per_rule(count_violations(engagement, engagement_rules)).union(_row_per_rule(event_counts))
+    return _row_per_rule(inconsistent).union(_row_per_rule(event_counts))
 
 
 def check_curves(curves: DataFrame) -> DataFrame:
     """How many rows of a curve table break each of its value rules."""
-    rules = {
-        "rate_in_range": F.col("rate").between(0, 100),
-        "clients_positive": F.col("client_cnt") > 0,
-        "successes_not_negative": F.col("success_cnt") >= 0,
-        "successes_within_clients": F.col("success_cnt") <= F.col("client_cnt"),
-        "day_not_negative": F.col("day") >= 0,
-    }
-    return _row_per_rule(_with_emptiness(count_violations(require_columns(curves, CURVES, "curves"), rules)))
+    return _row_per_rule(_with_emptiness(count_violations(curves, curve_rules(curves))))
 
 
 def require_valid_curves(curves: DataFrame) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlift.jobs.analysis import analyze, export_manifest, export_results, run_analysis
 from cohortlift.jobs.updates import build_curated_outcomes, refresh_curves
+from cohortlift.jobs.validated import Mode, run_validated
 from cohortlift.operators.campaigns import PRIMARY
 from cohortlift.operators.reports import compare_curves, compare_row_counts
 from cohortlift.session import concurrently, output_folder
@@ -47,6 +48,20 @@ def all_campaigns_analysis(
     return run_analysis(study, output_folder(spark, output_dir), engagement).curves
 
 
+def validated_analysis_run(
+    spark: SparkSession,
+    data_dir: str,
+    campaigns: Sequence[str] | None = None,
+    years: Sequence[int] = REPORT_YEARS,
+    mode: Mode = "quarantine",
+    output_dir: str | None = None,
+    **scope: Any,
+) -> DataFrame:
+    """Measure campaigns with the value rules enforced at every stage, publish the sound ones, and account for each."""
+    study = Study.for_report(spark, data_dir, campaigns=campaigns, years=years, **scope)
+    return run_validated(study, output_folder(spark, output_dir), mode)
+
+
 def run_summary(spark: SparkSession, data_dir: str, **scope: Any) -> DataFrame:
     """Per campaign, the rows that a run produces and the cohorts, metrics, arms and segments among them."""
     return analyze(Study.for_report(spark, data_dir, **scope).without_outcomes()).summary
