@@ -102,6 +102,16 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(table) if _size_in_bytes(table) <= limit_bytes else table.hint("merge")
 
 
+def broadcast_or_salt(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", limit_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """A :func:`lookup` in a table that is measured first. Only if it is too large to broadcast are hot keys sought."""
+    table = materialize(table)
+    if _size_in_bytes(table) <= limit_bytes:
+        return facts.join(F.broadcast(table), list(keys), how)
+    return lookup(mark_hot_keys(facts, keys[0]), table.hint("merge"), keys, how)
+
+
 def prune_if_cheap(rows: DataFrame, wanted: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Drop the rows whose keys are not ``wanted`` if those are few enough to broadcast, and otherwise keep all rows.
 

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.operators.joins import broadcast_if_small
+from cohortlift.operators.joins import broadcast_if_small, broadcast_or_salt
 from cohortlift.session import cached, materialize
 from cohortlift.sources import files
 from cohortlift.sources.schemas import Schema, ddl
@@ -86,7 +86,7 @@ class KeyedTable:
             crowded_keys = batch.where(F.col("is_crowded")).drop("rows", "is_crowded")
             if crowded_keys.count():
                 crowded = self._spark.read.schema(ddl(self._schema)).parquet(self._crowded)
-                rows = rows.unionByName(crowded.join(broadcast_if_small(crowded_keys), self._keys))
+                rows = rows.unionByName(broadcast_or_salt(crowded, crowded_keys, self._keys, "inner"))
             yield rows
 
     def _stored(self) -> DataFrame:

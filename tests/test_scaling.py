@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortlift import Study
 from cohortlift.operators.attribution import first_success
 from cohortlift.operators.campaigns import PRIMARY, SECONDARY
-from cohortlift.operators.joins import broadcast_if_small, mark_hot_keys, prune_if_cheap
+from cohortlift.operators.joins import broadcast_if_small, broadcast_or_salt, mark_hot_keys, prune_if_cheap
 from cohortlift.operators.population import _days_in_campaigns
 from cohortlift.plans.registry import named_queries
 from tests.builders import card, day, decision, event, recipient, settings, values
@@ -134,3 +134,12 @@ def test_only_a_table_measured_to_be_small_is_broadcast(spark, limit, join, kept
         assert join in executed_plan(joined)
         assert joined.count() == 100
         assert prune_if_cheap(facts, keys, limit).count() == kept
+
+
+@pytest.mark.parametrize(("limit", "sign"), [(10**7, "BroadcastHashJoin"), (1000, "SPARK_PARTITION_ID()")])
+def test_table_too_large_to_broadcast_gets_a_salted_join(spark, skewed, limit, sign):
+    facts = skewed[0].select("id", "clnt_no")
+    with settings(spark, NO_BROADCASTS):
+        joined = broadcast_or_salt(facts, facts.groupBy("clnt_no").count(), ["clnt_no"], limit_bytes=limit)
+        assert sign in executed_plan(joined)
+        assert values(joined.groupBy("count").agg(F.count("id"))) == [(1, 40_000), (20_000, 20_000)]
