@@ -35,7 +35,7 @@ class Signal(NamedTuple):
 
     numerator: str
     denominator: str
-    # Keeps the fences apart where most documents have one value, such as no symbols or one text copied many times.
+    # Keeps the fences apart where most documents have one value, such as no symbols.
     least_spread: float
     # So many occurrences beyond the fence are forgiven: sound prose may hold an address, a key or a repeated heading.
     strays: int
@@ -53,7 +53,7 @@ SIGNALS = {
 
 
 def measure_texts(documents: DataFrame) -> DataFrame:
-    """The counts of each row's text, with its ``doc_id``, ``lang``, ``source`` and a ``row_hash`` of all four."""
+    """The counts of each row's text, with its ``doc_id``, ``lang``, ``source``, ``text_hash`` and ``row_hash``."""
     text = F.coalesce("text", F.lit(""))
     of_words = let(
         F.regexp_extract_all(text, F.lit(WORD), 0),
@@ -84,10 +84,11 @@ def measure_texts(documents: DataFrame) -> DataFrame:
         "lang",
         "source",
         F.xxhash64("doc_id", "text", "lang", "source").alias("row_hash"),
+        F.xxhash64("text").alias("text_hash"),
         of_words.alias("words"),
         of_lines.alias("lines"),
         of_characters.alias("characters"),
-    ).select("doc_id", "lang", "source", "row_hash", "words.*", "lines.*", "characters.*")
+    ).select("doc_id", "lang", "source", "row_hash", "text_hash", "words.*", "lines.*", "characters.*")
 
 
 def _repeated_words(words: Column) -> Column:
@@ -127,13 +128,15 @@ def _base_failed() -> Column:
 def sketch_signals(measures: DataFrame) -> DataFrame:
     """The sketches, as rows of ``lang``, ``source``, ``signal``, ``bucket`` and ``n``. A union of two merges them.
 
-    Texts that fail the base rules say nothing about what is usual, and are left out.
+    Texts that fail the base rules say nothing about what is usual, and are left out. Nor do copies: a source's
+    equal texts count once, or enough copies of one piece of junk would make junk the norm.
     """
     ratios = [F.try_divide(signal.numerator, signal.denominator).alias(name) for name, signal in SIGNALS.items()]
     bucket = F.ceil(F.log(F.greatest("value", F.lit(SMALLEST_VALUE))) / math.log(BUCKET_RATIO))
     return (
         measures.where(~_base_failed())
-        .select("lang", "source", *ratios)
+        .select("lang", "source", "text_hash", *ratios)
+        .distinct()
         .unpivot(["lang", "source"], list(SIGNALS), "signal", "value")
         .groupBy("lang", "source", "signal", bucket.alias("bucket"))
         .agg(F.count("*").alias("n"))
@@ -176,8 +179,9 @@ def judge_quality(documents: DataFrame, spreads: float = 8.0, prior_documents: i
 
     The base rules fail a text with under 20 words, or over 30% of them in repeated 8-word windows. Any other text is
     kept unless a signal lies outside its fences by more than a few stray occurrences. A null text is empty and so
-    fails. A null language or source is a group like any other; a null id is carried along. Repeated rows each count and
-    get the same verdict. A value on a fence is inside it. Other columns are ignored, and no rows give no rows.
+    fails, and a very long one is measured whole. A null language or source is a group like any other; a null id is
+    carried along. Repeated rows get the same verdict, and count once towards the fences. A value on a fence is inside
+    it. Other columns are ignored, and no rows give no rows.
     """
     measures = materialize(measure_texts(documents))
     group = F.to_json(F.struct("lang", "source"))

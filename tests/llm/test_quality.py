@@ -1,5 +1,6 @@
 """Quality counts against plain Python, and fences on sources whose habits are known."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlift.llm.quality import (
     COUNTS,
+    SIGNALS,
     adaptive_fences,
     document_quality,
     drop_low_quality,
@@ -106,3 +108,38 @@ def test_fences_agree_with_labels_that_they_never_saw(spark, data_root):
     kept_share = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] > 0.98
     assert kept_share[0] < 0.4
+
+
+def test_copies_of_junk_do_not_become_the_norm_by_their_number(spark):
+    spam = " ".join(f"#{word.upper()}" for word in prose(999, 150).split())
+    rows = [(number, prose(number, 150) if number < 300 else spam, "en", "web") for number in range(700)]
+    assert values(drop_low_quality(table(spark, DOCUMENTS, rows)), "doc_id") == list(range(300))
+
+
+def test_verdicts_equal_those_of_fences_worked_out_from_sorted_lists(spark):
+    def spoiled(seed):
+        chance = random.Random(seed)
+        share = chance.random() ** 4 / 2
+        spoil = chance.choice([str.upper, "#{}".format, "{0} {0}".format, "{}42".format])
+        return " ".join(spoil(w) if chance.random() < share else w for w in prose(seed, 15 + seed % 200).split())
+
+    def usual(rows, signal):
+        """The median and spread of a signal, with each value moved to the middle of its bucket."""
+        ratios = sorted(max(row[signal.numerator] / row[signal.denominator], 1e-4) for row in rows)
+        quartiles = (ratios[math.ceil(len(ratios) * rank) - 1] for rank in (0.25, 0.5, 0.75))
+        lower, median, upper = (2 * 1.02 ** math.ceil(math.log(ratio, 1.02)) / 2.02 for ratio in quartiles)
+        return np.array([median, min(upper - median, median - lower)])
+
+    def is_inside(row, signal):
+        language = [other for other in sound if other.lang == row.lang]
+        source = [other for other in language if other.source == row.source]
+        median, spread = np.average([usual(source, signal), usual(language, signal)], 0, [len(source), 50])
+        excess = row[signal.numerator] / row[signal.denominator] - median
+        leeway = 8 * max(spread, signal.least_spread) * math.sqrt(max(100 / row.n_words, 1))
+        return (abs(excess) if signal.two_sided else excess) <= leeway + signal.strays / row[signal.denominator]
+
+    documents = table(spark, DOCUMENTS, [(n, spoiled(n), ["en", None][n % 2], "aab"[n % 3]) for n in range(300)])
+    sound = [row for row in measure_texts(documents).collect() if not counts_by_hand(spoiled(row.doc_id))[-1]]
+    expected = sorted(row.doc_id for row in sound if all(is_inside(row, signal) for signal in SIGNALS.values()))
+    assert values(judge_quality(documents).where(F.col("kept")), "doc_id") == expected
+    assert 100 < len(expected) < len(sound) - 20
