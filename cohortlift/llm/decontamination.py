@@ -4,6 +4,10 @@ An item may differ from a passage by its error budget of ``k`` word edits. Cut i
 have one piece that no edit touches, so looking up exact pieces misses nothing. Around each hit, the bit-parallel
 algorithm of Myers (1999) computes the true edit distance.
 
+Items often share a piece, such as the stem of a question, so one passage can hit thousands of them. But every word of
+an item that the passage lacks costs an edit, and bit masks of their words count those for all hits at once. Only the
+few that are still within their budget go on to Myers' algorithm.
+
 The corpus is never shuffled: the items go to the tasks that scan it, in blocks of a measured size.
 """
 
@@ -20,12 +24,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.llm.batches import extend_hashes, split_terms, text_slices
+from cohortlift.llm.batches import extend_hashes, ranges, split_terms, text_slices
 from cohortlift.operators.joins import broadcast_if_small
-from cohortlift.session import build_session
+from cohortlift.session import build_session, materialize
 
 BLOCK_BYTES = 8 * 1024 * 1024
 _FILTER_BITS = 22
+_MASK_WORDS = 16
+# Hits are worked through in parts of about this many, or of this many words, to bound a task's memory.
+_HITS_AT_ONCE, _WORDS_AT_ONCE = 65_536, 1_000_000
 
 
 def edit_distance_within(pattern: Sequence[int], text: Sequence[int]) -> int:
@@ -50,91 +57,115 @@ def edit_distance_within(pattern: Sequence[int], text: Sequence[int]) -> int:
     return best
 
 
-class _PieceIndex:
-    """The pieces of a block of items, by their length in words and their hash."""
+def _parts(sizes: np.ndarray, limit: int) -> list[np.ndarray]:
+    """The indexes of some sizes, in consecutive parts that each add up to about a limit."""
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1)
+
+
+def _word_masks(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each stretch of words, a row of 64-bit numbers in which each of its words has set one bit."""
+    masks = np.zeros(len(starts) * _MASK_WORDS, np.uint64)
+    for part in _parts(lengths, _WORDS_AT_ONCE):
+        bits = hashes[ranges(starts[part], lengths[part])] % (64 * _MASK_WORDS)
+        places = np.repeat(part, lengths[part]) * _MASK_WORDS + (bits // 64).view(np.int64)
+        np.bitwise_or.at(masks, places, np.uint64(1) << bits % 64)
+    return masks.reshape(-1, _MASK_WORDS)
+
 
-    def __init__(self, texts: pa.Array, error_percent: int, min_words: int):
+class PieceIndex:
+    """The pieces of a block of items, sorted by their hash."""
+
+    def __init__(self, texts: pa.Array, error_percent: int):
         words = split_terms(texts)
-        hashes = words.hashes()
-        self.items = [hashes[start:end] for start, end in pairwise(words.bounds)]
-        self.budgets = [len(item) * error_percent // 100 for item in self.items]
-        places = defaultdict(list)
-        for number, (item, budget) in enumerate(zip(self.items, self.budgets, strict=True)):
-            if len(item) >= min_words:
-                for start, end in pairwise(len(item) * piece // (budget + 1) for piece in range(budget + 2)):
-                    places[end - start].append((number, start))
-
-        self.pieces = {length: defaultdict(list) for length in places}
+        self.words, self.starts, self.lengths = words.hashes(), words.bounds[:-1], np.diff(words.bounds)
+        self.budgets = self.lengths * error_percent // 100
+        self.masks = _word_masks(self.words, self.starts, self.lengths)
+
+        counts = np.minimum(self.budgets + 1, self.lengths)
+        items, numbers = np.repeat(np.arange(len(texts)), counts), ranges(np.zeros_like(counts), counts)
+        offsets, ends = (self.lengths[items] * number // counts[items] for number in (numbers, numbers + 1))
+        self.piece_lengths, hashes = set((ends - offsets).tolist()), np.zeros(len(items), np.uint64)
+        for length in self.piece_lengths:
+            starts = (self.starts[items] + offsets)[chosen := ends - offsets == length]
+            hashes[chosen] = reduce(extend_hashes, (self.words[starts + step] for step in range(length)))
+        order = np.argsort(hashes)
+        self.hashes, self.items, self.offsets = hashes[order], items[order], offsets[order]
         # The top bits of every piece's hash, which rule out nearly all positions of a text in one array lookup.
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
-        for length, owners in places.items():
-            starts = np.array([words.bounds[number] + start for number, start in owners])
-            piece_hashes = reduce(extend_hashes, (hashes[starts + step] for step in range(length)))
-            self.filter[piece_hashes >> np.uint64(64 - _FILTER_BITS)] = True
-            for piece_hash, owner in zip(piece_hashes.tolist(), owners, strict=True):
-                self.pieces[length][piece_hash].append(owner)
+        self.filter[hashes >> np.uint64(64 - _FILTER_BITS)] = True
 
     def search(self, texts: pa.Array) -> dict[tuple[int, int], int]:
         """The distance of every pair of a text and an item that is within the item's budget."""
         words = split_terms(texts)
-        hashes, rows = words.hashes(), words.rows()
-        alignments, grams = set(), hashes
-        for length in range(1, max(self.pieces, default=0) + 1):
+        hashes, distances = words.hashes(), {}
+        for at, pieces in self._hits(hashes):
+            for row, item, first, end in self._passages(hashes, words.bounds, at, pieces).tolist():
+                if (best := distances.get((row, item), self.budgets[item] + 1)) > 0:
+                    pattern = self.words[self.starts[item] :][: self.lengths[item]].tolist()
+                    if (distance := edit_distance_within(pattern, hashes[first:end].tolist())) < best:
+                        distances[row, item] = distance
+        return distances
+
+    def _hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The positions among some words at which a piece begins, and those pieces."""
+        grams = hashes
+        for length in range(1, max(self.piece_lengths, default=0) + 1):
             if length > 1:
                 grams = extend_hashes(grams[:-1], hashes[length - 1 :])
-            if length in self.pieces:
-                hits = np.flatnonzero(self.filter[(grams >> np.uint64(64 - _FILTER_BITS)).view(np.int64)])
-                for at, row, gram in zip(hits.tolist(), rows[hits].tolist(), grams[hits].tolist(), strict=True):
-                    alignments.update((row, item, at - start) for item, start in self.pieces[length].get(gram, ()))
-
-        distances = {}
-        for row, item, start in alignments:
-            pattern, budget = self.items[item], self.budgets[item]
-            best = distances.get((row, item), budget + 1)
-            if best > 0:
-                first = max(start - budget, words.bounds[row])
-                end = min(start + len(pattern) + budget, words.bounds[row + 1])
-                if (distance := edit_distance_within(pattern.tolist(), hashes[first:end].tolist())) < best:
-                    distances[row, item] = distance
-        return distances
+            if length in self.piece_lengths:
+                at = np.flatnonzero(self.filter[(grams >> np.uint64(64 - _FILTER_BITS)).view(np.int64)])
+                first = np.searchsorted(self.hashes, grams[at])
+                owners = np.searchsorted(self.hashes, grams[at], "right") - first
+                for part in _parts(owners, _HITS_AT_ONCE):
+                    yield np.repeat(at[part], owners[part]), ranges(first[part], owners[part])
+
+    def _passages(self, hashes: np.ndarray, bounds: np.ndarray, at: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """The distinct text, item, start and end of those passages around hits that lack few enough of their words."""
+        rows, items = np.searchsorted(bounds, at, "right") - 1, self.items[pieces]
+        aligned, budgets = at - self.offsets[pieces], self.budgets[items]
+        firsts = np.maximum(aligned - budgets, bounds[rows])
+        ends = np.minimum(aligned + self.lengths[items] + budgets, bounds[rows + 1])
+        _, distinct, passage = np.unique(firsts << 32 | ends, return_index=True, return_inverse=True)
+        absent = ~_word_masks(hashes, firsts[distinct], (ends - firsts)[distinct])
+        lacking = np.bitwise_count(self.masks[items] & absent[passage]).sum(axis=1)
+        return np.unique(np.c_[rows, items, firsts, ends][lacking <= budgets], axis=0)
 
 
 def _search_partition(
-    block: Broadcast, error_percent: int, min_words: int, batches: Iterator[pa.RecordBatch]
+    block: Broadcast, error_percent: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     item_ids, texts = (column.combine_chunks() for column in block.value.columns)
-    index = _PieceIndex(texts, error_percent, min_words)
+    index = PieceIndex(texts, error_percent)
     for batch in text_slices(batches):
         if distances := index.search(batch["text"]):
             rows, items = np.array(list(distances)).T
             found = batch.select(["doc_id", "text_hash"]).take(rows).append_column("item_id", item_ids.take(items))
+            found = found.append_column("item_words", pa.array(index.lengths[items], pa.int32()))
             yield found.append_column("distance", pa.array(distances.values(), pa.int32()))
 
 
 def find_leaks(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    error_percent: int = 20,
-    min_words: int = 5,
-    block_bytes: int = BLOCK_BYTES,
+    documents: DataFrame, benchmark: DataFrame, error_percent: int = 20, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """A row for each document and item in it: ``doc_id``, ``text_hash``, ``item_id`` and the least ``distance``.
+    """A row per document and item in it: ``doc_id``, ``text_hash``, ``item_id``, ``item_words`` and least ``distance``.
 
     Words are compared without case and punctuation, and an item's budget is ``error_percent`` of its words, rounded
-    down. An item with fewer than ``min_words`` words is an everyday phrase, not evidence of a leak, and matches
-    nothing; nor does a null or empty text on either side. Null ids are carried along, and repeated rows repeat their
-    matches. Other columns are ignored. The corpus is scanned once per ``block_bytes`` of benchmark text.
+    down. So a very short item must match exactly; ``item_words`` lets a caller discount it as an everyday phrase. A
+    null or empty text on either side matches nothing, and a very long one is searched to its end. Null ids are carried
+    along, and repeated rows repeat their matches. Other columns are ignored. The corpus is scanned once per
+    ``block_bytes`` of benchmark text, and only one such block is held at a time.
     """
-    if not 0 <= error_percent < 100 or min_words < 1:
-        raise ValueError("error_percent must be from 0 to 99, and min_words at least 1")
+    if not 0 <= error_percent < 100:
+        raise ValueError("error_percent must be from 0 to 99")
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text") != "").distinct()
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1) / block_bytes)
-    leaks = []
+    leaks, schema = [], "doc_id long, text_hash long, item_id long, item_words int, distance int"
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
-        search = partial(_search_partition, texts.sparkSession.sparkContext.broadcast(block), error_percent, min_words)
-        leaks.append(texts.mapInArrow(search, "doc_id long, text_hash long, item_id long, distance int"))
+        shared = texts.sparkSession.sparkContext.broadcast(block)
+        leaks.append(materialize(texts.mapInArrow(partial(_search_partition, shared, error_percent), schema)))
+        shared.unpersist()
     return reduce(DataFrame.unionByName, leaks)
 
 
@@ -147,11 +178,11 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document: whether it holds benchmark items, how many, and the closest one with its distance."""
+    """For every document: whether it holds benchmark items, how many, and the closest with its distance and size."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     leaks = find_leaks(documents, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     per_document = leaks.groupBy("doc_id").agg(
-        F.count("*").alias("n_items"), F.min(F.struct("distance", "item_id")).alias("closest")
+        F.count("*").alias("n_items"), F.min(F.struct("distance", "item_id", "item_words")).alias("closest")
     )
     return documents.select("doc_id").join(per_document, "doc_id", "left").select(
         "doc_id",
@@ -159,6 +190,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
         F.col("closest.item_id").alias("closest_item"),
         F.col("closest.distance").alias("distance"),
+        F.col("closest.item_words").alias("item_words"),
     )
 
 

@@ -2,11 +2,14 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cohortlift.llm import decontamination
 from cohortlift.llm.decontamination import (
+    PieceIndex,
     benchmark_contamination,
     drop_contaminated,
     edit_distance_within,
@@ -33,7 +36,8 @@ def test_bit_parallel_distance_equals_the_table(pattern, text):
 
 @pytest.mark.parametrize("block_bytes", [10**6, 400])
 def test_pieces_miss_no_passage_within_the_budget(spark, block_bytes):
-    items = [prose(number, length) for number, length in enumerate([5, 9, 14, 25, 40, 70])] + ["la la la la la la"]
+    items = [prose(number, length) for number, length in enumerate([5, 9, 14, 25, 40, 70, 4, 1])]
+    items.append("la la la la la la")
     texts = [
         f"{prose(100 + edits, edits * 5)} {edited(item, edits, edits)} {prose(200, edits % 2 * 9)}"
         for item in items
@@ -60,12 +64,35 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_stay(spark):
     ]
     clean = [(1, "shares an id with a leak"), (3, "yes or no"), (3, "yes or no"), *enumerate(ODD_TEXTS, start=10)]
     documents = with_clashing_columns(table(spark, DOCUMENTS, leaking + clean))
-    items = [(None, item), (None, item), (1, None), (2, ""), (3, "?!"), (4, "yes or no")]
+    items = [(None, item), (None, item), (1, None), (2, ""), (3, "?!"), (4, "yes or maybe")]
     kept = drop_contaminated(documents, with_clashing_columns(table(spark, BENCHMARK, items)))
     assert kept.dtypes == documents.dtypes
     assert values(kept, "doc_id", "text") == clean
 
 
+def test_short_item_is_found_verbatim_with_its_length(spark):
+    documents = table(spark, DOCUMENTS, enumerate(["So, who wrote the Aeneid?", "Who wrote the Iliad?"]))
+    leaks = find_leaks(documents, table(spark, BENCHMARK, [(7, "Who wrote the Aeneid")]))
+    assert values(leaks, "doc_id", "item_id", "item_words", "distance") == [(0, 7, 4, 0)]
+
+
+def test_stem_that_thousands_of_items_share_starts_few_alignments(monkeypatch):
+    stem = "which one of the following statements is the most accurate"
+    items = [f"{stem} {prose(number, 15)}" for number in range(4000)]
+    texts = [f"{prose(5000 + number, 20)} {stem} {prose(6000 + number, 40)}" for number in range(50)]
+    alignments = []
+
+    def counted(pattern, text):
+        alignments.append(pattern)
+        return edit_distance_within(pattern, text)
+
+    monkeypatch.setattr(decontamination, "edit_distance_within", counted)
+    leak = edited(items[77], 4, 0)
+    found = PieceIndex(pa.array(items), 20).search(pa.array([*texts, leak]))
+    assert found == {(50, 77): least_distance(items[77].split(), leak.split())}
+    assert len(alignments) < 20
+
+
 def test_empty_table_on_either_side_gives_no_leaks(spark):
     rows = [(1, prose(0, 30))]
     assert find_leaks(table(spark, DOCUMENTS, rows), table(spark, BENCHMARK, [])).isEmpty()
