@@ -37,7 +37,6 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 GROUPINGS = ((512, 1 / 3), (256, 1 / 8))
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
-_PRICING_ROUNDS = 200
 _TOLERANCE = 1e-7
 
 # The bytes that are, or can begin, a white-space character in UTF-8, and those that are a visible ASCII character.
@@ -138,9 +137,9 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str | None = None, capacity
     """Tokenise each row's text, end it with ``END_ID``, and cut it into pieces of which only the first may be short.
 
     A piece has ``doc_id``, its number ``piece``, ``start``, ``length`` and ``ids`` (little-endian 32-bit integers). A
-    null or empty text gives one piece with the end id alone. Null ids are carried along, repeated rows each give their
-    pieces, and other columns are ignored. The tokenizer defaults to ``TOKENIZER_FILE`` in ``$TOKENIZER_DIR``; only the
-    driver needs the file.
+    null or empty text gives one piece with the end id alone, and a very long one is tokenised whole and gives as many
+    as it needs. Null ids are carried along, repeated rows each give their pieces, and other columns are ignored. The
+    tokenizer defaults to ``TOKENIZER_FILE`` in ``$TOKENIZER_DIR``; only the driver needs the file.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     tokenizer.no_truncation()
@@ -196,16 +195,17 @@ def _best_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -
 def optimise_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Configurations as columns, and the fractional number of sequences of each that meets the demand with fewest.
 
-    This is the simplex method with the column generation of Gilmore and Gomory (1961). Every step meets the demand, so
-    running out of rounds could cost sequences but never a piece.
+    This is the simplex method with the column generation of Gilmore and Gomory (1961), run until no configuration is
+    worth more than one sequence. The demand is nudged by unequal amounts for the while, so that steps do not tie and
+    the method cannot go round in a circle.
     """
     basis = np.diag(capacity // sizes).astype(float)
     inverse = np.diag(1 / np.diag(basis))
-    uses = inverse @ demand
-    for _ in range(_PRICING_ROUNDS):
+    uses = inverse @ (demand * (1 + _TOLERANCE * np.random.default_rng(0).random(len(sizes))))
+    while True:
         offered = _best_configurations(sizes, inverse.sum(axis=0), capacity)
         if (inverse.sum(axis=0) @ offered).max() <= 1 + _TOLERANCE:
-            break
+            return basis.astype(int), np.maximum(inverse @ demand, 0)
         for _ in sizes:
             worth = inverse.sum(axis=0) @ offered
             if worth.max() <= 1 + _TOLERANCE:
@@ -218,7 +218,6 @@ def optimise_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int
             inverse -= np.outer(direction, pivot_row)
             uses = np.maximum(uses - limits[leaving] * direction, 0)
             basis[:, leaving], inverse[leaving], uses[leaving] = entering, pivot_row, limits[leaving]
-    return basis.astype(int), uses
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int, groups: int, small_share: float) -> list[Placement]:

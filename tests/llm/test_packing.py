@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from cohortlift.llm.packing import (
     assemble_sequences,
     best_plan,
     cut_pieces,
+    optimise_configurations,
     pack_pieces,
     packed_sequences,
     sequence_layout,
@@ -137,3 +139,29 @@ def test_pieces_of_one_length_and_repeated_rows_each_get_a_place(spark):
 
 def test_no_documents_give_no_pieces(spark):
     assert sequence_layout(table(spark, DOCUMENTS, [])).isEmpty()
+
+
+def fewest_sequences(lengths, capacity):
+    """The true optimum, from the best packing of every subset of the pieces."""
+    best = [(1, 0)]
+    for subset in range(1, 2 ** len(lengths)):
+        steps = ((*best[subset ^ 1 << piece], length) for piece, length in enumerate(lengths) if subset >> piece & 1)
+        best.append(min((n, used + more) if used + more <= capacity else (n + 1, more) for n, used, more in steps))
+    return best[-1][0]
+
+
+def test_plans_are_at_most_one_sequence_above_the_exhaustive_optimum():
+    chance = random.Random(0)
+    cases = [[chance.randint(10, 70) for _ in range(11)] for _ in range(60)]
+    excess = Counter(planned_sequences(lengths, 100) - fewest_sequences(lengths, 100) for lengths in cases)
+    assert set(excess) <= {0, 1} and excess[0] >= 55
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_pricing_ends_only_when_no_configuration_at_all_is_worth_more_than_a_sequence(seed):
+    sizes = np.array(sorted(random.Random(seed).sample(range(21, 80), 9), reverse=True))
+    configurations, uses = optimise_configurations(sizes, demand := np.full(9, 1000), 100)
+    assert configurations @ uses == pytest.approx(demand)
+    every = np.array(list(product(*(range(100 // size + 1) for size in sizes))))
+    prices = np.linalg.solve(configurations.T, np.ones(9))
+    assert (every[every @ sizes <= 100] @ prices).max() <= 1 + 1e-6
