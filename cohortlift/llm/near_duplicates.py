@@ -13,7 +13,9 @@ Three steps keep large groups of copies from costing the square of their size:
    the links that join components.
 
 A cut may part a similar pair. So the documents of a cut subtree that are still outside its centre's component, and
-that share enough shingles to have a link at all, are finally compared with all the others there, block by block.
+that share enough shingles to have a link at all, are finally compared with the others there. Where such outsiders are
+many, as among texts made from one template, the prefix filter of Bayardo, Ma and Srikant (2007) narrows that to the
+documents with which they share one of their rarest shingles, which every similar pair does.
 """
 
 import math
@@ -71,6 +73,7 @@ _MULTIPLIERS = np.random.default_rng(0).integers(2**31, size=TREES * (LEAST_DEPT
 _CACHED_SHINGLES = 65_536
 _SUBTREE_ROWS = 200_000
 _MATRIX_COLUMNS = 4096
+_MEMBER = ("doc_id", "n_shingles", "component_id")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -347,23 +350,82 @@ def _link_across_cuts(
     may_link = 100 * F.coalesce("private", F.lit(0)) <= (100 - percent) * F.col("n_shingles")
     crowds = materialize(crowds.join(private, "doc_id", "left").where(may_link))
 
-    # A block is half a region. Each block of outsiders forms a region with every block of its crowd; those of the
-    # crowd's own component are never paired with each other.
-    is_outsider = F.col("component_id") != F.col("crowd")
+    groups = crowds.select(F.col("crowd").alias("group"), F.col("crowd").alias("inner"), *_MEMBER)
+    layouts = materialize(_block_layouts(groups, region_documents))
+    wide = layouts.where(F.col("outer_blocks") > 1)
+    if rows_in_blocks := wide.agg(F.sum("rows")).first()[0]:
+        documents = groups.join(wide, "group", "left_semi").select(*_MEMBER).distinct()
+        narrowed = materialize(prefix_groups(documents, sets, percent))
+        narrow_layouts = materialize(_block_layouts(narrowed, region_documents))
+        # Both ways find every link. Texts that differ in a few words have even their rarest shingles in common.
+        if (narrow_layouts.agg(F.sum("rows")).first()[0] or 0) < rows_in_blocks:
+            groups = groups.union(narrowed)
+            layouts = layouts.where(F.col("outer_blocks") == 1).union(narrow_layouts)
+    return _link_within_regions(components, _block_regions(groups, layouts), sets, percent)
+
+
+def prefix_groups(documents: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Overlapping groups of documents such that any two that are similar have a ``group`` in common.
+
+    With shingles ordered from rare to common, the first that a similar pair shares comes, in both, after at most
+    ``100 - percent`` in a hundred of their shingles. Each shingle up to there is a group. Those with the very same
+    holders, such as the shingles of one phrase, make one group together. A member stays only if its shingles from there
+    on would suffice for a link with the smallest set of the group. A group's ``inner`` component is its largest.
+    """
+    uses = sets.join(documents, "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
+    holders = uses.groupBy("shingle").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("doc_id")).alias("group"))
+    rarer = F.sum("count").over(Window.partitionBy("doc_id").orderBy("holders", "group")) - F.col("count")
+    members = materialize(
+        lookup(uses, holders, ["shingle"], "inner")
+        .groupBy("doc_id", "holders", "group")
+        .count()
+        .withColumn("rarer", rarer)
+        .join(documents, "doc_id")
+        .where((100 * F.col("rarer") <= (100 - percent) * F.col("n_shingles")) & (F.col("holders") > 1))
+    )
+    summaries = (
+        members.groupBy("group", "component_id")
+        .agg(F.count("*").alias("members"), F.min("n_shingles").alias("least"))
+        .groupBy("group")
+        .agg(F.max(F.struct("members", "component_id"))["component_id"].alias("inner"), F.min("least").alias("least"))
+    )
+    size = F.col("n_shingles")
+    return (
+        lookup(mark_hot_keys(members, "group"), summaries, ["group"], "inner")
+        .where((100 + percent) * (size - F.col("rarer")) >= percent * (size + F.col("least")))
+        .select("group", "inner", *_MEMBER)
+    )
+
+
+def _block_layouts(groups: DataFrame, region_documents: int) -> DataFrame:
+    """For each group with outsiders, the blocks of half a region that they and the others fill.
+
+    Each block of outsiders forms a region with every block of its group, and ``rows`` counts the members of those.
+    Blocks of the group's ``inner`` component are never paired with each other.
+    """
+    is_outsider, outer = F.col("component_id") != F.col("inner"), F.col("outer_blocks")
     load = 2 * F.greatest(F.lit(1 / region_documents), F.least(F.col("n_shingles") / REGION_SHINGLES, F.lit(0.5)))
-    layouts = crowds.groupBy("crowd").agg(
+    layouts = groups.groupBy("group").agg(
         F.ceil(F.sum(F.when(is_outsider, load))).alias("outer_blocks"),
         F.ceil(F.sum(F.when(is_outsider, 0).otherwise(load))).alias("inner_blocks"),
+        F.count("*").alias("members"),
+        F.count_if(is_outsider).alias("outsiders"),
     )
+    rows = F.col("members") * outer + F.col("outsiders") * F.col("inner_blocks")
+    return layouts.where(outer > 0).withColumn("rows", rows)
+
+
+def _block_regions(groups: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The members of the groups that have a layout, once for each ``region`` that their block is part of."""
+    is_outsider = F.col("component_id") != F.col("inner")
     outer, inner, draw = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("doc_id")
     block = F.when(is_outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partners = F.sequence(F.lit(0).cast("long"), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
-    members = (
-        lookup(crowds, layouts.where(outer > 0), ["crowd"], "inner")
+    return (
+        lookup(groups, layouts, ["group"], "inner")
         .withColumn("partner", F.explode(partners))
-        .withColumn("region", F.xxhash64("crowd", F.least(block, "partner"), F.greatest(block, "partner")))
+        .withColumn("region", F.xxhash64("group", F.least(block, "partner"), F.greatest(block, "partner")))
     )
-    return _link_within_regions(components, members, sets, percent)
 
 
 def _one_row_per_id(documents: DataFrame) -> DataFrame:
@@ -385,7 +447,7 @@ def near_duplicate_classes(
     Two documents are linked if their sets of word shingles, with A-Z lower-cased, have a Jaccard similarity of at
     least ``similarity_percent``; the forest is sized for 80 and up. A null or blank text has an empty set and no links.
     Rows without an id are ignored, rows that share one count once with the greatest of their texts, and other columns
-    are ignored. No rows give no rows.
+    are ignored. A very long text is shingled whole, at eight bytes a shingle. No rows give no rows.
     """
     texts = _one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"))
     signed = materialize(

@@ -27,7 +27,8 @@ def brute_force(texts, width):
     ]
     components = list(range(len(texts)))
     for one, other in combinations(range(len(texts)), 2):
-        if sets[one] and 100 * len(sets[one] & sets[other]) >= 80 * len(sets[one] | sets[other]):
+        shared = len(sets[one] & sets[other])
+        if shared and 100 * shared >= 80 * (len(sets[one]) + len(sets[other]) - shared):
             least, greatest = sorted((components[one], components[other]))
             components = [least if component == greatest else component for component in components]
     return [(row, len(sets[row]), component, component == row) for row, component in enumerate(components)]
@@ -61,6 +62,39 @@ def test_group_much_larger_than_a_region_loses_no_link(spark):
     assert values(classes) == brute_force(texts, 2)
 
 
+def templated(count, phrases):
+    """One template of 150 words, each time followed by six stock phrases of ten words."""
+    chance, stock = random.Random(0), [prose(1000 + number, 10) for number in range(phrases)]
+    return [" ".join([prose(9, 150), *chance.sample(stock, 6)]) for _ in range(count)]
+
+
+def test_texts_from_one_template_lose_no_link_to_the_prefix_filter(spark):
+    texts = templated(300, phrases=40)
+    sets = [set(zip(words, words[1:], strict=False)) for words in map(words_of, texts)]
+    numbers = {shingle: number for number, shingle in enumerate(set().union(*sets))}
+    rows = [(doc_id, len(own), doc_id, [numbers[shingle] for shingle in own]) for doc_id, own in enumerate(sets)]
+    shingled = spark.createDataFrame(rows, "doc_id long, n_shingles long, component_id long, shingles array<long>")
+    members = near_duplicates.prefix_groups(shingled.drop("shingles"), shingled.select("doc_id", "shingles"), 75)
+    groups = {doc_id: set(own) for doc_id, own in members.groupBy("doc_id").agg(F.collect_list("group")).collect()}
+    pairs = combinations(range(len(texts)), 2)
+    similar = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert len(similar) > 20 and all(groups[a] & groups[b] for a, b in similar)
+
+
+def test_texts_from_one_template_are_compared_in_a_small_share_of_all_pairs(spark, monkeypatch):
+    def counting(groups, layouts):
+        members = block_regions(groups, layouts)
+        compared.append(members.groupBy("region").count().agg(F.sum(F.col("count") ** 2)).first()[0])
+        return members
+
+    compared, block_regions, texts = [], near_duplicates._block_regions, templated(1000, phrases=600)
+    texts += [edited(text, 8, number) for number, text in enumerate(texts[:40])]
+    monkeypatch.setattr(near_duplicates, "_block_regions", counting)
+    classes = near_duplicate_classes(table(spark, DOCUMENTS, enumerate(texts)), shingle_words=2, region_documents=64)
+    assert values(classes) == brute_force(texts, 2)
+    assert 0 < sum(compared) < 0.08 * len(texts) ** 2
+
+
 def test_groups_large_enough_to_be_salted_stay_whole(spark):
     base = prose(6, 100)
     texts = [*(f"{base} end{number}" for number in range(15_000)), *[prose(7, 30)] * 15_000, prose(8, 30)]
