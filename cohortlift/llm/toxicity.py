@@ -4,8 +4,8 @@ A text's score is the sum of the weights of its distinct words, and ``P(grade >
 All grades share the weights and differ only in their ordered thresholds, so rare severe examples borrow from the
 common mild ones. The sum of those probabilities is the expected severity.
 
-Spark counts words and builds sparse rows from a bounded sample of the labelled documents, the driver fits the few
-thousand weights, and scoring is one pass over the corpus without a shuffle.
+Spark counts words and builds sparse rows from a bounded sample of the labelled documents, the driver fits the
+weights, and scoring is one pass over the corpus without a shuffle.
 """
 
 import itertools
@@ -17,13 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.llm.batches import split_terms, text_bytes, text_slices
+from cohortlift.llm.sampling import least_draws
 from cohortlift.session import build_session, materialize
 
-MAX_TRAINING_ROWS, MAX_FEATURES = 50_000, 8192
+MAX_TRAINING_ROWS = 50_000
 # The numbers of distinct abusive words from which a toxic document is moderate, and severe.
 GRADE_STEPS = (3, 5)
 _MIN_SWEEPS, _NEW_FEATURES_PER_SWEEP = 60, 40
@@ -60,28 +61,22 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"grade": batch["grade"], "words": distinct})
 
 
-def _feature_bits(vocabulary: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each example's words as one bit per feature, so that the size of the training set is known beforehand."""
-    known = pa.array(vocabulary, pa.string())
+def _sparse_rows(known: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each example's candidate words, as their ascending 32-bit numbers."""
     for batch in batches:
         columns = pc.index_in(batch["words"].flatten(), known).fill_null(-1).to_numpy()
-        rows, columns = pc.list_parent_indices(batch["words"]).to_numpy()[columns >= 0], columns[columns >= 0]
-        bits = np.zeros((len(batch), len(vocabulary) // 8 + 1), np.uint8)
-        np.bitwise_or.at(bits, (rows, columns // 8), (128 >> columns % 8).astype(np.uint8))
-        yield pa.record_batch({"grade": batch["grade"], "bits": pa.array(map(bytes, bits), pa.binary())})
+        rows = pc.list_parent_indices(batch["words"]).to_numpy()
+        rows, columns = _distinct_pairs(rows[columns >= 0], columns[columns >= 0])
+        features = np.split(columns.astype("<u4"), np.searchsorted(rows, np.arange(1, len(batch))))
+        yield pa.record_batch({"grade": batch["grade"], "features": pa.array(map(bytes, features), pa.binary())})
 
 
 def _training_set(
-    documents: DataFrame, grades: DataFrame, max_rows: int, max_features: int
-) -> tuple[list[str], list[np.ndarray], np.ndarray]:
-    """The candidate words, the examples that hold each of them, and every example's grade."""
-    sample = (
-        grades.where(F.col("grade") >= 0)
-        .groupBy("doc_id")
-        .agg(F.max(F.col("grade").cast("int")).alias("grade"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
-    )
+    documents: DataFrame, grades: DataFrame, max_rows: int, penalty: float
+) -> tuple[pa.Table, list[np.ndarray], np.ndarray]:
+    """Each candidate ``word`` with its ``penalty``, the examples that hold each of them, and every example's grade."""
+    graded = grades.where(F.col("grade") >= 0).groupBy("doc_id").agg(F.max(F.col("grade").cast("int")).alias("grade"))
+    sample = least_draws(graded, F.xxhash64("doc_id"), max_rows)
     # Copies of a text are one piece of evidence, or every word of a much-copied insult would look abusive.
     examples = materialize(
         documents.select("doc_id", "text")
@@ -93,28 +88,27 @@ def _training_set(
     toxic = F.count_if(F.col("grade") > 0)
     n_examples, n_toxic = examples.agg(F.count("*"), toxic).first()
     share = (n_toxic + 0.5) / (n_examples + 1)
-
-    def surprise(observed: Column, expected: Column) -> Column:
-        return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0)
-
     hits, holders = F.col("toxic"), F.col("holders")
-    g_statistic = surprise(hits, holders * share) + surprise(holders - hits, holders * (1 - share))
+    # A toxic example pulls a weight up by less than 1 and a harmless one not at all. So a word that has no more toxic
+    # examples than its penalty would stay at zero, and leaving it out changes nothing.
     candidates = (
         examples.select("grade", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(toxic.alias("toxic"), F.count("*").alias("holders"))
-        .where((hits > 1) & (hits > holders * share))
-        .orderBy(g_statistic.desc(), "word")
-        .limit(max_features)
+        .withColumn("penalty", penalty * F.pow((holders - hits + 1) / (hits + 1), 2))
+        .where((hits > 1) & (hits > holders * share) & (hits > F.col("penalty")))
+        .select("word", "penalty")
+        .toArrow()
+        .sort_by("word")
     )
-    vocabulary = [row.word for row in candidates.collect()]
-
-    table = examples.mapInArrow(partial(_feature_bits, vocabulary), "grade int, bits binary").toArrow()
+    to_rows = partial(_sparse_rows, candidates["word"].combine_chunks())
     # A fixed order makes the sums, and so the model, independent of how the rows were partitioned.
-    table = table.sort_by([("grade", "ascending"), ("bits", "ascending")])
-    bits = text_bytes(table["bits"].combine_chunks())[0].reshape(len(table), len(vocabulary) // 8 + 1)
-    holding = [np.flatnonzero(bits[:, i // 8] & (128 >> i % 8)).astype(np.int32) for i in range(len(vocabulary))]
-    return vocabulary, holding, table["grade"].to_numpy()
+    table = examples.mapInArrow(to_rows, "grade int, features binary").toArrow()
+    table = table.sort_by([("grade", "ascending"), ("features", "ascending")])
+    content, bounds = text_bytes(table["features"].combine_chunks())
+    features, rows = content.view("<u4"), np.repeat(np.arange(len(table), dtype=np.int32), np.diff(bounds) // 4)
+    ends = np.cumsum(np.bincount(features, minlength=len(candidates)))
+    return candidates, np.split(rows[np.argsort(features, kind="stable")], ends)[:-1], table["grade"].to_numpy()
 
 
 def fit_cumulative_link(
@@ -144,7 +138,7 @@ def fit_cumulative_link(
             pull = np.add(*edges(slice(None))) - 1
             promise = (np.array([pull[rows].sum() for rows in holding]) - penalties) / np.sqrt(holders + 1)
             promise[active] = 0
-            entering = np.argsort(-promise, kind="stable")[:_NEW_FEATURES_PER_SWEEP]
+            entering = np.argsort(-promise, kind="stable")[: max(_NEW_FEATURES_PER_SWEEP, len(active) // 2)]
             active = np.r_[active, entering[promise[entering] > 0]]
             # A promise as small as a rounding error may never turn into a weight.
             if sweep >= _MIN_SWEEPS and largest_step <= _SETTLED_STEP and not (promise > 1e-9).any():
@@ -177,13 +171,12 @@ def fit_severity(
     grade_steps: tuple[int, ...] = (),
     penalty: float = 1.0,
     max_training_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = MAX_FEATURES,
 ) -> SeverityModel:
     """Learn from ``grades``, rows of ``doc_id`` and a ``grade`` that is 0 for a harmless document.
 
-    At most ``max_training_rows`` graded documents are used, chosen by hash, with the ``max_features`` words that lean
-    most towards toxic ones. Null grades and grades without a document are ignored; a document with several has the
-    highest. Without any toxic example every text is graded 0.
+    At most ``max_training_rows`` graded documents are used, chosen by hash. Every word can get a weight that is in
+    several toxic ones, and more often than chance would have it. Null grades and grades without a document are ignored;
+    a document with several has the highest. Without any toxic example every text is graded 0.
 
     The lasso is adaptive (Zou, 2006): a word pays ``penalty`` times the square of the odds that a text with it is
     harmless. Under one penalty for all, an insult that always came with another would get no weight of its own.
@@ -191,9 +184,8 @@ def fit_severity(
     Where labels only say toxic or not, ``grade_steps`` refines them: a first fit finds the abusive words, and a toxic
     example rises one grade for each step that its number of them reaches.
     """
-    vocabulary, holding, given = _training_set(documents, grades, max_training_rows, max_features)
-    harmless_odds = np.array([((given[rows] == 0).sum() + 1) / ((given[rows] > 0).sum() + 1) for rows in holding])
-    penalties = penalty * harmless_odds**2
+    candidates, holding, given = _training_set(documents, grades, max_training_rows, penalty)
+    penalties = candidates["penalty"].to_numpy()
     weights, thresholds = fit_cumulative_link(holding, given, penalties)
     if grade_steps and weights.any():
         abusive_words = np.zeros(len(given), int)
@@ -201,7 +193,7 @@ def fit_severity(
             abusive_words[holding[feature]] += 1
         refined = np.where(given > 0, 1 + np.searchsorted(grade_steps, abusive_words, "right"), 0)
         weights, thresholds = fit_cumulative_link(holding, refined, penalties)
-    return SeverityModel([vocabulary[i] for i in np.flatnonzero(weights)], weights[weights > 0], thresholds)
+    return SeverityModel(candidates["word"].filter(weights > 0).to_pylist(), weights[weights > 0], thresholds)
 
 
 def _score_partition(model: SeverityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +212,8 @@ def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``expected_severity``, ``toxic_probability``, median ``grade`` and ``toxic``.
 
     A null or empty text scores like one with only harmless words, and a tie between grades goes to the higher. Null
-    ids and repeated rows are carried along, other columns are ignored, and no rows give no rows.
+    ids and repeated rows are carried along, other columns are ignored, and no rows give no rows. A very long text is
+    read to its end, and its length never lowers its grade.
     """
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         partial(_score_partition, model),

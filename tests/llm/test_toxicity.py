@@ -1,5 +1,6 @@
 """Severity grades on held-out texts. The abusive words are nonsense, made up for the tests."""
 
+import math
 import random
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlift.llm.sampling import least_draws
 from cohortlift.llm.toxicity import fit_cumulative_link, fit_severity, score_severity, toxicity_grades
 from tests.builders import values
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, table, with_clashing_columns
@@ -45,6 +47,42 @@ def test_every_word_of_a_large_abusive_vocabulary_gets_a_weight():
     assert np.ptp(weights) < 0.01
 
 
+def test_each_of_nine_thousand_abusive_words_is_learnt_from_documents(spark):
+    texts = [f"slur{number // 3}" if number < 27_000 else "fine" for number in range(45_000)]
+    documents = table(spark, DOCUMENTS, [(number, f"{text} filler{number}") for number, text in enumerate(texts)])
+    grades = table(spark, GRADES, [(number, int(text != "fine")) for number, text in enumerate(texts)])
+    assert set(fit_severity(documents, grades).words) == set(texts) - {"fine"}
+
+
+def test_no_small_step_from_the_fit_raises_the_posterior_written_out_in_full():
+    chance = np.random.default_rng(1)
+    has = chance.random((400, 5)) < 0.3
+    grades = ((has @ [2.0, 1.0, 0.0, -1.0, 3.0] + chance.logistic(size=len(has)))[:, None] > [1, 3]).sum(axis=1)
+
+    def posterior(point):
+        weights, cuts = point[:5], np.r_[-np.inf, point[5:], np.inf]
+        below, at_most = (1 / (1 + np.exp(has @ weights - cuts[grades + side])) for side in (0, 1))
+        return np.log(at_most - below).sum() - 2 * weights.sum() - 0.05 * weights @ weights
+
+    fitted = np.concatenate(fit_cumulative_link(list(map(np.flatnonzero, has.T)), grades, penalty=2))
+    steps = (fitted + step for step in np.r_[np.eye(7), -np.eye(7)] / 50)
+    assert all(posterior(point) < posterior(fitted) for point in steps if point[:5].min() >= 0)
+
+
+def test_scores_equal_the_sum_over_grades_by_hand(spark, model):
+    texts, weights = ["", "grumph grumph", "snarx vrekk x", "zorgath blatzo"], dict(zip(*model[:2], strict=True))
+    scores = [sum(weights.get(word, 0) for word in set(text.split())) for text in texts]
+    expected = [sum(1 / (1 + math.exp(cut - score)) for cut in model.thresholds) for score in scores]
+    found = values(score_severity(table(spark, DOCUMENTS, enumerate(texts)), model), "doc_id", "expected_severity")
+    assert [severity for _, severity in found] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("count", [0, 10, 500, 9000])
+def test_sample_holds_the_rows_with_the_least_hashes(spark, count):
+    rows, draw = spark.range(5000), F.xxhash64("id")
+    assert values(least_draws(rows, draw, count)) == values(rows.orderBy(draw).limit(count))
+
+
 def test_unseen_texts_get_their_grade(spark, model):
     unseen = table(spark, DOCUMENTS, [(number, graded_text(number)) for number in range(1000, 1200)])
     assert (np.diff(model.thresholds) > 0).all()
