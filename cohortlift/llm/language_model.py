@@ -2,9 +2,10 @@
 
 The vectors of the two previous tokens, each through a matrix of its own, add up to a predicted vector. A token's score
 is its vector's product with that, plus a bias that starts from its log frequency. Training never normalises: it learns
-to tell the real token from noise tokens drawn by frequency. Every task trains on all of its part of the corpus from a
-common start, and Spark averages the results. Tokens that are alike in their context are trained on together, with
-their number as a weight.
+to tell the real token from noise tokens drawn by frequency. The corpus is dealt into shards by a hash of each row, and
+those are worked through in a few synchronised rounds: every shard of a round is trained on from the same parameters,
+and Spark averages the results for the next. A shard is reduced to its sorted trigrams with their counts as weights, so
+the model depends on the rows alone and not on their order or partitions.
 
 Scoring is exactly normalised. A score is a sum of one term per context token, so the normalisers of all pairs of
 context tokens are a single product of two matrices of exponentials, computed in batches once per model.
@@ -27,8 +28,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.llm.batches import Words, split_words, text_slices
-from cohortlift.operators.joins import lookup
+from cohortlift.llm.batches import Words, map_batches, split_words, text_slices
+from cohortlift.operators.joins import lookup, mark_hot_keys
 from cohortlift.session import build_session, materialize
 
 # No word is empty, so the empty string can stand for the end of a text.
@@ -38,7 +39,8 @@ _END_SYMBOL, _FIRST_CLASS = 0, 1
 TARGET_WORDS, CONTEXT_WORDS, DIMENSIONS = 8190, 2046, 16
 # The counts of this many of the commonest tokens travel to every task, so that no hot token is ever a join key.
 HEAD_TOKENS, HEAD_TOKEN_BYTES = 500_000, 64
-_POOLED_TOKENS, _STEP_TOKENS, _BATCH_ROWS = 4_000_000, 16_384, 4096
+SHARD_TOKENS, ROUNDS = 2_000_000, 4
+_STEP_TOKENS, _BATCH_ROWS = 16_384, 4096
 _NOISE_GROUPS, _NOISE_TOKENS, _LEARNING_RATE = 128, 16, 0.1
 _PARAMETER_SLICES = 256
 
@@ -120,17 +122,16 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"token": tokens.vocabulary, "count": counts}).filter(counts > 0)
 
 
-def _trigram_counts(network: Network, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each few million tokens of a partition, their distinct trigrams as single numbers, with their counts."""
-    symbols, pool = len(network.frequencies), []
+def _trigram_counts(network: Network, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct trigrams of a shard, as ascending numbers, with their counts. Copies of a row take no more room."""
+    symbols, codes, counts = len(network.frequencies), np.empty(0, np.int64), np.empty(0, np.int64)
     for batch in text_slices(batches):
         _, trigrams = _places_and_trigrams(_tokenise(batch["text"]), network)
-        pool.append(np.ravel_multi_index(trigrams, [symbols] * 3))
-        if sum(map(len, pool)) >= _POOLED_TOKENS:
-            yield np.unique(np.concatenate(pool), return_counts=True)
-            pool = []
-    if pool:
-        yield np.unique(np.concatenate(pool), return_counts=True)
+        new_codes, new_counts = np.unique(np.ravel_multi_index(trigrams, [symbols] * 3), return_counts=True)
+        order = np.argsort(codes := np.r_[codes, new_codes], kind="stable")
+        firsts = np.flatnonzero(np.diff(codes[order], prepend=-1))
+        codes, counts = codes[order[firsts]], np.add.reduceat(np.r_[counts, new_counts][order], firsts)
+    return codes, counts
 
 
 def contrastive_gradient(
@@ -163,34 +164,37 @@ def contrastive_gradient(
     return total
 
 
-def _train_partition(network: Network, epoch: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One AdaGrad pass over a partition. Returns the parameters in slices, weighted by the tokens seen."""
-    random, symbols, seen = np.random.default_rng(epoch), len(network.frequencies), 0
+def _train_shard(
+    network: Network, squares: np.ndarray, seed: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One AdaGrad pass. Returns the parameters and their sums of squared gradients, in slices, with the tokens seen."""
+    random, symbols = np.random.default_rng(seed), len(network.frequencies)
+    codes, counts = _trigram_counts(network, batches)
+    if len(codes) == 0:
+        return
     # An unpickled array has a copy of its dtype, which keeps np.add.at off its fast path. The view restores it.
-    flat, squares = network.flat.view(np.float32).copy(), np.ones_like(network.flat)
+    flat, squares = network.flat.view(np.float32).copy(), squares.copy()
     quantiles = np.cumsum(network.frequencies)[:-1]
     stretches = np.arange(_NOISE_TOKENS * _NOISE_GROUPS).reshape(_NOISE_TOKENS, _NOISE_GROUPS)
-    for codes, counts in _trigram_counts(network, batches):
-        # A common trigram is dealt out in several shares, so that every step and group sees much the same mix.
-        shares = np.sqrt(counts).astype(int)
-        steps = math.ceil(max(shares.sum() / _BATCH_ROWS, counts.sum() / _STEP_TOKENS))
-        padding = (0, -shares.sum() % (steps * _NOISE_GROUPS))
-        dealt = (
-            np.pad(np.repeat(column, shares), padding).reshape(-1, _NOISE_GROUPS, steps).T.reshape(steps, -1)
-            for column in (codes, (counts / shares).astype(np.float32))
-        )
-        for step_codes, weights in zip(*dealt, strict=True):
-            # One draw from each equal stretch of the distribution varies far less than independent draws.
-            draws = np.searchsorted(quantiles, (stretches + random.random(stretches.shape)) / stretches.size)
-            trigrams = np.stack(np.unravel_index(step_codes, [symbols] * 3))
-            noise = random.permuted(draws, axis=1).T
-            gradient = contrastive_gradient(flat, symbols, trigrams, weights, noise, network.classes)
-            squares += gradient * gradient
-            flat += _LEARNING_RATE * gradient / np.sqrt(squares)
-        seen += counts.sum()
-    if seen:
-        values = pa.array(map(bytes, np.array_split(flat, _PARAMETER_SLICES)), pa.binary())
-        yield pa.record_batch({"slice": np.arange(len(values)), "tokens": np.full(len(values), seen), "values": values})
+    # A common trigram is dealt out in several shares, so that every step and group sees much the same mix.
+    shares = np.sqrt(counts).astype(int)
+    steps = math.ceil(max(shares.sum() / _BATCH_ROWS, counts.sum() / _STEP_TOKENS))
+    padding = (0, -shares.sum() % (steps * _NOISE_GROUPS))
+    dealt = (
+        np.pad(np.repeat(column, shares), padding).reshape(-1, _NOISE_GROUPS, steps).T.reshape(steps, -1)
+        for column in (codes, (counts / shares).astype(np.float32))
+    )
+    for step_codes, weights in zip(*dealt, strict=True):
+        # One draw from each equal stretch of the distribution varies far less than independent draws.
+        draws = np.searchsorted(quantiles, (stretches + random.random(stretches.shape)) / stretches.size)
+        trigrams = np.stack(np.unravel_index(step_codes, [symbols] * 3))
+        noise = random.permuted(draws, axis=1).T
+        gradient = contrastive_gradient(flat, symbols, trigrams, weights, noise, network.classes)
+        squares += gradient * gradient
+        flat += _LEARNING_RATE * gradient / np.sqrt(squares)
+    values = pa.array(map(bytes, np.array_split(np.r_[flat, squares], _PARAMETER_SLICES)), pa.binary())
+    seen = np.full(len(values), counts.sum())
+    yield pa.record_batch({"slice": np.arange(len(values)), "tokens": seen, "values": values})
 
 
 def _average_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,13 +208,32 @@ def _average_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch({"slice": list(sums), "values": means})
 
 
-def train_language_model(documents: DataFrame, epochs: int = 1, head_tokens: int = HEAD_TOKENS) -> LanguageModel:
+def _train(network: Network, documents: DataFrame, shards: int, epochs: int) -> Network:
+    """Each round reads the corpus and shuffles only its own shards, so an epoch moves every text once."""
+    rounds = min(shards, ROUNDS)
+    tasks = math.ceil(shards / rounds)
+    # The id, where there is one, spreads the copies of a text over the shards.
+    shard = F.pmod(F.xxhash64(*sorted({"doc_id", "text"} & set(documents.columns))), F.lit(rounds * tasks)).cast("int")
+    squares = np.ones_like(network.flat)
+    for number in range(epochs * rounds):
+        own = documents.select("text", (shard - number % rounds * tasks).alias("task"))
+        texts = own.where(F.col("task").between(0, tasks - 1)).repartitionById(tasks, "task").select("text")
+        train = partial(_train_shard, network, squares, number)
+        trained = map_batches(texts, train, "slice long, tokens long, values binary")
+        slices = map_batches(trained.repartition("slice"), _average_partition, "slice long, values binary").collect()
+        flat, squares = np.frombuffer(b"".join(values for _, values in sorted(slices)), np.float32).reshape(2, -1)
+        network = network._replace(flat=flat)
+    return network
+
+
+def train_language_model(
+    documents: DataFrame, epochs: int = 1, head_tokens: int = HEAD_TOKENS, shard_tokens: int = SHARD_TOKENS
+) -> LanguageModel:
     """Count, and train on, every token of every row: its words with A-Z lower-cased, then one end.
 
     A null text is empty, and repeated rows each count. Without rows, every token is unknown and has probability 1.
     """
-    texts = documents.select("text")
-    counts = texts.mapInArrow(_count_partition, "token string, count long")
+    counts = map_batches(documents.select("text"), _count_partition, "token string, count long")
     counts = materialize(counts.groupBy("token").agg(F.sum("count").alias("count")))
     totals = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(F.col("token") == END, F.col("count")))).first()
     n_tokens, n_distinct, n_ends = (total or 0 for total in totals)
@@ -247,11 +270,10 @@ def train_language_model(documents: DataFrame, epochs: int = 1, head_tokens: int
     start.positions[:] = np.eye(DIMENSIONS)
 
     network = Network(tokens, head_counts, mass / mass.sum(), flat, classes)
-    for epoch in range(epochs if n_tokens else 0):
-        trained = texts.mapInArrow(partial(_train_partition, network, epoch), "slice long, tokens long, values binary")
-        averaged = trained.repartition("slice").mapInArrow(_average_partition, "slice long, values binary")
-        slices = sorted(averaged.collect())
-        network = network._replace(flat=np.frombuffer(b"".join(values for _, values in slices), np.float32))
+    if n_tokens:
+        # Training needs only the words with vectors of their own, which are a small part of the head.
+        shortlisted = network._replace(head_tokens=tokens.take(np.arange(len(mass))), head_counts=head_counts[:0])
+        network = network._replace(flat=_train(shortlisted, documents, math.ceil(n_tokens / shard_tokens), epochs).flat)
     return LanguageModel(network, counts, n_tokens, n_distinct)
 
 
@@ -301,17 +323,19 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Both scores are log10 probabilities of the whole text: by add-one frequencies, and by the network. A null text is
     empty and has its end as its only token. Null ids are carried along, repeated rows get equal scores, other columns
-    are ignored, and no rows give no rows.
+    are ignored, and no rows give no rows. A very long text is scored whole, a few thousand tokens at a time.
     """
     row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash"))
     scored = materialize(
-        documents.select(row.alias("row"), "text").mapInArrow(
+        map_batches(
+            documents.select(row.alias("row"), "text"),
             partial(_score_partition, model.network, log_normalisers(model.network)),
             "row struct<doc_id: long, text_hash: int>, n_tokens long, head_known long, head_log_counts double, "
             "gain double, tail array<string>",
         )
     )
-    uses = scored.select("row", F.explode("tail").alias("token"))
+    # A token can be hot here without being in the head: if it is very long, or was rare in the training texts.
+    uses = mark_hot_keys(scored.select("row", F.explode("tail").alias("token")), "token")
     # Means, unlike sums, are the same however often a row is repeated.
     of_tail = (
         lookup(uses, model.counts, ["token"])

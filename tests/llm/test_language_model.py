@@ -129,6 +129,20 @@ def test_query_learns_from_all_but_the_held_out_documents(spark, tmp_path):
     assert all(-math.inf < row[-1] < 0 for row in found)
 
 
+def test_scores_do_not_depend_on_the_order_or_the_partitions_of_the_rows(spark):
+    documents = table(spark, DOCUMENTS, [(seed, f"{counting_text(seed)} {prose(seed, 50)}") for seed in range(400)])
+    arrangements = documents.coalesce(1), documents.orderBy("text").repartition(16)
+    models = [train_language_model(rows, shard_tokens=16_000) for rows in arrangements]
+    one, many = (np.array(values(score_documents(documents, each), "doc_id", "base_score", "score")) for each in models)
+    assert many == pytest.approx(one, rel=1e-6)
+    assert (one[:, 2] > one[:, 1]).all()
+
+
+def test_held_out_sample_texts_gain_over_their_frequencies(spark, data_root):
+    held_out = language_model_scores(spark, f"{data_root}/sf0.1").where("held_out")
+    assert held_out.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] >= 0.2
+
+
 def test_model_of_no_documents_knows_no_token(spark):
     nothing = table(spark, DOCUMENTS, [])
     untrained = train_language_model(nothing)
