@@ -5,17 +5,21 @@ combinations that are frequent among the URLs labelled as blocked, and one is ke
 shorter rule is as good. Rules are matched through an inverted index from each rule's rarest token, so a URL meets only
 rules that it has a chance to satisfy.
 
-The growth is written out, one length at a time, because MLlib's lists every subset of a family of long URLs. Counting
-the allowed URLs alongside the blocked ones shows early which combinations cannot be part of any rule.
+Spark's ``FPGrowth`` lists every frequent set, so the baskets are first reduced in ways that lose no rule: tokens that
+cannot be part of a longer rule are set aside, and tokens that always occur together count as one. If a family of long
+URLs could still have too many frequent subsets, the same rules are grown one length at a time instead, pruned by the
+allowed URLs as they grow.
 """
 
+import math
 import sys
 from collections.abc import Mapping
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.operators.joins import broadcast_if_small, lookup
+from cohortlift.operators.joins import broadcast_if_small, broadcast_or_salt, lookup
 from cohortlift.session import build_session, materialize
 
 # A host, which stands for its subdomains too, followed by the start of a path.
@@ -29,6 +33,9 @@ SITE_RULES = {
 # Words that mark a host as gambling, adult, pharmacy spam or advertising.
 SEED_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
+# The most frequent sets that FPGrowth may be asked to list.
+ITEMSET_LIMIT = 1_000_000
+
 _URL_PARTS = "://([^/?#]*)([^?#]*)([^#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -59,44 +66,122 @@ def site_rule(url: Column, site_rules: Mapping[str, str]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each URL, given with its ``tokens``, beside every rule whose ``items`` are all among them."""
-    postings = lookup(urls.withColumn("token", F.explode("tokens")), broadcast_if_small(rules), ["token"], "inner")
-    return postings.where(F.forall("items", lambda item: F.array_contains("tokens", item)))
+def _postings(holders: DataFrame, index: DataFrame) -> DataFrame:
+    """Each row with ``tokens`` beside the index entries of each ``token``. Some tokens are in nearly every URL."""
+    return broadcast_or_salt(holders.withColumn("token", F.explode("tokens")), index, ["token"], "inner")
+
+
+def _matches(holders: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row with ``tokens`` beside every rule whose ``items`` are all among them."""
+    return _postings(holders, rules).where(F.forall("items", lambda item: F.array_contains("tokens", item)))
+
+
+def _label_counts() -> tuple[Column, Column]:
+    return F.count_if("blocked").alias("support"), F.count_if(~F.col("blocked")).alias("allowed")
+
+
+def _confidence() -> Column:
+    return F.col("support") / (F.col("support") + F.col("allowed"))
 
 
 def mine_rules(
-    labelled: DataFrame, min_support: float = 0.002, min_urls: int = 3, min_confidence: float = 0.95
+    labelled: DataFrame,
+    min_support: float = 0.002,
+    min_urls: int = 3,
+    min_confidence: float = 0.95,
+    itemset_limit: int = ITEMSET_LIMIT,
 ) -> DataFrame:
     """Rules from rows of ``url`` and ``blocked``: their ``items``, index ``token``, ``support`` and ``confidence``.
 
     A rule must cover ``min_support`` of the blocked URLs, and ``min_urls`` at least. Every such set of tokens, of any
     length, is returned if it reaches ``min_confidence`` and is more confident than all its subsets. Rows with a null
-    URL or label are ignored and repeated rows count once. Without blocked URLs there are no rules.
+    URL or label are ignored and repeated rows count once. Without blocked URLs there are no rules. ``itemset_limit``
+    only chooses how the rules are found.
     """
     examples = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
     examples = materialize(examples.withColumn("tokens", url_tokens(F.col("url"))))
-    least = max(min_urls, min_support * examples.where(F.col("blocked")).count())
+    n_blocked, n_allowed = examples.agg(*_label_counts()).first()
+    least = math.ceil(max(min_urls, min_support * n_blocked, 1))
+    frequent = materialize(
+        examples.withColumn("token", F.explode("tokens"))
+        .groupBy("token")
+        .agg(*_label_counts(), F.bit_xor(F.xxhash64("url", "blocked")).alias("holders"))
+        .where(F.col("support") >= least)
+    )
+    # A token of no allowed URL cannot be bettered, and one of all of them betters nothing.
+    twins = materialize(
+        frequent.where(F.col("allowed").between(1, n_allowed - 1))
+        .groupBy("holders", "support", "allowed")
+        .agg(F.min("token").alias("token"), F.collect_list("token").alias("twins"))
+    )
+    in_blocked = _postings(examples.where(F.col("blocked")), twins.select("token"))
+    baskets = materialize(in_blocked.groupBy("url").agg(F.collect_list("token").alias("items")).select("items"))
+    n_baskets, n_subsets = baskets.agg(F.count("*"), F.sum(F.pow(2, F.size("items")))).first()
+
+    # The items of a pattern stand rarest first, and ``to_beat`` is the best confidence among its subsets.
+    found = frequent.select(F.array("token").alias("items"), "support", "allowed", F.lit(0.0).alias("to_beat"))
+    if n_baskets >= least and n_subsets / least > itemset_limit:
+        found = _grow_by_length(examples, frequent, found, least)
+    elif n_baskets >= least:
+        itemsets = FPGrowth(minSupport=(least - 0.5) / n_baskets).fit(baskets).freqItemsets
+        combinations = _confident_sets(materialize(itemsets.toDF("items", "support")), examples, min_confidence)
+        found = found.unionByName(_with_twins(combinations.where(F.size("items") > 1), twins))
+    items, confidence = F.col("items"), _confidence()
+    return found.where((confidence >= min_confidence) & (confidence > F.col("to_beat"))).select(
+        F.sort_array(items).alias("items"), items[0].alias("token"), "support", confidence.alias("confidence")
+    )
+
+
+def _confident_sets(itemsets: DataFrame, examples: DataFrame, min_confidence: float) -> DataFrame:
+    """Those frequent sets that few ``allowed`` URLs have, and that are more confident than all their subsets."""
+    index_token = F.col("items")[0].alias("token")
+    allowed = _matches(examples.where(~F.col("blocked")), itemsets.select("items", index_token))
+    confident = materialize(
+        itemsets.join(allowed.groupBy("items").agg(F.count("*").alias("allowed")), "items", "left")
+        .fillna(0)
+        .where(_confidence() >= min_confidence)
+    )
+    subsets = confident.select("items", index_token, _confidence().alias("confidence"))
+    beaten = _matches(confident.select(F.col("items").alias("tokens"), "support", "allowed"), subsets).where(
+        (F.size("items") < F.size("tokens")) & (F.col("confidence") >= _confidence())
+    )
+    unbeaten = confident.join(beaten.select(F.col("tokens").alias("items")), "items", "left_anti")
+    return unbeaten.withColumn("to_beat", F.lit(0.0))
+
+
+def _with_twins(patterns: DataFrame, twins: DataFrame) -> DataFrame:
+    """Each pattern once for every way to replace its tokens by ones that always occur with them."""
+
+    def extend(chosen: Column, options: Column) -> Column:
+        return F.flatten(F.transform(chosen, lambda some: F.transform(options, lambda one: F.array_append(some, one))))
+
+    places = patterns.select("*", F.posexplode("items").alias("place", "token"))
+    return (
+        places.join(twins.select("token", "twins"), "token")
+        .groupBy(*patterns.columns)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "twins")))["twins"].alias("options"))
+        .withColumn("items", F.explode(F.aggregate("options", F.array(F.array()).cast("array<array<string>>"), extend)))
+        .drop("options")
+    )
+
+
+def _grow_by_length(examples: DataFrame, frequent: DataFrame, singles: DataFrame, least: int) -> DataFrame:
+    """The single tokens, and every frequent set that could be a rule, by growing conditional pattern bases."""
     items, support, allowed = F.col("items"), F.col("support"), F.col("allowed")
-    confidence = support / (support + allowed)
-    counts = F.count_if("blocked").alias("support"), F.count_if(~F.col("blocked")).alias("allowed")
+    counts, confidence = _label_counts(), _confidence()
     sums = F.sum(support).alias("support"), F.sum(allowed).alias("allowed")
-
-    uses = examples.select("url", "blocked", F.explode("tokens").alias("token"))
-    frequent = materialize(uses.groupBy("token").agg(*counts).where(support >= least))
     commonest_first = F.sort_array(F.collect_list(F.struct((support + allowed).alias("urls"), "token")), asc=False)
     # The conditional pattern base of some items: the paths of commoner tokens that occur with them, equal paths merged.
     # That of no items is the whole FP-tree.
     bases = (
-        lookup(uses, broadcast_if_small(frequent), ["token"], "inner")
+        _postings(examples, frequent)
         .groupBy("url", "blocked")
         .agg(commonest_first["token"].alias("path"))
         .groupBy("path")
         .agg(*counts)
         .withColumn("items", F.array().cast("array<string>"))
     )
-    # The items of a pattern stand rarest first, and ``to_beat`` is the best confidence among its subsets.
-    patterns = found = frequent.select(F.array("token").alias("items"), support, allowed, F.lit(0.0).alias("to_beat"))
+    patterns = found = singles
     extended = F.array_append(items, F.col("token")).alias("items")
 
     # A pattern that matches no allowed URL cannot be bettered, so only the others grow.
@@ -132,10 +217,7 @@ def mine_rules(
             .drop("needed_tokens")
         )
         found = found.unionByName(patterns)
-
-    return found.where((confidence >= min_confidence) & (confidence > F.col("to_beat"))).select(
-        F.sort_array(items).alias("items"), items[0].alias("token"), support, confidence.alias("confidence")
-    )
+    return found
 
 
 def judge_urls(pages: DataFrame, mined_rules: DataFrame, site_rules: Mapping[str, str] = SITE_RULES) -> DataFrame:
@@ -144,7 +226,7 @@ def judge_urls(pages: DataFrame, mined_rules: DataFrame, site_rules: Mapping[str
     The verdict is that of the site rule; without one it is ``block`` if a mined rule matches and else ``allow``. Of
     several mined rules the most confident is shown, then the best supported, then the last in order. A null URL, or
     one without ``://``, has an empty host and path and is allowed. Null ids are carried along, repeated rows get equal
-    verdicts, other columns are ignored, and no rows give no rows.
+    verdicts, other columns are ignored, and no rows give no rows. Every token of a very long URL counts.
     """
     urls = pages.select("page_id", "url", F.struct("page_id", F.xxhash64("url").alias("url_hash")).alias("page"))
     best = (

@@ -8,7 +8,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from cohortlift.llm.url_filter import judge_urls, mine_rules, url_verdicts
+from cohortlift.llm.url_filter import ITEMSET_LIMIT, judge_urls, mine_rules, url_verdicts
 from cohortlift.session import materialize
 from tests.builders import values
 from tests.llm.corpus import PAGES, table, with_clashing_columns
@@ -47,7 +47,8 @@ def test_mined_rules_are_the_shortest_confident_token_sets(rules):
     assert set(shortest) == {frozenset(["host:casino"]), frozenset(["host:free", "path:download"])}
 
 
-def test_rules_of_long_urls_equal_those_of_an_enumeration(spark):
+@pytest.mark.parametrize("limit", [ITEMSET_LIMIT, 0], ids=["all frequent sets", "length by length"])
+def test_rules_of_long_urls_equal_those_of_an_enumeration(spark, limit):
     chance, rows, seen, blocked = random.Random(0), [], Counter(), Counter()
     for number in range(240):
         # Only x and y together tell, though alone they are the weakest tokens. A few labels go against them.
@@ -68,7 +69,7 @@ def test_rules_of_long_urls_equal_those_of_an_enumeration(spark):
         for items, own in confident.items()
         if all(confident.get(part, 0) < own for size in range(len(items)) for part in combinations(items, size))
     ]
-    mined = mine_rules(table(spark, LABELS, rows)).select("items", "support", "confidence")
+    mined = mine_rules(table(spark, LABELS, rows), itemset_limit=limit).select("items", "support", "confidence")
     assert sorted(map(tuple, mined.collect())) == sorted(expected)
     assert (["path:x", "path:y"], 96, 0.96) in expected
 
