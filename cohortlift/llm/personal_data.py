@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.llm.expressions import let, running
+from cohortlift.llm.sampling import least_draws
 from cohortlift.session import build_session, materialize
 
 CONTEXT_CHARS = 32
@@ -80,24 +81,28 @@ GENERATORS = (
     Generator("account", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b", "[0-9]"),
     Generator("secret", r"(?<![\w+/-])[\w+/-]{20,}+={0,2}", r"[\w+/-]{20}"),
     Generator("secret", r"""(?<=[=:]\x20?["']?)(?!//)[^\s"'=:,;]{6,}+""", "[=:]"),
+    # The password in a URL, and a word after "is" that has more than letters.
+    Generator("secret", r"(?<=:)[^\s:/@]++(?=@\w)", "://"),
+    Generator("secret", r"""(?<=\x20is\x20["']?)(?=\p{L}*+[0-9_#$%&*+-])[^\s"',;.]{6,}+""", " is "),
 )
 KINDS = ["email", "ip", "card", "phone", "id", "account", "secret"]
 
 # Words that introduce a value, in English, German, French and Spanish: three sorts of private ones, then harmless ones.
 CUES = (
-    "password|passwd|pwd|passwort|mot de passe|contraseña|secret|token|key|bearer",
+    "password|passphrase|passwd|pwd|passwort|mot de passe|contraseña|secret|token|key|bearer",
     "phone|tel|tél|call|mobile|fax|contact|mail",
     "ssn|social security|passport|account|iban|konto|compte|cuenta|address|host",
     "order|invoice|isbn|version|commit|sha|md5|checksum|date|time|total|ticket|part|note|title|class",
 )
 # The prefixes by which well-known services mark their access keys.
 _KEY_PREFIX = "^(?:AKIA|ASIA|AIza|ghp_|gho_|glpat-|sk_live_|sk-|xox[abp]-|eyJ)"
-# Shapes of a value: a date, a number with thousands separators, a phone number, an identity number.
+# Shapes of a value: a date, a number with thousands separators, a phone number, an identity number, a list.
 _SHAPES = (
     r"^(?:(?:19|20)\d\d[./-]\d\d(?:[./-]?\d\d)|\d\d[./-]\d\d[./-](?:19|20)\d\d)(?!\d)",
     r"^\d{1,3}(?:[ .]\d{3})++$",
     r"^(?:\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}|0\d++[ /][\d ]++)$",
     r"^\d{3}[ -]\d\d[ -]\d{4}$",
+    r"^[1-9][\d :]*+$",
 )
 
 
@@ -142,6 +147,7 @@ def _features(span: Column) -> Column:
         *(before.rlike(rf"(?<!\p{{L}})(?:{cue})(?:\W++\p{{L}}{{1,6}})?\W*+$") for cue in CUES),
         before.rlike(r"""[=:][\x20"']*$"""),
         span.after.rlike(r"^[.,:/-]?[\p{L}0-9]"),
+        before.rlike(r"://[^\s/]*:$") & span.after.startswith("@"),
     ]
     return F.array(*(feature.cast("double") for feature in features))
 
@@ -200,9 +206,8 @@ def fit_span_model(
             _features(proposal).alias("values"),
             F.coalesce(is_true, F.lit(False)).cast("double").alias("label"),
         )
-        .orderBy("draw")
-        .limit(max_proposals)
     )
+    examples = materialize(least_draws(examples, F.col("draw"), max_proposals))
     training, held_out = examples.where(~F.col("held_out")), examples.where(F.col("held_out"))
     if training.isEmpty() or held_out.isEmpty():
         return SpanModel((), float("inf"))
@@ -231,8 +236,11 @@ PRACTICE_FORMATS = (
     ),
     ("secret", ['token = "', "api_key=", "Bearer ", "secret key ", "password: "], ["#" * 40, "#" * 32, "*" * 24]),
     ("secret", ["", "", "key ", "id="], ["AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk_live_" + "*" * 24]),
+    ("secret", ["bearer ", "token: "], ["~" * 28, "~~~9~~99~9~~~9~~99~~9~~~"]),
+    ("secret", ["password is ", "passphrase is '"], ["~~~~~~99", "^~~~9~~~_9~", "~~~~-~~~~~-~~~~"]),
+    ("secret", ["~~~~~://~~~~:", "~~~~~~~~://~~~:", "~~~~~://:"], ["~" * 8, "*" * 12, "~~9~9"]),
     ("phone", ["", "call ", "Tel. ", "phone: "], ["(999) 999-9999", "999-999-9999", "099 99999999", "09 99 99 99 99"]),
-    ("phone", ["call me ", "mobile ", "Fax: "], ["9999999999", "9999 999999", "999-9999"]),
+    ("phone", ["call me ", "mobile ", "Fax: "], ["9999999999", "9999 999999", "999-9999", "999 999 9999"]),
     ("id", ["", "SSN ", "social security number "], ["999-99-9999", "999 99 9999"]),
     ("account", ["", "IBAN ", "Konto: "], ["DE99 9999 9999 9999 9999 99", "GB99^^^^" + "9" * 14, "FR" + "9" * 25]),
     ("email", ["", "contact ", "mail: "], ["~~~~~~ [at] ~~~~~ [dot] com", "~~~.~~~~(at)~~~~~~.org"]),
@@ -247,6 +255,8 @@ PRACTICE_FORMATS = (
     ),
     (None, ["", "Note: ", "~~~~: ", "~~~~~=", 'title = "'], ["~" * 7, "A" + "~" * 9, "~" * 22, "E" + "~" * 28]),
     (None, ["", "class ", "see "], ["~~~~~~~-~~~~~~-~~~~~~~", "~~~~/~~~~~~~/~~~~9/~~~~~", "get~~~~~By~~~~~~Or~~~~~~"]),
+    (None, ["", "~~~~ "], ["999 999 9999", "99 99 99 99", "9999 9999", "999 9999 99999", "9:9:9", "9:99:9:9"]),
+    (None, ["it is ", "~~~~~ is "], ["~~~~-~~~~~", "~~~9999", "99-~~~~"]),
     (None, ["", "~~~~: "], ["INTERNATIONALIZATIONS", "CONTENT_TRANSFER_ENCODING", "-" * 30, "RESERVED"]),
 )
 _SMALL, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
@@ -279,6 +289,7 @@ def practice_texts(spark: SparkSession, rows: int = 6000) -> DataFrame:
         return F.array_join(F.transform(F.split(template, ""), draw), "")
 
     ending = F.element_at(F.lit([" ~~~~ ~~", ", ~~~", "\n~~~~~", '" ~~~']), F.pmod(F.hash("id"), F.lit(4)) + 1)
+    ending = F.when(introduction.contains("://"), "@~~~~~:9999/~~~").otherwise(ending)
     parts = spark.range(rows).select(
         kind.alias("kind"),
         filled(F.concat(F.lit("~~~~~ ~~~ "), introduction)).alias("before"),
@@ -354,7 +365,8 @@ def redacted(text: Column, spans: Column) -> Column:
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``spans`` of :func:`personal_spans`.
 
-    Each row stands alone, so null ids and repeated rows are carried along. Other columns are ignored.
+    Each row stands alone, so null ids and repeated rows are carried along. A very long text is searched to its end, in
+    time about linear in its length. Other columns are ignored, and no rows give no rows.
     """
     return documents.select("doc_id", personal_spans(F.col("text"), model).alias("spans"))
 
