@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortlift.llm.batches import SLICE_BYTES, text_slices
-from cohortlift.operators.joins import broadcast_if_small, lookup, mark_hot_keys
+from cohortlift.operators.joins import broadcast_or_salt, lookup, mark_hot_keys
 from cohortlift.session import build_session, materialize, output_folder
 
 SEGMENT_BYTES, CHUNK_BYTES, MIN_REVISIT_BYTES = 16 * 1024, 4 * 1024, 1000
@@ -143,13 +143,14 @@ def write_archives(
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the largest id is the response and the
     others revisit it. Rows that tie for the largest id, such as repeated ones, are all responses, and a null id is the
     smallest. A null html is an empty payload, and a null id or URL leaves its field out. Characters that a URL cannot
-    hold in a header are percent-encoded. Other columns are ignored, and no rows give an empty archive.
+    hold in a header are percent-encoded. A very long page is split into segments of ``segment_bytes``. Other columns
+    are ignored, and no rows give an empty archive.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(
         F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("digest")
     )
-    shared = broadcast_if_small(
+    shared = (
         pages.where(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy("digest")
         .agg(F.count("*").alias("pages"), F.max(F.struct("page_id", "url")).alias("original"))
@@ -160,7 +161,7 @@ def write_archives(
     original = F.when(revisits, F.struct(F.col("original_id").alias("page_id"), F.col("original_url").alias("url")))
     date = (crawled_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = (
-        lookup(pages, shared, ["digest"])
+        broadcast_or_salt(pages, shared, ["digest"])
         .select("page_id", "url", "payload", original.alias("original"))
         .mapInArrow(partial(_format_partition, date, segment_bytes), "record binary")
     )

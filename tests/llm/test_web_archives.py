@@ -1,6 +1,7 @@
 """Web archives by round trip, and on records written by hand. All pages and damage are made up for the tests."""
 
 import gzip
+import hashlib
 from datetime import UTC, datetime
 
 import duckdb
@@ -115,6 +116,16 @@ def test_query_matches_its_sql_definition(spark, tmp_path, rows):
     assert_same_table(archived_pages(spark, str(tmp_path)), expected)
 
 
+def test_query_equals_a_comparison_of_all_payloads(spark, tmp_path):
+    table(spark, PAGES, COPIES).write.parquet(f"{tmp_path}/pages.parquet")
+    payloads, expected = {page_id: (html or "").encode() for page_id, _, html in COPIES}, []
+    for page_id, payload in payloads.items():
+        last = max(other for other in payloads if payloads[other] == payload) if len(payload) >= 1000 else page_id
+        kind = ("response", None) if last == page_id else ("revisit", last)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert values(archived_pages(spark, str(tmp_path))) == expected
+
+
 def test_repeated_rows_and_null_ids_each_get_a_record(spark, tmp_path):
     html = prose(0, 9000)
     rows = [(page_id, "http://a.test/", html) for page_id in (None, 0, 0, 5, 5)]
