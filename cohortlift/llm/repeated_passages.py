@@ -259,7 +259,7 @@ def remove_repeats(
     A byte goes if a string of ``window`` bytes that covers it also starts anywhere else in the input, in its own text
     or another. All copies go, the first included, and a cut may fall inside a character. A null text is empty. Null
     ids are carried along; repeated rows are copies of each other like any two. Other columns are ignored, and no rows
-    give no rows. ``fragments_per_anchor`` only sets how the work is split.
+    give no rows. A very long text is searched whole. ``fragments_per_anchor`` only sets how the work is split.
     """
     if window < 8:
         raise ValueError("The window must be at least 8 bytes")

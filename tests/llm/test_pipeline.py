@@ -60,3 +60,21 @@ def test_stage_takes_nulls_and_repeated_rows(spark, folder, name, kept):
     rows = [(None, prose(1, 100)), (1, None), (2, ""), (3, prose(3, 100)), (3, prose(3, 100))]
     result = dict(corpus_pipeline.STAGES)[name](spark, corpus(spark, rows), folder)
     assert Counter(row.doc_id for row in result.collect()) == Counter(kept)
+
+
+def test_every_stage_acts_on_the_very_end_of_a_very_long_text(spark, folder):
+    long = {number: prose(number, 120_000) for number in range(1, 5)}
+    texts = {
+        1: long[1],
+        2: f"{long[2]} {'again and ' * 40_000}",
+        3: f"{long[3]} {ITEM}",
+        4: f"{long[4]} jo@mail.test",
+        5: edited(long[1], 20, 0),
+        6: f"{long[1]} {prose(6, 60_000)}",
+    }
+    corpus(spark, texts.items()).write.parquet(f"{folder}/documents.parquet")
+    packed = corpus_pipeline.run(spark, folder, f"{folder}/stages")
+    kept = [values(spark.read.parquet(f"{folder}/stages/{name}"), "doc_id") for name, _ in corpus_pipeline.STAGES[:-1]]
+    assert kept == [[1, 3, 4, 5, 6], [1, 3, 4, 6], [1, 4, 6], [1, 4, 6]]
+    lengths = map(len, encode([texts[1], f"{long[4]} <EMAIL>", texts[6]]))
+    assert values(packed.groupBy("doc_id").sum("length")) == list(zip([1, 4, 6], lengths, strict=True))
