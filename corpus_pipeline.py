@@ -16,7 +16,11 @@ from cohortlift.session import build_session, output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and unusual texts, null and empty ones among them. Every row is judged by itself."""
+    """Drop short, repetitive and unusual texts, null and empty ones among them.
+
+    What is unusual is set by the distinct texts of the same language and source. Rows that share an id are judged
+    apart, and a very long text is measured whole and never dropped for its length.
+    """
     return quality.drop_low_quality(docs)
 
 
@@ -24,23 +28,32 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by a similarity of 0.8 on five-word shingles.
 
     Rows without an id go, and of rows that share one only that with the greatest text can stay. Texts without words
-    are not copies of each other.
+    are not copies of each other, and very long ones are compared on all their shingles.
     """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold a benchmark item with up to a fifth of its words edited. Null and empty texts stay."""
+    """Drop the rows that hold a benchmark item with up to a fifth of its words edited.
+
+    Null and empty texts stay, repeated rows share their fate, and a very long text is searched to its end.
+    """
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and credentials by their kind, and recount ``n_chars``. All rows and nulls stay."""
+    """Replace personal data and credentials by their kind, and recount ``n_chars``.
+
+    All rows stay, repeated or not, and so do null texts. A very long text is redacted to its end.
+    """
     return personal_data.redact_documents(docs, personal_data.fit_span_model(personal_data.practice_texts(spark)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of 2048 tokens. A null or empty text is one end token."""
+    """Give every piece of every row its place in a sequence of 2048 tokens.
+
+    A null or empty text is one end token, repeated rows are each packed, and a very long text spans many sequences.
+    """
     return packing.sequence_layout(docs)
 
 
