@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.llm.batches import extend_hashes, ranges, split_terms, text_slices
+from cohortlift.llm.batches import extend_hashes, map_batches, ranges, split_terms, text_slices
 from cohortlift.operators.joins import broadcast_if_small
 from cohortlift.session import build_session, materialize
 
@@ -164,7 +164,7 @@ def find_leaks(
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
         shared = texts.sparkSession.sparkContext.broadcast(block)
-        leaks.append(materialize(texts.mapInArrow(partial(_search_partition, shared, error_percent), schema)))
+        leaks.append(materialize(map_batches(texts, partial(_search_partition, shared, error_percent), schema)))
         shared.unpersist()
     return reduce(DataFrame.unionByName, leaks)
 

@@ -31,7 +31,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlift.llm.batches import GOLDEN, extend_hashes, split_words, text_bytes, text_slices, whole_groups
+from cohortlift.llm.batches import (
+    GOLDEN,
+    extend_hashes,
+    map_batches,
+    split_words,
+    text_bytes,
+    text_slices,
+    whole_groups,
+)
 from cohortlift.operators.joins import broadcast_if_small, lookup, mark_hot_keys, prune_if_cheap
 from cohortlift.session import build_session, materialize
 
@@ -309,7 +317,7 @@ def _link_within_regions(components: DataFrame, members: DataFrame, sets: DataFr
         .select("region", "component_id", "shingles")
         .repartition("region")
         .sortWithinPartitions("region")
-        .mapInArrow(partial(_link_regions, percent), "node long, parent long")
+        .transform(map_batches, partial(_link_regions, percent), "node long, parent long")
     )
     return connected_components(components.union(bridges.distinct()))
 
@@ -340,10 +348,10 @@ def _link_across_cuts(
     sets = materialize(sets.join(crowds, "doc_id", "left_semi"))
     parts = math.ceil(n_shingles / REGION_SHINGLES)
     private = (
-        sets.mapInArrow(partial(_sole_holders, parts), "part long, shingles array<long>, holders array<long>")
+        map_batches(sets, partial(_sole_holders, parts), "part long, shingles array<long>, holders array<long>")
         .repartition("part")
         .sortWithinPartitions("part")
-        .mapInArrow(_count_private, "doc_id long, private long")
+        .transform(map_batches, _count_private, "doc_id long, private long")
         .groupBy("doc_id")
         .agg(F.sum("private").alias("private"))
     )
@@ -451,7 +459,8 @@ def near_duplicate_classes(
     """
     texts = _one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"))
     signed = materialize(
-        texts.mapInArrow(
+        map_batches(
+            texts,
             partial(_sign_partition, shingle_words),
             "doc_id long, n_shingles long, set_hash binary, sketch binary, roots array<long>, paths array<long>",
         )
@@ -467,7 +476,8 @@ def near_duplicate_classes(
         .sortWithinPartitions("root", "path", "doc_id")
     )
     candidates = materialize(
-        forest.mapInArrow(
+        map_batches(
+            forest,
             partial(_scan_forest, similarity_percent, region_documents),
             "doc_id long, n_shingles long, root long, subtree_size long, off_centre int, region long, is_cut boolean",
         )
@@ -475,7 +485,7 @@ def near_duplicate_classes(
     sets = materialize(
         prune_if_cheap(texts, candidates.select("doc_id"))
         .join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-        .mapInArrow(partial(_shingle_partition, shingle_words), "doc_id long, shingles array<long>")
+        .transform(map_batches, partial(_shingle_partition, shingle_words), "doc_id long, shingles array<long>")
     )
 
     components = _link_to_hubs(candidates, sets, similarity_percent)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from cohortlift.llm.batches import ranges, text_bytes, text_slices
+from cohortlift.llm.batches import map_batches, ranges, text_bytes, text_slices
 from cohortlift.session import build_session, materialize
 
 CAPACITY, END_ID = 2048, 0
@@ -144,7 +144,8 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str | None = None, capacity
     tokenizer = Tokenizer.from_file(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return map_batches(
+        documents.select(F.col("doc_id").cast("long"), "text"),
         partial(_cut_partition, tokenizer.to_str(), capacity),
         "doc_id long, piece int, start long, length long, ids binary",
     )
