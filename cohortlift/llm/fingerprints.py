@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlift.llm.batches import map_batches, split_words, text_slices
+from cohortlift.llm.batches import extend_hashes, map_batches, split_words, text_slices
 from cohortlift.llm.expressions import let
 from cohortlift.session import build_session
 
@@ -26,37 +26,33 @@ from cohortlift.session import build_session
 SAMPLES = 128
 # Different samples look alike once in 65,535 times. The value 0 is reserved for texts without words.
 SAMPLE_BYTES = 2
-_DRAWS_PER_SAMPLE = 6
+_DRAWS_PER_SAMPLE = 5
+# So many words are drawn for at a time, which keeps every intermediate array in the processor's cache.
+_WORDS_AT_ONCE = 16_384
+# Scales the product of two signed 32-bit numbers to a size just under 1.
+_PRODUCT_SCALE = 2.0**-62 * (1 - 2.0**-23)
 
 
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """Mix 32-bit values in place. The constants are those of the MurmurHash3 finaliser."""
-    values ^= values >> 16
-    values *= np.uint32(0x85EBCA6B)
-    values ^= values >> 13
-    values *= np.uint32(0xC2B2AE35)
-    return values
+def _salts(sample: int) -> np.ndarray:
+    """For each draw of a sample, an odd multiplier for the lower half of a hash and an even one for the upper."""
+    seeds = np.array([[xxhash.xxh64_intdigest(bytes([draw]), sample)] for draw in range(_DRAWS_PER_SAMPLE)], np.uint64)
+    return np.array([seeds | 1, seeds >> 33 << 1]).astype(np.int32)
 
 
-def _uniform(bits: np.ndarray) -> np.ndarray:
-    """Numbers strictly between 0 and 1, from the high bits of 32-bit values."""
-    return ((bits >> 8) | 1).view(np.int32).astype(np.float32) * np.float32(2**-24)
+def _bids(halves: np.ndarray, log_weights: np.ndarray, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each weighted word bids for one sample, and at which level. The least bid of a text wins.
 
-
-def _bids(low: np.ndarray, high: np.ndarray, log_weights: np.ndarray, sample: int) -> np.ndarray:
-    """What each weighted word, given by the halves of its hash, bids for one sample. The least bid of a text wins.
-
-    The upper half of a bid is an exponential variate with the word's weight as its rate. The lower half names the word
-    and its level, so one minimum finds the winner, settles ties by content, and tells what to record.
+    A bid is an exponential variate with the word's weight as its rate. The word is given by the two halves of its hash,
+    of which the lower is odd, so every draw is odd and none is zero.
     """
-    salts = [xxhash.xxh32_intdigest(f"{sample}:{draw}".encode()) for draw in range(_DRAWS_PER_SAMPLE)]
-    name, *bits = (_scramble(low * np.uint32(salt | 1) + (high ^ np.uint32(salt))) for salt in salts)
-    first, second, third, fourth, phase = map(_uniform, bits)
+    draws = halves[0] * salts[0]
+    draws += halves[1] * salts[1]
+    draws = draws.astype(np.float32)
     # The negative logarithm of a product of two uniform variates has the distribution Gamma(2, 1).
-    stride, scale = -np.log(first * second), -np.log(third * fourth)
+    stride, scale = -np.log(np.abs(draws[:2] * draws[2:4]) * _PRODUCT_SCALE)
+    phase = draws[4] * 2.0**-32 + 0.5
     level = np.floor(log_weights / stride + phase)
-    arrival = scale * np.exp(stride * (phase - level - 1))
-    return (arrival.view(np.uint32).astype(np.uint64) << 32) | _scramble(name + level.astype(np.int32).view(np.uint32))
+    return scale * np.exp(stride * (phase - level - 1)), level
 
 
 def weighted_samples(texts: pa.Array, samples: int = SAMPLES) -> np.ndarray:
@@ -65,17 +61,25 @@ def weighted_samples(texts: pa.Array, samples: int = SAMPLES) -> np.ndarray:
     signatures = np.zeros((len(texts), samples), ">u2")
     if len(words.codes) == 0:
         return signatures
-    n_words = len(words.vocabulary)
-    held, weights = np.unique(words.rows() * n_words + words.codes, return_counts=True)
-    rows, starts = np.unique(held // n_words, return_index=True)
+    # Words are numbered in the order of their hashes, so that equal bids are settled alike in every batch.
+    hashes, ranks = np.unique(words._replace(codes=slice(None)).hashes(), return_inverse=True)
+    held, weights = np.unique(words.rows() * len(hashes) + ranks[words.codes], return_counts=True)
+    rows, starts = np.unique(held // len(hashes), return_index=True)
     # Texts that hold a word equally often bid the same for it, so each pair of a weight and a word is drawn once.
-    terms, term_of = np.unique(weights * n_words + held % n_words, return_inverse=True)
-    hashes = words._replace(codes=terms % n_words).hashes()
-    low, high = hashes.astype(np.uint32), (hashes >> 32).astype(np.uint32)
-    log_weights = np.log(terms // n_words).astype(np.float32)
-    for sample in range(samples):
-        winners = np.minimum.reduceat(_bids(low, high, log_weights, sample).take(term_of), starts)
-        signatures[rows, sample] = winners.astype(np.uint32) % 0xFFFF + 1
+    terms, term_of = np.unique(weights * len(hashes) + held % len(hashes), return_inverse=True)
+    hashes, log_weights = hashes[terms % len(hashes)], np.log(terms // len(hashes)).astype(np.float32)
+    halves = np.array([hashes | 1, hashes >> 32]).astype(np.int32)
+
+    # With its bid in the upper half of a number and itself in the lower, one minimum finds a text's winning term.
+    entries = np.arange(len(terms), dtype="<i8")
+    bids = entries.view("<f4")[1::2]
+    for sample, salts in enumerate(map(_salts, range(samples))):
+        for start in range(0, len(terms), _WORDS_AT_ONCE):
+            block = slice(start, start + _WORDS_AT_ONCE)
+            bids[block], _ = _bids(halves[:, block], log_weights[block], salts)
+        winners = np.minimum.reduceat(entries.take(term_of, mode="clip"), starts) & 0xFFFFFFFF
+        _, levels = _bids(halves[:, winners], log_weights[winners], salts)
+        signatures[rows, sample] = extend_hashes(hashes[winners] + sample, levels.astype(np.uint64)) % 0xFFFF + 1
     return signatures
 
 
