@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.llm.batches import map_batches, text_bytes
-from cohortlift.operators.joins import broadcast_if_small, lookup, mark_hot_keys
+from cohortlift.operators.joins import broadcast_or_salt
 from cohortlift.session import build_session, materialize
 from cohortlift.sources import files
 
@@ -217,7 +217,7 @@ def with_label_error(codes: DataFrame) -> DataFrame:
     """Add the ``label_error``, the error of all rows with the same ``label``. Null labels count as one."""
     codes = materialize(codes.withColumn("same_label", F.struct("label")))
     totals = codes.groupBy("same_label").agg(F.sum("error").alias("label_error"))
-    return lookup(mark_hot_keys(codes, "same_label"), broadcast_if_small(totals), ["same_label"]).drop("same_label")
+    return broadcast_or_salt(codes, totals, ["same_label"]).drop("same_label")
 
 
 def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
