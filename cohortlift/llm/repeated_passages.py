@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortlift.llm.batches import GOLDEN, extend_hashes, ranges, text_bytes, text_slices, whole_groups
 from cohortlift.llm.expressions import let
-from cohortlift.operators.joins import lookup
+from cohortlift.operators.joins import lookup, mark_hot_keys
 from cohortlift.session import build_session
 
 WINDOW_BYTES, ANCHOR_BYTES = 200, 32
@@ -280,7 +280,7 @@ def remove_repeats(
     )
     part = F.pmod(F.xxhash64(*_ROW, "start"), F.col("parts"))
     cut = F.struct(F.xxhash64("anchor", part).alias("group"), (F.col("parts") > 1).alias("split"), "start", "end")
-    candidates = lookup(anchored, repeated_anchors, ["anchor"], "inner")
+    candidates = lookup(mark_hot_keys(anchored, "anchor"), repeated_anchors, ["anchor"], "inner")
     wanted = candidates.groupBy(*_ROW).agg(F.collect_set(cut).alias("cuts"))
 
     def with_bytes(text: Column, cut: Column) -> Column:
@@ -289,7 +289,7 @@ def remove_repeats(
     # The texts meet first their fragments and then their spans. Within one plan, both joins read the same shuffle.
     fragments = let(F.col("text"), lambda text: F.transform("cuts", lambda cut: with_bytes(text, cut)))
     found = (
-        texts.join(wanted.hint("shuffle_hash"), _ROW)
+        texts.join(wanted.hint("merge"), _ROW)
         .select(*_ROW, F.inline(fragments))
         .repartition("group")
         .sortWithinPartitions("group")
@@ -306,7 +306,7 @@ def remove_repeats(
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
     return (
-        texts.join(spans.hint("shuffle_hash"), _ROW, "left")
+        texts.join(spans.hint("merge"), _ROW, "left")
         .select(F.when(F.col("has_id"), F.col("row_id")).alias("doc_id"), "text", "spans")
         .mapInArrow(
             _cut_partition, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
