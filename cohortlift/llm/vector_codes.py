@@ -14,9 +14,8 @@ Vectors are never shuffled. A round sends the codebooks to the tasks and gets ba
 import hashlib
 import sys
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -81,8 +80,7 @@ def _squared_norms(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)
 
 
-@dataclass(frozen=True, eq=False)
-class Codebooks:
+class Codebooks(NamedTuple):
     """The ``entries``, as integers by part, entry and component, and the ``scale`` of the grid that they lie on."""
 
     entries: np.ndarray
@@ -98,16 +96,18 @@ class Codebooks:
         """The digest of all components, in decimal and joined by commas. It tells which codebooks made some codes."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the codebooks to a new JSON file."""
-        record = {"scale": self.scale, "shape": self.entries.shape, "entries": self.entries.ravel().tolist()}
-        files.publish_json(spark, path, record)
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        """The codebooks that :meth:`save` wrote."""
-        record = files.read_json(spark, path)
-        return cls(np.array(record["entries"], np.int64).reshape(record["shape"]), record["scale"])
+def save_codebooks(spark: SparkSession, codebooks: Codebooks, path: str) -> None:
+    """Write codebooks to a new JSON file."""
+    entries = codebooks.entries
+    record = {"scale": codebooks.scale, "shape": entries.shape, "entries": entries.ravel().tolist()}
+    files.publish_json(spark, path, record)
+
+
+def load_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """The codebooks that :func:`save_codebooks` wrote."""
+    record = files.read_json(spark, path)
+    return Codebooks(np.array(record["entries"], np.int64).reshape(record["shape"]), record["scale"])
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -239,7 +239,7 @@ def main(embeddings_path: str, output_path: str) -> None:
     embeddings = spark.read.parquet(embeddings_path)
     codebooks = train_codebooks(embeddings)
     encode_vectors(embeddings, codebooks).write.parquet(output_path)
-    codebooks.save(spark, f"{output_path}/_codebooks.json")
+    save_codebooks(spark, codebooks, f"{output_path}/_codebooks.json")
 
 
 if __name__ == "__main__":

@@ -1,6 +1,10 @@
-"""Each module runs as a job of its own, from Parquet to Parquet."""
+"""Each module runs as a job of its own, from Parquet to Parquet, on executors that lack this package."""
+
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from cohortlift.llm import (
@@ -15,10 +19,13 @@ from cohortlift.llm import (
     repeated_passages,
     toxicity,
     url_filter,
+    vector_codes,
     web_archives,
 )
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, PAGES, prose, table
 
+LOAD_WITHOUT_PACKAGE = "import pickle, sys; sys.modules['cohortlift'] = None; pickle.load(sys.stdin.buffer)"
+
 
 @pytest.fixture(scope="module")
 def inputs(spark, tmp_path_factory):
@@ -30,6 +37,8 @@ def inputs(spark, tmp_path_factory):
     documents.select("doc_id", F.lit(0).alias("grade")).write.parquet(f"{folder}/grades")
     table(spark, BENCHMARK, [(1, prose(2, 90))]).write.parquet(f"{folder}/benchmark")
     pages.withColumn("blocked", F.lit(False)).write.parquet(f"{folder}/pages")
+    vectors = documents.select(F.col("doc_id").alias("vec_id"), F.array(F.col("doc_id") / 9).alias("embedding"))
+    vectors.write.parquet(f"{folder}/embeddings")
     web_archives.write_archives(pages, f"{folder}/archives")
     return folder
 
@@ -49,8 +58,17 @@ def inputs(spark, tmp_path_factory):
         (web_archives, ["archives"], "", 1),
         (fingerprints, ["documents"], "", 4),
         (manifest, ["documents"], "leaves", 4),
+        (vector_codes, ["embeddings"], "", 4),
     ],
 )
-def test_job_writes_its_result(spark, inputs, tmp_path, job, reads, writes, rows):
+def test_job_writes_its_result(spark, inputs, tmp_path, monkeypatch, job, reads, writes, rows):
+    def recording(frame, function, schema):
+        shipped.append(function)
+        return map_in_arrow(frame, function, schema)
+
+    frame_type = type(spark.range(0))
+    shipped, map_in_arrow = [], frame_type.mapInArrow
+    monkeypatch.setattr(frame_type, "mapInArrow", recording)
     job.main(*(f"{inputs}/{name}" for name in reads), f"{tmp_path}/result")
     assert spark.read.parquet(f"{tmp_path}/result/{writes}").count() == rows
+    subprocess.run([sys.executable, "-c", LOAD_WITHOUT_PACKAGE], input=cloudpickle.dumps(shipped), check=True)

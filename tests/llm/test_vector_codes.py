@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from cohortlift.llm import vector_codes
-from cohortlift.llm.vector_codes import Codebooks, OrchardSearch, decode_vectors, encode_vectors, train_codebooks
+from cohortlift.llm.vector_codes import OrchardSearch, decode_vectors, encode_vectors, load_codebooks, train_codebooks
 from tests.builders import values
 from tests.llm.corpus import table, with_clashing_columns
 
@@ -92,7 +92,7 @@ def test_written_codes_decode_with_the_error_that_they_report(spark, tmp_path):
     table(spark, EMBEDDINGS, enumerate(vectors.tolist())).write.parquet(f"{tmp_path}/vectors")
     vector_codes.main(f"{tmp_path}/vectors", f"{tmp_path}/codes")
     codes = spark.read.parquet(f"{tmp_path}/codes")
-    codebooks = Codebooks.load(spark, f"{tmp_path}/codes/_codebooks.json")
+    codebooks = load_codebooks(spark, f"{tmp_path}/codes/_codebooks.json")
     decoded = np.array([vector for _, vector in values(decode_vectors(codes, codebooks))])
     errors = ((np.floor(256 * decoded) - np.floor(256 * vectors)) ** 2).sum(axis=1)
     assert values(codes, "vec_id", "error") == list(enumerate(errors))
