@@ -13,7 +13,7 @@ _BYTES_PER_FIELD = 16
 # A key is hot if it holds this share of the rows, and enough of a sample to be worth more than one task.
 HOT_SHARE, HOT_SAMPLE_ROWS = 0.01, 100
 _SAMPLE_SHARE = 0.01
-_HOT_KEYS, _BUCKETED = "hot_key_hashes", "bucketed"
+_HOT_KEYS, _EVEN, _BUCKETED = "hot_key_hashes", "evenly_spread", "bucketed"
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -26,20 +26,33 @@ def sampled_key(key: str) -> Column:
     return F.when(F.rand(seed=0) < _SAMPLE_SHARE, key_hash([key]))
 
 
-def mark_hot_keys(rows: DataFrame, key: str, sample_counts: DataFrame | None = None) -> DataFrame:
+def mark_hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """Find the hot values of a key column and note their hashes in its metadata, where :func:`lookup` looks.
 
-    A sample of that one column is enough to find them. A caller that passes over the keys anyway can hand in the
-    ``sample_counts``: each value of :func:`sampled_key` with its ``count``.
+    A sample of that one column is enough to find them.
     """
-    if sample_counts is None:
-        sample_counts = rows.select(sampled_key(key).alias("sampled_key")).groupBy("sampled_key").count()
-    commonest = dict(sample_counts.orderBy(F.desc("count")).take(round(1 / HOT_SHARE) + 1))
-    least = max(HOT_SHARE * _SAMPLE_SHARE * commonest.pop(None, 0), HOT_SAMPLE_ROWS)
-    hot = [value for value, count in commonest.items() if count >= least]
+    hot, _ = _read_sample(rows.select(sampled_key(key).alias("sampled_key")).groupBy("sampled_key").count())
     return rows.withMetadata(key, {_HOT_KEYS: hot}) if hot else rows
 
 
+def mark_key_spread(rows: DataFrame, key: str, sample_counts: DataFrame) -> DataFrame:
+    """Like :func:`mark_hot_keys`, and also note if no key at all fills more than a task.
+
+    This is for a caller that has passed over the keys anyway, and has each :func:`sampled_key` with its ``count``.
+    """
+    hot, is_even = _read_sample(sample_counts)
+    return rows.withMetadata(key, {_HOT_KEYS: hot} if hot else {_EVEN: is_even})
+
+
+def _read_sample(sample_counts: DataFrame) -> tuple[list[int], bool]:
+    """The hashes of the hot keys, and whether even the commonest key has less than one task's share of the rows."""
+    commonest = dict(sample_counts.orderBy(F.desc("count")).take(round(1 / HOT_SHARE) + 1))
+    sampled = _SAMPLE_SHARE * commonest.pop(None, 0)
+    tasks = int(sample_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = [value for value, count in commonest.items() if count >= max(HOT_SHARE * sampled, HOT_SAMPLE_ROWS)]
+    return hot, max(commonest.values(), default=0) < max(sampled / tasks, HOT_SAMPLE_ROWS)
+
+
 def mark_bucketed(rows: DataFrame, key: str) -> DataFrame:
     """Note in a column's metadata that the rows are stored in buckets of it, where :func:`lookup` will leave them."""
     return rows.withMetadata(key, {_BUCKETED: True})
@@ -60,11 +73,13 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     and a side that was just aggregated by the join keys is not shuffled again. Joining on a hash of the keys as well
     gives the table, which is the small side, a shuffle of its own, and lets both sides sort by a number.
 
-    A table that is marked as bucketed by the first key is not shuffled at all, but for the rows of hot keys.
+    Facts that are marked as evenly spread need no such care, and spare the table that shuffle. A table that is marked
+    as bucketed by the first key is not shuffled at all, but for the rows of hot keys.
     """
-    hot = facts.schema[keys[0]].metadata.get(_HOT_KEYS)
+    marks = facts.schema[keys[0]].metadata
+    hot = marks.get(_HOT_KEYS)
     if not is_bucketed(table, keys[0]):
-        return _join_on_slots(facts, table, keys, how, hot)
+        return facts.join(table, list(keys), how) if marks.get(_EVEN) else _join_on_slots(facts, table, keys, how, hot)
     if not hot:
         return _join_on_first_key(facts, table, keys, how)
     is_hot = key_hash(keys[:1]).isin(hot)

@@ -15,7 +15,7 @@ from cohortlift.operators import attribution, curves, design, engagement, fulfil
 from cohortlift.operators.assignments import clean_decisions, distinct_assignments, take_census
 from cohortlift.operators.bloom import KeyFilter
 from cohortlift.operators.campaigns import campaign_goals, measured_campaigns
-from cohortlift.operators.joins import broadcast_if_small, is_bucketed, mark_hot_keys
+from cohortlift.operators.joins import broadcast_if_small, is_bucketed, mark_hot_keys, mark_key_spread
 from cohortlift.operators.metrics import Metric, Rule, all_outcomes
 from cohortlift.session import concurrently, materialize
 from cohortlift.sources.schemas import OUTCOMES
@@ -140,7 +140,7 @@ class Study:
 
     def with_hot_clients(self, rows: DataFrame) -> DataFrame:
         """Mark, in rows derived from the decisions, the clients who hold a large share of those."""
-        return mark_hot_keys(rows, "clnt_no", self._census.where(F.col("of_sample")).select("sampled_key", "count"))
+        return mark_key_spread(rows, "clnt_no", self._census.where(F.col("of_sample")).select("sampled_key", "count"))
 
     @cached_property
     def catalog(self) -> DataFrame:

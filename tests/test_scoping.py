@@ -56,6 +56,10 @@ def test_run_of_all_campaigns_shuffles_a_tenth_of_the_rows_for_the_same_curves(f
     assert unscoped["shuffled"] > CLIENTS > 10 * scoped["shuffled"]
 
 
+def test_timelines_are_shuffled_only_once_where_no_client_is_hot(few_targeted):
+    assert "join_slot" not in executed_plan(few_targeted.successes(PRIMARY))
+
+
 def test_exact_scope_shuffles_few_rows_and_has_no_false_members(few_targeted, meter):
     with meter() as totals:
         scope = values(scope_outcomes(few_targeted.outcomes(), few_targeted.targets(PRIMARY)), "clnt_no")
