@@ -53,6 +53,8 @@ TABLES = {
     "tally": {**dict.fromkeys(CURVE, "string"), "window_days": "int", "event_day": "int", "members": "bigint"},
     "outline": {**dict.fromkeys(DEPLOYMENT, "string"), "is_email": "boolean", "treatmt_end_dt": "date"},
 }
+# Every run reads the folders of all earlier ones, so after this many the ledger is written anew in one piece.
+LONGEST_CHAIN = 100
 _UNDATED = "undated"
 
 
@@ -90,8 +92,9 @@ class CurveLedger:
         """
         definition, *counts = concurrently(self._definition, *(partial(self._rows_per_day, s) for s in self._arrivals))
         loads, seen, earlier = dict(zip(self._arrivals, counts, strict=True)), self.record["loads"], self.record["runs"]
-        if earlier and (definition != self.record["definition"] or _has_shrunk(loads, seen)):
-            log.warning("Definitions or earlier loads have changed, so the open cohorts are measured from all loads")
+        is_outdated = definition != self.record["definition"] or _has_shrunk(loads, seen)
+        if earlier and (is_outdated or len(earlier) >= LONGEST_CHAIN):
+            log.warning("The ledger is %s, and starts anew from all loads", "outdated" if is_outdated else "long")
             seen, earlier = {}, []
         news = self._new_loads(loads, seen) if earlier else self._study
         is_open = ~F.col("part").isin(_parts_of(closed))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlift import Study
+from cohortlift.jobs import ledger
 from cohortlift.jobs.analysis import analyze
 from cohortlift.jobs.updates import curve_table, refresh_curves
 from cohortlift.sources.schemas import CURVES, LOAD_DATES, SOURCES
@@ -31,7 +32,8 @@ def refresh(spark, tmp_path):
     return run
 
 
-def test_late_repeated_and_out_of_order_loads_add_up_to_the_full_result(sources, refresh):
+def test_late_repeated_and_out_of_order_loads_add_up_to_the_full_result(sources, refresh, monkeypatch):
+    monkeypatch.setattr(ledger, "LONGEST_CHAIN", 4)
     data = partial(sources, campaign_catalog=[campaign(secondary="wallet_provisioning")])
     assignments = [decision(client, 0, 60) for client in (1, 2, None)]
     # Client 3 has an outcome before their assignment is loaded, and client 4 one that is dated ahead of its load.
@@ -44,7 +46,7 @@ def test_late_repeated_and_out_of_order_loads_add_up_to_the_full_result(sources,
     assert refresh(data(assignments=assignments, cards=cards, auth_log=requests), 36) == 2
 
     cards += [card(1, 0, captr_dt=day(37)), card(2, 37)]
-    for runs in (3, 4):
+    for runs in (3, 4, 1):
         assert refresh(data(assignments=assignments, cards=cards, auth_log=requests), 38) == runs
 
 
