@@ -24,7 +24,13 @@ from cohortlift.llm import (
 )
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, PAGES, prose, table
 
-LOAD_WITHOUT_PACKAGE = "import pickle, sys; sys.modules['cohortlift'] = None; pickle.load(sys.stdin.buffer)"
+# Broadcast values exist only inside a Spark worker, so their numbers stand in for them.
+LOAD_WITHOUT_PACKAGE = """
+import pickle, sys
+from pyspark.core import broadcast
+sys.modules["cohortlift"], broadcast._from_id = None, int
+pickle.load(sys.stdin.buffer)
+"""
 
 
 @pytest.fixture(scope="module")
