@@ -8,11 +8,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlift.functions.columns import fan_out, percent
+from cohortlift.functions.columns import fan_out
 from cohortlift.metric_library import CARD_USAGE, WALLET_PROVISIONING
 from cohortlift.operators.assignments import IDENTITY, clean_decisions, with_derived_columns
 from cohortlift.operators.attribution import days_to_first
@@ -21,7 +21,7 @@ from cohortlift.operators.curves import CURVE, curves_from_tally
 from cohortlift.operators.engagement import EMAIL_EVENTS, RECIPIENT, event_marks, known_recipients, merge_engagement
 from cohortlift.operators.metrics import Metric, all_outcomes
 from cohortlift.operators.population import cell_sizes
-from cohortlift.session import cached, materialize
+from cohortlift.session import materialize
 from cohortlift.sources import files
 from cohortlift.sources.schemas import CELL, CURVES, SOURCES, Schema, ddl
 from cohortlift.sources.tables import Tables, empty_table, version_of
@@ -55,14 +55,15 @@ PROVISIONINGS = {"clnt_no": "string", "success_dt": "date"}
 CELL_SIZES = {**dict.fromkeys(CELL, "string"), "client_cnt": "bigint", "email_cnt": "bigint", "last_end_dt": "date"}
 
 # Assignments that agree in these columns succeed together, so they are stored as one row with their number.
-WINDOW = (*CURVE, "clnt_no", "treatmt_strt_dt", "treatmt_end_dt")
+WINDOW = (*CURVE, "clnt_no", "treatmt_strt_dt", "treatmt_end_dt", "window_days")
 WINDOWS = {
     **dict.fromkeys((*CURVE, "clnt_no"), "string"),
     "treatmt_strt_dt": "date",
     "treatmt_end_dt": "date",
+    "window_days": "int",
     "members": "bigint",
 }
-SEED_RUN = "assignments"
+TALLY = {**dict.fromkeys(CURVE, "string"), "window_days": "int", "event_day": "int", "members": "bigint"}
 
 
 class StreamingJob(ABC):
@@ -206,7 +207,7 @@ class EngagementStream(StreamingJob):
         """Add the recipients of new waves, if their sources have changed. Events that came before them then count."""
         recipients = self.study.sources["feedback_master"]
         version = version_of(recipients, self.study.sources["assignments"])
-        if not self._recipients.has(version):
+        if not self._recipients.is_at(version):
             emailed = known_recipients(recipients).join(self.study.email_deployments, "treatment_id", "left_semi")
             self._recipients.add(version, emailed)
 
@@ -296,9 +297,12 @@ class UsageCurveStream(StreamingJob):
 
     The state store holds each client's treatment windows, and their days with a transaction stamped with the batch
     that brought them. So a batch looks up its own clients alone, and tells from their state which first successes it
-    has brought or moved to an earlier day. It applies those moves to the stored curves, whose size follows the design
-    of the campaigns and not the number of clients. The windows are taken from the assignments when the job first
-    starts, so their cells have curves of zeros before any transaction arrives.
+    has brought or moved to an earlier day. It applies those moves to a stored tally, whose size follows the design of
+    the campaigns and not the number of clients, and redraws the curves of the cohorts that changed.
+
+    The windows are taken from the assignments whenever the job starts, so a cell has a curve before any transaction
+    arrives. New waves and late assignments are credited with the transactions that came before them, and withdrawn
+    ones lose their credit, all from the state: no transaction is read twice.
     """
 
     source = "card_txns"
@@ -314,18 +318,25 @@ class UsageCurveStream(StreamingJob):
         super().__init__(spark, study, output_dir)
         self._metric = metric
         self._windows = KeyedTable(spark, f"{output_dir}/usage_windows", WINDOWS, ["clnt_no"], rows_per_key)
+        self._tally = UpdatableTable(spark, f"{output_dir}/usage_tally", TALLY, "cohort")
         self._curves = UpdatableTable(spark, f"{output_dir}/usage_curves", CURVES, "cohort")
 
     def prepare(self) -> None:
-        """On the first start, store the windows and their curves of zeros."""
-        if self._curves.finished_runs():
-            return
-        targets = self.study.targets(PRIMARY, SECONDARY).where(F.col("metric_name") == self._metric.name)
-        windows = targets.dropna(subset=list(CURVE)).groupBy(*WINDOW, "window_days").agg(F.count("*").alias("members"))
-        windows = materialize(windows.withColumn("event_day", F.lit(None).cast("int")))
-        self._windows.add(SEED_RUN, windows.where(F.col("window_days") >= 0))
-        counts = windows.groupBy(*CURVE, "window_days", "event_day").agg(F.sum("members").alias("members"))
-        self._curves.replace(SEED_RUN, curves_from_tally(counts))
+        """Bring the cell sizes and windows into line with the assignments, if those or the catalog have changed.
+
+        Members enter and leave the tally as ones without a success. The next batch moves those who have one.
+        """
+        if self._curves.finished_runs() and not self._tally.finished_runs():
+            raise FileNotFoundError(f"the tally in {self.output_dir} is gone; start again in a new output folder")
+        version = version_of(self.study.sources["assignments"], self.study.sources["campaign_catalog"])
+        if not self._windows.is_at(version):
+            targets = self.study.targets(PRIMARY, SECONDARY).where(F.col("metric_name") == self._metric.name)
+            windows = materialize(targets.dropna(subset=CURVE).groupBy(*WINDOW).agg(F.count("*").alias("members")))
+            counted = self._tally.read().select(*CURVE, "window_days", (-F.col("members")).alias("members"))
+            sizes = counted.union(windows.select(*counted.columns)).withColumn("event_day", F.lit(None).cast("int"))
+            self._tally.upsert(f"assignments-{len(self._tally.finished_runs()):09}", _net_tally(sizes), _net_tally)
+            self._windows.recount(version, windows.where(F.col("window_days") >= 0), "members")
+        self._redraw_curves()
 
     def transform(self, tables: Tables) -> DataFrame:
         """The clients with a new transaction, and their sorted days that are ``known`` now and ``were_known``.
@@ -350,33 +361,33 @@ class UsageCurveStream(StreamingJob):
         )
 
     def store(self, batch: DataFrame, run: str) -> None:
-        """Raise the curves of the windows whose first success the batch brings or moves forward."""
+        """Move the members whose first success the batch brings, or brings forward, to its day in the tally."""
+        days = {
+            "first_day": days_to_first("known"),
+            "counted_day": F.when(~F.col("is_new"), days_to_first("were_known")),
+        }
+        both_ends = fan_out(
+            [
+                {"event_day": F.col("first_day"), "members": F.col("members")},
+                {"event_day": F.col("counted_day"), "members": -F.col("members")},
+            ]
+        )
         with self._windows.rows_of(batch) as windows:
-            if run not in self._curves.finished_runs():
-                days = {"event_day": days_to_first("known"), "previous_day": days_to_first("were_known")}
-                has_moved = ~F.col("event_day").eqNullSafe(F.col("previous_day"))
-                self._raise_curves(windows.withColumns(days).where(has_moved), run)
+            moves = windows.withColumns(days).where(~F.col("first_day").eqNullSafe(F.col("counted_day")))
+            self._tally.upsert(run, _net_tally(moves.select(*CURVE, "window_days", both_ends)), _net_tally)
+        self._redraw_curves()
 
     def read(self) -> DataFrame:
         """The curves."""
         return self._curves.read()
 
-    def _raise_curves(self, moves: DataFrame, run: str) -> None:
-        """A move adds its members to a curve from the new day on, and takes them off again from the previous one."""
-        each_step = fan_out(
-            [
-                {"day": F.col("event_day"), "step": F.col("members")},
-                {"day": F.col("previous_day"), "step": -F.col("members")},
-            ]
-        )
-        steps = moves.select(*CURVE, each_step).groupBy(*CURVE, "day").agg(F.sum("step").alias("step"))
-        gained = F.sum(F.coalesce("step", F.lit(0))).over(Window.partitionBy(*CURVE).orderBy("day"))
-        with cached(steps):
-            cohorts = self._curves.partitions_of(steps)
-            raised = (
-                self._curves.read(cohorts)
-                .join(steps, [*CURVE, "day"], "left")
-                .withColumn("success_cnt", F.col("success_cnt") + gained)
-                .withColumn("rate", F.bround(percent("success_cnt", "client_cnt"), 4))
-            )
-            self._curves.replace(run, raised, cohorts)
+    def _redraw_curves(self) -> None:
+        """Follow each run of the tally that the curves lack, which also makes up for a stop between the two."""
+        for run in sorted(set(self._tally.finished_runs()) - set(self._curves.finished_runs())):
+            cohorts = self._tally.record(run)["partitions"]
+            self._curves.replace(run, curves_from_tally(self._tally.read(cohorts)), cohorts)
+
+
+def _net_tally(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy(*CURVE, "window_days", "event_day").agg(F.sum("members").alias("members"))
+    return totals.where(F.col("members") != 0)

@@ -15,12 +15,13 @@ from cohortlift.operators.joins import broadcast_if_small, broadcast_or_salt
 from cohortlift.session import cached, materialize
 from cohortlift.sources import files
 from cohortlift.sources.schemas import Schema, ddl
+from cohortlift.sources.tables import empty_table
 
 STATE_ROWS_PER_KEY = 1000
 
 
 class KeyedTable:
-    """A table of distinct rows, kept under a folder and addressed by ``keys``.
+    """A table kept under a folder and addressed by ``keys``. It grows by numbered loads, between a stream's runs.
 
     One key's state is one value in one task, so it holds at most ``rows_per_key`` rows. Those of a more crowded key
     stay in the folder, and are read only by batches that touch such a key.
@@ -35,61 +36,85 @@ class KeyedTable:
         rows_per_key: int = STATE_ROWS_PER_KEY,
     ):
         self._spark, self._schema, self._keys, self._rows_per_key = spark, schema, list(keys), rows_per_key
+        self._file_schema = ddl({**schema, "load": "int", "is_crowded": "boolean"})
         files.claim(spark, folder)
-        self._fed, self._crowded, self._versions = (f"{folder}/{part}" for part in ("fed", "crowded", "versions"))
+        self._fed, self._crowded, self._loads = (f"{folder}/{part}" for part in ("fed", "crowded", "loads"))
 
-    def has(self, version: str) -> bool:
-        """Whether the rows of a version have all been added."""
-        return files.exists(self._spark, f"{self._versions}/{version}.json")
+    def is_at(self, version: str) -> bool:
+        """Whether the last load was of this version of the table's source, and was completed."""
+        return any(name.endswith(f"-{version}") for name in files.list_names(self._spark, self._loads)[-1:])
 
     def add(self, version: str, rows: DataFrame) -> None:
-        """Add those of the rows that are not in the table yet. After a stop halfway, adding them again completes it."""
-        rows = materialize(rows.select(*self._schema).dropna(subset=self._keys).distinct())
-        sizes = rows.groupBy(*self._keys).count().where(F.col("count") > self._rows_per_key)
-        crowded_keys = broadcast_if_small(sizes.select(*self._keys, F.lit(True).alias("is_crowded")))
-        if files.exists(self._spark, self._crowded):
-            rows = materialize(rows.subtract(self._stored()))
-        rows.join(crowded_keys, self._keys, "left_semi").write.parquet(self._crowded, mode="append")
-        fed = rows.join(crowded_keys, self._keys, "left_anti").withColumn("is_crowded", F.lit(False))
-        fed.unionByName(crowded_keys, allowMissingColumns=True).write.parquet(self._fed, mode="append")
-        files.write_json(self._spark, f"{self._versions}/{version}.json", {"version": version})
+        """Load the distinct rows that the table lacks. After a stop halfway, adding them again completes it."""
+        self._load(version, rows.select(*self._schema).subtract(self._stored()))
+
+    def recount(self, version: str, rows: DataFrame, count: str) -> None:
+        """Load whatever corrections make the column ``count`` add up to what it does in ``rows``.
+
+        Rows never change once they are in the state, so one that is withdrawn is cancelled by a negative count.
+        """
+        others = [name for name in self._schema if name != count]
+        signed = rows.select(*self._schema).unionByName(self._stored().withColumn(count, -F.col(count)))
+        self._load(version, signed.groupBy(*others).agg(F.sum(count).alias(count)).where(F.col(count) != 0))
 
     def follow(self, events: DataFrame, summaries: Mapping[str, Column]) -> DataFrame:
         """The stream of the keys that each batch brings events or rows for, with ``summaries`` of all their events.
 
         The summaries are aggregates that skip nulls and stay small. Keys that lack either events or rows are left out.
         """
-        table = self._spark.readStream.schema(f"{ddl(self._schema)}, is_crowded boolean").parquet(self._fed)
-        values = F.when(~F.col("is_crowded"), F.struct(*(name for name in self._schema if name not in self._keys)))
+        table, this_batch = self._spark.readStream.schema(self._file_schema).parquet(self._fed), F.current_timestamp()
+        values = F.struct(*(name for name in self._schema if name not in self._keys), "load")
+        arrival = F.struct("load", this_batch.alias("batch")).alias("arrival")
+        earlier = F.filter("arrivals", lambda arrival: arrival["batch"] != this_batch)
         return (
-            table.select(*self._keys, "is_crowded", values.alias("row"))
+            table.select(*self._keys, "is_crowded", F.when(~F.col("is_crowded"), values).alias("row"), arrival)
             .unionByName(events.dropna(subset=self._keys).withColumn("is_event", F.lit(True)), allowMissingColumns=True)
             .groupBy(*self._keys)
             .agg(
                 F.collect_set("row").alias("rows"),
+                F.collect_set("arrival").alias("arrivals"),
                 F.bool_or("is_crowded").alias("is_crowded"),
                 F.bool_or("is_event").alias("has_events"),
                 *(summary.alias(name) for name, summary in summaries.items()),
             )
             .where(F.col("has_events") & F.col("is_crowded").isNotNull())
-            .drop("has_events")
+            .withColumns({"last_load": F.array_max("arrivals.load"), "earlier_load": F.array_max(earlier["load"])})
+            .drop("has_events", "arrivals")
         )
 
     @contextmanager
     def rows_of(self, batch: DataFrame) -> Iterator[DataFrame]:
-        """The table's rows for a batch of :meth:`follow`, each with the summaries of its key.
+        """The table's rows for a batch of :meth:`follow`, with the summaries of their keys.
 
+        A row ``is_new`` in the one batch that takes in its load. A batch that is run again does not see later loads.
         Entering runs the whole batch once, which is what saves its state.
         """
         with cached(batch):
             rows = batch.select("*", F.inline("rows")).drop("rows", "is_crowded")
             crowded_keys = batch.where(F.col("is_crowded")).drop("rows", "is_crowded")
             if crowded_keys.count():
-                crowded = self._spark.read.schema(ddl(self._schema)).parquet(self._crowded)
-                rows = rows.unionByName(broadcast_or_salt(crowded, crowded_keys, self._keys, "inner"))
-            yield rows
+                crowded = self._spark.read.schema(self._file_schema).parquet(self._crowded).drop("is_crowded")
+                joined = broadcast_or_salt(crowded, crowded_keys, self._keys, "inner")
+                rows = rows.unionByName(joined.where(F.col("load") <= F.col("last_load")))
+            is_new = F.col("earlier_load").isNull() | (F.col("load") > F.col("earlier_load"))
+            yield rows.withColumn("is_new", is_new).drop("load", "last_load", "earlier_load")
+
+    def _load(self, version: str, rows: DataFrame) -> None:
+        """Every attempt takes a new number. Crowded keys are fed a row that carries nothing but that number."""
+        load = len(files.list_names(self._spark, self._loads))
+        files.write_json(self._spark, f"{self._loads}/{load:09}", {"version": version})
+        rows = materialize(rows.select(*self._schema, F.lit(load).alias("load")).dropna(subset=self._keys))
+        sizes = rows.select(*self._keys).union(self._stored().select(*self._keys)).groupBy(*self._keys).count()
+        crowded_keys = broadcast_if_small(sizes.where(F.col("count") > self._rows_per_key).select(*self._keys))
+        rows.join(crowded_keys, self._keys, "left_semi").write.parquet(self._crowded, mode="append")
+        fed = rows.join(crowded_keys, self._keys, "left_anti").withColumn("is_crowded", F.lit(False))
+        notices = crowded_keys.withColumns({"load": F.lit(load), "is_crowded": F.lit(True)})
+        fed.unionByName(notices, allowMissingColumns=True).write.parquet(self._fed, mode="append")
+        files.write_json(self._spark, f"{self._loads}/{load:09}-{version}", {"version": version})
 
     def _stored(self) -> DataFrame:
         folders = [folder for folder in (self._fed, self._crowded) if files.exists(self._spark, folder)]
-        stored = self._spark.read.schema(f"{ddl(self._schema)}, is_crowded boolean").parquet(*folders)
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        stored = self._spark.read.schema(self._file_schema).parquet(*folders)
         return stored.where(~F.col("is_crowded").eqNullSafe(True)).select(*self._schema)

@@ -6,11 +6,14 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from cohortlift import Study
+from cohortlift.operators.campaigns import PRIMARY
 from cohortlift.sources.schemas import SOURCES
 from cohortlift.streaming.jobs import EngagementStream, PopulationStream, UsageCurveStream, WalletStream
 from tests.builders import arrow_table, campaign, day, decision, event, purchase, recipient, values, wallet_request
+from tests.comparison import assert_same_table
 
 
 @pytest.fixture
@@ -96,6 +99,52 @@ def test_late_transaction_moves_a_success_to_its_earlier_day(deliver, sources, r
     assert (running(stored, "2025-07"), running(stored, "2025-08")) == ([0, 2, 3, 3], [0, 0])
 
 
+@pytest.fixture
+def usage_sources(sources):
+    return partial(sources, campaign_catalog=[campaign(primary="card_usage")])
+
+
+@pytest.mark.parametrize("rows_per_key", [1, 1000])
+def test_usage_curves_follow_new_late_and_withdrawn_assignments(spark, deliver, usage_sources, rows_per_key):
+    first = [decision(1), decision(2), decision(3, end=9)]
+    # The late ones lengthen the curve to a success that lay beyond it, and repeat a window that is stored already.
+    later = [*first, decision(1, treatmt_mn="other"), *(decision(n, end=9) for n in (4, 5, 6)), decision(1, 31, 33)]
+    steps = [
+        (first, [purchase(1, 2), purchase(1, 32), purchase(3, 7), purchase(4, 5)]),
+        (later, [purchase(1, 1), purchase(5, 0)]),
+        (first, []),
+    ]
+    folders, purchases = {len(rows): usage_sources(assignments=rows) for rows in (first, later)}, []
+    for assignments, arriving in steps:
+        stored = deliver(UsageCurveStream, folders[len(assignments)], arriving, rows_per_key=rows_per_key)
+        purchases += arriving
+        at_once = Study.open(spark, usage_sources(assignments=assignments, card_txns=purchases))
+        assert_same_table(stored, at_once.conversion_curves(PRIMARY))
+
+
+@pytest.mark.parametrize("stopped_at", ["usage_windows/fed", "usage_tally/staged", "usage_curves/staged"])
+def test_wave_counts_once_after_a_stop_and_a_further_wave(spark, deliver, usage_sources, monkeypatch, stopped_at):
+    deliver, write = partial(deliver, UsageCurveStream, rows_per_key=1), DataFrameWriter.parquet
+    waves = [decision(1), decision(1, 1, 4), decision(1, treatmt_mn="b"), decision(2), decision(1, treatmt_mn="c")]
+    purchases = [purchase(1, 3), purchase(2, 2), purchase(1, 1)]
+
+    def write_or_stop(writer, path, **options):
+        if path.endswith(stopped_at):
+            raise InterruptedError("stopped by the test")
+        write(writer, path, **options)
+
+    data = usage_sources(assignments=waves[:2])
+    deliver(data, purchases[:2])
+    # Without a new wave it is the batch that reaches the tally first, and it is run again after the next wave.
+    data = data if stopped_at == "usage_tally/staged" else usage_sources(assignments=waves[:4])
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_or_stop)
+        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
+            deliver(data, purchases[2:])
+    data = usage_sources(assignments=waves, card_txns=purchases)
+    assert_same_table(deliver(data, []), Study.open(spark, data).conversion_curves(PRIMARY))
+
+
 @pytest.mark.parametrize("clients", [20, 200])
 def test_batch_of_one_event_writes_the_same_few_rows_however_large_the_store(deliver, sources, tmp_path, clients):
     everyone = range(1, clients + 1)
@@ -108,8 +157,8 @@ def test_batch_of_one_event_writes_the_same_few_rows_however_large_the_store(del
 def test_batch_of_one_transaction_writes_only_its_cohort_of_curves(deliver, sources, tmp_path, clients):
     data = sources(campaign_catalog=[campaign(primary="card_usage")], assignments=list(map(decision, range(clients))))
     deliver(UsageCurveStream, data, [purchase(client, 3) for client in range(clients)])
-    # The curve has four days, and is staged before it is published.
-    assert rows_written(tmp_path, lambda: deliver(UsageCurveStream, data, [purchase(1, 0)])) == 2 * 4
+    # The curve has four days and its tally two rows. Both are staged before they are published.
+    assert rows_written(tmp_path, lambda: deliver(UsageCurveStream, data, [purchase(1, 0)])) == 2 * (4 + 2)
 
 
 @pytest.mark.parametrize("clients", [500, 5000])
