@@ -118,10 +118,20 @@ def save_table(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark plans with. It follows from that of the files, without reading them."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_broadcast_size(table: DataFrame) -> bool:
+    """Whether a table is so small that the session would broadcast it unasked."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def version_of(*tables: DataFrame) -> str:
     """A name that changes with the names or the total size of the tables' files. Without files it is always new."""
     listings = [sorted(table.inputFiles()) or uuid.uuid4() for table in tables]
-    sizes = [str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) for table in tables]
+    sizes = [str(estimated_bytes(table)) for table in tables]
     return hashlib.sha256(repr((listings, sizes)).encode()).hexdigest()
 
 

@@ -19,7 +19,7 @@ from cohortlift.operators.joins import broadcast_if_small, is_bucketed, mark_hot
 from cohortlift.operators.metrics import Metric, Rule, all_outcomes
 from cohortlift.session import concurrently, materialize
 from cohortlift.sources.schemas import OUTCOMES
-from cohortlift.sources.tables import Tables, empty_table
+from cohortlift.sources.tables import Tables, empty_table, is_broadcast_size
 from cohortlift.validation import require_columns
 
 # Named queries report on these years as of this day, and never read the clock, so that results can be reproduced.
@@ -189,10 +189,14 @@ class Study:
         return KeyFilter.of(clients.join(self.goals(*goals), "mne").select(*attribution.TIMELINE))
 
     def outcomes_for(self, *goals: str, countable: bool = False) -> DataFrame:
-        """The outcomes that can matter to some goals, and few others. Bucketed ones need no shuffle, and all stay."""
+        """The outcomes that can matter to some goals, and few others.
+
+        All stay where a filter would save nothing: bucketed ones are not shuffled, and a few megabytes are shuffled
+        sooner than a filter is built.
+        """
         narrowed = self.of_goals(*goals)
         outcomes = require_columns(narrowed.outcomes(countable), OUTCOMES, "outcomes")
-        if not narrowed.scoped or is_bucketed(outcomes, "clnt_no"):
+        if not narrowed.scoped or is_bucketed(outcomes, "clnt_no") or is_broadcast_size(outcomes):
             return outcomes
         return self.client_filter(*goals).prune(outcomes)
 

@@ -56,6 +56,12 @@ def test_run_of_all_campaigns_shuffles_a_tenth_of_the_rows_for_the_same_curves(f
     assert unscoped["shuffled"] > CLIENTS > 10 * scoped["shuffled"]
 
 
+@pytest.mark.parametrize(("threshold", "is_filtered"), [("1k", True), ("10m", False)])
+def test_no_filter_is_built_for_outcomes_of_broadcast_size(spark, few_targeted, threshold, is_filtered):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert (few_targeted.outcomes_for(PRIMARY).count() < CLIENTS / 10) == is_filtered
+
+
 def test_timelines_are_shuffled_only_once_where_no_client_is_hot(few_targeted):
     assert "join_slot" not in executed_plan(few_targeted.successes(PRIMARY))
 
