@@ -4,9 +4,9 @@ A page is stored as an HTTP response with chunked transfer coding. A payload tha
 and the others get ``revisit`` records. A long record is cut into segments: the first keeps the record's type and the
 rest are ``continuation`` records, which may land in other files.
 
-The reader parses files side by side, groups segments by their origin's identifier, orders them by number, verifies
-that none is missing and that their total length is the declared one, and decodes the transfer framing. Records that
-were never cut are not shuffled.
+The reader parses each file once, groups segments by their origin's identifier, orders them by number, verifies that
+none is missing and that their total length is the declared one, and decodes the transfer framing. Records that were
+never cut are not shuffled.
 """
 
 import gzip
@@ -16,7 +16,7 @@ import re
 import sys
 import uuid
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from typing import BinaryIO
@@ -24,7 +24,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -65,6 +65,7 @@ _DESCRIPTION = [
 ]
 _SEGMENTS = pa.schema([*_DESCRIPTION, ("number", pa.int64()), ("total_length", pa.int64()), ("block", pa.binary())])
 _RECORDS = pa.schema([*_DESCRIPTION, ("payload", pa.binary()), ("error", pa.string())])
+_SEGMENTS_OR_RECORDS = pa.unify_schemas([_SEGMENTS, _RECORDS])
 
 
 def encode_chunks(payload: bytes, chunk_bytes: int = CHUNK_BYTES) -> bytes:
@@ -217,40 +218,41 @@ def _parse_file(path: str, content: bytes) -> Iterator[dict[str, object]]:
         yield {"record_id": path, "record_type": DAMAGED_FILE, "number": None, "block": None}
 
 
-def _parse_partition(segmented: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records of some files that are, or are not, segments."""
+def _decode_block(kind: str | None, block: bytes | None) -> dict[str, object]:
+    """The ``payload`` in a record's whole block, or else the ``error`` that tells why there is none."""
+    if block is None:
+        return {"error": DAMAGED_FILE if kind == DAMAGED_FILE else "incomplete record"}
+    payload = block
+    if kind in ("response", "revisit") and block.startswith(b"HTTP/"):
+        head, _, payload = block.partition(_BLANK_LINE)
+        if kind == "response" and _CHUNKED.search(head):
+            payload = decode_chunks(payload)
+    return {"error": "broken chunks"} if payload is None else {"payload": payload}
+
+
+def _parse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The segments of some files as they are, and their other records decoded."""
     rows, held = [], 0
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"], strict=True):
             for row in _parse_file(path.as_py(), content.as_py()):
-                if (row["number"] is not None) != segmented:
-                    continue
+                held += len(row["block"] or b"") + 512
+                if row["number"] is None:
+                    row |= _decode_block(row["record_type"], row.pop("block"))
                 rows.append(row)
-                if (held := held + len(row["block"] or b"") + 512) >= SLICE_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _SEGMENTS)
+                if held >= SLICE_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, _SEGMENTS_OR_RECORDS)
                     rows, held = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _SEGMENTS)
+    yield pa.RecordBatch.from_pylist(rows, _SEGMENTS_OR_RECORDS)
 
 
 def _decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "block"):
-        payloads, errors = [], []
-        for kind, block in zip(batch["record_type"].to_pylist(), batch["block"].to_pylist(), strict=True):
-            payload = block
-            if kind in ("response", "revisit") and block and block.startswith(b"HTTP/"):
-                head, _, payload = block.partition(_BLANK_LINE)
-                if kind == "response" and _CHUNKED.search(head):
-                    payload = decode_chunks(payload)
-            payloads.append(payload)
-            if block is None:
-                errors.append(DAMAGED_FILE if kind == DAMAGED_FILE else "incomplete record")
-            else:
-                errors.append("broken chunks" if payload is None else None)
-        described = [batch[name] for name, _ in _DESCRIPTION]
-        yield pa.record_batch([*described, pa.array(payloads, pa.binary()), pa.array(errors, pa.string())], _RECORDS)
+        rows = [row | _decode_block(row["record_type"], row["block"]) for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, columns: Sequence[Column | str] = ()) -> DataFrame:
     """The records of a folder of plain or gzipped WARC files, with their segments joined.
 
     A row has ``record_id``, ``record_type``, ``url``, ``page_id``, ``refers_to`` (a record's id), ``payload`` and
@@ -259,24 +261,32 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     A file that cannot be read to its end does not stop the job. It gives the records before the damage, and one row
     whose ``record_id`` is its path and whose type and error are ``DAMAGED_FILE``.
+
+    The files are parsed at once, into the shared folder. To keep the payloads out of it, give as ``columns`` the names
+    or named expressions that are wanted of each row.
     """
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
-    whole = files.mapInArrow(
-        lambda batches: _decode_partition(_parse_partition(False, batches)), from_arrow_schema(_RECORDS)
+    columns, is_segment = columns or _RECORDS.names, F.col("number").isNotNull()
+    parsed = materialize(
+        files.mapInArrow(_parse_partition, from_arrow_schema(_SEGMENTS_OR_RECORDS)).select(
+            F.when(~is_segment, F.struct(*columns)).alias("record"),
+            F.when(is_segment, F.struct(*_SEGMENTS.names)).alias("segment"),
+        )
     )
+    whole, segments = (parsed.dropna(subset=kind).select(f"{kind}.*") for kind in ("record", "segment"))
+    return whole.union(_reassemble(segments).select(*columns))
 
+
+def _reassemble(segments: DataFrame) -> DataFrame:
+    """The decoded records that some segments make up."""
     description = F.struct("number", "record_type", "url", "page_id", "refers_to")
     # A set drops repeated segments before the shuffle, so a group is one record however often that was written.
     segment = F.struct("number", F.col("block").cast("string").alias("block"))
-    grouped = (
-        files.mapInArrow(partial(_parse_partition, True), from_arrow_schema(_SEGMENTS))
-        .groupBy("record_id")
-        .agg(
-            F.min(description).alias("first"),
-            F.sort_array(F.collect_set(segment)).alias("segments"),
-            F.max("total_length").alias("total_length"),
-            F.greatest(F.count_if(F.col("number") == 1), F.lit(1)).alias("copies"),
-        )
+    grouped = segments.groupBy("record_id").agg(
+        F.min(description).alias("first"),
+        F.sort_array(F.collect_set(segment)).alias("segments"),
+        F.max("total_length").alias("total_length"),
+        F.greatest(F.count_if(F.col("number") == 1), F.lit(1)).alias("copies"),
     )
     in_order = F.col("segments.number") == F.sequence(F.lit(1).cast("long"), F.size("segments"))
     block = F.array_join("segments.block", "").cast("binary")
@@ -285,22 +295,21 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("block", F.when(F.octet_length("block") == F.col("total_length"), F.col("block")))
         .select("record_id", "first.*", "block", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     )
-    return whole.unionByName(joined.mapInArrow(_decode_partition, from_arrow_schema(_RECORDS)))
+    return joined.mapInArrow(_decode_partition, from_arrow_schema(_RECORDS))
 
 
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive every page, and report from the archives its record type and its full payload's size and digest."""
     folder = output_folder(spark, folder)
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
-    records = materialize(
-        read_archives(spark, folder).select(
-            "page_id",
-            "record_type",
-            F.coalesce("refers_to", "record_id").alias("response"),
-            F.octet_length("payload").cast("long").alias("payload_bytes"),
-            F.sha1("payload").alias("payload_digest"),
-        )
-    )
+    summary = [
+        "page_id",
+        "record_type",
+        F.coalesce("refers_to", "record_id").alias("response"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+    ]
+    records = materialize(read_archives(spark, folder, summary))
     responses = records.where(F.col("record_type") == "response")
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     revisits = records.where(F.col("record_type") == "revisit").select("page_id", "record_type", "response")

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cohortlift.llm import web_archives
 from cohortlift.llm.web_archives import archived_pages, decode_chunks, encode_chunks, read_archives, write_archives
@@ -103,6 +104,14 @@ def test_segmented_record_in_many_files_returns_once_per_copy(spark, tmp_path):
     assert values(copies) == [("popular", payload, None, 2000)]
 
 
+def test_files_are_not_opened_again_once_they_are_parsed(spark, tmp_path):
+    archive = tmp_path / "a.warc"
+    archive.write_bytes(b"".join([record(RESPONSE, Type="response", Record_ID="whole"), *segments("cut")]))
+    records = read_archives(spark, str(tmp_path), ["record_id", F.octet_length("payload").alias("size")])
+    archive.write_bytes(b"")
+    assert values(records, "record_id", "size") == [("cut", 15), ("whole", 15)]
+
+
 COPIES = [(number, None, html) for number, html in enumerate(["é" * 500, "x" * 999, prose(0, 200_000), *ODD_TEXTS] * 3)]
 
 
