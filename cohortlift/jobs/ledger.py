@@ -7,6 +7,9 @@ before an assignment's first success so far moves it from one day to another. To
 - ``outcomes``: every client's days with an outcome, by month, for assignments that are loaded after their outcomes;
 - ``tally`` and ``outline``: the counts behind the curves, and the deployments of each cohort.
 
+The first two are keyed by client (:mod:`cohortlift.sources.keyed`), so a small load reads only its clients' pages of
+them. A large one reads the cohorts and months that it reaches, and shuffles only its clients' rows.
+
 Each run writes a folder of its own in these tables and changes no other. The folders in force are named in the run's
 record, so those of a run that stopped halfway are never read, and any that the last record omits can be let expire.
 """
@@ -32,6 +35,7 @@ from cohortlift.operators.curves import CURVE
 from cohortlift.operators.joins import mark_hot_keys
 from cohortlift.session import concurrently, materialize
 from cohortlift.sources import files
+from cohortlift.sources.keyed import SLOT, SLOTS, near_keys, write_keyed
 from cohortlift.sources.schemas import ARRIVAL_DATES, OUTCOMES, ddl
 from cohortlift.sources.tables import empty_table
 from cohortlift.study import Study
@@ -47,9 +51,10 @@ WINDOW = {
 }
 DEPLOYMENT = ("mne", "cohort", "tactic_id")
 TALLY_KEY = (*CURVE, "window_days", "event_day")
+_PLACE = {SLOT: "int", "part": "string"}
 TABLES = {
-    "windows": {**WINDOW, "event_day": "int", "previous_day": "int", "is_new": "boolean", "part": "string"},
-    "outcomes": {**OUTCOMES, "part": "string"},
+    "windows": {**WINDOW, "event_day": "int", "previous_day": "int", "is_new": "boolean", **_PLACE},
+    "outcomes": {**OUTCOMES, **_PLACE},
     "tally": {**dict.fromkeys(CURVE, "string"), "window_days": "int", "event_day": "int", "members": "bigint"},
     "outline": {**dict.fromkeys(DEPLOYMENT, "string"), "is_email": "boolean", "treatmt_end_dt": "date"},
 }
@@ -132,12 +137,12 @@ class CurveLedger:
         return {str(day or _UNDATED): rows for day, rows in counts.collect()}
 
     def _definition(self) -> str:
-        """A digest of all that decides what a success is: the metrics, their listings and the campaigns' goals."""
+        """A digest of all that stored rows depend on: the metrics, their listings, the goals and the layout."""
         study = self._study
         listings = sorted({metric.listed_in.table for metric in study.metrics if metric.listed_in})
         tables = [study.goals(PRIMARY, SECONDARY), *(study.sources[name] for name in listings)]
         checksums = [table.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0] for table in tables]
-        return hashlib.sha256(repr([*study.metrics, *checksums]).encode()).hexdigest()
+        return hashlib.sha256(repr([*study.metrics, *checksums, TABLES, SLOTS]).encode()).hexdigest()
 
     def _new_loads(self, loads: Mapping[str, Mapping[str, int]], seen: Mapping[str, Mapping[str, int]]) -> Study:
         """The study of only those load days that are new or have grown."""
@@ -150,11 +155,14 @@ class CurveLedger:
         return replace(self._study, tables=self._study.tables.with_tables(**sources))
 
     def _affected_windows(self, offered: DataFrame, new_days: DataFrame, stored: DataFrame) -> DataFrame:
-        """The windows of the new loads, and the stored ones of their clients and of those with a new outcome."""
+        """The windows of the new loads, and the stored ones that those may repeat or a new outcome may fall into."""
         offered = materialize(offered)
-        affected = KeyFilter.of(offered.select(*TIMELINE).union(new_days.select(*TIMELINE)))
+        may_repeat = F.col("part").isin(_parts_of(offered))
+        # A condition that mixes folders and columns would reach neither, so there is a scan for each.
+        reached = stored.where(may_repeat).union(stored.where(~may_repeat & _may_hold(new_days)))
+        clients = offered.select(*TIMELINE).union(new_days.select(*TIMELINE))
         # Assignments without a client have no outcomes, but they too can be loaded a second time.
-        known = affected.prune(stored, unless=F.col("clnt_no").isNull())
+        known = _of_clients(reached, clients, unless=F.col("clnt_no").isNull())
         known = known.withColumns({"previous_day": F.col("event_day"), "is_new": F.lit(False)})
         merged = (
             offered.union(known.select(*offered.columns))
@@ -168,7 +176,7 @@ class CurveLedger:
         spans = windows.groupBy("metric_name", "cohort").agg(month_label(F.max("treatmt_end_dt"))).dropna().collect()
         touched = ((F.col("metric_name") == name) & F.col("part").between(first, last) for name, first, last in spans)
         stored = self._read("outcomes", runs).where(reduce(or_, touched, F.lit(False)))
-        return KeyFilter.of(windows.select(*TIMELINE)).prune(stored)
+        return _of_clients(stored, windows.select(*TIMELINE))
 
     def _read(self, table: str, runs: Sequence[str]) -> DataFrame:
         if not runs:
@@ -177,9 +185,11 @@ class CurveLedger:
         return reader.parquet(*(f"{self._folder}/{table}/run={run}" for run in runs)).select(*TABLES[table])
 
     def _write(self, table: str, run: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
-        folders = [] if part is None else ["part"]
-        rows = (rows if part is None else rows.withColumn("part", part)).select(*TABLES[table])
-        rows.hint("rebalance", *folders).write.parquet(f"{self._folder}/{table}/run={run}", partitionBy=folders)
+        path, columns = f"{self._folder}/{table}/run={run}", [name for name in TABLES[table] if name not in _PLACE]
+        if part is None:
+            rows.select(*columns).hint("rebalance").write.parquet(path)
+        else:
+            write_keyed(rows.select(*columns, part.alias("part")), path, "clnt_no", ["part"])
         return self._read(table, [run])
 
 
@@ -192,6 +202,20 @@ def _parts_of(cohorts: DataFrame) -> list[str]:
     return [part for (part,) in cohorts.select(_cohort_part()).distinct().collect()]
 
 
+def _may_hold(outcomes: DataFrame) -> Column:
+    """Whether a window overlaps the days from the first to the last of its metric's outcomes."""
+    spans = outcomes.groupBy("metric_name").agg(F.min("success_dt"), F.max("success_dt")).collect()
+    start, end = F.col("treatmt_strt_dt"), F.col("treatmt_end_dt")
+    overlaps = ((F.col("metric_name") == name) & (start <= last) & (end >= first) for name, first, last in spans)
+    return reduce(or_, overlaps, F.lit(False))
+
+
+def _of_clients(stored: DataFrame, clients: DataFrame, unless: Column | None = None) -> DataFrame:
+    """The stored rows of some clients and few others: the page index skips pages, and a Bloom filter rows."""
+    is_near, members = concurrently(partial(near_keys, clients, "clnt_no"), partial(KeyFilter.of, clients))
+    return members.prune(stored.where(is_near), unless)
+
+
 def _has_shrunk(loads: Mapping[str, Mapping[str, int]], seen: Mapping[str, Mapping[str, int]]) -> bool:
     return any(loads[source].get(day, 0) < rows for source, days in seen.items() for day, rows in days.items())
 

@@ -11,6 +11,7 @@ from cohortlift.jobs import ledger
 from cohortlift.jobs.analysis import analyze
 from cohortlift.jobs.updates import curve_table, refresh_curves
 from cohortlift.sources.schemas import CURVES, LOAD_DATES, SOURCES
+from cohortlift.sources.tables import empty_table
 from cohortlift.sources.updatable import UpdatableTable
 from tests.builders import arrow_table, campaign, card, day, decision, event, recipient, values, wallet_request
 from tests.comparison import assert_same_table
@@ -102,6 +103,55 @@ def test_old_open_cohort_does_not_make_a_run_read_old_loads_or_shuffle_other_cli
     assert totals["shuffled"] < 1000
 
 
+def test_ledger_in_another_layout_is_written_anew(sources, refresh, monkeypatch):
+    data = sources(assignments=[decision(1, 0, 9)], cards=[card(1, 1)])
+    refresh(data, 2)
+    monkeypatch.setattr(ledger, "SLOTS", 16)
+    assert refresh(data, 3) == 1
+
+
+@pytest.fixture
+def rows_read_by_update(spark, sources, meter, tmp_path_factory):
+    """Stores many clients with a card on day 9, adds a load, and returns the ledger rows read and the new tally."""
+
+    def run(clients, **load):
+        def study(**added):
+            tables = Study.open(spark, sources(**added)).tables
+            return Study(tables.with_tables(**{name: tables[name].unionByName(rows) for name, rows in old.items()}))
+
+        # The old loads are made again from one row each, so nearly all that is read from files is the ledger's.
+        one = Study.open(spark, sources(assignments=[decision(0, 0, 30)], cards=[card(0, 9)])).tables
+        everyone = F.explode(F.sequence(F.lit(1), F.lit(clients)).cast("array<string>"))
+        keys = {"assignments": "tactic_evnt_id", "cards": "clnt_no"}
+        old = {name: one[name].withColumn(key, everyone) for name, key in keys.items()}
+        folder, closed = f"{tmp_path_factory.mktemp('results')}/ledger", empty_table(spark, CURVES)
+        first = ledger.CurveLedger(study(), folder)
+        first.advance("first", closed)
+        second = ledger.CurveLedger(study(**load), folder, first.record)
+        with meter() as totals:
+            second.advance("second", closed)
+        return totals["read"], values(second.tally, "event_day", "members")
+
+    return run
+
+
+def test_small_load_reads_no_more_of_a_ledger_ten_times_the_size(rows_read_by_update):
+    load = {
+        "assignments": [decision(client, 0, 30, evnt_strt_dt=day(20)) for client in (0, 5)],
+        "cards": [card(7, 2, captr_dt=day(20))],
+    }
+    small, _ = rows_read_by_update(10_000, **load)
+    large, tally = rows_read_by_update(100_000, **load)
+    assert tally == [(None, 1), (2, 1), (9, 99_999)]
+    assert large < 2 * small and large < 20_000
+
+
+def test_large_load_reads_no_window_that_its_outcomes_cannot_fall_into(rows_read_by_update):
+    read, tally = rows_read_by_update(100_000, cards=[card(client, 31) for client in range(1000)])
+    assert tally == [(9, 100_000)]
+    assert read < 20_000
+
+
 def test_feedback_of_closed_cohorts_still_gives_a_campaign_its_email_curves(sources, refresh):
     assignments = [decision(1, 0, 3), decision(2, 31, 90, tactic_id="2025213AAA")]
     feedback = {"feedback_master": [recipient(1)], "feedback_events": [event(1, 1, 0)]}
