@@ -18,7 +18,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.operators.joins import lookup, mark_hot_keys
+from cohortlift.operators.joins import lookup, mark_hot_keys, prune_if_cheap
 from cohortlift.operators.ranking import numbered
 from cohortlift.session import build_session, materialize
 from cohortlift.sources import files
@@ -93,6 +93,20 @@ class Manifest:
         """The ``doc_id`` and ``leaf`` of the distinct rows that the manifest does not cover: changed and added ones."""
         return self._unlisted(_leaves(documents, self.fields).distinct())
 
+    def changes_since(self, earlier: Self) -> DataFrame:
+        """Each ``doc_id`` that differs from an earlier release, with its ``change``: added, removed or changed.
+
+        This needs neither release's texts, and the leaves of a language whose subroot is the same are not compared.
+        Repeated rows count each time, so one more copy of a row is an addition. Null ids count as one id.
+        """
+        if list(self.fields) != list(earlier.fields):
+            raise ValueError(f"leaves of the fields {self.fields} cannot be compared with those of {earlier.fields}")
+        subroots = (release.parents.select("tree", "subroot").distinct() for release in (self, earlier))
+        trees = _surplus(_signed(*subroots), "tree", "subroot").select("tree")
+        leaves = _surplus(prune_if_cheap(_signed(self.leaves, earlier.leaves), trees), "doc_id", "leaf")
+        change = F.when(F.min("surplus") > 0, "added").when(F.max("surplus") < 0, "removed").otherwise("changed")
+        return leaves.groupBy("doc_id").agg(change.alias("change"))
+
     def save(self, folder: str) -> None:
         """Write the manifest to a new folder. The root goes to ``manifest.json``, which is written last."""
         spark = self.leaves.sparkSession
@@ -151,6 +165,15 @@ def _leaves(documents: DataFrame, fields: Sequence[str], *further: Column) -> Da
     return documents.select("doc_id", leaf_digest(fields).alias("leaf"), *further)
 
 
+def _signed(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    return later.withColumn("sign", F.lit(1)).unionByName(earlier.withColumn("sign", F.lit(-1)))
+
+
+def _surplus(signed: DataFrame, *keys: str) -> DataFrame:
+    """The keys that one release holds more often than the other, and how many more the later one holds."""
+    return signed.groupBy(*keys).agg(F.sum("sign").alias("surplus")).where(F.col("surplus") != 0)
+
+
 def _slots(fanout: int) -> list[str]:
     return [f"slot_{slot}" for slot in range(fanout)]
 

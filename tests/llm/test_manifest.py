@@ -89,3 +89,30 @@ def test_saved_manifest_tells_changed_missing_and_added_rows(spark, tmp_path):
     intact = [(number, True, False) for number in (*range(3, 12), 11)]
     assert values(audit, "doc_id", "verified", "is_gone") == [(None, True, False), *failed, *intact]
     assert values(manifest.unlisted(later), "doc_id") == [0, 1, 99]
+
+
+def release(spark, rows, **options):
+    documents = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    return build_manifest(documents, **{"fields": ("doc_id", "lang", "text"), **options})
+
+
+def test_changes_between_releases_are_told_from_their_manifests_alone(spark, tmp_path):
+    same = [(number, "de" if number % 2 else "en", f"text {number}") for number in range(10, 40)]
+    before = [(1, "en", "a"), (2, None, None), (3, "fr", "c"), (4, "en", "d"), (5, "en", "e"), (None, "en", "f")]
+    after = [(1, "en", "A"), (2, None, ""), (4, "es", "d"), (5, "en", "e"), (5, "en", "e"), (6, "en", "g")]
+    release(spark, same + before).save(f"{tmp_path}/earlier")
+    earlier, later = Manifest.load(spark, f"{tmp_path}/earlier"), release(spark, same + after)
+    assert dict(later.changes_since(earlier).collect()) == {
+        **dict.fromkeys([1, 2, 4], "changed"),
+        **dict.fromkeys([3, None], "removed"),
+        **dict.fromkeys([5, 6], "added"),
+    }
+
+
+def test_changes_of_equal_empty_and_incomparable_releases(spark):
+    rows = [(number, "en", "text") for number in range(3)]
+    full, empty = release(spark, rows), release(spark, [])
+    assert full.changes_since(release(spark, rows, fanout=2)).collect() == []
+    assert dict(empty.changes_since(full).collect()) == dict.fromkeys(range(3), "removed")
+    with pytest.raises(ValueError, match="cannot be compared"):
+        full.changes_since(release(spark, rows, fields=("doc_id",)))
