@@ -6,6 +6,7 @@ stores those under the batch's number, so that a batch that is run again is not
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,8 @@ STATE_STORE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored keys for the progress report costs a further lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 RECIPIENTS = dict.fromkeys((*RECIPIENT, "clnt_no"), "string")
@@ -330,8 +333,7 @@ class UsageCurveStream(StreamingJob):
             raise FileNotFoundError(f"the tally in {self.output_dir} is gone; start again in a new output folder")
         version = version_of(self.study.sources["assignments"], self.study.sources["campaign_catalog"])
         if not self._windows.is_at(version):
-            targets = self.study.targets(PRIMARY, SECONDARY).where(F.col("metric_name") == self._metric.name)
-            windows = materialize(targets.dropna(subset=CURVE).groupBy(*WINDOW).agg(F.count("*").alias("members")))
+            windows = materialize(self._targets().dropna(subset=CURVE).select(*WINDOW, F.lit(1).alias("members")))
             counted = self._tally.read().select(*CURVE, "window_days", (-F.col("members")).alias("members"))
             sizes = counted.union(windows.select(*counted.columns)).withColumn("event_day", F.lit(None).cast("int"))
             self._tally.upsert(f"assignments-{len(self._tally.finished_runs()):09}", _net_tally(sizes), _net_tally)
@@ -343,6 +345,8 @@ class UsageCurveStream(StreamingJob):
 
         Repeats of a client's day are dropped, or every batch would add to a busy client's state. They are dropped under
         a salt, so that one card's transactions never meet in one task; a day is then kept once per salt at most.
+        That scatters a client's days over all tasks, each of which would build and ship a set of one or two. So the
+        days that are left, which the calendar bounds, are brought together first.
         """
         salt = F.spark_partition_id() % int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         this_batch = F.current_timestamp()
@@ -351,6 +355,8 @@ class UsageCurveStream(StreamingJob):
             .dropna()
             .select("clnt_no", "success_dt", salt.alias("salt"))
             .dropDuplicates()
+            .select("clnt_no", "success_dt")
+            .repartition("clnt_no")
             .select("clnt_no", F.struct("success_dt", this_batch.alias("batch")).alias("sighting"))
         )
         earlier = F.filter("sightings", lambda sighting: sighting["batch"] != this_batch)
@@ -381,6 +387,12 @@ class UsageCurveStream(StreamingJob):
         """The curves."""
         return self._curves.read()
 
+    def _targets(self) -> DataFrame:
+        """The assignments, once per goal that the metric measures. Those of other campaigns are dropped in the scan."""
+        goals = self.study.goals(PRIMARY, SECONDARY).where(F.col("metric_name") == self._metric.name)
+        campaigns = [code for (code,) in goals.select("mne").distinct().collect()]
+        return replace(self.study, campaigns=campaigns).assignments.join(goals, "mne")
+
     def _redraw_curves(self) -> None:
         """Follow each run of the tally that the curves lack, which also makes up for a stop between the two."""
         for run in sorted(set(self._tally.finished_runs()) - set(self._curves.finished_runs())):

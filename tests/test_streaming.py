@@ -176,6 +176,17 @@ def test_batch_of_one_row_reads_a_few_rows_however_large_the_store(deliver, sour
     assert 1 <= totals["read"] <= 30 and totals["shuffled"] <= 30
 
 
+def test_usage_stream_shuffles_no_assignments_of_campaigns_with_other_goals(spark, sources, meter, tmp_path):
+    catalog = [campaign(primary="card_usage"), campaign("BBB", primary="card_activation")]
+    others = [decision(client, tactic_id="2025182BBB") for client in range(1, 2001)]
+    data = sources(campaign_catalog=catalog, assignments=[decision(1), decision(1), decision(2), *others])
+    job = UsageCurveStream(spark, Study.open(spark, data), str(tmp_path))
+    with meter() as totals:
+        job.prepare()
+    assert totals["shuffled"] <= 100
+    assert values(job.read(), "mne", "day", "client_cnt", "success_cnt") == [("AAA", n, 2, 0) for n in range(4)]
+
+
 def test_state_is_kept_in_rocksdb_whatever_the_session(spark, deliver, sources, tmp_path):
     spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
     deliver(WalletStream, sources(), [wallet_request(1, 0)])
